@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.config import DEFAULT_POLICY, Policy
-from rollbook.functions.expressions import filled, named, one_of
+from rollbook.functions.expressions import assigned, filled, named, one_of
 from rollbook.operators.components import connected_components
 from rollbook.operators.day_facts import loaded_roster, reported_presence
 from rollbook.sources.calendar import SchoolCalendar
@@ -41,8 +41,11 @@ def feed_mismatches(
                 is_expected="max(is_expected)",
             )
         )
-        .selectExpr(*FEED_KEY, f"{problem} AS problem", "num_students", "num_feed_rows")
+        .withColumns(assigned(problem=problem))
         .where("problem IS NOT NULL")
+        .selectExpr(
+            "state", "sis_student_id", "school_date", "problem", "num_students", "num_feed_rows"
+        )
     )
 
 

@@ -52,9 +52,11 @@ def load_stamp(clock_date: date | None = None) -> date:
 
 def academic_year(day: str = "school_date", policy: Policy = DEFAULT_POLICY) -> str:
     """The academic year in which a date lies, whatever its row is labelled with."""
-    month, day_of_month = policy.year_end
-    is_after_end = f"month({day}) * 100 + day({day}) > {month * 100 + day_of_month}"
-    return f"bigint(year({day}) + if({is_after_end}, 1, 0))"
+    # Shift the year's end onto 31 December, in the direction that crosses no leap day.
+    end_day = date(2000, *policy.year_end).timetuple().tm_yday
+    if policy.year_end >= (2, 29):
+        return f"bigint(year(date_add({day}, {366 - end_day})))"
+    return f"bigint(year(date_sub({day}, {end_day})) + 1)"
 
 
 def academic_year_of(day: date, policy: Policy = DEFAULT_POLICY) -> int:

@@ -32,12 +32,21 @@ def fit_probability(
 ) -> str:
     """The probability of a boolean ``outcome`` by ridge logistic regression.
 
-    Without examples of both outcomes there is nothing to separate, and it is their smoothed share.
+    Equal examples are merged into one with a weight. Features made from counts of days take only so
+    many values, so the optimiser's passes stop growing with the number of students. Without
+    examples of both outcomes there is nothing to separate, and the result is their smoothed share.
     """
-    rows, positives = training.selectExpr("count(*)", f"count_if({outcome})").first()
+    examples = materialize(
+        _numeric(training, **features, label=outcome)
+        .groupBy(*features, "label")
+        .agg(*named(weight="count(*)"))
+    )
+    totals = examples.selectExpr("sum(weight)", "sum(weight * label)").first()
+    rows, positives = (total or 0 for total in totals)
     if positives in (0, rows):
         return literal((positives + 1) / (rows + 2))
-    model = LogisticRegression(regParam=penalty, tol=1e-5).fit(_examples(training, features, outcome))
+    regression = LogisticRegression(regParam=penalty, tol=1e-4, weightCol="weight")
+    model = regression.fit(_assembled(examples, features))
     return f"(1 / (1 + exp(-{_linear_term(model, features)})))"
 
 
@@ -47,16 +56,17 @@ def fit_value(
     """The expected ``target`` by weighted ridge regression; 0 without training rows."""
     if training.isEmpty():
         return literal(0.0)
+    examples = _numeric(training, **features, label=target, weight=weight)
     regression = LinearRegression(regParam=penalty, solver="normal", weightCol="weight")
-    return _linear_term(regression.fit(_examples(training, features, target, weight)), features)
+    return _linear_term(regression.fit(_assembled(examples, features)), features)
 
 
-def _examples(
-    rows: DataFrame, features: Mapping[str, str], label: str, weight: str = "1"
-) -> DataFrame:
-    columns = {**features, "label": label, "weight": weight}
-    numeric = rows.select(named(**{name: f"double({sql})" for name, sql in columns.items()}))
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(numeric)
+def _numeric(rows: DataFrame, **columns: str) -> DataFrame:
+    return rows.select(named(**{name: f"double({sql})" for name, sql in columns.items()}))
+
+
+def _assembled(examples: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
 def _linear_term(

@@ -48,7 +48,9 @@ def reported_presence(
         f"WHEN {literal(state)} THEN {rule}" for state, rule in policy.presence_rules.items()
     )
     is_present = f"CASE state {rules} END AS is_present"
-    return records_dated(feeds, dates).selectExpr(*FEED_KEY, is_present)
+    return records_dated(feeds, dates).selectExpr(
+        "state", "sis_student_id", "school_date", is_present
+    )
 
 
 def first_period_marks(

@@ -6,12 +6,14 @@ with a later ``as_of``, and rows that share an ``as_of`` may still conflict.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import filled, named
 from rollbook.sources.schemas import MARK_KEY, PERIODS
+from rollbook.sources.sizing import measured
 
 HAS_MARK_KEY = filled(*MARK_KEY)
 
@@ -40,6 +42,17 @@ def judge_marks(periods: DataFrame, verdicts: Mapping[str, str]) -> DataFrame:
     return periods.where(HAS_MARK_KEY).groupBy(MARK_KEY).agg(*named(**verdicts))
 
 
+def narrowed_to(periods: DataFrame, key: Sequence[str], test: str) -> DataFrame:
+    """All rows of the groups in which some row passes ``test``, and by chance a few other groups.
+
+    Absences are a few percent of all marks, so this spares judging the rest. Groups are matched by
+    a hash of their key: it is eight bytes wide, and a collision only lets a whole group more in.
+    """
+    digest = f"xxhash64({', '.join(key)})"
+    wanted = measured(periods.where(test).selectExpr(f"{digest} AS digest").distinct())
+    return periods.join(wanted, F.expr(f"{digest} = digest"), "left_semi")
+
+
 def any_latest(test: str) -> str:
     """Aggregate: whether ``test`` is true of any of a mark's rows with its greatest ``as_of``.
 

@@ -24,7 +24,7 @@ from rollbook.sources.schemas import (
     STRING,
     schema,
 )
-from rollbook.sources.storage import materialize
+from rollbook.sources.storage import materialize, scratch_scope
 from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
 
 
@@ -42,13 +42,14 @@ class FeedStore:
         )
         self.records.append(records.where(IS_USABLE).withColumns(unchanged))
 
+    @scratch_scope()
     def merge(self, corrections: DataFrame) -> list[date]:
         """Apply updates, inserts and withdrawals, and return the dates that they concern.
 
         Only those dates are rewritten. Corrections that name no record go to the quarantine.
         """
         changes = parse_records(corrections)
-        self.quarantine.append_new(unusable_changes(changes), key=["change_id"])
+        self.quarantine.append_new(unusable_changes(changes))
         dates = sorted(distinct_dates(changes.where(IS_USABLE)))
         self.records.rewrite_days(dates, lambda stored: apply_changes(stored, changes))
         return dates
@@ -93,13 +94,14 @@ class ExportLanding:
             spark, f"{location}/quarantine", schema(EXPORT_LINES, reason=STRING)
         )
 
+    @scratch_scope()
     def land(self, lines: DataFrame) -> None:
         """Validate and store the lines that have not been landed before."""
         parsed = materialize(parse_export_lines(lines))
         good = parsed.where(f"status = '{OK}'")
         bad = parsed.where(f"status != '{OK}'").withColumnRenamed("status", "reason")
-        self.accepted.append_new(good, ["line_id"], one_of("school_date", distinct_dates(good)))
-        self.quarantine.append_new(bad, ["line_id"])
+        self.accepted.append_new(good, among=one_of("school_date", distinct_dates(good)))
+        self.quarantine.append_new(bad)
 
     def outcomes(self) -> DataFrame:
         """Every landed line with its ``status`` and, if it was accepted, its typed fields."""

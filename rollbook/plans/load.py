@@ -15,6 +15,7 @@ from rollbook.operators import gate
 from rollbook.operators.snapshot import snapshots
 from rollbook.plans.history import CompletedDates, HistoryTable
 from rollbook.sources.inputs import Inputs
+from rollbook.sources.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -72,8 +73,9 @@ class Load:
             finished = completed.read()
             due = list(dropwhile(finished.__contains__, due))
         for dates in self._stretches(due):
-            rows = snapshots(self.inputs, self.history.read(), dates, clock_date)
-            self.history.replace_days(dates, rows)
+            with scratch_scope():
+                rows = snapshots(self.inputs, self.history.read(), dates, clock_date)
+                self.history.replace_days(dates, rows)
             yield Step.WRITTEN, dates
             if completed:
                 completed.record(dates)

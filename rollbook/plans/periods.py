@@ -9,6 +9,7 @@ from rollbook.operators.marks import HAS_MARK_KEY, current_marks
 from rollbook.operators.validation import with_failure_reason
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import PERIODS, STRING, schema
+from rollbook.sources.storage import scratch_scope
 from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
 
 REJECTED_PERIODS = schema(PERIODS, reason=STRING)
@@ -26,8 +27,8 @@ class MarkStore:
 
         Rows with an incomplete key go to the quarantine, each distinct row once.
         """
-        keyless = periods.where(f"NOT {HAS_MARK_KEY}").distinct()
-        self.quarantine.append_new(keyless.selectExpr("*", "'null_key' AS reason"), PERIODS.names)
+        keyless = periods.where(f"NOT {HAS_MARK_KEY}")
+        self.quarantine.append_new(keyless.selectExpr("*", "'null_key' AS reason"))
         self.marks.rewrite_days(
             distinct_dates(periods.where(HAS_MARK_KEY)),
             lambda stored: current_marks(stored.unionByName(periods)),
@@ -41,6 +42,7 @@ class ValidatedMarks:
         self.accepted = DailyTable(spark, f"{location}/accepted", PERIODS)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", REJECTED_PERIODS)
 
+    @scratch_scope()
     def validate(
         self,
         periods: DataFrame,

@@ -102,16 +102,23 @@ FEED_RECORDS = schema(
     share_attended=DOUBLE,
 )
 CHANGED_RECORDS = schema(
-    FEED_RECORDS, change_id=BIGINT, changed_at=TimestampNTZType(), is_deleted=BOOLEAN
+    state=STRING,
+    sis_student_id=BIGINT,
+    school_date=DATE,
+    change_id=BIGINT,
+    changed_at=TimestampNTZType(),
+    is_deleted=BOOLEAN,
+    pct_attended=DOUBLE,
+    share_attended=DOUBLE,
 )
 REJECTED_CHANGES = schema(CHANGED_RECORDS, raw_date=STRING, note=STRING, reason=STRING)
 
-# The grains that jobs join and group on.
+# The grains that jobs join and group on. The most varied column leads, which makes sorting fastest.
 SITE_DAY = ["site_id", "school_date"]
 STUDENT_DAY = ["student_id", "school_date"]
 ENROLLED_DAY = ["student_id", "site_id", "school_date"]
 MARK_KEY = ["student_id", "school_date", "site_id", "period_order"]
-FEED_KEY = ["state", "sis_student_id", "school_date"]
+FEED_KEY = ["sis_student_id", "school_date", "state"]
 
 
 def snapshot_schema(policy: Policy = DEFAULT_POLICY) -> StructType:

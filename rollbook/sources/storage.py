@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,13 +67,36 @@ class OwnFolder(SharedPath):
         self._files.deleteOnExit(self._path)
 
 
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
+    """
     folder = OwnFolder(spark, _scratch_root(spark), f"rollbook-{purpose}")
-    folder.remove_on_exit()
+    scope = _scoped_folders.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in a block as it ends, for work whose result is then stored."""
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space, cutting their lineage.
 

@@ -11,11 +11,9 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollbook.functions.expressions import literal, one_of
-from rollbook.sources.sizing import shuffled
+from rollbook.functions.expressions import literal, named, one_of
 from rollbook.sources.storage import OwnFolder, SharedPath
 
 # Without this option, overwriting one partition would empty the whole table.
@@ -71,28 +69,39 @@ class StoredTable:
         """Add ``rows`` and leave all stored rows in place."""
         self._insert(rows, overwrite=False)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], among: str = "true") -> None:
-        """Add those of ``rows`` whose key is not stored yet, nulls comparing equal.
+    def append_new(self, rows: DataFrame, among: str = "true") -> None:
+        """Add the distinct ``rows`` that are not stored yet, nulls comparing equal.
 
         ``among`` narrows the stored rows that could match, so that other partitions are not read.
+        One grouping both drops copies and finds what is new, however often a row repeats.
         """
-        known = self.read().where(among).selectExpr(*(f"{c} AS stored_{c}" for c in key))
-        same_key = " AND ".join(f"{column} <=> stored_{column}" for column in key)
-        self.append(rows.join(shuffled(known), F.expr(same_key), "left_anti"))
+        columns = self.schema.names
+        self.append(
+            self.read()
+            .where(among)
+            .selectExpr(*columns, "true AS is_stored")
+            .unionByName(rows.selectExpr(*columns, "false AS is_stored"))
+            .groupBy(columns)
+            .agg(*named(is_stored="max(is_stored)"))
+            .where("NOT is_stored")
+        )
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, or the table if it has no partitions."""
         self._insert(rows, overwrite=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows = rows.selectExpr(*self._data_columns, *self.partition_by)
+        rows = self._laid_out(rows.selectExpr(*self._data_columns, *self.partition_by))
+        rows.write.insertInto(self.name, overwrite=overwrite)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a small partition gets one file, and a large one many writers."""
         if self.partition_by:
-            # Few files for a small partition, and many writers for a large one.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.insertInto(self.name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.name)
+        return rows
 
     def _create(self) -> None:
         has_partitions = any("=" in name for name in self.folder.names())

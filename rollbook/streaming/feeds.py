@@ -103,15 +103,13 @@ class NewestCorrections(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self.quarantine.append_new(unusable_changes(batch), key=["change_id"])
+            self.quarantine.append_new(unusable_changes(batch))
             self._table.write(self._merged(batch.where(IS_USABLE), batch_id), batch_id)
         finally:
             batch.unpersist()
 
     def read(self) -> DataFrame:
-        return self._table.read().selectExpr(
-            *FEED_KEY, "change_id", "is_deleted", "pct_attended", "share_attended", "num_changes"
-        )
+        return self._table.read().drop("changed_at")
 
     def _merged(self, changes: DataFrame, batch_id: int) -> DataFrame:
         touched = shuffled(changes.select(FEED_KEY).distinct())

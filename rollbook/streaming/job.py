@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.sources.storage import scratch_scope
+
 # State that never expires belongs on disk, and a commit should upload only what changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,7 +50,7 @@ class StreamJob(ABC):
             self.updates(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(scratch_scope()(self.store))
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _defaults(self.spark, _STATE_DEFAULTS):

@@ -30,7 +30,7 @@ class MarkLanding(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         same_arrival = one_of("as_of", distinct_dates(batch, "as_of"))
-        self._table.append_new(batch.distinct(), PERIODS.names, among=same_arrival)
+        self._table.append_new(batch, among=same_arrival)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -16,12 +16,18 @@ from rollbook.sources.schemas import BIGINT, schema
 from rollbook.sources.tables import StoredTable
 
 
+class _Batches(StoredTable):
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """All rows of a batch go to one partition, so every task writes the rows that it has."""
+        return rows
+
+
 class VersionedTable:
-    """A table of which every batch writes a whole new version. It suits results as small as a batch."""
+    """A table of which every batch writes a whole new version; for results as small as a batch."""
 
     def __init__(self, spark: SparkSession, location: str, columns: StructType):
         self.columns = columns.names
-        self._batches = StoredTable(spark, location, schema(columns, batch_id=BIGINT), ["batch_id"])
+        self._batches = _Batches(spark, location, schema(columns, batch_id=BIGINT), ["batch_id"])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the result of a batch."""
@@ -73,6 +79,8 @@ class KeyedTable(VersionedTable):
     def read(self, before: int | None = None) -> DataFrame:
         last = self._last_batch(before)
         last_whole = last - last % self.compact_every
+        if last == last_whole:
+            return super().read(before)
         return self._newest(self._batches.read().where(f"batch_id BETWEEN {last_whole} AND {last}"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
