@@ -9,7 +9,7 @@ from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.expressions import literal
 
 _YEAR = "(?!0000)[0-9]{4}"
-_MONTH_INITIALS = "JFMAMJJASOND"
+_MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 
 @dataclass(frozen=True)
@@ -78,17 +78,21 @@ def readable_date(text: str) -> str:
     """The date that a feed's text spells, or null.
 
     Outer spaces aside, the text must be a real date in ASCII digits, spelt ``yyyy-MM-dd`` (anything
-    after a following space or ``T`` is ignored), ``M/d/yyyy`` or ``dd-MMM-yyyy``. The shape is
-    checked first because Spark's parsers accept more, such as a bare ``2022``.
+    after a following space or ``T`` is ignored), ``M/d/yyyy`` or ``dd-MMM-yyyy``. Each shape is
+    matched and then respelt year first. Spark's own parsers would accept more, such as a bare
+    ``2022``, and their result depends on the session's time zone.
     """
-    return rf"""CASE
+    bare = f"trim({text})"
+    year = f"substring({bare}, -4)"
+    named_month = f"find_in_set(upper(substring({bare}, 4, 3)), '{','.join(_MONTHS)}')"
+    return rf"""try_cast(CASE
         WHEN {text} RLIKE r'^ *{_YEAR}-[0-9]{{2}}-[0-9]{{2}}(?:[ T]|\z)'
-            THEN try_cast(substring(ltrim({text}), 1, 10) AS date)
+            THEN substring({bare}, 1, 10)
         WHEN {text} RLIKE r'^ *[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR} *\z'
-            THEN try_to_date(trim({text}), 'M/d/yyyy')
+            THEN concat_ws('-', {year}, replace(substring_index({bare}, '/', 2), '/', '-'))
         WHEN {text} RLIKE r'^ *[0-9]{{2}}-[A-Za-z]{{3}}-{_YEAR} *\z'
-            THEN try_to_date(trim({text}), 'dd-MMM-yyyy')
-    END"""
+            THEN concat_ws('-', {year}, {named_month}, substring({bare}, 1, 2))
+    END AS date)"""
 
 
 def may_spell(text: str, day: date) -> str:
@@ -97,7 +101,7 @@ def may_spell(text: str, day: date) -> str:
     Parquet cannot filter on a parsed date, but it can check substrings against a row group's
     dictionary. That lets a one-day job skip most of a feed without parsing or even reading it.
     """
-    initial = _MONTH_INITIALS[day.month - 1]
+    initial = _MONTHS[day.month - 1][0]
     fragments = {
         day.isoformat(),
         f"{day.month}/{day.day}/{day.year:04}",

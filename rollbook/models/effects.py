@@ -15,7 +15,7 @@ from rollbook.functions.attendance import PRESENT
 from rollbook.functions.expressions import assigned, filled, literal, named
 from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY
 from rollbook.sources.sizing import sized
-from rollbook.sources.storage import materialize
+from rollbook.sources.storage import materialize_with
 
 _PER_STUDENT = "OVER (PARTITION BY student_id)"
 # Below this, an error is lost in the rounding of the sums themselves.
@@ -41,9 +41,8 @@ def adjusted_presence(
         allowed_error = tolerance * solver.mean / 4
         while True:
             solver.refine(max(allowed_error, _SMALLEST_ERROR))
-            students = materialize(solver.students())
-            (smallest,) = students.selectExpr("coalesce(min(abs(adjusted_share)), 1)").first()
-            allowed_error = tolerance * smallest
+            students, smallest = materialize_with(solver.students(), "min(abs(adjusted_share))")
+            allowed_error = tolerance * (smallest or 0)
             if solver.error_bound <= max(allowed_error, _SMALLEST_ERROR):
                 return students
     finally:
@@ -53,9 +52,10 @@ def adjusted_presence(
 class _SiteDaySolver:
     """Conjugate gradients on the site-day effects.
 
-    The state has a row per site-day with its ``effect``, ``residual`` and search ``direction``, and
-    the ``diagonal`` and ``row_sum`` of ``S``. As ``S`` is diagonally dominant with no positive entry
-    off the diagonal, no effect is further from its solution than the largest ``residual / row_sum``.
+    The state has a row per site-day with its ``effect``, ``residual``, preconditioned residual
+    (``guess``) and search ``direction``, and the ``diagonal`` and ``row_sum`` of ``S``. As ``S`` is
+    diagonally dominant with no positive entry off the diagonal, no effect is further from its
+    solution than the largest ``residual / row_sum``.
     """
 
     def __init__(self, cells: DataFrame, penalty: float, max_steps: int):
@@ -66,7 +66,7 @@ class _SiteDaySolver:
 
         excess = f"(present - n * {literal(self.mean)})"
         own_level = f"sum({excess}) {_PER_STUDENT} / student_weight"
-        self._state = materialize(
+        self._state, self._size = materialize_with(
             cells.withColumns(assigned(own_level=own_level))
             .groupBy(SITE_DAY)
             .agg(
@@ -74,12 +74,11 @@ class _SiteDaySolver:
                     residual=f"sum({excess} - n * own_level)",
                     diagonal=f"{self._penalty} + sum(n * (1 - n / student_weight))",
                     row_sum=f"{self._penalty} * (1 + sum(n / student_weight))",
-                    effect="0D",
-                    direction="0D",
                 )
             )
+            .withColumns(assigned(guess=_roughly_solved("residual"), effect="0D", direction="0D")),
+            "count(*)",
         )
-        self._size = self._state.count()
         self._energy = 0.0
         self._turn()
 
@@ -111,33 +110,47 @@ class _SiteDaySolver:
     def _advance(self) -> None:
         """Move to the lowest point along the search direction."""
         absorbed = f"sum(n * direction) {_PER_STUDENT} / student_weight"
-        products = (
+        product = f"sum(n * (direction - absorbed)) + {self._penalty} * max(direction)"
+        state, curvature = materialize_with(
             self._cells_with("direction")
             .withColumns(assigned(absorbed=absorbed))
             .groupBy(SITE_DAY)
-            .agg(*named(product=f"sum(n * (direction - absorbed)) + {self._penalty} * max(direction)"))
+            .agg(*named(product=product))
+            .join(sized(self._state, self._size), SITE_DAY)
+            .withColumns(assigned(solved_product=_roughly_solved("product"))),
+            "sum(direction * product)",
         )
-        state = materialize(products.join(sized(self._state, self._size), SITE_DAY))
-        (curvature,) = state.selectExpr("sum(direction * product)").first()
         length = literal(self._energy / curvature)
         self._state = state.withColumns(
             assigned(
-                effect=f"effect + {length} * direction", residual=f"residual - {length} * product"
+                effect=f"effect + {length} * direction",
+                residual=f"residual - {length} * product",
+                guess=f"guess - {length} * solved_product",
             )
-        ).drop("product")
+        ).drop("product", "solved_product")
 
     def _turn(self) -> None:
         """Measure the residual, and choose a direction conjugate to the earlier ones."""
         energy, self.error_bound = self._state.selectExpr(
-            "coalesce(sum(residual * residual / diagonal), 0)",
+            "coalesce(sum(residual * guess), 0)",
             "coalesce(max(abs(residual) / row_sum), 0)",
         ).first()
         momentum = literal(energy / self._energy if self._energy else 0.0)
         self._state = self._state.withColumns(
-            assigned(direction=f"residual / diagonal + {momentum} * direction")
+            assigned(direction=f"guess + {momentum} * direction")
         )
         self._energy = energy
 
     def _cells_with(self, column: str) -> DataFrame:
         values = self._state.selectExpr(*SITE_DAY, column)
         return self._cells.join(sized(values, self._size), SITE_DAY)
+
+
+def _roughly_solved(column: str) -> str:
+    """The preconditioner: solve for each site-day alone, and for a shift of each whole site.
+
+    Students mostly stay at one site, so raising its days and lowering its students changes the fit
+    very little. Those are the directions in which plain iteration is slowest.
+    """
+    site = "OVER (PARTITION BY site_id)"
+    return f"{column} / diagonal + sum({column}) {site} / sum(row_sum) {site}"

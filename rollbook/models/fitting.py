@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from rollbook.functions.expressions import literal, named
+from rollbook.sources.storage import materialize_with
 
 
 def weekday_features(day: str = "school_date") -> dict[str, str]:
@@ -34,17 +35,16 @@ def fit_probability(
 
     Equal examples are merged into one with a weight. Features made from counts of days take only so
     many values, so the optimiser's passes stop growing with the number of students. Without
-    examples of both outcomes there is nothing to separate, and the result is their smoothed share.
+    examples of both outcomes there is nothing to separate, and the result is the one seen.
     """
-    examples = materialize(
+    examples, share = materialize_with(
         _numeric(training, **features, label=outcome)
         .groupBy(*features, "label")
-        .agg(*named(weight="count(*)"))
+        .agg(*named(weight="count(*)")),
+        "coalesce(sum(weight * label) / sum(weight), 0)",
     )
-    totals = examples.selectExpr("sum(weight)", "sum(weight * label)").first()
-    rows, positives = (total or 0 for total in totals)
-    if positives in (0, rows):
-        return literal((positives + 1) / (rows + 2))
+    if share in (0, 1):
+        return literal(share)
     regression = LogisticRegression(regParam=penalty, tol=1e-4, weightCol="weight")
     model = regression.fit(_assembled(examples, features))
     return f"(1 / (1 + exp(-{_linear_term(model, features)})))"

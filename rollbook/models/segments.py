@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.attendance import EXCUSED, TARDY, UNEXCUSED
 from rollbook.functions.expressions import assigned, literal, named
-from rollbook.sources.storage import materialize
+from rollbook.sources.storage import materialize_with
 
 Centre = tuple[float, ...]
 
@@ -28,14 +28,15 @@ def segment_students(
     None is empty unless there are fewer distinct profiles than segments.
     """
     shares = {name: f"count_if({status}) / count(*)" for name, status in _SHARES.items()}
-    points = materialize(
+    points, num_students = materialize_with(
         periods.where(f"academic_year = {academic_year:d} AND student_id IS NOT NULL")
         .groupBy("student_id")
         .agg(*named(**shares, periods="count(*)"))
         .where(f"periods >= {min_periods:d}")
-        .drop("periods")
+        .drop("periods"),
+        "count(*)",
     )
-    if points.isEmpty():
+    if not num_students:
         return points.withColumns(assigned(segment="bigint(NULL)"))
     features = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(points)
     model = KMeans(k=segments, seed=seed, tol=_SETTLED / 10, maxIter=100).fit(features)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.expressions import named
 from rollbook.sources.sizing import sized
-from rollbook.sources.storage import materialize
+from rollbook.sources.storage import materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,12 +17,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes even from a chain of ascending ids, so the passes are logarithmic in the largest component
     and each is smaller than the last. No neighbour list or component is ever gathered in one place.
     """
-    edges = materialize(edges.where("a != b"))
+    edges, num_edges = materialize_with(edges.where("a != b"), "count(*)")
     passes = []
-    while num_edges := edges.count():
-        merges = materialize(_merge_targets(edges, salt=len(passes)))
-        passes.append((merges, 2 * num_edges))
-        edges = materialize(_contract(edges, sized(merges, 2 * num_edges)))
+    while num_edges:
+        merges, num_nodes = materialize_with(_merge_targets(edges, salt=len(passes)), "count(*)")
+        passes.append((merges, num_nodes))
+        edges, num_edges = materialize_with(_contract(edges, sized(merges, num_nodes)), "count(*)")
 
     # Unwind from the last and smallest pass, so that the first and largest is joined only once.
     labels, num_labels = edges.selectExpr("a AS node", "b AS component"), 0

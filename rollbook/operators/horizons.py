@@ -27,7 +27,6 @@ from rollbook.functions.dates import ALL_DATES, DateRange, academic_year, academ
 from rollbook.functions.expressions import assigned, literal, named
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import SITE_DAY
-from rollbook.sources.sizing import measured
 
 
 @dataclass(frozen=True)
@@ -129,7 +128,7 @@ def _fold_settled_rows(
     one tally per student.
     """
     in_reach = (
-        calendar.trailing_reach(policy.trailing_days)
+        calendar.trailing_steps(policy.trailing_days)
         .where(f"school_date < {literal(first)} AND expires_on > {literal(first)}")
         .selectExpr(*SITE_DAY, "true AS in_reach")
     )
@@ -190,9 +189,10 @@ def _ledger_entries(
         .repartition("student_id")
     )
     if calendar:
-        steps = measured(calendar.trailing_steps(policy.trailing_days))
-        tallies = tallies.join(steps, SITE_DAY, "left").withColumns(
-            assigned(step_date="coalesce(step_date, school_date)", step="coalesce(step, 0)")
+        steps = calendar.lookup(calendar.trailing_steps(policy.trailing_days))
+        never_recent = "array(named_struct('step_date', school_date, 'step', 0))"
+        tallies = tallies.join(steps, SITE_DAY, "left").selectExpr(
+            "*", f"inline(coalesce(steps, {never_recent}))"
         )
     else:
         tallies = tallies.withColumns(assigned(step_date="school_date"))

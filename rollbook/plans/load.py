@@ -63,25 +63,34 @@ class Load:
             log.info("%s: %s, %d dates", self.history.name, step.value, len(dates))
         return self.decisions
 
+    def pending(self) -> list[date]:
+        """The due dates that are still to be loaded.
+
+        Only leading dates are taken as finished. If one had to wait, the rates of all later dates
+        were computed without it, so they are loaded again.
+        """
+        finished = self._completed.read() if self._completed else set()
+        due = (day for day, decision in self.decisions.items() if decision == gate.RUN)
+        return list(dropwhile(lambda day: day in finished, due))
+
     def steps(self) -> Iterator[tuple[Step, list[date]]]:
         """Do the load step by step. It is safe to stop at any point and start it again."""
         clock_date = self.clock_date or date.today()
-        due = [day for day, decision in self.decisions.items() if decision == gate.RUN]
-        completed = CompletedDates(self.history, self.run_name) if self.run_name else None
-        if completed:
-            # Only leading dates are skipped: rates after a date that had to wait are out of date.
-            finished = completed.read()
-            due = list(dropwhile(finished.__contains__, due))
-        for dates in self._stretches(due):
+        pending = self.pending()
+        for dates in self._stretches(pending):
             with scratch_scope():
                 rows = snapshots(self.inputs, self.history.read(), dates, clock_date)
                 self.history.replace_days(dates, rows)
             yield Step.WRITTEN, dates
-            if completed:
-                completed.record(dates)
+            if self._completed:
+                self._completed.record(dates)
                 yield Step.RECORDED, dates
         self.history.publish_latest()
-        yield Step.PUBLISHED, due
+        yield Step.PUBLISHED, pending
+
+    @cached_property
+    def _completed(self) -> CompletedDates | None:
+        return CompletedDates(self.history, self.run_name) if self.run_name else None
 
     def _stretches(self, due: list[date]) -> list[list[date]]:
         if not due or not self.days_per_commit:

@@ -10,7 +10,8 @@ from rollbook.functions.dates import academic_year
 from rollbook.functions.expressions import assigned, filled, named
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY, STUDENT_DAY
-from rollbook.sources.sizing import shuffled
+from rollbook.sources.sizing import sized
+from rollbook.sources.storage import materialize_with
 
 
 def spells(
@@ -47,33 +48,44 @@ def transfers(roster: DataFrame, history: DataFrame, days_around: int = 28) -> D
 
     Dates on which a student is listed at several sites say nothing about a move and are skipped.
     """
-    previous_site = "lag(to_site_id) OVER (PARTITION BY student_id ORDER BY transfer_date)"
     move = ["student_id", "transfer_date", "from_site_id", "to_site_id"]
-    moves = (
-        roster.where(filled(*ENROLLED_DAY))
-        .groupBy(STUDENT_DAY)
-        .agg(*named(to_site_id="min(site_id)", has_one_site="min(site_id) = max(site_id)"))
-        .where("has_one_site")
-        .withColumnRenamed("school_date", "transfer_date")
-        .withColumns(assigned(from_site_id=previous_site))
-        .where("from_site_id != to_site_id")
+    moves, num_moves = materialize_with(_moves(roster).select(move), "count(*)")
+    stays = moves.selectExpr(
+        "*",
+        f"""stack(2,
+            false, from_site_id, transfer_date - {days_around:d}, transfer_date - 1,
+            true, to_site_id, transfer_date, transfer_date + {days_around - 1:d}
+        ) AS (is_after, site_id, first_date, last_date)""",
     )
-    tallies = history.groupBy(ENROLLED_DAY).agg(
-        *named(num_rows="count(*)", num_present=f"count_if({PRESENT})")
+    days_of_stays = (
+        history.groupBy(ENROLLED_DAY)
+        .agg(*named(num_rows="count(*)", num_present=f"count_if({PRESENT})"))
+        .join(sized(stays, 2 * num_moves), ["student_id", "site_id"])
+        .where("school_date BETWEEN first_date AND last_date")
     )
 
-    def presence(site: str, first_offset: int, last_offset: int) -> str:
-        offset = "datediff(school_date, transfer_date)"
-        counts = f"site_id = {site} AND {offset} BETWEEN {first_offset} AND {last_offset}"
-        return percent(f"sum(if({counts}, num_present, 0))", f"sum(if({counts}, num_rows, 0))")
+    def presence(side: str) -> str:
+        return percent(f"sum(if({side}, num_present, 0))", f"sum(if({side}, num_rows, 0))")
 
     return (
-        moves.join(shuffled(tallies), "student_id", "left")
+        moves.unionByName(days_of_stays, allowMissingColumns=True)
         .groupBy(move)
         .agg(
             *named(
-                pct_present_before=presence("from_site_id", -days_around, -1),
-                pct_present_after=presence("to_site_id", 0, days_around - 1),
+                pct_present_before=presence("NOT is_after"), pct_present_after=presence("is_after")
             )
         )
     )
+
+
+def _moves(roster: DataFrame) -> DataFrame:
+    previous_site = "lag(to_site_id) OVER (PARTITION BY student_id ORDER BY transfer_date)"
+    return (
+        roster.where(filled(*ENROLLED_DAY))
+        .groupBy(STUDENT_DAY)
+        .agg(*named(to_site_id="min(site_id)", has_one_site="min(site_id) = max(site_id)"))
+        .where("has_one_site")
+        .withColumnRenamed("school_date", "transfer_date")
+        .withColumns(assigned(from_site_id=previous_site))
+        .where("from_site_id != to_site_id")
+    )

@@ -24,11 +24,15 @@ _EVERYWHERE = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Counts that are already partitioned by student need no new shuffle to join on student and date.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 _ON_ONE_MACHINE = {
     # A local disk lists a few hundred folders faster than a job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Adaptive execution renders the plan after every stage, for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

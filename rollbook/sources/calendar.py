@@ -93,18 +93,27 @@ class SchoolCalendar:
         """The site-days fewer than ``length`` school days before ``run_date``, itself included."""
         return self.day_index(run_date).where(f"school_days_to_run < {length}").select(SITE_DAY)
 
-    def trailing_reach(self, length: int) -> DataFrame:
-        """For each listed site-day, the later dates whose trailing window holds it.
+    def trailing_steps(self, length: int) -> DataFrame:
+        """For each listed site-day, when it enters and leaves the trailing window of later dates.
 
-        They run up to the day before ``expires_on``, less the ``gaps`` that the site does not list.
+        It enters on its own date and has left for good by ``expires_on``. In between it is out
+        during any dates that the site does not list. ``steps`` holds these changes as ``step_date``
+        and ``step`` (+1 or -1), so those through a date add up to 1 exactly if its window holds the
+        site-day.
         """
         next_listed = "lead(school_date) OVER (PARTITION BY site_id ORDER BY school_date)"
         gap = "named_struct('since', school_date + 1, 'until', next_listed)"
         ahead = f"""OVER (PARTITION BY site_id ORDER BY ordinal
             RANGE BETWEEN CURRENT ROW AND {length - 1} FOLLOWING)"""
+        steps = """concat(
+            array(named_struct('step_date', school_date, 'step', 1)),
+            transform(gaps, g -> named_struct('step_date', g.since, 'step', -1)),
+            transform(gaps, g -> named_struct('step_date', g.until, 'step', 1)),
+            array(named_struct('step_date', expires_on, 'step', -1))
+        )"""
         return (
             self.days()
-            .withColumns(assigned(next_listed=next_listed))
+            .selectExpr("*", f"{next_listed} AS next_listed")
             .selectExpr(
                 *SITE_DAY,
                 f"max(school_date + 1) {ahead} AS expires_on",
@@ -113,20 +122,5 @@ class SchoolCalendar:
             .withColumns(
                 assigned(gaps="filter(gaps, g -> g.since > school_date AND g.until < expires_on)")
             )
-        )
-
-    def trailing_steps(self, length: int) -> DataFrame:
-        """:meth:`trailing_reach` as the dates on which a site-day enters and leaves the window.
-
-        ``step`` is +1 or -1 from ``step_date`` on, so a site-day's steps through any date add up
-        to 1 if that date's window holds it, else 0. Without gaps there are two steps.
-        """
-        steps = """concat(
-            array(named_struct('day', school_date, 'step', 1)),
-            transform(gaps, g -> named_struct('day', g.since, 'step', -1)),
-            transform(gaps, g -> named_struct('day', g.until, 'step', 1)),
-            array(named_struct('day', expires_on, 'step', -1))
-        )"""
-        return self.trailing_reach(length).selectExpr(
-            *SITE_DAY, f"inline({steps}) AS (step_date, step)"
+            .selectExpr(*SITE_DAY, "expires_on", f"{steps} AS steps")
         )

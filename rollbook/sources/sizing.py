@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.sources.storage import materialize
+from rollbook.sources.storage import materialize_with
 
 MAX_BROADCAST_ROWS_SETTING = "spark.rollbook.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -32,5 +32,4 @@ def measured(rows: DataFrame) -> DataFrame:
     If it turns out large, it enters the join as a plain shuffle of stored rows. That is the shape
     in which adaptive execution can split a hot key of the other side over several tasks.
     """
-    stored = materialize(rows)
-    return sized(stored, stored.count())
+    return sized(*materialize_with(rows, "count(*)"))

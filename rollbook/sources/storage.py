@@ -7,8 +7,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from rollbook.functions.expressions import named
 
 
 class SharedPath:
@@ -109,6 +112,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_with(rows: DataFrame, total: str) -> tuple[DataFrame, Any]:
+    """:func:`materialize`, and an aggregate of the rows that is taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *named(total=total)))
+    return stored, observation.get["total"]
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

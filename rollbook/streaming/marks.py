@@ -35,6 +35,13 @@ class MarkLanding(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def daily_totals(self) -> DataFrame:
+        """Per school date, the rows landed, how many of them came late, and the last arrival."""
+        totals = named(
+            num_rows="count(*)", num_late="count_if(as_of > school_date)", last_as_of="max(as_of)"
+        )
+        return self.read().groupBy("school_date").agg(*totals)
+
 
 class PeriodCounts(StreamJob):
     """The eight period counts of every student-day."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import DEFAULT_POLICY
 from rollbook.functions.dates import readable_date
-from rollbook.functions.expressions import named
 from rollbook.sources.inputs import CORRECTIONS, HISTORY, PERIODS, ROSTER, feed_table, read_calendar
 from rollbook.sources.storage import scratch_folder
 from rollbook.streaming import feeds, latest, marks
@@ -16,17 +15,8 @@ from rollbook.streaming.replay import Deliveries, replay
 def stream_period_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per date after arriving period marks were landed exactly once."""
     job = marks.MarkLanding(spark, scratch_folder(spark, "landing"))
-    return (
-        replay(job, _arriving_marks(spark, data_dir))
-        .groupBy("school_date")
-        .agg(
-            *named(
-                num_rows="count(*)",
-                num_late="count_if(as_of > school_date)",
-                last_as_of="max(as_of)",
-            )
-        )
-    )
+    replay(job, _arriving_marks(spark, data_dir))
+    return job.daily_totals()
 
 
 def stream_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:

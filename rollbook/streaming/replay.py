@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.expressions import assigned, literal
+from rollbook.functions.expressions import literal
 from rollbook.sources.storage import SharedPath, scratch_folder
 from rollbook.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ class Deliveries:
         first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
         span = f"width_bucket({arrival}, {literal(first)}, {literal(last)}, {count})"
         delivery = f"least(coalesce({span}, 1), {count}) - 1"
-        waiting = rows.withColumns(assigned(delivery=delivery))
+        waiting = rows.selectExpr("*", f"{delivery} AS delivery")
         waiting.write.partitionBy("delivery").parquet(self._waiting.location)
 
         self._inbox.make_folder()
