@@ -15,3 +15,27 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 def test_on_messy_rows(spark, messy_dir, name):
     num_rows = assert_matches_definition(QUERIES[name](spark, messy_dir), name, messy_dir)
     assert num_rows > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_snapshot", "attendance_backfill", "site_day_anomalies", "student_transfers"]
+)
+def test_on_a_school_year(spark, data_root, name):
+    """These queries look further back than the messy rows reach."""
+    data_dir = str(data_root / "sf0.01")
+    assert assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_load_retry",
+        "late_correction_restatement",
+        "period_ytd_listing",
+        "stream_period_counts",
+        "student_identity_clusters",
+        *(name for name in QUERIES if name not in DEFINED),
+    ],
+)
+def test_jobs_with_several_steps_cope_with_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == 0
