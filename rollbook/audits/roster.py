@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.config import DEFAULT_POLICY, Policy
-from rollbook.functions.expressions import assigned, filled, named, one_of
+from rollbook.functions.expressions import assigned, filled, literal, named, one_of
 from rollbook.operators.components import connected_components
 from rollbook.operators.day_facts import loaded_roster, reported_presence
+from rollbook.operators.narrowing import narrowed_to
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import ENROLLED_DAY, FEED_KEY, SITE_DAY, STUDENT_DAY
 from rollbook.sources.sizing import measured
@@ -55,7 +56,7 @@ def simultaneous_enrolments(roster: DataFrame, policy: Policy = DEFAULT_POLICY)
     Days with one site are dropped first, and days with the same sites are merged. Pairs are then
     formed once per student and combination of sites, never per roster row or per day.
     """
-    state = f"if({one_of('state', policy.states)}, state, NULL)"
+    state = f"nullif(array_position(array({', '.join(map(literal, policy.states))}), state), 0)"
     rows = roster.where(filled(*ENROLLED_DAY))
     shared_days = (
         rows.groupBy(STUDENT_DAY)
@@ -63,23 +64,19 @@ def simultaneous_enrolments(roster: DataFrame, policy: Policy = DEFAULT_POLICY)
         .where("is_shared")
     )
     combinations = (
-        rows.join(measured(shared_days), STUDENT_DAY, "left_semi")
+        narrowed_to(rows, shared_days, STUDENT_DAY)
+        .groupBy(ENROLLED_DAY)
+        .agg(*named(first_state=f"min({state})", last_state=f"max({state})"))
         .groupBy(STUDENT_DAY)
-        .agg(
-            *named(
-                sites="sort_array(collect_set(site_id))",
-                places=f"sort_array(collect_set(struct(site_id, {state} AS state)))",
-            )
-        )
-        .groupBy("student_id", "sites", "places")
+        .agg(*named(sites="sort_array(collect_list(struct(site_id, first_state, last_state)))"))
+        .groupBy("student_id", "sites")
         .agg(*named(days="count(*)", first_date="min(school_date)", last_date="max(school_date)"))
     )
-    is_cross_state = """exists(places, a -> a.site_id = site_a
-        AND exists(places, b -> b.site_id = site_b AND a.state != b.state)) IS TRUE"""
+    is_cross_state = "(a.first_state != b.last_state OR a.last_state != b.first_state) IS TRUE"
     return (
-        combinations.selectExpr("*", "explode(sites) AS site_a")
-        .selectExpr("*", "explode(filter(sites, site -> site > site_a)) AS site_b")
-        .groupBy("student_id", "site_a", "site_b")
+        combinations.selectExpr("*", "posexplode(sites) AS (index, a)")
+        .selectExpr("*", "explode(slice(sites, index + 2, size(sites))) AS b")
+        .groupBy("student_id", *named(site_a="a.site_id", site_b="b.site_id"))
         .agg(
             *named(
                 num_days="sum(days)",

@@ -1,4 +1,4 @@
-"""The packaged queries by name: every function of ``(spark, data_dir)`` in a ``queries`` module."""
+"""The packaged queries and the streaming jobs, by name."""
 
 from __future__ import annotations
 
@@ -8,12 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollbook.audits import queries as audits
+from rollbook.config import DEFAULT_POLICY
 from rollbook.models import queries as models
 from rollbook.operators import queries as operators
 from rollbook.plans import queries as plans
 from rollbook.reports import queries as reports
+from rollbook.sources.inputs import CORRECTIONS, HISTORY, PERIODS, ROSTER, feed_table
+from rollbook.streaming import feeds, latest, marks
 from rollbook.streaming import queries as streaming
 
+# Every public function of a queries module. Each takes a session and a data folder.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (operators, plans, audits, reports, streaming, models)
@@ -22,3 +26,15 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+# Each streaming job with the tables that it follows, in the order in which it takes them.
+STREAM_JOBS = {
+    "period_landing": (marks.MarkLanding, [PERIODS]),
+    "period_counts": (marks.PeriodCounts, [PERIODS]),
+    "period_rates_ytd": (marks.YearRates, [PERIODS]),
+    "site_tardiness": (marks.SiteTardiness, [PERIODS]),
+    "absence_episodes": (marks.AbsenceEpisodes, [PERIODS]),
+    "roster_presence": (feeds.RosterPresence, [ROSTER, *map(feed_table, DEFAULT_POLICY.states)]),
+    "feed_corrections": (feeds.NewestCorrections, [CORRECTIONS]),
+    "latest_attendance": (latest.LatestDays, [HISTORY]),
+}

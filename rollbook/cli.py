@@ -9,10 +9,11 @@ import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from rollbook.catalog import QUERIES
+from rollbook.catalog import QUERIES, STREAM_JOBS
 from rollbook.functions.dates import DateRange, load_stamp
 from rollbook.operators import gate
 from rollbook.plans import load
@@ -22,6 +23,7 @@ from rollbook.plans.periods import MarkStore, ValidatedMarks
 from rollbook.session import build_session
 from rollbook.sources import inputs
 from rollbook.sources.inputs import Inputs
+from rollbook.streaming.marks import SiteTardiness
 
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -31,6 +33,7 @@ EXIT_WAITING = os.EX_TEMPFAIL
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see the list command"},
+    "job": {"choices": list(STREAM_JOBS)},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--history": {"required": True, "help": "location of the history table"},
     "--table": {"help": "catalog name of the history table"},
@@ -44,6 +47,7 @@ _OPTIONS = {
     "--state": {"required": True, "help": "the state, such as WA"},
     "--run-name": {"help": "record progress under this name, and resume from it"},
     "--days-per-commit": {"type": int, "help": "write this many calendar days at a time"},
+    "--every": {"help": "keep running with this interval, such as '5 minutes'"},
     "--set": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "query parameter"},
     "--output": {"help": "new folder for the result as Parquet; by default a preview is shown"},
 }
@@ -125,9 +129,19 @@ def _validate_marks(spark: SparkSession, args: argparse.Namespace) -> None:
         inputs.PERIODS.read(spark, args.data),
         inputs.read_calendar(spark, args.data),
         inputs.ROSTER.read(spark, args.data),
+        DateRange(args.first, args.last or load_stamp()),
     )
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job over the files that arrive in the input tables' folders."""
+    kind, tables = STREAM_JOBS[args.job]
+    if kind is SiteTardiness:
+        kind = partial(kind, calendar=inputs.read_calendar(spark, args.data))
+    streams = [table.stream(spark, args.data) for table in tables]
+    kind(spark, args.store).start(*streams, every=args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a packaged query."""
     query = QUERIES[args.name]
@@ -149,7 +163,8 @@ _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {
     "restate": (_restate, ("--data", "--store", *_HISTORY, "--clock")),
     "land-exports": (_land_exports, ("--data", "--store")),
     "upsert-marks": (_upsert_marks, ("--data", "--store")),
-    "validate-marks": (_validate_marks, ("--data", "--store")),
+    "validate-marks": (_validate_marks, ("--data", "--store", "--first", "--last")),
+    "follow": (_follow, ("job", "--data", "--store", "--every")),
     "query": (_query, ("name", "--data", "--set", "--output")),
 }
 

@@ -92,7 +92,7 @@ def _roll_evidence(periods: DataFrame, feed_absences: DataFrame) -> DataFrame:
     END"""
     previous = "lag(mark) OVER (PARTITION BY student_id, site_id, school_date ORDER BY period_order)"
     return (
-        judge_marks(periods, {"mark": mark, "is_edited": "min(as_of) < max(as_of)"})
+        judge_marks(periods, mark=mark, is_edited="min(as_of) < max(as_of)")
         .where("mark IS NOT NULL")
         .withColumns(assigned(previous=previous))
         .join(shuffled(feed_absences), ENROLLED_DAY, "left")

@@ -16,9 +16,9 @@ NEWEST_CHANGE = "max(struct(changed_at, change_id, is_deleted, pct_attended, sha
 
 
 def unusable_changes(changes: DataFrame) -> DataFrame:
-    """The parsed changes that name no record, each once, with the ``reason``."""
+    """The parsed changes that name no record, with the ``reason``."""
     reason = "if(sis_student_id IS NULL, 'null_id', 'bad_date')"
-    return changes.where(f"NOT {IS_USABLE}").distinct().withColumns(assigned(reason=reason))
+    return changes.where(f"NOT {IS_USABLE}").withColumns(assigned(reason=reason))
 
 
 def newest_changes(changes: DataFrame) -> DataFrame:

@@ -6,14 +6,11 @@ with a later ``as_of``, and rows that share an ``as_of`` may still conflict.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import filled, named
-from rollbook.sources.schemas import MARK_KEY, PERIODS
-from rollbook.sources.sizing import measured
+from rollbook.operators.narrowing import narrowed_to
+from rollbook.sources.schemas import MARK_KEY, PERIODS, STUDENT_DAY
 
 HAS_MARK_KEY = filled(*MARK_KEY)
 
@@ -37,20 +34,17 @@ def current_marks(periods: DataFrame) -> DataFrame:
     )
 
 
-def judge_marks(periods: DataFrame, verdicts: Mapping[str, str]) -> DataFrame:
+def judge_marks(periods: DataFrame, **verdicts: str) -> DataFrame:
     """One row per mark, with verdicts made by :func:`any_latest` and :func:`all_latest`."""
     return periods.where(HAS_MARK_KEY).groupBy(MARK_KEY).agg(*named(**verdicts))
 
 
-def narrowed_to(periods: DataFrame, key: Sequence[str], test: str) -> DataFrame:
-    """All rows of the groups in which some row passes ``test``, and by chance a few other groups.
+def days_with(periods: DataFrame, status: str) -> DataFrame:
+    """At least all rows of the student-days on which some row has ``status``.
 
-    Absences are a few percent of all marks, so this spares judging the rest. Groups are matched by
-    a hash of their key: it is eight bytes wide, and a collision only lets a whole group more in.
+    Absences are a few percent of all marks, so this spares judging most of the others.
     """
-    digest = f"xxhash64({', '.join(key)})"
-    wanted = measured(periods.where(test).selectExpr(f"{digest} AS digest").distinct())
-    return periods.join(wanted, F.expr(f"{digest} = digest"), "left_semi")
+    return narrowed_to(periods, periods.where(status), STUDENT_DAY)
 
 
 def any_latest(test: str) -> str:

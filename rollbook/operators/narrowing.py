@@ -1,0 +1,22 @@
+"""Cutting a large table down to the few groups that a later step has to look at."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.sources.sizing import measured
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``wanted``, and by chance those of a few other keys.
+
+    Keys are matched by their hash, so a collision lets in one more whole group and loses nothing.
+    Eight bytes per key make a broadcast likely. Failing that, the join is partitioned by the hash,
+    which no later step relies on, so adaptive execution is free to split a hot key.
+    """
+    digest = f"xxhash64({', '.join(key)})"
+    digests = measured(wanted.selectExpr(f"{digest} AS digest").distinct())
+    return rows.join(digests, F.expr(f"{digest} = digest"), "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import DEFAULT_POLICY, Policy
+from rollbook.functions.dates import ALL_DATES, DateRange
 from rollbook.operators.marks import HAS_MARK_KEY, current_marks
 from rollbook.operators.validation import with_failure_reason
 from rollbook.sources.calendar import SchoolCalendar
@@ -40,7 +41,7 @@ class ValidatedMarks:
 
     def __init__(self, spark: SparkSession, location: str):
         self.accepted = DailyTable(spark, f"{location}/accepted", PERIODS)
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", REJECTED_PERIODS)
+        self.quarantine = DailyTable(spark, f"{location}/quarantine", REJECTED_PERIODS)
 
     @scratch_scope()
     def validate(
@@ -48,9 +49,14 @@ class ValidatedMarks:
         periods: DataFrame,
         calendar: SchoolCalendar,
         roster: DataFrame,
+        dates: DateRange = ALL_DATES,
         policy: Policy = DEFAULT_POLICY,
     ) -> None:
-        """Check ``periods`` and make the two tables hold exactly those rows between them."""
-        checked = with_failure_reason(periods, calendar, roster, policy)
-        self.accepted.replace_days(self.accepted.dates(), checked.where("reason IS NULL"))
-        self.quarantine.overwrite(checked.where("reason IS NOT NULL"))
+        """Check the marks of ``dates``, and those without a date, and replace their verdicts.
+
+        Validating a date again, say after the roster was fixed, moves its rows between the tables.
+        """
+        due = periods.where(f"{dates.covers()} OR school_date IS NULL")
+        checked = with_failure_reason(due, calendar, roster.where(dates.covers()), policy)
+        self.accepted.replace_days(dates, checked.where("reason IS NULL"))
+        self.quarantine.replace_days(dates, checked.where("reason IS NOT NULL"))

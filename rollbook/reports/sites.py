@@ -17,9 +17,9 @@ from rollbook.functions.attendance import (
 )
 from rollbook.functions.dates import DateRange, academic_year, iso_weekday, month_start
 from rollbook.functions.expressions import assigned, filled, named
-from rollbook.operators.marks import any_latest, judge_marks, narrowed_to
+from rollbook.operators.marks import any_latest, days_with, judge_marks
 from rollbook.sources.calendar import SchoolCalendar
-from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY, STUDENT_DAY
+from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY
 from rollbook.sources.sizing import measured
 from rollbook.sources.storage import materialize
 
@@ -114,9 +114,8 @@ def slot_profile(periods: DataFrame) -> DataFrame:
 def unsettled_backlog(periods: DataFrame, calendar: SchoolCalendar, report_date: date) -> DataFrame:
     """The absences that no correction has settled, per site and age in school weeks."""
     reported = periods.where(DateRange(last=report_date).covers())
-    suspects = narrowed_to(reported, STUDENT_DAY, UNRECONCILED)
     unsettled = materialize(
-        judge_marks(suspects, {"is_unsettled": any_latest(UNRECONCILED)})
+        judge_marks(days_with(reported, UNRECONCILED), is_unsettled=any_latest(UNRECONCILED))
         .where("is_unsettled")
         .select(ENROLLED_DAY)
     )

@@ -61,7 +61,7 @@ class AbsenteeSummaries:
             .groupBy(SITE_DAY)
             .agg(*named(absences="count(*)", students=sketch))
         )
-        self.table.replace_days([day for day in self.table.dates() if day in dates], summaries)
+        self.table.replace_days(dates, summaries)
 
     def totals(self) -> DataFrame:
         """Absences and distinct absentees by site and month, by site, by month and overall."""

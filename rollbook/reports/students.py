@@ -18,7 +18,7 @@ from rollbook.functions.expressions import assigned, named, one_of
 from rollbook.operators.day_facts import enrolments
 from rollbook.operators.horizons import PERIOD_GRAIN, horizon_counts
 from rollbook.operators.latest import is_published
-from rollbook.operators.marks import all_latest, any_latest, judge_marks, narrowed_to
+from rollbook.operators.marks import all_latest, any_latest, days_with, judge_marks
 from rollbook.operators.rates import rate_columns, rate_name
 from rollbook.operators.student_days import known_student_days, student_days
 from rollbook.sources.calendar import SchoolCalendar
@@ -102,9 +102,8 @@ def truancy_thresholds(
 ) -> DataFrame:
     """The date and site at which a student's days with an unexcused mark reached each threshold."""
     day_number = "row_number() OVER (PARTITION BY student_id, academic_year ORDER BY school_date)"
-    suspects = narrowed_to(periods, STUDENT_DAY, UNEXCUSED)
     return (
-        judge_marks(suspects, {"is_unexcused": all_latest(UNEXCUSED)})
+        judge_marks(days_with(periods, UNEXCUSED), is_unexcused=all_latest(UNEXCUSED))
         .where("is_unexcused")
         .groupBy(STUDENT_DAY)
         .agg(*named(site_id="min(site_id)", academic_year=academic_year("school_date", policy)))
@@ -125,7 +124,7 @@ def cut_classes(periods: DataFrame) -> DataFrame:
     attended = "if(is_attended, period_order, NULL)"
     that_day = "OVER (PARTITION BY student_id, school_date, site_id)"
     return (
-        judge_marks(narrowed_to(periods, STUDENT_DAY, UNEXCUSED), verdicts)
+        judge_marks(days_with(periods, UNEXCUSED), **verdicts)
         .withColumns(
             assigned(
                 first_attended=f"min({attended}) {that_day}",

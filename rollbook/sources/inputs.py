@@ -29,9 +29,9 @@ class InputTable:
         """All rows of the table in ``data_dir``."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def stream(self, spark: SparkSession, inbox: str) -> DataFrame:
-        """Rows of this table as a stream of the Parquet files that arrive in ``inbox``."""
-        return spark.readStream.schema(self.schema).parquet(inbox)
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as a stream of the files that are in its folder or arrive there later."""
+        return spark.readStream.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
 
 CALENDAR = InputTable("school_calendar", schemas.CALENDAR, ["site_id", "calendar_date"])

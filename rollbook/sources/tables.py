@@ -7,7 +7,7 @@ repeated, and a job that was cut off is recovered by running it again.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,13 +154,13 @@ class DailyTable(StoredTable):
             SELECT {nothing} WHERE false"""
         )
 
-    def replace_days(self, dates: Iterable[date], rows: DataFrame) -> None:
+    def replace_days(self, dates: Container[date], rows: DataFrame) -> None:
         """Make ``rows``, which must all lie on ``dates``, the only rows of those dates.
 
         Old rows stay readable until all new ones are written. Spark does not touch a date for
         which there is no new row, so a date whose old files outlast the write is cleared after it.
         """
-        old_files = {day: self._any_file(day) for day in dates}
+        old_files = {day: self._any_file(day) for day in self.dates() if day in dates}
         self.overwrite(rows)
         for day, old_file in old_files.items():
             if old_file and old_file.exists():

@@ -14,15 +14,16 @@ from rollbook.sources.schemas import (
     BOOLEAN,
     CHANGED_RECORDS,
     DATE,
+    ENROLLED_DAY,
     FEED_KEY,
     REJECTED_CHANGES,
     STRING,
     schema,
 )
 from rollbook.sources.sizing import shuffled
-from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
+from rollbook.sources.tables import StoredTable
 from rollbook.streaming.job import StreamJob
-from rollbook.streaming.sinks import KeyedTable
+from rollbook.streaming.sinks import ArrivalLog, KeyedTable
 
 _ENROLMENT = schema(state=STRING, school_date=DATE, student_id=BIGINT, site_id=BIGINT)
 
@@ -39,9 +40,9 @@ class RosterPresence(StreamJob):
         super().__init__(spark, location)
         self._policy = policy
         presence = schema(_ENROLMENT, is_present=BOOLEAN)
-        arrivals = schema(presence, sis_student_id=BIGINT, batch_id=BIGINT)
-        self._arrivals = DailyTable(spark, f"{location}/arrivals", arrivals)
-        self._table = KeyedTable(spark, f"{location}/table", presence, _ENROLMENT.names)
+        arrivals = schema(presence, sis_student_id=BIGINT)
+        self._arrivals = ArrivalLog(spark, f"{location}/arrivals", arrivals)
+        self._table = KeyedTable(spark, f"{location}/table", presence, [*ENROLLED_DAY, "state"])
 
     def updates(self, roster: DataFrame, *feeds: DataFrame) -> DataFrame:
         """Enrolments and, without a student, feed records. ``feeds`` follow the policy's states."""
@@ -57,26 +58,19 @@ class RosterPresence(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        # A second try appends its rows again, which is harmless: only their presence matters.
-        self._arrivals.append(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-        arrived = self._arrivals.days(distinct_dates(batch))
+        arrived = self._arrivals.add(batch, batch_id)
         reports = (
             arrived.where("student_id IS NULL")
-            .selectExpr(*FEED_KEY, "is_present", f"batch_id = {batch_id} AS is_new_report")
+            .selectExpr(*FEED_KEY, "is_present", "is_new AS is_new_report")
             .distinct()
         )
         affected = (
             arrived.where("student_id IS NOT NULL")
             .drop("is_present")
             .join(shuffled(reports), FEED_KEY, "left")
-            .groupBy(_ENROLMENT.names)
-            .agg(
-                *named(
-                    is_present="max(is_present)",
-                    is_affected=f"bool_or(batch_id = {batch_id} OR is_new_report)",
-                )
-            )
-            .where("is_affected")
+            .groupBy(self._table.key)
+            .agg(*named(is_present="max(is_present)", is_new="max(is_new OR is_new_report)"))
+            .where("is_new")
         )
         self._table.write(affected, batch_id)
 
@@ -93,31 +87,27 @@ class NewestCorrections(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        columns = schema(CHANGED_RECORDS, num_changes=BIGINT)
-        self._table = KeyedTable(spark, f"{location}/table", columns, FEED_KEY)
+        newest = schema(CHANGED_RECORDS, num_changes=BIGINT)
+        self._changes = ArrivalLog(spark, f"{location}/changes", CHANGED_RECORDS)
+        self._table = KeyedTable(spark, f"{location}/table", newest, FEED_KEY)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", REJECTED_CHANGES)
 
     def updates(self, corrections: DataFrame) -> DataFrame:
-        return parse_records(corrections.dropDuplicates(["change_id"]))
+        return parse_records(corrections)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.quarantine.append_new(unusable_changes(batch))
-            self._table.write(self._merged(batch.where(IS_USABLE), batch_id), batch_id)
-        finally:
-            batch.unpersist()
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("changed_at")
-
-    def _merged(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        touched = shuffled(changes.select(FEED_KEY).distinct())
-        return (
-            self._table.read(before=batch_id)
-            .join(touched, FEED_KEY, "left_semi")
-            .unionByName(changes.selectExpr(*CHANGED_RECORDS.names, "1L AS num_changes"))
+        self.quarantine.append_new(unusable_changes(batch))
+        summary = named(
+            newest=NEWEST_CHANGE, num_changes="count(DISTINCT change_id)", is_new="max(is_new)"
+        )
+        changed_records = (
+            self._changes.add(batch.where(IS_USABLE), batch_id)
             .groupBy(FEED_KEY)
-            .agg(*named(newest=NEWEST_CHANGE, num_changes="sum(num_changes)"))
+            .agg(*summary)
+            .where("is_new")
             .selectExpr(*FEED_KEY, "newest.*", "num_changes")
         )
+        self._table.write(changed_records, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("changed_at")

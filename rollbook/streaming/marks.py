@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
-from rollbook.functions.attendance import ABSENT, TARDY, percent, percent_of_rows
+from rollbook.functions.attendance import ABSENT, TARDY, percent_of_rows
 from rollbook.functions.expressions import assigned, filled, named, one_of
 from rollbook.operators.horizons import PERIOD_GRAIN
 from rollbook.operators.rates import PERIOD_COUNT_NAMES, period_counts, rate_name
 from rollbook.sources.calendar import SchoolCalendar
-from rollbook.sources.schemas import BIGINT, DATE, DOUBLE, PERIODS, SITE_DAY, STUDENT_DAY, schema
+from rollbook.sources.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    ENROLLED_DAY,
+    PERIODS,
+    SITE_DAY,
+    STUDENT_DAY,
+    schema,
+)
 from rollbook.sources.sizing import shuffled
 from rollbook.sources.tables import StoredTable, distinct_dates
 from rollbook.streaming.job import StreamJob
-from rollbook.streaming.sinks import KeyedTable
+from rollbook.streaming.sinks import ArrivalLog, KeyedTable
 
 
 class MarkLanding(StreamJob):
@@ -96,35 +106,40 @@ class YearRates(StreamJob):
 
 
 class SiteTardiness(StreamJob):
-    """The students marked in first period at each open site-day, and those of them who were late.
-
-    A stream cannot count distinct values. Instead each student is let through once as seen and once
-    as tardy, and the two are counted. State is thus keyed by student, not held in a set per site.
-    """
+    """The students marked in first period at each open site-day, and those who were late."""
 
     def __init__(self, spark: SparkSession, location: str, calendar: SchoolCalendar):
         super().__init__(spark, location)
         self._calendar = calendar
-        columns = schema(site_id=BIGINT, school_date=DATE, num_students=BIGINT, num_tardy=BIGINT)
-        self._table = KeyedTable(spark, f"{location}/table", columns, SITE_DAY)
+        site_day = schema(site_id=BIGINT, school_date=DATE)
+        sightings = schema(site_day, student_id=BIGINT, came_late=BOOLEAN)
+        totals = schema(site_day, num_students=BIGINT, num_tardy=BIGINT, pct_tardy=DOUBLE)
+        self._sightings = ArrivalLog(spark, f"{location}/sightings", sightings)
+        self._table = KeyedTable(spark, f"{location}/table", totals, SITE_DAY)
 
     def updates(self, periods: DataFrame) -> DataFrame:
-        sightings = f"explode(if({TARDY}, array(false, true), array(false))) AS as_tardy"
         return (
             periods.where("period_order = 1 AND student_id IS NOT NULL")
             .join(self._calendar.lookup(self._calendar.open_days()), SITE_DAY, "left_semi")
-            .selectExpr(*SITE_DAY, "student_id", sightings)
-            .dropDuplicates()
-            .groupBy(SITE_DAY)
-            .agg(*named(num_students="count_if(NOT as_tardy)", num_tardy="count_if(as_tardy)"))
+            .selectExpr(*ENROLLED_DAY, f"{TARDY} AS came_late")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.write(batch, batch_id)
+        totals = named(
+            num_students="count(*)",
+            num_tardy="count_if(came_late)",
+            pct_tardy=percent_of_rows("came_late"),
+            is_new="max(is_new)",
+        )
+        students = (
+            self._sightings.add(batch, batch_id)
+            .groupBy(ENROLLED_DAY)
+            .agg(*named(came_late="max(came_late)", is_new="max(is_new)"))
+        )
+        self._table.write(students.groupBy(SITE_DAY).agg(*totals).where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
-        rate = percent("num_tardy", "num_students")
-        return self._table.read().withColumns(assigned(pct_tardy=rate))
+        return self._table.read()
 
 
 class AbsenceEpisodes(StreamJob):

@@ -1,8 +1,4 @@
-"""Tables that take each micro-batch exactly once.
-
-A batch is written to a partition of its own, named by its id. The partition appears at once when
-the write commits, and a batch that is offered again replaces it.
-"""
+"""Tables to which a micro-batch can be written twice without harm."""
 
 from __future__ import annotations
 
@@ -13,7 +9,25 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.expressions import assigned
 from rollbook.sources.schemas import BIGINT, schema
-from rollbook.sources.tables import StoredTable
+from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
+
+
+class ArrivalLog:
+    """All rows that have arrived, by date, for results that don't depend on how often a row did.
+
+    It stands in for a state store where that would have to remember every row for ever. It also
+    leaves repeats to batch aggregation, which combines them before the shuffle; streaming
+    deduplication would send all copies of a row to one task.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, columns: StructType):
+        self._table = DailyTable(spark, location, schema(columns, batch_id=BIGINT))
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Append a batch, and return all rows of its dates; its own have ``is_new`` set."""
+        self._table.append(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
+        arrived = self._table.days(distinct_dates(batch))
+        return arrived.selectExpr("* EXCEPT (batch_id)", f"batch_id = {batch_id} AS is_new")
 
 
 class _Batches(StoredTable):
@@ -23,7 +37,11 @@ class _Batches(StoredTable):
 
 
 class VersionedTable:
-    """A table of which every batch writes a whole new version; for results as small as a batch."""
+    """A table of which every batch writes a whole new version; for results as small as a batch.
+
+    A version is a partition named by the batch's id. It appears at once when the write commits, and
+    a batch that is offered again replaces it.
+    """
 
     def __init__(self, spark: SparkSession, location: str, columns: StructType):
         self.columns = columns.names

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from rollbook.catalog import QUERIES
 from rollbook.cli import EXIT_WAITING, main
 from rollbook.plans.history import HistoryTable
+from rollbook.streaming.latest import LatestDays
 from tests.messy import WITHOUT_MARKS
 from tests.support import assert_matches_definition
 
@@ -22,6 +25,16 @@ def test_importing_history_and_loading_a_day(spark, messy_dir, tmp_path, capsys)
     assert_matches_definition(stored, "daily_attendance_load", messy_dir)
 
 
+def test_following_a_folder_takes_each_file_once(spark, messy_dir, tmp_path):
+    arrivals = tmp_path / "attendance_history.parquet"
+    arrivals.mkdir()
+    shutil.copy(f"{messy_dir}/{arrivals.name}", arrivals / "monday.parquet")
+    store = str(tmp_path / "latest")
+    for _ in range(2):
+        assert main(["follow", "latest_attendance", "--data", str(tmp_path), "--store", store]) == 0
+    assert_matches_definition(LatestDays(spark, store).read(), "latest_attendance_view", messy_dir)
+
+
 def test_a_query_takes_typed_parameters_and_writes_its_result(spark, messy_dir, tmp_path):
     command = ["query", "attendance_audit_sample", "--data", messy_dir, "--set"]
     assert main([*command, "per_stratum=2", "--output", str(tmp_path / "sample")]) == 0

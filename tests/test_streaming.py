@@ -7,29 +7,19 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollbook.sources.inputs import CORRECTIONS, HISTORY, PERIODS, ROSTER, feed_table, read_calendar
+from rollbook.catalog import STREAM_JOBS
+from rollbook.sources.inputs import read_calendar
 from rollbook.sources.schemas import BIGINT, schema
-from rollbook.streaming import feeds, latest, marks
+from rollbook.streaming import marks
 from rollbook.streaming.replay import Deliveries
 from rollbook.streaming.sinks import KeyedTable
 from tests.support import assert_matches_definition, frame, rows_of
 
-JOBS = {
-    "stream_period_landing": (marks.MarkLanding, [PERIODS]),
-    "stream_period_counts": (marks.PeriodCounts, [PERIODS]),
-    "stream_period_rates_ytd": (marks.YearRates, [PERIODS]),
-    "stream_site_tardiness": (marks.SiteTardiness, [PERIODS]),
-    "stream_absence_episodes": (marks.AbsenceEpisodes, [PERIODS]),
-    "stream_roster_presence": (feeds.RosterPresence, [ROSTER, feed_table("CA"), feed_table("WA")]),
-    "stream_feed_corrections": (feeds.NewestCorrections, [CORRECTIONS]),
-    "stream_latest_attendance": (latest.LatestDays, [HISTORY]),
-}
 
-
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_batch_stored_twice_counts_once(spark, setting, messy_dir, tmp_path, monkeypatch, name):
     setting("spark.sql.shuffle.partitions", "2")
-    kind, tables = JOBS[name]
+    kind, tables = STREAM_JOBS[name]
     if kind is marks.SiteTardiness:
         kind = partial(kind, calendar=read_calendar(spark, messy_dir))
     # The files are in random order, so copies and corrections fall into different deliveries.
@@ -55,7 +45,7 @@ def test_a_batch_stored_twice_counts_once(spark, setting, messy_dir, tmp_path, m
     restarted = kind(spark, str(tmp_path))
     run(restarted, 1)
     result = restarted.daily_totals() if kind is marks.MarkLanding else restarted.read()
-    assert_matches_definition(result, name, messy_dir)
+    assert_matches_definition(result, f"stream_{name}", messy_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
