@@ -52,9 +52,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .foreachBatch(scratch_scope()(self.store))
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.spark, _STATE_DEFAULTS):
-            return writer.start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        # Every partition of a state store commits in every batch, so one per core is enough.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _defaults(self.spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}):
+            return writer.trigger(**trigger).start()
 
 
 @contextmanager
