@@ -101,13 +101,14 @@ def arrival_lag(periods: DataFrame, percentiles: Sequence[int] = (50, 90, 95)) -
     Lags are whole days, so their histogram is as small as a quantile sketch would be, and exact.
     """
     is_late = "as_of > school_date"
+    lag = f"if({is_late}, bigint(datediff(as_of, school_date)), NULL)"
     reached = {
         f"p{percentile}_lag": f"min(if(100 * late_so_far >= {percentile} * late_in_all, lag, NULL))"
         for percentile in percentiles
     }
     return (
         periods.where(filled("site_id", "as_of", "school_date"))
-        .groupBy("site_id", *named(lag=f"if({is_late}, bigint(datediff(as_of, school_date)), NULL)"))
+        .groupBy("site_id", *named(lag=lag))
         .agg(*named(marks="count(*)", late=f"count_if({is_late})"))
         .withColumns(
             assigned(

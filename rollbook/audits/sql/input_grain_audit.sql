@@ -7,7 +7,8 @@ WITH keys (table_name, whole_key, copies, variants) AS (
         count(*), count(DISTINCT t)
     FROM student_roster t GROUP BY 2
     UNION ALL
-    SELECT 'period_attendance', student_id || '/' || school_date || '/' || site_id || '/' || period_order,
+    SELECT 'period_attendance',
+        student_id || '/' || school_date || '/' || site_id || '/' || period_order,
         count(*), count(DISTINCT t)
     FROM period_attendance t GROUP BY 2
     UNION ALL

@@ -90,7 +90,7 @@ def _roll_evidence(periods: DataFrame, feed_absences: DataFrame) -> DataFrame:
         WHEN {any_latest(PRESENT)} THEN 'P'
         WHEN {any_latest(ABSENT)} THEN 'A'
     END"""
-    previous = "lag(mark) OVER (PARTITION BY student_id, site_id, school_date ORDER BY period_order)"
+    previous = f"lag(mark) OVER (PARTITION BY {', '.join(ENROLLED_DAY)} ORDER BY period_order)"
     return (
         judge_marks(periods, mark=mark, is_edited="min(as_of) < max(as_of)")
         .where("mark IS NOT NULL")

@@ -67,7 +67,7 @@ def snapshots(
 def facts_of_year(
     inputs: Inputs, history: DataFrame, run_date: date, clock_date: date | None = None
 ) -> DataFrame:
-    """The day facts behind a date's day rates: its own afresh, the year's earlier ones as stored."""
+    """The facts behind a date's day rates: its own afresh, the year's earlier ones as stored."""
     day = DateRange.on(run_date)
     stored = carried_into(history.selectExpr(*DAY_FACTS.names), day, inputs.policy)
     return day_facts(inputs, day, clock_date).drop("state").unionByName(stored)
@@ -97,8 +97,9 @@ def _with_day_rates(facts: DataFrame, day_counts: DataFrame, policy: Policy) ->
         for horizon in _HORIZONS
         for status in DAY_GRAIN.rated
     }
+    earlier_counts = day_counts.select(*STUDENT_DAY, *named(**earlier))
     return (
-        facts.join(shuffled(day_counts.select(*STUDENT_DAY, *named(**earlier))), STUDENT_DAY, "left")
+        facts.join(shuffled(earlier_counts), STUDENT_DAY, "left")
         .withColumns(assigned(**own))
         .withColumns(assigned(**rates))
     )

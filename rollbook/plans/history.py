@@ -39,7 +39,7 @@ class HistoryTable(DailyTable):
         self.policy = policy
 
     def adopt(self, rows: DataFrame) -> None:
-        """Append rows that were kept elsewhere. Columns that they lack, such as metrics, are null."""
+        """Append rows that were kept elsewhere. Columns they lack, such as metrics, are null."""
         given = set(rows.columns)
         missing = {
             column.name: f"CAST(NULL AS {column.dataType.simpleString()})"

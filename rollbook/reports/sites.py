@@ -143,6 +143,7 @@ def absence_anomalies(history: DataFrame, baseline_days: int = 20) -> DataFrame:
     has_baseline = f"count(*) {before} = {baseline_days:d}"
     varies = f"min(absent_share) {before} < max(absent_share) {before}"
     excess = "absent_share - baseline_share"
+    z_score = f"try_divide(if(abs({excess}) < 1e-12, 0, {excess}), spread)"
     return (
         history.where("is_present IS NOT NULL")
         .groupBy(SITE_DAY)
@@ -153,7 +154,7 @@ def absence_anomalies(history: DataFrame, baseline_days: int = 20) -> DataFrame:
                 spread=f"if({varies}, stddev_samp(absent_share) {before}, NULL)",
             )
         )
-        .withColumns(assigned(z_score=f"try_divide(if(abs({excess}) < 1e-12, 0, {excess}), spread)"))
+        .withColumns(assigned(z_score=z_score))
         .drop("spread")
     )
 

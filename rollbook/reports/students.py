@@ -151,7 +151,7 @@ def steepest_drops(
     per_site: int = 10,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Per published site, the students whose recent period presence is furthest below their year's."""
+    """Per published site, the students whose period presence has lately fallen the most."""
     day = DateRange.on(run_date)
     enrolled = enrolments(roster, calendar, day, policy).where(is_published(policy))
     rates = rate_columns(PERIOD_GRAIN, "ytd", policy) | rate_columns(PERIOD_GRAIN, "recent", policy)

@@ -24,7 +24,7 @@ _EVERYWHERE = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Counts that are already partitioned by student need no new shuffle to join on student and date.
+    # Counts already partitioned by student need no new shuffle to join on student and date.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
@@ -40,7 +40,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session, and fill in the settings that nobody has chosen."""
-    builder = SparkSession.builder.appName("rollbook").config(map=_AT_STARTUP | dict(settings or {}))
+    chosen = {**_AT_STARTUP, **(settings or {})}
+    builder = SparkSession.builder.appName("rollbook").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     defaults = dict(_EVERYWHERE)
     if spark.sparkContext.master.startswith("local"):

@@ -26,12 +26,13 @@ def register_sql_functions(
     ``percent_of(part, whole)``
         A percentage to one decimal, with exact ties going up.
 
-    They have SQL bodies, which Spark inlines: the calendar lookups become joins, not a call per row.
+    They have SQL bodies, which Spark inlines: a calendar lookup becomes a join, not a call per row.
     """
     calendar.days().createOrReplaceTempView(_DAYS_VIEW)
 
     def ordinal(day: str) -> str:
-        return f"(SELECT max(ordinal) FROM {_DAYS_VIEW} WHERE site_id = site AND school_date = {day})"
+        is_that_day = f"site_id = site AND school_date = {day}"
+        return f"(SELECT max(ordinal) FROM {_DAYS_VIEW} WHERE {is_that_day})"
 
     distance = f"{ordinal('later')} - {ordinal('earlier')}"
     bodies = {

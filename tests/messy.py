@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 from rollbook.functions.dates import academic_year_of
@@ -27,7 +28,7 @@ WITHOUT_MARKS = date(2022, 2, 14)
 SITES = (1, 2, 3)
 UNKNOWN_SITE = 99
 STUDENTS = (*range(1, 15), -7, 2**62)
-UNREADABLE_DATES = ("", "  ", "n/a", "2022", "2022-2-9", "2022-02-30", "2022-02-09\n", "９-Feb-2022")
+UNREADABLE = ("", "  ", "n/a", "2022", "2022-2-9", "2022-02-30", "2022-02-09\n", "９-Feb-2022")
 
 
 def write_messy_network(folder: Path, seed: int) -> str:
@@ -155,7 +156,7 @@ class _Network(random.Random):
 
     def _spelling(self, day: date) -> str:
         if self._chance(0.1):
-            return self.choice(UNREADABLE_DATES)
+            return self.choice(UNREADABLE)
         named_month = f"{day:%d-%b-%Y}"
         return self.choice(
             [f"{day}", f" {day} ", f"{day}T08:00", f"{day:%m/%d/%Y}", named_month.lower()]
@@ -172,7 +173,7 @@ class _Network(random.Random):
         return self.sample(repeated, len(repeated))
 
     def _student_days(self) -> list[tuple[int, date]]:
-        return [(student, day) for student in STUDENTS for day in DATES for _ in self._occurrences()]
+        return [pair for pair in product(STUDENTS, DATES) for _ in self._occurrences()]
 
     def _occurrences(self) -> range:
         return range(self.choices([0, 1, 2], weights=[1, 7, 2])[0])

@@ -77,7 +77,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+            both_nan = math.isnan(left) and math.isnan(right)
+            return both_nan or math.isclose(left, right, abs_tol=1e-12)
         return left == right
 
     actual, expected = in_order(actual), in_order(expected)

@@ -46,7 +46,7 @@ UNREADABLE = [
     "2022-02-09t",
     "2022-02-09\n",
     "\t2022-02-09",
-    " 2022-02-09",
+    "\N{NO-BREAK SPACE}2022-02-09",
     "２０２２-02-09",
     "2022-02-29",
     "0000-01-01",
@@ -100,8 +100,8 @@ def test_only_real_dates_in_known_spellings_are_readable(spark, setting, zone):
 
 
 def test_prefilter_keeps_every_spelling_of_its_date_and_drops_others(spark):
-    others = ["2022-02-10", "2/19/2022", "09-Mar-2022"]
-    texts = frame(spark, schema(text=STRING), [{"text": t} for t in SPELLINGS_OF_THE_NINTH + others])
+    candidates = [*SPELLINGS_OF_THE_NINTH, "2022-02-10", "2/19/2022", "09-Mar-2022"]
+    texts = frame(spark, schema(text=STRING), [{"text": text} for text in candidates])
     kept = [row.text for row in texts.where(may_spell("text", NINTH)).collect()]
     assert kept == SPELLINGS_OF_THE_NINTH
 

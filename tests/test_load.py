@@ -92,7 +92,8 @@ def test_repair_rewrites_only_dates_with_repeats_and_only_once(spark, school, ne
 
     assert history.remove_repeats() == [january(9)]
 
-    assert {f.parent.name for f in before - data_files(history.location)} == {"school_date=2024-01-09"}
+    rewritten = before - data_files(history.location)
+    assert {file.parent.name for file in rewritten} == {"school_date=2024-01-09"}
     assert rows_of(history.days([january(9)]), "student_id", "as_of") == [
         (101, TODAY),
         (201, january(9)),

@@ -29,7 +29,8 @@ def test_older_corrections_merged_later_do_not_undo_newer_ones(spark, messy_dir,
     rewritten = {file.parent.name for file in before - data_files(feeds.records.location)}
     assert rewritten == {f"school_date={day}" for day in dates}
     unusable = parse_records(corrections).where("sis_student_id IS NULL OR school_date IS NULL")
-    assert rows_of(feeds.quarantine.read(), "change_id") == sorted(set(rows_of(unusable, "change_id")))
+    quarantined = rows_of(feeds.quarantine.read(), "change_id")
+    assert quarantined == sorted(set(rows_of(unusable, "change_id")))
 
 
 def test_marks_merged_newest_first_and_in_overlapping_batches(spark, messy_dir, tmp_path):

@@ -16,6 +16,7 @@ from rollbook.models import effects, forecast, imputation, queries, risk, segmen
 from rollbook.sources import schemas
 from rollbook.sources.inputs import HISTORY, PERIODS, read_calendar
 from tests.support import assert_same_rows, database, days_between, frame, rows_of, write_tables
+from tests.worked_example import record
 
 KNOWN_DAYS = f"(SELECT * FROM ({definition('student_days')}) WHERE is_present IS NOT NULL)"
 SPLIT = date(2022, 2, 8)
@@ -204,12 +205,12 @@ def test_tampered_rolls_rank_first_under_the_right_pattern(spark, tmp_path):
         if day == days[10]:
             codes[2] = codes[1]
         for period, code in enumerate(codes, start=1):
-            mark = key | {"period_order": period, "is_present": code != "A", "is_tardy": code == "T"}
+            mark = dict(key, period_order=period, is_present=code != "A", is_tardy=code == "T")
             tables["period_attendance"].append(mark | {"as_of": day})
             if chance.random() < (0.6 if (day, period) == (days[20], 2) else 0.02):
                 tables["period_attendance"].append(mark | {"as_of": date(2022, 2, 1)})
         tables["student_roster"].append(key | {"state": "CA", "sis_student_id": student})
-        tables["sis_feed_ca"].append(dict(zip(schemas.FEED.names, (student, str(day), 100.0 * came))))
+        tables["sis_feed_ca"].append(record(student, float(came), str(day)))
 
     ranked = queries.suspicious_marking_detection(spark, write_tables(tmp_path, tables))
     rolls = rows_of(ranked, "review_rank", "school_date", "period_order", "pattern", "score")

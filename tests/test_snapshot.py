@@ -32,7 +32,8 @@ def school():
         enrolment(None, 2, "CA", 1),
     ]
     school.feeds["CA"] += [record(41, 1.0), record(44, 0.0)]
-    school.feeds["WA"] += [record(42, 1.0)] * 2 + [record(43, 1.0), record(43, 0.0), record(44, 1.0)]
+    school.feeds["WA"] += [record(42, 1.0)] * 2 + [record(43, 1.0), record(43, 0.0)]
+    school.feeds["WA"] += [record(44, 1.0)]
     school.history += marks(401, 3, "9=X") + marks(401, 2, "9=P") + marks(404, 2, "16=P")
     school.history += marks(405, 2, "16=X", academic_year=2023) + marks(None, 2, "16=P")
     school.periods += marks(402, 3, "17=P") * 2 + marks(None, 2, "17=T") + marks(406, 4, "17=T")

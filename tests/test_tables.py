@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from rollbook.functions.expressions import assigned
 from rollbook.sources.schemas import BIGINT, DATE, schema
 from rollbook.sources.storage import materialize_with, scratch_folder, scratch_scope
 from rollbook.sources.tables import DailyTable
@@ -42,7 +43,7 @@ def test_a_cleared_date_is_gone_for_readers_of_the_files_too(spark, table):
 
 
 def test_a_failed_write_leaves_the_old_rows(spark, table):
-    failing = table.read().selectExpr("school_date", "if(value = 2, raise_error('lost'), 0) AS value")
+    failing = table.read().withColumns(assigned(value="if(value = 2, raise_error('lost'), 0)"))
     with pytest.raises(Exception, match="lost"):
         table.replace_days([MONDAY, TUESDAY, WEDNESDAY], failing)
     assert rows_of(table.read(), "value") == [(1,), (2,), (3,)]
@@ -55,7 +56,7 @@ def test_a_rewrite_cut_off_while_swapping_is_finished_once_on_reopening(spark, t
 
     monkeypatch.setattr(table, "overwrite", crash_with_a_date_missing)
     with pytest.raises(ConnectionError):
-        table.rewrite_days([MONDAY], lambda old: old.selectExpr("school_date", "value * 10 AS value"))
+        table.rewrite_days([MONDAY], lambda old: old.withColumns(assigned(value="value * 10")))
 
     reopened = DailyTable(spark, table.location, SCHEMA)
     assert rows_of(reopened.days([MONDAY])) == [(MONDAY, 10)]
