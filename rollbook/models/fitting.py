@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame
 from rollbook.functions.expressions import literal, named
 from rollbook.sources.storage import materialize_with
 
+# The pull of coefficients towards zero is worth this many examples, so it fades as data grows. The
+# floor keeps the optimiser fast when features are correlated.
+_PRIOR_EXAMPLES = 20
+_LEAST_PENALTY = 1e-3
+
 
 def weekday_features(day: str = "school_date") -> dict[str, str]:
     """Indicators of the weekday, against Wednesday as the base."""
@@ -28,23 +33,23 @@ def log_odds(events: str, trials: str) -> str:
     return f"ln((coalesce({events}, 0) + 1) / (coalesce({trials} - {events}, 0) + 9))"
 
 
-def fit_probability(
-    training: DataFrame, features: Mapping[str, str], outcome: str, penalty: float
-) -> str:
+def fit_probability(training: DataFrame, features: Mapping[str, str], outcome: str) -> str:
     """The probability of a boolean ``outcome`` by ridge logistic regression.
 
     Equal examples are merged into one with a weight. Features made from counts of days take only so
     many values, so the optimiser's passes stop growing with the number of students. Without
-    examples of both outcomes there is nothing to separate, and the result is the one seen.
+    examples of both outcomes there is nothing to separate, and the result is their smoothed share.
     """
-    examples, share = materialize_with(
+    examples, rows, positives = materialize_with(
         _numeric(training, **features, label=outcome)
         .groupBy(*features, "label")
         .agg(*named(weight="count(*)")),
-        "coalesce(sum(weight * label) / sum(weight), 0)",
+        "coalesce(sum(weight), 0)",
+        "coalesce(sum(if(label = 1, weight, 0)), 0)",
     )
-    if share in (0, 1):
-        return literal(share)
+    if positives in (0, rows):
+        return literal((positives + 1) / (rows + 2))
+    penalty = max(_PRIOR_EXAMPLES / rows, _LEAST_PENALTY)
     regression = LogisticRegression(regParam=penalty, tol=1e-4, weightCol="weight")
     model = regression.fit(_assembled(examples, features))
     return f"(1 / (1 + exp(-{_linear_term(model, features)})))"

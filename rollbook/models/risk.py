@@ -83,7 +83,7 @@ def chronic_absence_risk(
     )
     students = materialize(days.join(shuffled(marks), "student_id", "left").withColumns(outcomes))
     training = students.where("NOT is_test")
-    risk = fit_probability(training, _CHRONIC_FEATURES, "is_chronic_later", penalty=0.01)
+    risk = fit_probability(training, _CHRONIC_FEATURES, "is_chronic_later")
     return students.selectExpr("student_id", *outcomes, f"{risk} AS risk")
 
 
@@ -116,5 +116,5 @@ def next_day_risk(history: DataFrame, first_scored: date) -> DataFrame:
         .where("days_before > 0")
     )
     is_scored = f"school_date >= {literal(first_scored)}"
-    risk = fit_probability(days.where(f"NOT {is_scored}"), _NEXT_DAY_FEATURES, "is_absent", 1e-3)
+    risk = fit_probability(days.where(f"NOT {is_scored}"), _NEXT_DAY_FEATURES, "is_absent")
     return days.where(is_scored).selectExpr(*STUDENT_DAY, "is_absent", f"{risk} AS risk")

@@ -149,29 +149,31 @@ def _running_counts(
     A tally is added on its own date and subtracted on the date it falls out of the trailing window.
     That makes two entries per tally whatever the window's length, and one sort per student.
     """
+    by_date = "PARTITION BY student_id, year ORDER BY step_date"
+    so_far = f"OVER ({by_date} ROWS UNBOUNDED PRECEDING)"
+    that_date = f"OVER ({by_date} RANGE CURRENT ROW)"
+    counts_today = "is_today AND is_labelled" if grain.today_needs_label else "is_today"
     # What an entry adds to a horizon, per counted row.
     weights = {"ytd": "int(is_own_date)"} | ({"recent": "step"} if calendar else {})
-    so_far = "OVER (PARTITION BY student_id, year ORDER BY step_date ROWS UNBOUNDED PRECEDING)"
-    counts_today = "is_today AND is_labelled" if grain.today_needs_label else "is_today"
 
-    changes = {f"today_{name}": f"sum(if(is_today, n_{name}, 0))" for name in grain.counters}
-    for horizon, weight in weights.items():
-        changes[f"{horizon}_has_today"] = f"bool_or({counts_today} AND {weight} = 1)"
-    totals = {column: column for column in changes}
+    counts = {
+        f"today_{name}": f"sum(if(is_today, n_{name}, 0)) {that_date}" for name in grain.counters
+    }
     for horizon, weight in weights.items():
+        counts[f"{horizon}_has_today"] = f"max({counts_today} AND {weight} = 1) {that_date}"
         for name in grain.running:
-            column, amount = f"{horizon}_{name}", f"{weight} * n_{name}"
-            changes[column] = f"sum(if(is_labelled, {amount}, 0))"
-            totals[column] = f"sum({column}) {so_far}"
+            amount = f"{weight} * n_{name}"
+            total = f"sum(if(is_labelled, {amount}, 0)) {so_far}"
             if not grain.today_needs_label:
-                changes[f"{column}_once"] = f"sum(if(is_today AND NOT is_labelled, {amount}, 0))"
-                totals[column] += f" + {column}_once"
+                total += f" + sum(if(is_today AND NOT is_labelled, {amount}, 0)) {that_date}"
+            counts[f"{horizon}_{name}"] = total
+
+    ends_date = f"lead(step_date) OVER ({by_date}) IS DISTINCT FROM step_date"
     return (
         _ledger_entries(rows, grain, calendar, policy)
-        .groupBy("student_id", "year", "step_date")
-        .agg(*named(**changes))
-        .select(*named(student_id="student_id", school_date="step_date", **totals))
-        .where("today_rows > 0")
+        .select("student_id", *named(school_date="step_date", ends_date=ends_date, **counts))
+        .where("ends_date AND today_rows > 0")
+        .drop("ends_date")
     )
 
 

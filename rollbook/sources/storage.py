@@ -112,11 +112,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_with(rows: DataFrame, total: str) -> tuple[DataFrame, Any]:
-    """:func:`materialize`, and an aggregate of the rows that is taken while they are written."""
+def materialize_with(rows: DataFrame, *totals: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """:func:`materialize`, followed by aggregates of the rows taken while they are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *named(total=total)))
-    return stored, observation.get["total"]
+    metrics = {f"total_{index}": total for index, total in enumerate(totals)}
+    stored = materialize(rows.observe(observation, *named(**metrics)))
+    values = observation.get
+    return stored, *(values[name] for name in metrics)
 
 
 def _scratch_root(spark: SparkSession) -> str:
