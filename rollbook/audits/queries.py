@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.audits import history, inputs, roster
 from rollbook.config import DEFAULT_POLICY, REPORT_DATE, RUN_DATE
 from rollbook.functions.dates import DateRange
+from rollbook.session import tuned
 from rollbook.sources.inputs import (
     CALENDAR,
     HISTORY,
@@ -22,6 +23,7 @@ from rollbook.sources.inputs import (
 )
 
 
+@tuned
 def input_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each input strays from the grain that the load assumes but never enforces."""
     tables = [CALENDAR, ROSTER, PERIODS, *map(feed_table, DEFAULT_POLICY.states), HISTORY]
@@ -29,27 +31,32 @@ def input_grain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, audits)
 
 
+@tuned
 def academic_year_mislabels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose year label disagrees with their date, which year-to-date rates silently lose."""
     tables = {table.name: table.read(spark, data_dir) for table in (ROSTER, PERIODS, HISTORY)}
     return inputs.year_mislabels(tables)
 
 
+@tuned
 def feed_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows that the load drops because their date text cannot be read."""
     return inputs.unreadable_dates(read_feeds(spark, data_dir))
 
 
+@tuned
 def late_rows_impact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whose year-to-date period rate a re-run would touch, as marks arrived after the run date."""
     return inputs.late_mark_impact(PERIODS.read(spark, data_dir), run_date)
 
 
+@tuned
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each site's period marks arrive, to choose how far back to re-run."""
     return inputs.arrival_lag(PERIODS.read(spark, data_dir))
 
 
+@tuned
 def roster_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected student-days that the feeds lack, and feed records that are surplus or unclear."""
     return roster.feed_mismatches(
@@ -57,16 +64,19 @@ def roster_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def dual_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students enrolled at two sites on the same dates, whose days the load counts twice."""
     return roster.simultaneous_enrolments(ROSTER.read(spark, data_dir))
 
 
+@tuned
 def student_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student ids linked by a shared state id, directly or through a chain of them."""
     return roster.identity_clusters(ROSTER.read(spark, data_dir))
 
 
+@tuned
 def site_freshness(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -75,11 +85,13 @@ def site_freshness(
     return history.freshness(HISTORY.read(spark, data_dir), calendar, report_date)
 
 
+@tuned
 def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored student-days that today's sources would load differently, to decide what to re-run."""
     return history.drift(Inputs.read(spark, data_dir), HISTORY.read(spark, data_dir))
 
 
+@tuned
 def history_load_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Earlier site-days whose load was missed, doubled or incomplete, or should not have been."""
     return history.load_completeness(
@@ -90,12 +102,14 @@ def history_load_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_
     )
 
 
+@tuned
 def day_period_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Official day presence against teachers' period marks, at each site."""
     periods = PERIODS.read(spark, data_dir)
     return history.agreement_with_marks(HISTORY.read(spark, data_dir), periods)
 
 
+@tuned
 def attendance_audit_sample(
     spark: SparkSession, data_dir: str, seed: int = 2022, per_stratum: int = 30
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.config import RUN_DATE
 from rollbook.functions.dates import DateRange, academic_year_of
 from rollbook.models import effects, forecast, imputation, marking, risk, segments
+from rollbook.session import tuned
 from rollbook.sources.inputs import HISTORY, PERIODS, ROSTER, read_calendar, read_feeds
 
 # Where training ends by default: the first day after the winter break, and three weeks later.
@@ -16,6 +17,7 @@ SPRING_TERM = date(2022, 1, 3)
 FORECAST_START = date(2022, 1, 24)
 
 
+@tuned
 def chronic_absence_model(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def chronic_absence_model(
     )
 
 
+@tuned
 def next_day_absence_model(
     spark: SparkSession, data_dir: str, first_date: date = SPRING_TERM
 ) -> DataFrame:
@@ -36,6 +39,7 @@ def next_day_absence_model(
     return risk.next_day_risk(HISTORY.read(spark, data_dir), first_date)
 
 
+@tuned
 def unknown_presence_imputation(
     spark: SparkSession, data_dir: str, train_before: date = SPRING_TERM
 ) -> DataFrame:
@@ -44,11 +48,13 @@ def unknown_presence_imputation(
     return imputation.presence_probability(history, periods, train_before)
 
 
+@tuned
 def attendance_segments(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Students in five attendance profiles, such as often late or often absent without excuse."""
     return segments.segment_students(PERIODS.read(spark, data_dir), academic_year_of(run_date))
 
 
+@tuned
 def site_attendance_forecast(
     spark: SparkSession, data_dir: str, first_date: date = FORECAST_START
 ) -> DataFrame:
@@ -57,11 +63,13 @@ def site_attendance_forecast(
     return forecast.forecast_site_days(HISTORY.read(spark, data_dir), calendar, first_date)
 
 
+@tuned
 def student_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's attendance level, adjusted for the site-days on which they were enrolled."""
     return effects.adjusted_presence(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def suspicious_marking_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites, dates and class periods, ranked by how defaulted, copied or bulk-edited they look."""
     periods, roster = PERIODS.read(spark, data_dir), ROSTER.read(spark, data_dir)

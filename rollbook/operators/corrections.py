@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.expressions import assigned, filled, named
 from rollbook.sources.schemas import FEED_KEY
-from rollbook.sources.sizing import measured
+from rollbook.sources.sizing import sized
+from rollbook.sources.storage import materialize_with
 
 # A change can be applied only if it names a record.
 IS_USABLE = filled("sis_student_id", "school_date")
@@ -38,6 +39,10 @@ def apply_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     ``is_deleted``. So an older change that arrives in a later batch cannot undo a newer one.
     """
     applied = records.where("change_id IS NOT NULL")
-    winners = measured(newest_changes(changes.select(records.columns).unionByName(applied)))
-    unchanged = records.where("change_id IS NULL").join(winners, FEED_KEY, "left_anti")
-    return unchanged.unionByName(winners)
+    candidates = changes.select(records.columns).unionByName(applied)
+    winners, num_winners = materialize_with(newest_changes(candidates), "count(*)")
+    return (
+        records.where("change_id IS NULL")
+        .join(sized(winners, num_winners), FEED_KEY, "left_anti")
+        .unionByName(winners)
+    )

@@ -11,9 +11,11 @@ from rollbook.functions.dates import DateRange
 from rollbook.operators import day_facts as facts
 from rollbook.operators import gate, rates, snapshot
 from rollbook.operators.horizons import DAY_GRAIN, PERIOD_GRAIN
+from rollbook.session import tuned
 from rollbook.sources.inputs import HISTORY, PERIODS, ROSTER, Inputs, read_calendar, read_feeds
 
 
+@tuned
 def daily_snapshot(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, clock_date: date = CLOCK_DATE
 ) -> DataFrame:
@@ -22,11 +24,13 @@ def daily_snapshot(
     return snapshot.snapshot(Inputs.read(spark, data_dir), history, run_date, clock_date)
 
 
+@tuned
 def run_date_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every date of the calendar, whether its load runs, is skipped or waits for marks."""
     return gate.decide_dates(read_calendar(spark, data_dir), PERIODS.read(spark, data_dir))
 
 
+@tuned
 def missing_period_data(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -39,17 +43,20 @@ def missing_period_data(
     )
 
 
+@tuned
 def school_day_index(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each site-day's academic year, its number in that year and its distance to the run date."""
     index = read_calendar(spark, data_dir).day_index(run_date)
     return index.withColumnRenamed("school_date", "calendar_date").drop("ordinal")
 
 
+@tuned
 def feed_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """All states' feeds as one typed table, each under its own presence rule."""
     return facts.reported_presence(read_feeds(spark, data_dir))
 
 
+@tuned
 def enrolled_at_open_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was expected in school on each date, and whether it was an expeditions day for them."""
     columns = ("state", "school_date", "student_id", "site_id", "include_student", "is_expeditions")
@@ -57,12 +64,14 @@ def enrolled_at_open_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected.selectExpr(*columns).distinct()
 
 
+@tuned
 def first_period_tardy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct first-period marks, which decide whether a student was late to school."""
     calendar = read_calendar(spark, data_dir)
     return facts.first_period_marks(PERIODS.read(spark, data_dir), calendar).distinct()
 
 
+@tuned
 def day_facts(
     spark: SparkSession, data_dir: str, first_date: date = RUN_DATE, clock_date: date = CLOCK_DATE
 ) -> DataFrame:
@@ -70,6 +79,7 @@ def day_facts(
     return facts.day_facts(Inputs.read(spark, data_dir), DateRange(first=first_date), clock_date)
 
 
+@tuned
 def day_facts_ytd(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, clock_date: date = CLOCK_DATE
 ) -> DataFrame:
@@ -78,33 +88,39 @@ def day_facts_ytd(
     return snapshot.facts_of_year(Inputs.read(spark, data_dir), history, run_date, clock_date)
 
 
+@tuned
 def period_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many class periods each student attended, missed or entered late on every date."""
     return rates.period_counts(PERIODS.read(spark, data_dir))
 
 
+@tuned
 def day_rates_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's year-to-date share of days present and tardy, on every stored date."""
     return rates.ytd_rates(HISTORY.read(spark, data_dir), DAY_GRAIN)
 
 
+@tuned
 def day_rates_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's share of the last five school days present and tardy, on every stored date."""
     calendar = read_calendar(spark, data_dir)
     return rates.trailing_rates(HISTORY.read(spark, data_dir), DAY_GRAIN, calendar)
 
 
+@tuned
 def period_rates_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's five year-to-date period rates, on every date."""
     return rates.ytd_rates(PERIODS.read(spark, data_dir), PERIOD_GRAIN)
 
 
+@tuned
 def period_rates_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's five period rates over the last five school days, on every date."""
     calendar = read_calendar(spark, data_dir)
     return rates.trailing_rates(PERIODS.read(spark, data_dir), PERIOD_GRAIN, calendar)
 
 
+@tuned
 def period_ytd_listing(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every delivery of period marks in load order, beside the student's year-to-date totals."""
     return rates.delivery_listing(PERIODS.read(spark, data_dir), run_date)

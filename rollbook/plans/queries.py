@@ -18,6 +18,7 @@ from rollbook.plans import load
 from rollbook.plans.feeds import ExportLanding, FeedStore, restate
 from rollbook.plans.history import HistoryTable
 from rollbook.plans.periods import MarkStore, ValidatedMarks
+from rollbook.session import tuned
 from rollbook.sources.inputs import (
     CORRECTIONS,
     EXPORT_LINES,
@@ -34,6 +35,7 @@ from rollbook.sources.storage import scratch_folder
 _ROW_COUNTS = {"num_rows": "count(*)", "num_present": "count_if(is_present)"}
 
 
+@tuned
 def daily_attendance_load(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, clock_date: date = CLOCK_DATE
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def daily_attendance_load(
     return history.read()
 
 
+@tuned
 def state_day_insert(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +60,7 @@ def state_day_insert(
     return history.days([run_date])
 
 
+@tuned
 def history_clear_day(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Row counts per site-day after one date has been deleted from history."""
     history = _copy_of_history(spark, data_dir, DAY_FACTS)
@@ -64,6 +68,7 @@ def history_clear_day(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return _by_site_day(history.read(), **_ROW_COUNTS)
 
 
+@tuned
 def latest_attendance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published view of each site's most recently loaded day."""
     history = _copy_of_history(spark, data_dir, DAY_FACTS)
@@ -71,6 +76,7 @@ def latest_attendance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest()
 
 
+@tuned
 def daily_load_retry(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, clock_date: date = CLOCK_DATE
 ) -> DataFrame:
@@ -84,6 +90,7 @@ def daily_load_retry(
     return reopened.latest()
 
 
+@tuned
 def attendance_backfill(
     spark: SparkSession, data_dir: str, first_date: date = RUN_DATE, clock_date: date = CLOCK_DATE
 ) -> DataFrame:
@@ -94,6 +101,7 @@ def attendance_backfill(
     return history.read().where(DateRange(first=first_date).covers())
 
 
+@tuned
 def backfill_resume(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +126,7 @@ def backfill_resume(
     )
 
 
+@tuned
 def history_full_rebuild(
     spark: SparkSession, data_dir: str, clock_date: date = CLOCK_DATE
 ) -> DataFrame:
@@ -127,6 +136,7 @@ def history_full_rebuild(
     return history.read()
 
 
+@tuned
 def late_correction_restatement(
     spark: SparkSession, data_dir: str, clock_date: date = CLOCK_DATE
 ) -> DataFrame:
@@ -138,6 +148,7 @@ def late_correction_restatement(
     return history.read().where(DateRange(first=first_date).covers() if first_date else "false")
 
 
+@tuned
 def history_repair_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per site-day before and after the rows left by double inserts were removed."""
     history = _copy_of_history(spark, data_dir, DAY_FACTS)
@@ -147,6 +158,7 @@ def history_repair_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, ["school_date", "site_id"])
 
 
+@tuned
 def sis_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw export line as landed: typed if it fits the feed schema, else quarantined."""
     landing = ExportLanding(spark, scratch_folder(spark, "exports"))
@@ -154,6 +166,7 @@ def sis_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.outcomes()
 
 
+@tuned
 def feed_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feeds after the offices' updates, inserts and withdrawals were merged in."""
     feeds = _copy_of_feeds(spark, data_dir)
@@ -161,6 +174,7 @@ def feed_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.read()
 
 
+@tuned
 def period_marks_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The current marks after loading what arrived before the run date and merging the rest."""
     periods = PERIODS.read(spark, data_dir)
@@ -170,6 +184,7 @@ def period_marks_upsert(spark: SparkSession, data_dir: str, run_date: date = RUN
     return store.marks.read()
 
 
+@tuned
 def period_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period marks that were quarantined, each with the first check that it failed."""
     marks = ValidatedMarks(spark, scratch_folder(spark, "validation"))

@@ -8,30 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import REPORT_DATE, RUN_DATE
 from rollbook.reports import enrolment, sites, sketches, students
+from rollbook.session import tuned
 from rollbook.sources.inputs import HISTORY, PERIODS, ROSTER, read_calendar, read_feeds
 from rollbook.sources.storage import scratch_folder
 
 
+@tuned
 def site_daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily attendance and tardiness figures of every site."""
     return sites.daily_figures(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def monthly_attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average daily attendance by site and month, with totals per site and year."""
     return sites.average_daily_attendance(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def expeditions_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's attendance on expeditions days beside that on ordinary days."""
     return sites.expeditions_against_ordinary(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def period_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekdays and class periods in which each site's absence and lateness concentrate."""
     return sites.slot_profile(PERIODS.read(spark, data_dir))
 
 
+@tuned
 def unreconciled_absence_aging(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -40,41 +46,49 @@ def unreconciled_absence_aging(
     return sites.unsettled_backlog(PERIODS.read(spark, data_dir), calendar, report_date)
 
 
+@tuned
 def site_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each site-day's absence is, to spot outbreaks and broken feeds."""
     return sites.absence_anomalies(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def presence_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly attendance under all presence rules, so that states compare fairly."""
     return sites.presence_under_each_rule(read_feeds(spark, data_dir))
 
 
+@tuned
 def weekly_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendance register: a line per student, site and week, with a code for each weekday."""
     return students.register(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def chronic_absence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which students missed at least a tenth of their enrolled days in an academic year."""
     return students.yearly_absence(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of three or more recorded school days on which a student was absent."""
     return students.streaks(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def truancy_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each student reached 3, 6 and 9 days with an unexcused absence in a year."""
     return students.truancy_thresholds(PERIODS.read(spark, data_dir))
 
 
+@tuned
 def class_cutting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a student came to class and then missed later periods without excuse."""
     return students.cut_classes(PERIODS.read(spark, data_dir))
 
 
+@tuned
 def attendance_drop_watchlist(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -83,26 +97,31 @@ def attendance_drop_watchlist(
     return students.steepest_drops(periods, roster, read_calendar(spark, data_dir), run_date)
 
 
+@tuned
 def student_attendance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of each student's daily presence, which shows decline that yearly rates hide."""
     return students.presence_trends(HISTORY.read(spark, data_dir))
 
 
+@tuned
 def enrolment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily roster snapshots condensed into periods of unbroken enrolment at a site."""
     return enrolment.spells(ROSTER.read(spark, data_dir), read_calendar(spark, data_dir))
 
 
+@tuned
 def student_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students' moves between sites, with their attendance in the four weeks before and after."""
     return enrolment.transfers(ROSTER.read(spark, data_dir), HISTORY.read(spark, data_dir))
 
 
+@tuned
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of students' period attendance rates per site and year, and across the network."""
     return sketches.rate_quantiles(PERIODS.read(spark, data_dir))
 
 
+@tuned
 def approx_distinct_absentees(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different students missed class, by site, month and overall, from daily sketches."""
     summaries = sketches.AbsenteeSummaries(spark, scratch_folder(spark, "absentees"))

@@ -1,18 +1,27 @@
-"""A Spark session with settings that suit attendance data.
+"""Spark settings that suit attendance data.
 
-The library works with any session and changes none of its settings for good. These are the ones
-that the command line starts with; whatever ``spark-submit`` or the cluster sets takes precedence.
+They affect speed and never results, and whatever the cluster or the caller has set takes
+precedence. The command line and the packaged queries apply them. Code that calls operators on a
+session of its own can do so with :func:`tune`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import wraps
+from typing import Concatenate, ParamSpec
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_Arguments = ParamSpec("_Arguments")
+_Query = Callable[Concatenate[SparkSession, _Arguments], DataFrame]
 
 _AT_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Adaptive execution renders the plan after every stage, for a web page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load compiles more stages than the default cache of 100 holds.
@@ -20,10 +29,10 @@ _AT_STARTUP = {
 }
 
 _EVERYWHERE = {
-    # A period row takes about two bytes in Parquet, so the default split would be 60 million rows.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # A row takes about two bytes in Parquet. By default a task would read 2 to 60 million of them.
+    "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Counts already partitioned by student need no new shuffle to join on student and date.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
@@ -31,23 +40,61 @@ _EVERYWHERE = {
 _ON_ONE_MACHINE = {
     # A local disk lists a few hundred folders faster than a job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    # Adaptive execution renders the plan after every stage, for a web page that is switched off.
-    "spark.sql.ui.explainMode": "simple",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session, and fill in the settings that nobody has chosen."""
+    """Start or join a session, and tune it."""
     chosen = {**_AT_STARTUP, **(settings or {})}
     builder = SparkSession.builder.appName("rollbook").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = dict(_EVERYWHERE)
-    if spark.sparkContext.master.startswith("local"):
-        cores = spark.sparkContext.defaultParallelism
-        defaults |= _ON_ONE_MACHINE | {"spark.sql.shuffle.partitions": str(cores)}
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    tune(spark)
+    if is_local(spark):
+        _fill_in(spark, one_partition_per_core(spark))
     return spark
+
+
+def tune(spark: SparkSession) -> None:
+    """Size tasks for rows that compress very well, where nobody has chosen otherwise."""
+    _fill_in(spark, _EVERYWHERE | (_ON_ONE_MACHINE if is_local(spark) else {}))
+
+
+def tuned(query: _Query[_Arguments]) -> _Query[_Arguments]:
+    """Make an entry point :func:`tune` the session that it is given."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        tune(spark)
+        return query(spark, *args, **kwargs)
+
+    return run
+
+
+def one_partition_per_core(spark: SparkSession) -> dict[str, str]:
+    """The setting for shuffles whose partitions each have a high fixed cost."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for the length of a block."""
+    filled_in = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in filled_in:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from rollbook.functions.expressions import named
+from rollbook.session import is_local
 
 
 class SharedPath:
@@ -126,7 +127,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()

@@ -32,6 +32,8 @@ class StoredTable:
         partition_by: The columns by which files are laid out in folders.
         sort_by: The order of rows within a file, which helps compression and file skipping.
         name: The name in the catalog; by default one that is derived from the location.
+        rebalance: Whether rows are shuffled before they are written, so that a small partition gets
+            one file and a large one many writers. Writes into few partitions can do without.
     """
 
     def __init__(
@@ -42,6 +44,7 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         name: str | None = None,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.folder = SharedPath(spark, location)
@@ -49,6 +52,7 @@ class StoredTable:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.rebalance = rebalance
         self.name = name or f"rollbook_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         self._data_columns = [column for column in schema.names if column not in partition_by]
         if spark.catalog.tableExists(self.name):
@@ -91,17 +95,13 @@ class StoredTable:
         self._insert(rows, overwrite=True)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows = self._laid_out(rows.selectExpr(*self._data_columns, *self.partition_by))
-        rows.write.insertInto(self.name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.name)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that a small partition gets one file, and a large one many writers."""
-        if self.partition_by:
+        rows = rows.selectExpr(*self._data_columns, *self.partition_by)
+        if self.rebalance and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows
+        rows.write.insertInto(self.name, overwrite=overwrite)
+        self.spark.catalog.refreshTable(self.name)
 
     def _create(self) -> None:
         has_partitions = any("=" in name for name in self.folder.names())

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.session import one_partition_per_core, temporary_defaults
 from rollbook.sources.storage import scratch_scope
 
 # State that never expires belongs on disk, and a commit should upload only what changed.
@@ -53,20 +52,6 @@ class StreamJob(ABC):
             .foreachBatch(scratch_scope()(self.store))
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # Every partition of a state store commits in every batch, so one per core is enough.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with _defaults(self.spark, _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": cores}):
+        # The query copies these as it starts. Every partition of its state commits in every batch.
+        with temporary_defaults(self.spark, _STATE_DEFAULTS | one_partition_per_core(self.spark)):
             return writer.trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query copies the session's settings as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

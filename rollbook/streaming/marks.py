@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from rollbook.functions.attendance import ABSENT, TARDY, percent_of_rows
-from rollbook.functions.expressions import assigned, filled, named, one_of
+from rollbook.functions.expressions import assigned, filled, named
 from rollbook.operators.horizons import PERIOD_GRAIN
 from rollbook.operators.rates import PERIOD_COUNT_NAMES, period_counts, rate_name
 from rollbook.sources.calendar import SchoolCalendar
@@ -22,25 +22,23 @@ from rollbook.sources.schemas import (
     schema,
 )
 from rollbook.sources.sizing import shuffled
-from rollbook.sources.tables import StoredTable, distinct_dates
 from rollbook.streaming.job import StreamJob
-from rollbook.streaming.sinks import ArrivalLog, KeyedTable
+from rollbook.streaming.sinks import ArrivalLog, KeyedTable, MonthlyTable
 
 
 class MarkLanding(StreamJob):
-    """Land each distinct row once, in a table partitioned by its day of arrival.
+    """Land each distinct row once, in a table laid out by day of arrival.
 
     The table itself is the memory of what has been seen; a state store would hold a second copy of
-    every mark for ever. Copies share their ``as_of``, so a batch is compared with few partitions.
+    every mark for ever. Copies share their ``as_of``, so a batch is compared with few files.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._table = StoredTable(spark, f"{location}/table", PERIODS, partition_by=["as_of"])
+        self._table = MonthlyTable(spark, f"{location}/table", PERIODS, dated_by="as_of")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        same_arrival = one_of("as_of", distinct_dates(batch, "as_of"))
-        self._table.append_new(batch, among=same_arrival)
+        self._table.append_new(batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

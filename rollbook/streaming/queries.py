@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import DEFAULT_POLICY
 from rollbook.functions.dates import readable_date
+from rollbook.session import tuned
 from rollbook.sources.inputs import CORRECTIONS, HISTORY, PERIODS, ROSTER, feed_table, read_calendar
 from rollbook.sources.storage import scratch_folder
 from rollbook.streaming import feeds, latest, marks
 from rollbook.streaming.replay import Deliveries, replay
 
 
+@tuned
 def stream_period_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per date after arriving period marks were landed exactly once."""
     job = marks.MarkLanding(spark, scratch_folder(spark, "landing"))
@@ -19,18 +21,21 @@ def stream_period_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.daily_totals()
 
 
+@tuned
 def stream_period_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's eight period counts per day, kept current as teachers submit marks."""
     job = marks.PeriodCounts(spark, scratch_folder(spark, "period-counts"))
     return replay(job, _arriving_marks(spark, data_dir))
 
 
+@tuned
 def stream_period_rates_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date period rates, kept from arriving marks without reading the year again."""
     job = marks.YearRates(spark, scratch_folder(spark, "year-rates"))
     return replay(job, _arriving_marks(spark, data_dir))
 
 
+@tuned
 def stream_site_tardiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live count of the students late to first period at each open site."""
     calendar = read_calendar(spark, data_dir)
@@ -38,12 +43,14 @@ def stream_site_tardiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, _arriving_marks(spark, data_dir))
 
 
+@tuned
 def stream_absence_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's absences grouped into episodes, joined when a late mark connects them."""
     job = marks.AbsenceEpisodes(spark, scratch_folder(spark, "episodes"))
     return replay(job, _arriving_marks(spark, data_dir))
 
 
+@tuned
 def stream_roster_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving enrolments matched with the states' arriving feeds, whichever comes first."""
     # The feeds are replayed backwards, so that either side is at times ahead of the other.
@@ -56,12 +63,14 @@ def stream_roster_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(feeds.RosterPresence(spark, scratch_folder(spark, "presence")), roster, *records)
 
 
+@tuned
 def stream_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest correction of each feed record, as changes arrive out of order or repeatedly."""
     job = feeds.NewestCorrections(spark, scratch_folder(spark, "corrections"))
     return replay(job, Deliveries(CORRECTIONS.read(spark, data_dir), "change_id"))
 
 
+@tuned
 def stream_latest_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of each site's latest day, kept as history rows arrive."""
     job = latest.LatestDays(spark, scratch_folder(spark, "latest-days"))

@@ -7,13 +7,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.functions.expressions import assigned
-from rollbook.sources.schemas import BIGINT, schema
-from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
+from rollbook.functions.dates import month_start
+from rollbook.functions.expressions import assigned, one_of
+from rollbook.sources.schemas import BIGINT, DATE, schema
+from rollbook.sources.tables import StoredTable, distinct_dates
+
+
+class MonthlyTable:
+    """A table that only grows, in a partition for each month of one of its date columns.
+
+    Late rows spread a batch thinly over many dates, and a partition per date would give each of
+    them a tiny file. Files are sorted by date instead, so that their statistics do the pruning.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, columns: StructType, dated_by: str):
+        self._dated_by = dated_by
+        self._table = StoredTable(
+            spark,
+            location,
+            schema(columns, month=DATE),
+            partition_by=["month"],
+            sort_by=[dated_by],
+            rebalance=False,
+        )
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._table.read().drop("month")
+
+    def on_dates_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the dates that occur in ``rows``."""
+        return self._table.read().where(self._has_date_of(rows)).drop("month")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        self._table.append(self._with_month(rows))
+
+    def append_new(self, rows: DataFrame) -> None:
+        """Add the distinct ``rows`` that are not stored yet."""
+        self._table.append_new(self._with_month(rows), among=self._has_date_of(rows))
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(assigned(month=month_start(self._dated_by)))
+
+    def _has_date_of(self, rows: DataFrame) -> str:
+        dates = distinct_dates(rows, self._dated_by)
+        months = {day and day.replace(day=1) for day in dates}
+        return f"{one_of('month', months)} AND {one_of(self._dated_by, dates)}"
 
 
 class ArrivalLog:
-    """All rows that have arrived, by date, for results that don't depend on how often a row did.
+    """All rows that have arrived, for results that don't depend on how often a row did.
 
     It stands in for a state store where that would have to remember every row for ever. It also
     leaves repeats to batch aggregation, which combines them before the shuffle; streaming
@@ -21,21 +65,15 @@ class ArrivalLog:
     """
 
     def __init__(self, spark: SparkSession, location: str, columns: StructType):
-        self._table = DailyTable(spark, location, schema(columns, batch_id=BIGINT))
+        self._table = MonthlyTable(spark, location, schema(columns, batch_id=BIGINT), "school_date")
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append a batch, and return all rows of its dates; its own have ``is_new`` set."""
         self._table.append(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
-        arrived = self._table.days(distinct_dates(batch))
+        arrived = self._table.on_dates_of(batch)
         return arrived.selectExpr("* EXCEPT (batch_id)", f"batch_id = {batch_id} AS is_new")
 
 
-class _Batches(StoredTable):
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """All rows of a batch go to one partition, so every task writes the rows that it has."""
-        return rows
-
-
 class VersionedTable:
     """A table of which every batch writes a whole new version; for results as small as a batch.
 
@@ -45,7 +83,9 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, location: str, columns: StructType):
         self.columns = columns.names
-        self._batches = _Batches(spark, location, schema(columns, batch_id=BIGINT), ["batch_id"])
+        self._batches = StoredTable(
+            spark, location, schema(columns, batch_id=BIGINT), ["batch_id"], rebalance=False
+        )
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the result of a batch."""
