@@ -14,6 +14,7 @@ from rollbook.operators.latest import is_published
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY
+from rollbook.sources.sizing import measured
 from rollbook.sources.tables import distinct_dates
 
 
@@ -77,6 +78,29 @@ def drift(inputs: Inputs, history: DataFrame) -> DataFrame:
     )
 
 
+def marks_since_load(history: DataFrame, periods: DataFrame) -> DataFrame:
+    """The stored site-days for which period marks arrived after their last load.
+
+    A load sees what has arrived through its ``as_of``. Later marks put the day's period counts out
+    of date, and those of first period its tardy flags too.
+    """
+    loads = history.groupBy(SITE_DAY).agg(*named(loaded_as_of="max(as_of)"))
+    return (
+        periods.where("student_id IS NOT NULL")
+        .join(measured(loads), SITE_DAY)
+        .where("as_of > loaded_as_of")
+        .groupBy(*SITE_DAY, "loaded_as_of")
+        .agg(
+            *named(
+                num_marks="count(*)",
+                num_first_period="count_if(period_order = 1)",
+                num_students="count(DISTINCT student_id)",
+                last_arrival="max(as_of)",
+            )
+        )
+    )
+
+
 def load_completeness(
     history: DataFrame,
     roster: DataFrame,

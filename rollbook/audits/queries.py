@@ -91,6 +91,12 @@ def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.drift(Inputs.read(spark, data_dir), HISTORY.read(spark, data_dir))
 
 
+@tuned
+def history_missed_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored site-days that were loaded before all their period marks had arrived."""
+    return history.marks_since_load(HISTORY.read(spark, data_dir), PERIODS.read(spark, data_dir))
+
+
 @tuned
 def history_load_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Earlier site-days whose load was missed, doubled or incomplete, or should not have been."""

@@ -15,7 +15,7 @@ from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.attendance import ABSENT, PRESENT, TARDY
 from rollbook.functions.expressions import assigned, filled, named
 from rollbook.operators.day_facts import loaded_roster, reported_presence
-from rollbook.operators.marks import any_latest, judge_marks
+from rollbook.operators.marks import highest_latest, judge_marks
 from rollbook.operators.ordering import number_rows
 from rollbook.sources.schemas import ENROLLED_DAY, FEED_KEY, SITE_DAY
 from rollbook.sources.sizing import measured, shuffled
@@ -85,11 +85,8 @@ def _absent_by_feed(roster: DataFrame, feeds: DataFrame, policy: Policy) -> Data
 
 
 def _roll_evidence(periods: DataFrame, feed_absences: DataFrame) -> DataFrame:
-    mark = f"""CASE
-        WHEN {any_latest(TARDY)} THEN 'T'
-        WHEN {any_latest(PRESENT)} THEN 'P'
-        WHEN {any_latest(ABSENT)} THEN 'A'
-    END"""
+    grade = f"CASE WHEN {TARDY} THEN 3 WHEN {PRESENT} THEN 2 WHEN {ABSENT} THEN 1 ELSE 0 END"
+    mark = f"elt(int(nullif({highest_latest(grade)}, 0)), 'A', 'P', 'T')"
     previous = f"lag(mark) OVER (PARTITION BY {', '.join(ENROLLED_DAY)} ORDER BY period_order)"
     return (
         judge_marks(periods, mark=mark, is_edited="min(as_of) < max(as_of)")

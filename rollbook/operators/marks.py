@@ -17,8 +17,8 @@ HAS_MARK_KEY = filled(*MARK_KEY)
 # The order in which a mark's rows are compared: true above false, null lowest.
 _PRECEDENCE = "as_of, is_present, is_tardy, is_excused, is_unreconciled_absence, academic_year"
 
-# Twice a day number, with a missing date lower than any other. The last bit is left for a flag.
-_ARRIVAL = "2 * coalesce(bigint(unix_date(as_of)), -4294967296)"
+# The day on which a row arrived as a number, with a missing date lower than any other.
+_ARRIVAL = "coalesce(bigint(unix_date(as_of)), -4294967296)"
 
 
 def current_marks(periods: DataFrame) -> DataFrame:
@@ -47,13 +47,18 @@ def days_with(periods: DataFrame, status: str) -> DataFrame:
     return narrowed_to(periods, periods.where(status), STUDENT_DAY)
 
 
-def any_latest(test: str) -> str:
-    """Aggregate: whether ``test`` is true of any of a mark's rows with its greatest ``as_of``.
+def highest_latest(grade: str) -> str:
+    """Aggregate: the highest ``grade``, 0 to 3, among a mark's rows with its greatest ``as_of``.
 
-    Arrival and outcome share one integer, which keeps the aggregation hash-based; the maximum of a
+    Arrival and grade share one integer, which keeps the aggregation hash-based; the maximum of a
     struct would sort the whole table.
     """
-    return f"((max({_ARRIVAL} + if({test}, 1, 0)) & 1) = 1)"
+    return f"pmod(max(4 * {_ARRIVAL} + {grade}), 4)"
+
+
+def any_latest(test: str) -> str:
+    """Aggregate: whether ``test`` is true of any of a mark's rows with its greatest ``as_of``."""
+    return f"({highest_latest(f'if({test}, 1, 0)')} = 1)"
 
 
 def all_latest(test: str) -> str:

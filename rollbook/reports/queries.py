@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.audits.roster import identity_clusters
 from rollbook.config import REPORT_DATE, RUN_DATE
 from rollbook.reports import enrolment, sites, sketches, students
 from rollbook.session import tuned
@@ -70,6 +71,19 @@ def chronic_absence(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.yearly_absence(HISTORY.read(spark, data_dir))
 
 
+@tuned
+def attendance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's students by tier of absence, from satisfactory to severe, to plan support."""
+    return students.absence_tiers(HISTORY.read(spark, data_dir))
+
+
+@tuned
+def identity_merged_absence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly absence of the students whose records are split over several linked ids."""
+    clusters = identity_clusters(ROSTER.read(spark, data_dir))
+    return students.absence_across_ids(HISTORY.read(spark, data_dir), clusters)
+
+
 @tuned
 def absence_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of three or more recorded school days on which a student was absent."""

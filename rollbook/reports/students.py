@@ -23,10 +23,13 @@ from rollbook.operators.rates import rate_columns, rate_name
 from rollbook.operators.student_days import known_student_days, student_days
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import STUDENT_DAY
-from rollbook.sources.sizing import shuffled
+from rollbook.sources.sizing import measured, shuffled
 
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday")
 
+# The tiers of absence, each with the percentage of days missed at which it begins.
+_TIERS = {"satisfactory": 0, "at_risk": 5, "chronic": 10, "severe": 20}
+
 
 def register(history: DataFrame) -> DataFrame:
     """One line per site, student and week with a code for each weekday.
@@ -70,6 +73,38 @@ def yearly_absence(
     )
 
 
+def absence_tiers(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per site and academic year, how many students fall into each tier of absence."""
+    tier = " ".join(
+        f"WHEN 100 * num_absent >= {least_percent} * num_days THEN '{name}'"
+        for name, least_percent in reversed(_TIERS.items())
+    )
+    return (
+        yearly_absence(history, _TIERS["chronic"], policy)
+        .withColumns(assigned(tier=f"CASE {tier} END"))
+        .groupBy("site_id", "academic_year")
+        .agg(
+            *named(
+                num_students="count(*)",
+                **{f"num_{name}": f"count_if(tier = '{name}')" for name in _TIERS},
+                pct_chronic_or_severe=percent_of_rows("is_chronic"),
+            )
+        )
+    )
+
+
+def absence_across_ids(
+    history: DataFrame, clusters: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """:func:`yearly_absence` of students who have had several ids, counting those as one student.
+
+    A new id starts a clean record, so chronic absence can hide behind a change of ids.
+    """
+    linked = measured(clusters.where("cluster_size > 1").select("student_id", "cluster_id"))
+    as_one = history.join(linked, "student_id").withColumns(assigned(student_id="cluster_id"))
+    return yearly_absence(as_one, policy=policy).withColumnRenamed("student_id", "cluster_id")
+
+
 def streaks(history: DataFrame, min_days: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Runs of absent dates within an academic year. Dates without a row don't interrupt a run."""
     in_order = "OVER (PARTITION BY student_id ORDER BY school_date"

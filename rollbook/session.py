@@ -35,6 +35,8 @@ _EVERYWHERE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Counts already partitioned by student need no new shuffle to join on student and date.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Split a hot key of a join even if the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 _ON_ONE_MACHINE = {

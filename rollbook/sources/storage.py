@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,10 +23,15 @@ class SharedPath:
         self.spark = spark
         self.location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.location}/{name}")
+        child = SharedPath(self.spark, f"{self.location}/{name}")
+        child._files = self._files
+        return child
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
         """The full URI, so that the catalog and the file readers mean the same place."""
