@@ -37,7 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     def rank(node: str) -> str:
-        return f"named_struct('hash', xxhash64({node}, {salt}), 'id', {node})"
+        # The first pass goes by id alone, which merges a star around its least node at once.
+        order = f"xxhash64({node}, {salt})" if salt else "0"
+        return f"named_struct('hash', {order}, 'id', {node})"
 
     return (
         edges.selectExpr("explode(array(a, b)) AS node", f"least({rank('a')}, {rank('b')}) AS best")

@@ -87,9 +87,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str) -> int:
     """Compare a result's columns, types and rows with its SQL; return the number of rows."""
-    actual, expected = result.toArrow(), database(data_dir).sql(definition(name)).to_arrow_table()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = database(data_dir).sql(definition(name)).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))

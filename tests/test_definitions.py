@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollbook.catalog import QUERIES
@@ -9,33 +11,56 @@ from rollbook.definitions import has_definition
 from tests.support import assert_matches_definition
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
+# These look further back than the messy rows reach.
+LONG_RANGE = ["daily_snapshot", "attendance_backfill", "site_day_anomalies", "student_transfers"]
+# These act on intermediate results, which may have no rows.
+STEPWISE = [
+    "daily_load_retry",
+    "late_correction_restatement",
+    "period_ytd_listing",
+    "stream_period_counts",
+    "student_identity_clusters",
+    *(name for name in QUERIES if name not in DEFINED),
+]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_rows(spark, messy_dir, name):
-    num_rows = assert_matches_definition(QUERIES[name](spark, messy_dir), name, messy_dir)
-    assert num_rows > 0
+@pytest.fixture(scope="module")
+def folders(messy_dir, empty_dir, data_root) -> dict[str, str]:
+    return {"messy": messy_dir, "empty": empty_dir, "school year": str(data_root / "sf0.01")}
 
 
-@pytest.mark.parametrize(
-    "name", ["daily_snapshot", "attendance_backfill", "site_day_anomalies", "student_transfers"]
-)
-def test_on_a_school_year(spark, data_root, name):
-    """These queries look further back than the messy rows reach."""
-    data_dir = str(data_root / "sf0.01")
-    assert assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir) > 0
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """The future result of each selected test's query.
+
+    On small inputs a query spends its time planning, on one core, so several run at once. Streams
+    take turns, because starting one changes session settings for a moment.
+    """
+
+    def run(name: str, data: str):
+        return QUERIES[name](spark, folders[data]).toArrow()
+
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    futures = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, data = test.callspec.params["name"], test.callspec.params["data"]
+            pool = streams if name.startswith("stream_") else batches
+            futures[name, data] = pool.submit(run, name, data)
+    yield futures
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "daily_load_retry",
-        "late_correction_restatement",
-        "period_ytd_listing",
-        "stream_period_counts",
-        "student_identity_clusters",
-        *(name for name in QUERIES if name not in DEFINED),
-    ],
+    ("name", "data"),
+    [(name, "messy") for name in DEFINED] + [(name, "school year") for name in LONG_RANGE],
 )
-def test_jobs_with_several_steps_cope_with_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).count() == 0
+def test_query_equals_its_definition(outcomes, folders, name, data):
+    num_rows = assert_matches_definition(outcomes[name, data].result(), name, folders[data])
+    assert num_rows > 0
+
+
+@pytest.mark.parametrize(("name", "data"), [(name, "empty") for name in STEPWISE])
+def test_empty_tables_give_no_rows(outcomes, name, data):
+    assert outcomes[name, data].result().num_rows == 0

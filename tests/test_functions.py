@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import random
+import re
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -99,6 +102,33 @@ def test_only_real_dates_in_known_spellings_are_readable(spark, setting, zone):
     assert dict(texts.selectExpr("text", readable_date("text")).collect()) == expected
 
 
+def plain_reading(text: str) -> date | None:
+    text = text.strip(" ")
+    for shape, layout in (
+        (r"(\d{4}-\d\d-\d\d)(?:[ T].*)?", "%Y-%m-%d"),
+        (r"(\d\d?/\d\d?/\d{4})", "%m/%d/%Y"),
+        (r"(\d\d-[A-Za-z]{3}-\d{4})", "%d-%b-%Y"),
+    ):
+        if match := re.fullmatch(shape, text, re.ASCII | re.DOTALL):
+            with suppress(ValueError):
+                return datetime.strptime(match[1], layout).date()
+    return None
+
+
+def test_spellings_with_a_typo_are_read_as_python_reads_them(spark):
+    chance, texts = random.Random(0), set()
+    for _ in range(5000):
+        day = date.fromordinal(chance.randint(1, date.max.toordinal()))
+        year = f"{day.year:04}"
+        text = chance.choice([str(day), f"{day.month}/{day.day}/{year}", f"{day:%d-%b}-{year}"])
+        at = chance.randint(0, len(text))
+        typo = chance.choice(["", *"0123 T-/\n٣"])
+        texts |= {text, text[:at] + typo + text[at + chance.randint(0, 1) :]}
+    rows = frame(spark, schema(text=STRING), [{"text": text} for text in texts])
+    readings = dict(rows.selectExpr("text", readable_date("text")).collect())
+    assert readings == {text: plain_reading(text) for text in texts}
+
+
 def test_prefilter_keeps_every_spelling_of_its_date_and_drops_others(spark):
     candidates = [*SPELLINGS_OF_THE_NINTH, "2022-02-10", "2/19/2022", "09-Mar-2022"]
     texts = frame(spark, schema(text=STRING), [{"text": text} for text in candidates])
