@@ -73,7 +73,9 @@ def day_facts(
     which may come from any open site. Repeated source rows collapse; conflicting ones give a fact
     each. ``as_of`` is the day before ``clock_date``, which defaults to today.
 
-    Both lookups are made distinct first, so a roster row meets at most three values of each flag.
+    Every side of a join is made distinct first. Copies are thus never shuffled to one task, and an
+    enrolment meets at most three values of each flag. What remains is a state id that is missing
+    for, or shared by, very many students; adaptive execution splits that key of the first join.
     """
     calendar, policy = inputs.calendar, inputs.policy
     presence = reported_presence(inputs.feeds, dates, policy).distinct()
@@ -85,8 +87,10 @@ def day_facts(
     )
     return (
         enrolments(inputs.roster, calendar, dates, policy)
+        .drop("school_type")
+        .distinct()
         .join(shuffled(presence), FEED_KEY, "left")
-        .drop("sis_student_id", "school_type")
+        .drop("sis_student_id")
         .distinct()
         .join(shuffled(tardiness), STUDENT_DAY, "left")
         .withColumns(constants)

@@ -42,6 +42,8 @@ _EVERYWHERE = {
 _ON_ONE_MACHINE = {
     # A local disk lists a few hundred folders faster than a job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Data that fits one machine seldom has a partition of the default 64 MB to split among cores.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 

@@ -67,6 +67,7 @@ class RosterPresence(StreamJob):
         affected = (
             arrived.where("student_id IS NOT NULL")
             .drop("is_present")
+            .distinct()
             .join(shuffled(reports), FEED_KEY, "left")
             .groupBy(self._table.key)
             .agg(*named(is_present="max(is_present)", is_new="max(is_new OR is_new_report)"))
