@@ -10,6 +10,8 @@ from rollbook.functions.expressions import literal
 
 _YEAR = "(?!0000)[0-9]{4}"
 _MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+# Searching a text for more substrings than this takes longer than parsing it.
+_MOST_FRAGMENTS = 10
 
 
 @dataclass(frozen=True)
@@ -95,18 +97,30 @@ def readable_date(text: str) -> str:
     END AS date)"""
 
 
-def may_spell(text: str, day: date) -> str:
-    """A cheap test that every readable spelling of ``day`` passes.
+def may_spell(text: str, dates: DateRange) -> str:
+    """A cheap test that every readable spelling of a date in the range passes.
 
     Parquet cannot filter on a parsed date, but it can check substrings against a row group's
-    dictionary. That lets a one-day job skip most of a feed without parsing or even reading it.
+    dictionary. So a one-day job skips the other days of a feed without parsing or even reading
+    them, and a backfill the other years.
     """
+    if not (dates.first and dates.last) or dates.last < dates.first:
+        return "true"
+    if dates.is_single_day:
+        fragments = _fragments_of(dates.first)
+    else:
+        fragments = {f"{year:04}" for year in range(dates.first.year, dates.last.year + 1)}
+    if len(fragments) > _MOST_FRAGMENTS:
+        return "true"
+    return "(" + " OR ".join(f"contains({text}, '{part}')" for part in sorted(fragments)) + ")"
+
+
+def _fragments_of(day: date) -> set[str]:
     initial = _MONTHS[day.month - 1][0]
-    fragments = {
+    return {
         day.isoformat(),
         f"{day.month}/{day.day}/{day.year:04}",
         f"{day.month}/{day.day:02}/{day.year:04}",
         f"{day.day:02}-{initial}",
         f"{day.day:02}-{initial.lower()}",
     }
-    return "(" + " OR ".join(f"contains({text}, '{part}')" for part in sorted(fragments)) + ")"

@@ -60,6 +60,10 @@ class Grain:
 DAY_GRAIN = Grain("days", DAY_STATUSES, tuple(DAY_STATUSES), today_needs_label=False)
 PERIOD_GRAIN = Grain("periods", PERIOD_STATUSES, RATED_PERIOD_STATUSES, today_needs_label=True)
 
+# The key of the counts, in the order in which they come out. ``year`` is the date's academic year.
+# It adds nothing to the key, but a join that includes it need not sort the counts again.
+COUNTS_KEY = ["student_id", "year", "school_date"]
+
 
 def carried_into(rows: DataFrame, dates: DateRange, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The rows before ``dates`` that are labelled with the academic year of one of those dates."""
@@ -100,8 +104,9 @@ def _counts_on(
 ) -> DataFrame:
     """All horizons of one date in a single aggregation by student."""
     window = calendar.trailing_window(day, policy.trailing_days).selectExpr("*", "true AS is_near")
+    year = academic_year_of(day, policy)
     in_today = f"school_date = {literal(day)}"
-    in_ytd = f"academic_year = {academic_year_of(day, policy)}"
+    in_ytd = f"academic_year = {year}"
     if not grain.today_needs_label:
         in_ytd = f"({in_ytd} OR {in_today})"
 
@@ -115,7 +120,7 @@ def _counts_on(
         rows.join(calendar.lookup(window), SITE_DAY, "left")
         .withColumns(assigned(in_today=in_today, in_ytd=in_ytd, in_recent=f"{in_ytd} AND is_near"))
         .groupBy("student_id")
-        .agg(*named(school_date=literal(day), **counts))
+        .agg(*named(year=f"{year}L", school_date=literal(day), **counts))
     )
 
 
@@ -171,9 +176,10 @@ def _running_counts(
     ends_date = f"lead(step_date) OVER ({by_date}) IS DISTINCT FROM step_date"
     return (
         _ledger_entries(rows, grain, calendar, policy)
-        .select("student_id", *named(school_date="step_date", ends_date=ends_date, **counts))
+        .select("student_id", "year", "step_date", *named(ends_date=ends_date, **counts))
         .where("ends_date AND today_rows > 0")
         .drop("ends_date")
+        .withColumnRenamed("step_date", "school_date")
     )
 
 

@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from rollbook.config import Policy
 from rollbook.functions.attendance import percent
-from rollbook.functions.dates import DateRange
+from rollbook.functions.dates import DateRange, academic_year
 from rollbook.functions.expressions import assigned, named, one_of
 from rollbook.operators.day_facts import day_facts
-from rollbook.operators.horizons import DAY_GRAIN, PERIOD_GRAIN, carried_into, horizon_counts
+from rollbook.operators.horizons import (
+    COUNTS_KEY,
+    DAY_GRAIN,
+    PERIOD_GRAIN,
+    carried_into,
+    horizon_counts,
+)
 from rollbook.operators.rates import PERIOD_COUNT_NAMES, rate_columns, rate_name
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.schemas import DAY_FACTS, STUDENT_DAY, snapshot_schema
+from rollbook.sources.schemas import DAY_FACTS, snapshot_schema
 from rollbook.sources.sizing import shuffled
 from rollbook.sources.storage import materialize
 
@@ -57,9 +63,10 @@ def snapshots(
     day_counts = horizon_counts(days, DAY_GRAIN, calendar, span, policy)
     period_counts = horizon_counts(inputs.periods, PERIOD_GRAIN, calendar, span, policy)
     return (
-        _with_day_rates(facts, day_counts, policy)
-        .join(shuffled(period_counts), STUDENT_DAY, "left")
-        .withColumns(assigned(**_period_metrics(policy)))
+        _with_own_counts(facts, policy)
+        .join(shuffled(_before_today(day_counts)), COUNTS_KEY, "left")
+        .join(shuffled(_period_metrics(period_counts, policy)), COUNTS_KEY, "left")
+        .withColumns(assigned(**_day_rates(policy)))
         .selectExpr(*snapshot_schema(policy).names)
     )
 
@@ -73,43 +80,48 @@ def facts_of_year(
     return day_facts(inputs, day, clock_date).drop("state").unionByName(stored)
 
 
-def _with_day_rates(facts: DataFrame, day_counts: DataFrame, policy: Policy) -> DataFrame:
-    """Add the four day rates to day facts.
+def _with_own_counts(facts: DataFrame, policy: Policy) -> DataFrame:
+    """Add to each fact the counts of its student's facts of that date in its state.
 
     States report separately. A student enrolled in two counts, in each state's rates, only that
     state's facts of the day, but the facts of both from all earlier days.
     """
-    same_state = "OVER (PARTITION BY student_id, school_date, state)"
+    same_state = f"OVER (PARTITION BY {', '.join(COUNTS_KEY)}, state)"
     own = {f"own_{n}": f"count_if({test}) {same_state}" for n, test in DAY_GRAIN.counters.items()}
+    return (
+        facts.repartition("student_id")
+        .withColumns(assigned(year=academic_year("school_date", policy)))
+        .withColumns(assigned(**own))
+    )
+
+
+def _before_today(day_counts: DataFrame) -> DataFrame:
     earlier = {
         f"earlier_{horizon}_{name}": f"{horizon}_{name} - today_{name}"
         for horizon in _HORIZONS
         for name in DAY_GRAIN.running
     }
+    return day_counts.select(*COUNTS_KEY, *named(**earlier))
 
+
+def _day_rates(policy: Policy) -> dict[str, str]:
     def total(horizon: str, name: str) -> str:
-        return f"if(student_id IS NULL, 0, own_{name} + coalesce(earlier_{horizon}_{name}, 0))"
+        return f"own_{name} + coalesce(earlier_{horizon}_{name}, 0)"
 
-    rates = {
+    return {
         rate_name(DAY_GRAIN, status, horizon, policy): percent(
-            total(horizon, status), total(horizon, "rows")
+            total(horizon, status), f"if(student_id IS NULL, 0, {total(horizon, 'rows')})"
         )
         for horizon in _HORIZONS
         for status in DAY_GRAIN.rated
     }
-    earlier_counts = day_counts.select(*STUDENT_DAY, *named(**earlier))
-    return (
-        facts.join(shuffled(earlier_counts), STUDENT_DAY, "left")
-        .withColumns(assigned(**own))
-        .withColumns(assigned(**rates))
-    )
 
 
-def _period_metrics(policy: Policy) -> dict[str, str]:
+def _period_metrics(period_counts: DataFrame, policy: Policy) -> DataFrame:
     metrics = {
         column: f"if(today_rows > 0, today_{name}, NULL)"
         for name, column in PERIOD_COUNT_NAMES.items()
     }
     for horizon in _HORIZONS:
         metrics |= rate_columns(PERIOD_GRAIN, horizon, policy)
-    return metrics
+    return period_counts.select(*COUNTS_KEY, *named(**metrics))

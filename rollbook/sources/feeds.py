@@ -33,6 +33,6 @@ def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 def records_dated(records: DataFrame, dates: DateRange) -> DataFrame:
     """The records with a readable date in ``dates``."""
-    if dates.is_single_day and "raw_date" in records.columns:
-        records = records.where(may_spell("raw_date", dates.first))
+    if "raw_date" in records.columns:
+        records = records.where(may_spell("raw_date", dates))
     return records.where(dates.covers())

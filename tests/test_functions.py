@@ -129,11 +129,19 @@ def test_spellings_with_a_typo_are_read_as_python_reads_them(spark):
     assert readings == {text: plain_reading(text) for text in texts}
 
 
-def test_prefilter_keeps_every_spelling_of_its_date_and_drops_others(spark):
-    candidates = [*SPELLINGS_OF_THE_NINTH, "2022-02-10", "2/19/2022", "09-Mar-2022"]
-    texts = frame(spark, schema(text=STRING), [{"text": text} for text in candidates])
-    kept = [row.text for row in texts.where(may_spell("text", NINTH)).collect()]
-    assert kept == SPELLINGS_OF_THE_NINTH
+@pytest.mark.parametrize(
+    ("dates", "others"),
+    [
+        (DateRange.on(NINTH), ["2022-02-10", "2/19/2022", "09-Mar-2022"]),
+        (DateRange(date(2021, 12, 31), NINTH), ["2020-02-09", "2/9/2023"]),
+        (DateRange(first=NINTH), []),
+        (DateRange(date.min, date.max), []),
+    ],
+)
+def test_prefilter_keeps_every_spelling_of_a_date_in_range(spark, dates, others):
+    texts = [{"text": text} for text in SPELLINGS_OF_THE_NINTH + others]
+    kept = frame(spark, schema(text=STRING), texts).where(may_spell("text", dates)).collect()
+    assert [row.text for row in kept] == SPELLINGS_OF_THE_NINTH
 
 
 def test_literals_survive_a_round_trip(spark):
