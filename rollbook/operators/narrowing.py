@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.sources.sizing import measured
+from rollbook.sources.sizing import fits_broadcast
+from rollbook.sources.storage import materialize_with
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All ``rows`` whose key occurs in ``wanted``, and by chance those of a few other keys.
+    """All ``rows`` whose key occurs in ``wanted``, and possibly all rows of other keys too.
 
-    Keys are matched by their hash, so a collision lets in one more whole group and loses nothing.
-    Eight bytes per key make a broadcast likely. Failing that, the join is partitioned by the hash,
-    which no later step relies on, so adaptive execution is free to split a hot key.
+    This is only a shortcut ahead of an aggregation. Keys are matched by an eight-byte hash, so a
+    collision lets in one more whole group. If there are too many to broadcast, nothing is removed:
+    shuffling raw rows for a join would cost more than aggregating them, and would gather hot keys.
     """
     digest = f"xxhash64({', '.join(key)})"
-    digests = measured(wanted.selectExpr(f"{digest} AS digest").distinct())
-    return rows.join(digests, F.expr(f"{digest} = digest"), "left_semi")
+    keys = wanted.selectExpr(f"{digest} AS digest").distinct()
+    digests, num_keys = materialize_with(keys, "count(*)")
+    if not fits_broadcast(rows.sparkSession, num_keys):
+        return rows
+    return rows.join(F.broadcast(digests), F.expr(f"{digest} = digest"), "left_semi")

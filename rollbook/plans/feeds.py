@@ -19,11 +19,13 @@ from rollbook.sources.schemas import (
     BIGINT,
     CHANGED_RECORDS,
     EXPORT_LINES,
+    FEED_KEY,
     FEED_RECORDS,
     REJECTED_CHANGES,
     STRING,
     schema,
 )
+from rollbook.sources.sizing import measured
 from rollbook.sources.storage import materialize, scratch_scope
 from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
 
@@ -35,12 +37,20 @@ class FeedStore:
         self.records = DailyTable(spark, f"{location}/records", CHANGED_RECORDS)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", REJECTED_CHANGES)
 
+    @scratch_scope()
     def add(self, records: DataFrame) -> None:
-        """Append the parsed feed records that have a student and a readable date."""
+        """Append the parsed feed records that have a student and a readable date.
+
+        A record whose correction arrived first is left out, as the merge would have removed it.
+        """
+        records = records.where(IS_USABLE)
+        if self.records.dates():
+            corrected = self.records.read().where("change_id IS NOT NULL").select(FEED_KEY)
+            records = records.join(measured(corrected), FEED_KEY, "left_anti")
         unchanged = assigned(
             change_id="bigint(NULL)", changed_at="CAST(NULL AS timestamp_ntz)", is_deleted="false"
         )
-        self.records.append(records.where(IS_USABLE).withColumns(unchanged))
+        self.records.append(records.withColumns(unchanged))
 
     @scratch_scope()
     def merge(self, corrections: DataFrame) -> list[date]:

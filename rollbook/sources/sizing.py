@@ -7,7 +7,7 @@ which side is which. Nothing is broadcast before its rows have been counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.storage import materialize_with
 
@@ -20,10 +20,15 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def fits_broadcast(spark: SparkSession, num_rows: int) -> bool:
+    """Whether a join side of so many rows may be sent to every executor."""
+    limit = spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
+    return num_rows <= int(limit)
+
+
 def sized(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast a join side known to have ``at_most`` rows if that is few enough, else shuffle."""
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS))
-    return rows.hint("broadcast") if at_most <= int(limit) else shuffled(rows)
+    return rows.hint("broadcast") if fits_broadcast(rows.sparkSession, at_most) else shuffled(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -124,7 +124,11 @@ class StoredTable:
 
 
 class DailyTable(StoredTable):
-    """A table partitioned by ``school_date``, in which any date can be replaced on its own."""
+    """A table partitioned by ``school_date``, in which any date can be replaced on its own.
+
+    Opening it finishes any rewrite that was cut off, so only its writer should. Others read it by
+    its name or location.
+    """
 
     def __init__(
         self,

@@ -113,7 +113,7 @@ class KeyedTable(VersionedTable):
     Late marks touch a few students on each of many dates, and rewriting those dates would cost far
     more than the batch. So a batch writes only its own rows, and readers take each key's newest.
     Every ``compact_every`` batches the whole table is written; older partitions are never read
-    again and may be expired.
+    again and may be expired. Readers rely on that interval, so it must not change.
     """
 
     def __init__(

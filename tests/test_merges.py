@@ -33,6 +33,13 @@ def test_older_corrections_merged_later_do_not_undo_newer_ones(spark, messy_dir,
     assert quarantined == sorted(set(rows_of(unusable, "change_id")))
 
 
+def test_corrections_may_arrive_before_their_records(spark, messy_dir, tmp_path):
+    feeds = FeedStore(spark, str(tmp_path))
+    feeds.merge(CORRECTIONS.read(spark, messy_dir))
+    feeds.add(read_feeds(spark, messy_dir))
+    assert_matches_definition(feeds.read(), "feed_corrections_merge", messy_dir)
+
+
 def test_marks_merged_newest_first_and_in_overlapping_batches(spark, messy_dir, tmp_path):
     periods = PERIODS.read(spark, messy_dir)
     store = MarkStore(spark, str(tmp_path))

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from rollbook.catalog import QUERIES
+from rollbook.operators import validation
+from rollbook.operators.day_facts import day_facts
 from rollbook.plans.history import HistoryTable
+from rollbook.sources.inputs import PERIODS, ROSTER, read_calendar
+from rollbook.sources.schemas import BIGINT, DATE, schema
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING
-from tests.support import assert_matches_definition, physical_plan
+from rollbook.sources.tables import DailyTable
+from tests.messy import messy_tables
+from tests.support import assert_matches_definition, data_files, physical_plan, write_tables
+from tests.worked_example import TODAY, example_school
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -59,3 +67,48 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, setting, mess
     result = QUERIES[name](spark, messy_dir)
     assert "Broadcast" not in physical_plan(result)
     assert_matches_definition(result, name, messy_dir)
+
+
+@pytest.fixture
+def tiny_partitions(setting):
+    """Scale the sizes at which adaptive execution splits a partition down to those of a test."""
+    setting("spark.sql.shuffle.partitions", "32")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
+
+
+def test_a_state_id_shared_by_a_third_of_all_students_is_split(spark, tiny_partitions):
+    inputs = example_school().inputs(spark)
+    roster = (
+        inputs.roster.where("student_id = 101")
+        .selectExpr("* EXCEPT (student_id, sis_student_id)", "explode(sequence(1L, 60000L)) AS id")
+        .selectExpr("* EXCEPT (id)", "id AS student_id", "if(id % 3 = 0, 1, -id) AS sis_student_id")
+    )
+    facts = day_facts(replace(inputs, roster=roster))
+    presence = facts.toArrow()["is_present"]
+    assert (len(presence), presence.null_count) == (60_000, 40_000)
+    assert "skew=true" in physical_plan(facts)
+
+
+def test_a_hot_date_has_many_writers_and_a_small_one_has_one(spark, tiny_partitions, tmp_path):
+    table = DailyTable(spark, str(tmp_path), schema(id=BIGINT, school_date=DATE))
+    dates = f"DATE '{TODAY}' - if(id < 100, 1, 0) AS school_date"
+    table.append(spark.range(200_000, numPartitions=8).selectExpr("id", dates))
+    is_hot = [str(TODAY) in file.parent.name for file in data_files(tmp_path)]
+    assert (is_hot.count(True), is_hot.count(False)) == (8, 1)
+
+
+def test_validation_keeps_hot_keys_out_of_its_shuffle(spark, setting, monkeypatch, tmp_path):
+    tables = messy_tables(seed=2)
+    tables["period_attendance"] += tables["period_attendance"][:12] * 100
+    data_dir = write_tables(tmp_path, tables)
+    monkeypatch.setattr(validation, "_CROWDED", 50)
+    setting(MAX_BROADCAST_ROWS_SETTING, "12")
+
+    checked = validation.with_failure_reason(
+        PERIODS.read(spark, data_dir), read_calendar(spark, data_dir), ROSTER.read(spark, data_dir)
+    )
+    assert "Union" in physical_plan(checked) and "BroadcastHashJoin" in physical_plan(checked)
+    assert checked.count() == len(tables["period_attendance"])
+    assert_matches_definition(checked.where("reason IS NOT NULL"), "period_validation", data_dir)
