@@ -1,7 +1,7 @@
 """Catalog tables of Parquet files that jobs append to or replace by date.
 
-Plain Parquet has no transactions, so a table takes one writer at a time. Every change here can be
-repeated, and a job that was cut off is recovered by running it again.
+Plain Parquet has no transactions, so a table takes one writer at a time. Every change but a plain
+append can be repeated, and a job that was cut off is recovered by running it again.
 """
 
 from __future__ import annotations
@@ -59,6 +59,9 @@ class StoredTable:
             self._check_definition()
         else:
             self._create()
+        # The files are the truth: a writer may have stopped before it could tell the catalog.
+        if any("=" in entry for entry in self.folder.names()):
+            spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
         """The stored rows, with columns in schema order."""
@@ -104,7 +107,6 @@ class StoredTable:
         self.spark.catalog.refreshTable(self.name)
 
     def _create(self) -> None:
-        has_partitions = any("=" in name for name in self.folder.names())
         self.folder.make_folder()
         columns = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in self.schema)
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
@@ -112,8 +114,6 @@ class StoredTable:
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet
             OPTIONS ({_OVERWRITE_BY_PARTITION}) {layout} LOCATION {literal(self.location)}"""
         )
-        if has_partitions:
-            self.spark.catalog.recoverPartitions(self.name)
 
     def _check_definition(self) -> None:
         definition = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0].lower()
@@ -174,10 +174,11 @@ class DailyTable(StoredTable):
         """Replace the rows of some dates by ``change`` of them; other dates are not even read.
 
         Such rows exist nowhere else, and a crash while folders are swapped could lose them. So the
-        result is first saved beside the table, from where the next opening finishes the swap.
+        result is first saved beside the table, and the next opening or rewrite finishes the swap.
         """
         if not dates:
             return
+        self._finish_rewrites()
         if set(dates).isdisjoint(self.dates()):
             self.overwrite(change(self.days(dates)))
             return

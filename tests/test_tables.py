@@ -70,6 +70,14 @@ def test_appending_new_rows_treats_nulls_as_equal(spark, table):
     assert rows_of(table.read(), "value") == [(1,), (2,), (3,), (None,)]
 
 
+def test_reopening_finds_files_that_the_catalog_was_not_told_about(spark, table):
+    thursday = rows(spark, (date(2022, 2, 10), 4))
+    thursday.write.mode("append").partitionBy("school_date").parquet(table.location)
+    reopened = DailyTable(spark, table.location, SCHEMA)
+    reopened.append_new(thursday)
+    assert rows_of(reopened.read(), "value") == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_table_that_an_overwrite_would_empty_is_refused(spark, tmp_path):
     spark.sql(
         f"""CREATE TABLE made_by_hand (value bigint, school_date date) USING parquet
