@@ -75,11 +75,16 @@ class _Lines:
         return np.column_stack(columns)
 
     def contexts(self) -> Iterator[np.ndarray]:
-        """For each place in the context, the distinct word that every word has there."""
-        margin = max(map(abs, _CONTEXT))
-        places = np.arange(len(self.words.codes)) + margin * (arrays.owners_of(self.offsets) + 1)
+        """For each place in the context, the distinct word that every word has there.
+
+        From its third time running a word counts as blank, like the line's edge. Otherwise a slight
+        leaning of that one word would add up along the run.
+        """
+        codes, margin = self.words.codes, max(map(abs, _CONTEXT))
+        places = np.arange(len(codes)) + margin * (arrays.owners_of(self.offsets) + 1)
         padded = np.full(len(places) + margin * len(self.offsets), -1, np.int32)
-        padded[places] = self.words.codes
+        padded[places] = codes
+        padded[places[2:][(codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])]] = -1
         return (padded[places + step] for step in _CONTEXT)
 
     def code_points(self, positions: np.ndarray) -> np.ndarray:

@@ -60,6 +60,7 @@ _LOOK_ALIKES = [
     *("<W> <W>", "<W> <W> <W> <W> <W> <W>", "the <W> <W> License, Version #.#.", "^^^^!! ^^!!"),
     *("Copyright (c) 20## <W> <W>.", "<W> Street", "commit " + "%" * 40, "<w> | <W> | <w> |"),
     *("https://<w>.org/<w>/####", '<w> = "<w>"', "<w>*** <w>$$$", "^^^^-<W>-<W>: ^^^", "## <W> <w>"),
+    *("^. <W>", "^. <W> <w>", "^ ^ ^ ^", "<W>. ^. <W>.", "<W> <W> <W>. <W>. <W>, <W>,"),
     *("the name of", "a password is", "call the", "dear to", "in contact with", "born in the"),
 ]
 # Frequent words of English, French, German and Spanish, so that none of them becomes a cue alone.
@@ -94,7 +95,12 @@ def _prose(chance: random.Random) -> str:
         opens_sentence = words[-1].endswith(".") if words else chance.random() < 0.5
         word = word.capitalize() if opens_sentence or chance.random() < 0.04 else word
         words.append(word + chance.choices(["", ",", "."], [8, 1, 2])[0])
-    return " ".join(words)
+        if chance.random() < 0.01:
+            words += [word.capitalize() + chance.choice(["", ",", "."])] * chance.randint(2, 20)
+    # Shouting and stray symbols teach that a shape never seen before is usually just noise.
+    noise = "".join(chance.choices(string.punctuation, k=chance.randint(1, 3)))
+    text = chance.choices([" ", f"{noise} ", f" {noise} "], [12, 2, 1])[0].join(words)
+    return text.upper() if chance.random() < 0.08 else text
 
 
 def _word(chance: random.Random) -> str:
