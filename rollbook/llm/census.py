@@ -89,7 +89,7 @@ class Blocks:
                 _answer, "bucket long, block long, keys binary, counts binary, homes binary"
             )
         )
-        return self.meet(answers, lambda block, own: visit(block, _lookup(own, num_buckets)), schema)
+        return self.meet(answers, lambda rows, own: visit(rows, _lookup(own, num_buckets)), schema)
 
 
 def _in_order(block: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a decision tree over shallow text features.
 
-After Kohlschütter, Fankhauser and Nejdl (2010): a page is a flat list of text blocks, and a block is
-judged by its word count and link density and those of its neighbours, here joined by what the
+After Kohlschütter, Fankhauser and Nejdl (2010): a page is a flat list of text blocks, and a block
+is judged by its word count and link density and those of its neighbours, here joined by what the
 markup says about it. Python only splits pages. The tree is trained by MLlib and applied as a SQL
 expression within each row, so extraction shuffles nothing.
 """
@@ -80,7 +80,8 @@ def fit_main_text(labelled: DataFrame, *, max_depth: int = 8) -> MainTextModel:
     try:
         if not examples.count():
             raise ValueError("the labelled pages hold no text to learn from")
-        tree = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=5, seed=0).fit(examples)
+        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=5, seed=0)
+        tree = learner.fit(examples)
     finally:
         examples.unpersist()
     return MainTextModel(_as_sql(iter(tree.toDebugString.splitlines()[1:])))
@@ -91,7 +92,8 @@ def _blocks_of(html: str) -> Column:
     def split_pages(pages: pa.Array) -> pa.Array:
         def split(part: pa.Array) -> pa.Array:
             sources = part.cast(pa.large_binary()).fill_null(b"").to_pylist()
-            return pa.array([text_blocks(s.decode(errors="replace")) for s in sources], _BLOCKS_TYPE)
+            blocks = [text_blocks(source.decode(errors="replace")) for source in sources]
+            return pa.array(blocks, _BLOCKS_TYPE)
 
         return pa.concat_arrays([split(pages[n : n + 256]) for n in range(0, len(pages) + 1, 256)])
 

@@ -93,7 +93,7 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _rotation(dimension: int, seed: int) -> np.ndarray:
-    """A random rotation into the space of the codes. Short vectors are padded for tighter bounds."""
+    """A random rotation into the space of the codes: at least 256 bits, for tight bounds."""
     num_bits = max(-(-dimension // 64) * 64, 256)
     noise = np.random.default_rng([seed, dimension]).standard_normal((num_bits, dimension))
     basis, triangle = np.linalg.qr(noise)
@@ -141,13 +141,14 @@ def _search(shard: pa.Table, block: pa.Table, k: int, confidence: float, seed: i
         bits = np.unpackbits(arrays.unpack(shard["codes"])[0]).reshape(len(vec_ids), -1)
         signs = bits.astype(np.float32) * 2 - 1
         rotated = (queries @ _rotation(len(centre), seed)).astype(np.float32)
+        # The constant covers single-precision rounding where the error bound is zero.
+        margins = confidence * errors + 1e-5
         step = max(_MATRIX_CELLS // len(vec_ids), 1)
         for first in range(0, len(queries), step):
             some = slice(first, first + step)
             estimates = rotated[some] @ signs.T * scales + (queries[some] @ centre)[:, None]
             for query_id, query, estimate in zip(query_ids[some], queries[some], estimates):
-                # The constant covers single-precision rounding where the error bound is zero.
-                upper = np.where(vec_ids == query_id, -np.inf, estimate + confidence * errors + 1e-5)
+                upper = np.where(vec_ids == query_id, -np.inf, estimate + margins)
                 ids, scores = _rerank(query, vectors, vec_ids, upper, k)
                 found.append((np.full(len(ids), query_id), ids, scores))
     return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "vec_id", "score"])

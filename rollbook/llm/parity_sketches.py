@@ -1,8 +1,8 @@
 """Shingle sets and their parity sketches: the work of a similarity join inside one task.
 
-A shingle's hash picks one cell of a sketch and is XORed into it. Shingles that two sets share cancel
-out, so the number of cells in which their sketches differ, the Hamming distance, never exceeds
-their symmetric difference. Wide cells serve as join keys, and one-bit cells as a fast filter.
+A shingle's hash picks one cell of a sketch and is XORed into it. Shingles that two sets share
+cancel out, so the number of cells in which their sketches differ, the Hamming distance, never
+exceeds their symmetric difference. Wide cells serve as join keys, and one-bit cells as a filter.
 """
 
 from __future__ import annotations

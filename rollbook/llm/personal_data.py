@@ -178,9 +178,10 @@ def fit_personal_data(labelled: DataFrame, *, max_examples: int = 10_000) -> Per
     sample = labelled.select("text", "spans").orderBy(F.xxhash64("text")).limit(max_examples)
     examples = sample.toArrow()
     lines = _Lines(examples["text"])
+    origins = lines.code_points(lines.text_offsets)
     marked = [
         (span["kind"], origin + span["start"], origin + span["end"])
-        for origin, spans in zip(lines.code_points(lines.text_offsets), examples["spans"].to_pylist())
+        for origin, spans in zip(origins, examples["spans"].to_pylist())
         for span in spans or []
         if span and None not in (span["kind"], span["start"], span["end"])
     ]
@@ -196,7 +197,7 @@ def fit_personal_data(labelled: DataFrame, *, max_examples: int = 10_000) -> Per
         known.append(values.filter(pc.greater_equal(counts, _MIN_OCCURRENCES)))
     traits = lines.trait_numbers(known)
     num_traits = int(traits.max()) + 1
-    features = np.hstack([traits[words] + n * num_traits for n, words in enumerate(lines.contexts())])
+    features = np.hstack([traits[at] + n * num_traits for n, at in enumerate(lines.contexts())])
     shape = len(_CONTEXT) * num_traits, len(kinds) + 1
     weights, transitions = crf.fit(features, labels, lines.offsets, shape)
     by_place = weights.reshape(len(_CONTEXT), num_traits, -1)

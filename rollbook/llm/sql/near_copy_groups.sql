@@ -4,7 +4,8 @@ WITH RECURSIVE texts AS MATERIALIZED (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 words AS (
-    SELECT node, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT node, len(words) AS n_words, unnest(words) AS word,
+           generate_subscripts(words, 1) AS place
     FROM texts),
 shingles AS MATERIALIZED (
     SELECT DISTINCT node, string_agg(word, ' ') OVER (

@@ -59,7 +59,7 @@ _LOOK_ALIKES = [
     *("###.###.###.###", "#### #### #### ####", "####-####-####-####", "+# ###", "ISBN ###-#-####"),
     *("<W> <W>", "<W> <W> <W> <W> <W> <W>", "the <W> <W> License, Version #.#.", "^^^^!! ^^!!"),
     *("Copyright (c) 20## <W> <W>.", "<W> Street", "commit " + "%" * 40, "<w> | <W> | <w> |"),
-    *("https://<w>.org/<w>/####", '<w> = "<w>"', "<w>*** <w>$$$", "^^^^-<W>-<W>: ^^^", "## <W> <w>"),
+    *("https://<w>.org/<w>/####", '<w> = "<w>"', "^^^^-<W>-<W>: ^^^", "## <W> <w>"),
     *("^. <W>", "^. <W> <w>", "^ ^ ^ ^", "<W>. ^. <W>.", "<W> <W> <W>. <W>. <W>, <W>,"),
     *("the name of", "a password is", "call the", "dear to", "in contact with", "born in the"),
 ]

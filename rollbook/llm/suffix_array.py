@@ -62,9 +62,8 @@ def _induce(
     sizes = np.bincount(text)
     num_larger = np.bincount(text[~is_smaller], minlength=len(sizes))
     starts = arrays.offsets_of(sizes)[:-1]
-    holds_smaller = np.repeat(
-        np.tile([False, True], len(sizes)), np.column_stack([num_larger, sizes - num_larger]).ravel()
-    )
+    halves = np.column_stack([num_larger, sizes - num_larger]).ravel()
+    holds_smaller = np.repeat(np.tile([False, True], len(sizes)), halves)
     # Slots that the first scan leaves empty hold suffix 0, which has no predecessor to induce.
     order = np.where(holds_smaller, np.int32(0), np.int32(_UNFILLED))
     _append(order, starts + num_larger, text[seeds], seeds)

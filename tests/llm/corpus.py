@@ -25,14 +25,13 @@ ODD_ROWS = [
     (9004, "a row that was delivered twice, with ü, 字 and 🙂 among its characters"),
     (9005, "one id for this text"),
     (9005, "and for this one too"),
-    (-7, "no-break space and \x00 are no white space"),
+    (-7, "no-break\u00a0space and \x00 are no white space"),
 ]
 
 
 def prose(chance: random.Random, num_words: int) -> str:
-    return " ".join(
-        "".join(chance.choices("abcdefghijklmnoé", k=chance.randint(2, 8))) for _ in range(num_words)
-    )
+    lengths = (chance.randint(2, 8) for _ in range(num_words))
+    return " ".join("".join(chance.choices("abcdefghijklmnoé", k=length)) for length in lengths)
 
 
 def words_of(text: str | None) -> list[str]:

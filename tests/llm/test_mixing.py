@@ -16,7 +16,7 @@ from tests.support import in_order, rows_of
 def test_weights_cycle_by_code_point_and_the_excess_is_reshared_twice(spark):
     # Weights 1, 2, 3, 1, 2. Of 1,000 words, "b" can take 30 and "é" none; that lifts "a" over 270.
     sizes = {"B": 500, "a": 90, "b": 10, "é": 0, None: 400}
-    corpus = documents(spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())])
+    corpus = documents(spark, [(size, "w " * size, name) for name, size in sizes.items()])
     targets = dict(plan_mix(corpus, cycling_weights(corpus)).select("source", "target").collect())
     assert targets == pytest.approx({"B": 700 / 3, "a": 270, "b": 30, "é": 0, None: 1400 / 3})
 
@@ -27,8 +27,8 @@ def test_sources_come_within_one_document_of_their_targets_whatever_the_row_orde
     rows = [(n, "word " * chance.randint(0, 200), name) for n, name in enumerate(names)]
     rows += [*ODD_ROWS, (900, "long " * 100_000, "unlisted")]
     weights = spark.sql(
-        "VALUES ('hot', 1), ('small', 1), ('small', 9), ('unwanted', NULL), (NULL, 1), ('absent', 5)"
-        " AS weights (source, weight)"
+        "VALUES ('hot', 1), ('small', 1), ('small', 9), ('unwanted', NULL), (NULL, 1),"
+        " ('absent', 5) AS weights (source, weight)"
     )
     corpus = documents(spark, rows)
     plan = plan_mix(corpus, weights, share=0.5)

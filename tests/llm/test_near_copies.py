@@ -49,9 +49,10 @@ def texts():
         *(f"{passage} {prose(chance, chance.randint(5, 30))}" for _ in range(80)),
         # A chain whose ends have nothing in common, and every size across the small bands.
         *(" ".join(chain[start : start + 100]) for start in range(0, 200, 10)),
-        *(" ".join(chain[320 : 320 + size]) for size in (1, 2, 4, 5, 6, 8, 9, 16, 20, 24, 36, 44, 55)),
+        *(" ".join(chain[320 : 320 + n]) for n in (1, 2, 4, 5, 6, 8, 9, 16, 20, 24, 36, 44, 55)),
         *[long_text, edited(chance, long_text, 500), edited(chance, long_text, 2000)],
-        *["Same Few WORDS", "same few\twords", "same few wörds", "same few wÖrds", "so " * 9, "so " * 90],
+        *["Same Few WORDS", "same few\twords", "same few wörds", "same few wÖrds"],
+        *["so " * 9, "so " * 90],
     ]
 
 
@@ -59,7 +60,8 @@ def texts():
     "settings", [{}, {"percent": 90, "block_bytes": 50_000, "tile_shingles": 3000}]
 )
 def test_components_match_however_the_work_is_divided(spark, texts, settings):
-    rows = [*zip(random.Random(1).sample(range(1000), len(texts)), texts), *ODD_ROWS, (None, texts[0])]
+    ids = random.Random(1).sample(range(1000), len(texts))
+    rows = [*zip(ids, texts), *ODD_ROWS, (None, texts[0])]
     sets = [shingles(text) for _, text in rows]
     groups = np.arange(len(rows))
     for i, j in similar_pairs(sets, settings.get("percent", 80)):

@@ -38,7 +38,8 @@ def test_ties_repeats_unusable_vectors_and_few_candidates(spark):
     rows += [(-n, vector) for n, vector in enumerate(unusable, start=1)]
     rows += [(500, [1, 0, 0]), (501, [-2, 0, 0]), (502, [0, 1e-30, 0]), (600, [1])]
     vectors = embeddings(spark, rows)
-    found = BitCodeIndex(vectors, shard_values=200).search(vectors.where("vec_id NOT BETWEEN 1 AND 499"), 3)
+    queries = vectors.where("vec_id NOT BETWEEN 1 AND 499")
+    found = BitCodeIndex(vectors, shard_values=200).search(queries, k=3)
     assert rows_of(found, "query_id", "rank", "vec_id") == [
         *[(0, 1, 1), (0, 2, 2), (0, 3, 3)],
         *[(500, 1, 502), (500, 2, 501), (501, 1, 502), (501, 2, 500), (502, 1, 500), (502, 2, 501)],

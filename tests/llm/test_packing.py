@@ -23,7 +23,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, table
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     path, chance = Path(os.environ["TOKENIZER_DIR"], name), random.Random(0)
     parts = [*map(chr, range(0x260)), *[" ", "  ", "\n", "'s", "the", "ing", "12", "..."] * 90]
-    parts += ["<|endoftext|>", " ", "　", " ", "\u0085", "￿", "字", "я", "🙂"] * 15
+    parts += ["<|endoftext|>", "\u2003", "\u3000", "\u00a0", "\u0085", "\uffff"] * 15
+    parts += ["字", "я", "🙂"] * 15
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(3000)]
     ids, offsets = TextEncoder(path.read_text(encoding="utf-8")).encode(pa.array(texts))
     expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
@@ -32,7 +33,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
 
 def test_differencing_follows_the_textbook_example():
     windows = packing._differencing(dict(enumerate([8, 7, 6, 5, 4])), num_windows=2)
-    assert sorted((load, sorted(items)) for load, items in windows) == [(14, [0, 2]), (16, [1, 3, 4])]
+    assert {load: sorted(items) for load, items in windows} == {14: [0, 2], 16: [1, 3, 4]}
 
 
 def test_windows_are_added_until_none_overflows():
@@ -60,7 +61,8 @@ def test_every_id_can_be_read_back_from_the_sequences(spark):
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
         return tuple(ids[piece.offset : piece.offset + piece.length].tolist())
 
-    assert Counter((p.doc_id, p.start, p.doc_tokens, stored(p)) for p in packed.collect()) == expected
+    found = Counter((p.doc_id, p.start, p.doc_tokens, stored(p)) for p in packed.collect())
+    assert found == expected
     assert all(len(row.ids) == 4 * 2048 and row.offsets[0] == 0 for row in sequences.values())
     assert sum(row.num_tokens for row in sequences.values()) > 0.97 * 2048 * len(sequences)
 

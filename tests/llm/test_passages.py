@@ -19,7 +19,8 @@ def test_suffixes_and_common_prefixes_match_plain_sorting():
     chance = random.Random(0)
     for _ in range(400):
         alphabet = [0, 1, 2, 255][: chance.randint(1, 4)]
-        runs = ([chance.choice(alphabet)] * chance.choice([1, 1, 9]) for _ in range(chance.randrange(40)))
+        symbols = chance.choices(alphabet, k=chance.randrange(40))
+        runs = ([symbol] * chance.choice([1, 1, 9]) for symbol in symbols)
         text = b"".join(map(bytes, runs)) * chance.choice([1, 3])
         data = np.frombuffer(text, np.uint8)
         order = suffix_array(data)
@@ -48,8 +49,10 @@ def brute_force(rows, length):
 def rows():
     chance = random.Random(0)
     common, long_text = prose(chance, 30), prose(chance, 30_000)
-    texts = [long_text, long_text[40_000:], "a" * 70_000, "a" * 60, "ab " * 300, "b ab a" + "b a" * 40]
-    texts += [common[:49], "x" * 25, "x" * 25, "x" * 50, "0123456789" * 5, "0123456789" * 5 + "x" * 50]
+    texts = [long_text, long_text[40_000:], "a" * 70_000, "a" * 60]
+    texts += ["ab " * 300, "b ab a" + "b a" * 40]
+    texts += [common[:49], "x" * 25, "x" * 25, "x" * 50]
+    texts += ["0123456789" * 5, "0123456789" * 5 + "x" * 50]
     for _ in range(300):
         start, own = chance.randrange(3000), prose(chance, chance.randrange(20))
         borrowed = long_text[start : start + chance.choice([30, 46, 47, 48, 49, 50, 200])]
@@ -63,7 +66,7 @@ def rows():
 )
 def test_removed_spans_and_kept_bytes_match_however_the_work_is_divided(spark, rows, settings):
     result = remove_repeated_passages(documents(spark, rows), **settings)
-    found = [(n, size, [*map(tuple, spans)], bytes(kept)) for n, size, spans, kept in result.collect()]
+    found = [(r.doc_id, r.n_bytes, [*map(tuple, r.spans)], bytes(r.kept)) for r in result.collect()]
     assert in_order(found) == in_order(brute_force(rows, settings.get("length", 50)))
     assert "ReusedExchange" in physical_plan(result)
 

@@ -54,13 +54,15 @@ def test_decoding_and_expectations_match_enumeration():
     for start, end in pairwise(offsets):
         tokens = np.arange(start, end)
         paths = [np.array(path, int) for path in product(range(3), repeat=end - start)]
-        odds = np.exp([emissions[tokens, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        scores = [emissions[tokens, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        odds = np.exp(scores)
         best += paths[odds.argmax()].tolist()
         for path, probability in zip(paths, odds / odds.sum()):
             marginals[tokens, path] += probability
             np.add.at(moves, (path[:-1], path[1:]), probability)
     assert crf.viterbi(emissions, transitions, offsets).tolist() == best
-    assert all(map(np.allclose, crf.expectations(emissions, transitions, offsets), (marginals, moves)))
+    found_marginals, found_moves = crf.expectations(emissions, transitions, offsets)
+    assert np.allclose(found_marginals, marginals) and np.allclose(found_moves, moves)
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +83,8 @@ def test_positions_in_long_and_odd_texts(spark, model):
     filler = prose(random.Random(0), 30_000)
     text = (
         f"{filler} 🙂 write to 1.2.3.4@mail.example.org or ask Dr. Émile Varga, who lives at\n"
-        '12 Linden Street. Or call +1 (202) 555-0143 with token = "0f3a9c1b7d2e4f6a8b0c1d2e3f4a5b6c"'
+        "12 Linden Street. Or call +1 (202) 555-0143"
+        ' with token = "0f3a9c1b7d2e4f6a8b0c1d2e3f4a5b6c"'
     )
     rows = documents(spark, [(1, text), *ODD_ROWS]).select(model.spans()).collect()
     assert [(span.kind, text[span.start : span.end], span.learnt) for span in rows[0][0]] == [

@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, table
 
 def write_tables(spark, folder, rows, labels) -> str:
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    table(spark, labels, doc_id=pa.int64(), quality=pa.int32()).write.parquet(f"{folder}/labels.parquet")
+    labelled = table(spark, labels, doc_id=pa.int64(), quality=pa.int32())
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

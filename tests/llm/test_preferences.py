@@ -12,7 +12,8 @@ BRIEF = ChatTemplate("<", ":", ">", " ", trained_role="bot")
 
 
 def turns(spark, rows):
-    return table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    number, text = pa.int64(), pa.string()
+    return table(spark, rows, conv_id=number, turn=number, role=text, text=text)
 
 
 def chat(conv_id, *texts):
