@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
@@ -44,6 +45,12 @@ class Policy:
         if self.trailing_days < 1:
             raise ValueError(f"trailing_days must be at least 1, got {self.trailing_days}")
 
+    @classmethod
+    def from_json(cls, text: str) -> Policy:
+        """A policy from a JSON object of its attributes. Those left out keep their defaults."""
+        given = json.loads(text)
+        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in given.items()})
+
     @property
     def states(self) -> list[str]:
         """The states whose students are loaded."""

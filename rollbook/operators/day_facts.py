@@ -35,7 +35,7 @@ def enrolments(
     """Roster rows at open sites with ``is_expeditions``, once per distinct open calendar row."""
     return (
         loaded_roster(roster, dates, policy)
-        .join(calendar.lookup(calendar.sessions(dates)), SITE_DAY)
+        .join(calendar.lookup(calendar.sessions(dates), dates), SITE_DAY)
         .selectExpr(*roster.columns, f"{_IS_EXPEDITIONS} AS is_expeditions")
     )
 
@@ -53,13 +53,26 @@ def reported_presence(
     )
 
 
+def with_reports(enrolled: DataFrame, reports: DataFrame) -> DataFrame:
+    """Join each enrolment with the feed ``reports`` of its state id and date, if there are any.
+
+    Enrolments without a state id can match nothing, so they are spread over tasks by student.
+    """
+
+    def spread(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.selectExpr("*", f"if(sis_student_id IS NULL, {salt}, 0) AS salt")
+
+    asked, known = spread(enrolled, "hash(student_id)"), spread(reports, "NULL")
+    return asked.join(shuffled(known), [*FEED_KEY, "salt"], "left").drop("salt")
+
+
 def first_period_marks(
     periods: DataFrame, calendar: SchoolCalendar, dates: DateRange = ALL_DATES
 ) -> DataFrame:
     """The tardy flags of period 1 at open sites. No other period stands in for a missing one."""
     return (
         periods.where(f"period_order = 1 AND student_id IS NOT NULL AND {dates.covers()}")
-        .join(calendar.lookup(calendar.open_days(dates)), SITE_DAY, "left_semi")
+        .join(calendar.lookup(calendar.open_days(dates), dates), SITE_DAY, "left_semi")
         .selectExpr("school_date", "student_id", "site_id", "is_tardy")
     )
 
@@ -74,8 +87,9 @@ def day_facts(
     each. ``as_of`` is the day before ``clock_date``, which defaults to today.
 
     Every side of a join is made distinct first. Copies are thus never shuffled to one task, and an
-    enrolment meets at most three values of each flag. What remains is a state id that is missing
-    for, or shared by, very many students; adaptive execution splits that key of the first join.
+    enrolment meets at most three values of each flag. What remains is a state id that is shared by
+    very many students; adaptive execution splits that key of the first join. The result is
+    partitioned by student and date.
     """
     calendar, policy = inputs.calendar, inputs.policy
     presence = reported_presence(inputs.feeds, dates, policy).distinct()
@@ -85,12 +99,11 @@ def day_facts(
         is_unreconciled_absence="boolean(NULL)",
         is_excused="boolean(NULL)",
     )
+    enrolled = enrolments(inputs.roster, calendar, dates, policy).drop("school_type").distinct()
     return (
-        enrolments(inputs.roster, calendar, dates, policy)
-        .drop("school_type")
-        .distinct()
-        .join(shuffled(presence), FEED_KEY, "left")
+        with_reports(enrolled, presence)
         .drop("sis_student_id")
+        .repartition(*STUDENT_DAY)
         .distinct()
         .join(shuffled(tardiness), STUDENT_DAY, "left")
         .withColumns(constants)

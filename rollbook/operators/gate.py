@@ -68,7 +68,7 @@ def site_days_without_marks(
     gaps = materialize(calendar.open_days(dates).join(landed, SITE_DAY, "left_anti"))
     enrolled = (
         roster.where(dates.covers())
-        .join(calendar.lookup(gaps), SITE_DAY, "left_semi")
+        .join(calendar.lookup(gaps, dates), SITE_DAY, "left_semi")
         .groupBy(SITE_DAY)
         .agg(*named(num_enrolled="count(DISTINCT student_id)"))
     )

@@ -60,10 +60,6 @@ class Grain:
 DAY_GRAIN = Grain("days", DAY_STATUSES, tuple(DAY_STATUSES), today_needs_label=False)
 PERIOD_GRAIN = Grain("periods", PERIOD_STATUSES, RATED_PERIOD_STATUSES, today_needs_label=True)
 
-# The key of the counts, in the order in which they come out. ``year`` is the date's academic year.
-# It adds nothing to the key, but a join that includes it need not sort the counts again.
-COUNTS_KEY = ["student_id", "year", "school_date"]
-
 
 def carried_into(rows: DataFrame, dates: DateRange, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The rows before ``dates`` that are labelled with the academic year of one of those dates."""
@@ -85,42 +81,40 @@ def horizon_counts(
     The columns are ``<horizon>_<counter>``, such as ``ytd_rows`` or ``recent_present``, and
     ``<horizon>_has_today``, which tells whether a longer horizon holds a row of the date itself.
     ``recent`` needs the calendar and is left out without one. With a calendar and a single date,
-    students who only have earlier rows are counted too.
+    this is :func:`counts_on`.
     """
-    rows = rows.where("student_id IS NOT NULL")
     relevant = rows.where(dates.covers())
     if dates.first:
         # Two scans and not one OR, so that the first prunes by date and the second by label.
         relevant = relevant.unionByName(carried_into(rows, dates, policy))
     if calendar and dates.is_single_day:
-        return _counts_on(relevant, grain, calendar, dates.first, policy)
+        return counts_on(relevant, grain, calendar, dates.first, policy)
     if calendar and dates.first:
         relevant = _fold_settled_rows(relevant, calendar, dates.first, policy)
     return _running_counts(relevant, grain, calendar, policy).where(dates.covers())
 
 
-def _counts_on(
+def counts_on(
     rows: DataFrame, grain: Grain, calendar: SchoolCalendar, day: date, policy: Policy
 ) -> DataFrame:
-    """All horizons of one date in a single aggregation by student."""
+    """All horizons of one date from ``rows`` through it, also for students without one that day."""
     window = calendar.trailing_window(day, policy.trailing_days).selectExpr("*", "true AS is_near")
-    year = academic_year_of(day, policy)
     in_today = f"school_date = {literal(day)}"
-    in_ytd = f"academic_year = {year}"
+    in_ytd = f"academic_year = {academic_year_of(day, policy)}"
     if not grain.today_needs_label:
         in_ytd = f"({in_ytd} OR {in_today})"
 
-    counters = grain.counters
-    counts = {f"today_{name}": f"count_if(in_today AND {counters[name]})" for name in counters}
+    counts = {f"today_{name}": f"sum(if(in_today, n_{name}, 0))" for name in grain.counters}
     for horizon in ("ytd", "recent"):
         counts[f"{horizon}_has_today"] = f"bool_or(in_{horizon} AND in_today)"
         for name in grain.running:
-            counts[f"{horizon}_{name}"] = f"count_if(in_{horizon} AND {counters[name]})"
+            counts[f"{horizon}_{name}"] = f"sum(if(in_{horizon}, n_{name}, 0))"
     return (
-        rows.join(calendar.lookup(window), SITE_DAY, "left")
+        _tallies(_fold_settled_rows(rows, calendar, day, policy), grain, SITE_DAY)
+        .join(window, SITE_DAY, "left")
         .withColumns(assigned(in_today=in_today, in_ytd=in_ytd, in_recent=f"{in_ytd} AND is_near"))
         .groupBy("student_id")
-        .agg(*named(year=f"{year}L", school_date=literal(day), **counts))
+        .agg(*named(school_date=literal(day), **counts))
     )
 
 
@@ -130,15 +124,10 @@ def _fold_settled_rows(
     """Move rows too old for any trailing window from ``first`` on into one opening balance.
 
     They get no site and the eve of ``first`` as their date, so that most of a year is shuffled as
-    one tally per student.
+    one tally per student. This takes no join, so raw rows are never shuffled to meet the calendar.
     """
-    in_reach = (
-        calendar.trailing_steps(policy.trailing_days)
-        .where(f"school_date < {literal(first)} AND expires_on > {literal(first)}")
-        .selectExpr(*SITE_DAY, "true AS in_reach")
-    )
-    matters = f"school_date >= {literal(first)} OR in_reach"
-    return rows.join(calendar.lookup(in_reach), SITE_DAY, "left").withColumns(
+    matters = calendar.reach(first, policy.trailing_days).covers
+    return rows.withColumns(
         assigned(
             site_id=f"if({matters}, site_id, NULL)",
             school_date=f"if({matters}, school_date, {literal(first - timedelta(days=1))})",
@@ -146,6 +135,14 @@ def _fold_settled_rows(
     )
 
 
+def _tallies(rows: DataFrame, grain: Grain, by: list[str]) -> DataFrame:
+    return (
+        rows.where("student_id IS NOT NULL")
+        .groupBy("student_id", "academic_year", *by)
+        .agg(*named(**{f"n_{name}": f"count_if({test})" for name, test in grain.counters.items()}))
+    )
+
+
 def _running_counts(
     rows: DataFrame, grain: Grain, calendar: SchoolCalendar | None, policy: Policy
 ) -> DataFrame:
@@ -191,11 +188,8 @@ def _ledger_entries(
     A mislabelled tally is entered in two years: that of its date, to count for ``today``, and that
     of its label, to count for the longer horizons.
     """
-    tallies = (
-        rows.groupBy("student_id", "academic_year", *(SITE_DAY if calendar else ["school_date"]))
-        .agg(*named(**{f"n_{name}": f"count_if({test})" for name, test in grain.counters.items()}))
-        .repartition("student_id")
-    )
+    by = SITE_DAY if calendar else ["school_date"]
+    tallies = _tallies(rows, grain, by).repartition("student_id")
     if calendar:
         steps = calendar.lookup(calendar.trailing_steps(policy.trailing_days))
         never_recent = "array(named_struct('step_date', school_date, 'step', 0))"

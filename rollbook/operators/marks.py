@@ -8,29 +8,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.expressions import filled, named
-from rollbook.operators.narrowing import narrowed_to
+from rollbook.functions.expressions import assigned, filled, named
 from rollbook.sources.schemas import MARK_KEY, PERIODS, STUDENT_DAY
+from rollbook.sources.sizing import with_keys_of
 
 HAS_MARK_KEY = filled(*MARK_KEY)
 
-# The order in which a mark's rows are compared: true above false, null lowest.
-_PRECEDENCE = "as_of, is_present, is_tardy, is_excused, is_unreconciled_absence, academic_year"
+# What a row says, as one of 81 numbers in order of precedence: true above false, null lowest.
+_FLAGS = {"is_present": 27, "is_tardy": 9, "is_excused": 3, "is_unreconciled_absence": 1}
+_VALUE = " + ".join(f"{place} * coalesce(int({flag}) + 1, 0)" for flag, place in _FLAGS.items())
 
 # The day on which a row arrived as a number, with a missing date lower than any other.
 _ARRIVAL = "coalesce(bigint(unix_date(as_of)), -4294967296)"
 
+# A row's rank among those of its mark. Modulo 81 it is what the row says.
+STANDING = f"(81 * {_ARRIVAL} + {_VALUE})"
+
 
 def current_marks(periods: DataFrame) -> DataFrame:
     """One whole row per mark: the last to arrive, with ties broken by its values.
 
-    The order is total, so the result is the same however the rows are divided between loads.
+    The order is total, so the result is the same however the rows are divided between loads. A row
+    is packed into one decimal, its year label last, because the maximum of a number is a hash
+    aggregation where that of a struct would sort the whole table.
     """
+    num_labels, label_shift = f"{10**20}BD", f"{10**19}BD"
+    packed = f"{STANDING} * {num_labels} + coalesce(academic_year + {label_shift}, 0)"
+    arrival = "try_cast((standing - pmod(standing, 81)) DIV 81 AS INT)"
+    flags = {
+        flag: f"boolean(nullif(pmod(standing, 81) DIV {place} % 3, 0) - 1)"
+        for flag, place in _FLAGS.items()
+    }
     return (
         periods.where(HAS_MARK_KEY)
         .groupBy(MARK_KEY)
-        .agg(*named(winner=f"max(struct({_PRECEDENCE}))"))
-        .selectExpr(*(name if name in MARK_KEY else f"winner.{name}" for name in PERIODS.names))
+        .agg(*named(winner=f"max({packed})"))
+        .withColumns(assigned(label=f"pmod(winner, {num_labels})"))
+        .withColumns(assigned(standing=f"(winner - label) DIV {num_labels}"))
+        .withColumns(
+            assigned(
+                as_of=f"date_from_unix_date({arrival})",
+                academic_year=f"bigint(nullif(label, 0) - {label_shift})",
+                **flags,
+            )
+        )
+        .selectExpr(*PERIODS.names)
     )
 
 
@@ -40,11 +62,11 @@ def judge_marks(periods: DataFrame, **verdicts: str) -> DataFrame:
 
 
 def days_with(periods: DataFrame, status: str) -> DataFrame:
-    """At least all rows of the student-days on which some row has ``status``.
+    """All rows of the student-days on which some row has ``status``.
 
     Absences are a few percent of all marks, so this spares judging most of the others.
     """
-    return narrowed_to(periods, periods.where(status), STUDENT_DAY)
+    return with_keys_of(periods, periods.where(status), STUDENT_DAY)
 
 
 def highest_latest(grade: str) -> str:
@@ -64,3 +86,18 @@ def any_latest(test: str) -> str:
 def all_latest(test: str) -> str:
     """Aggregate: whether ``test`` is true of all of a mark's rows with its greatest ``as_of``."""
     return f"(NOT {any_latest(f'({test}) IS NOT TRUE')})"
+
+
+def latest_value(among: str = "true") -> str:
+    """Aggregate: a number for what a mark says, going by its rows that pass ``among``."""
+    return f"pmod(max(if({among}, {STANDING}, NULL)), 81)"
+
+
+def earliest_value() -> str:
+    """Aggregate: :func:`latest_value` as it was when the mark first arrived."""
+    return f"pmod(max({_VALUE} - 81 * {_ARRIVAL}), 81)"
+
+
+def says_absent(value: str) -> str:
+    """Whether such a number stands for an absence."""
+    return f"({value} DIV {_FLAGS['is_present']} = 1)"

@@ -8,21 +8,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.config import Policy
+from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.attendance import percent
-from rollbook.functions.dates import DateRange, academic_year
+from rollbook.functions.dates import ALL_DATES, DateRange
 from rollbook.functions.expressions import assigned, named, one_of
 from rollbook.operators.day_facts import day_facts
 from rollbook.operators.horizons import (
-    COUNTS_KEY,
     DAY_GRAIN,
     PERIOD_GRAIN,
     carried_into,
+    counts_on,
     horizon_counts,
 )
 from rollbook.operators.rates import PERIOD_COUNT_NAMES, rate_columns, rate_name
+from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.schemas import DAY_FACTS, snapshot_schema
+from rollbook.sources.schemas import DAY_FACTS, STUDENT_DAY, snapshot_schema
 from rollbook.sources.sizing import shuffled
 from rollbook.sources.storage import materialize
 
@@ -43,34 +44,65 @@ def snapshots(
     history: DataFrame,
     run_dates: Collection[date],
     clock_date: date | None = None,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that loading ``run_dates`` one after another, in ascending order, would write.
 
     Each load reads what earlier ones wrote, but only their day facts, which depend on no history.
     So the facts of all dates are computed at once and stand in for the stored rows of those dates.
     Day rates thus follow history as it was frozen, while period rates are always recounted.
+
+    ``starts``, a join side with one ``start_date`` per ``student_id``, limits the load to those
+    students, each from their own date on.
     """
     calendar, policy = inputs.calendar, inputs.policy
     span = DateRange(min(run_dates), max(run_dates))
-    is_run_date = one_of("school_date", sorted(run_dates))
-
-    facts = day_facts(inputs, span, clock_date).where(is_run_date)
-    days = history.selectExpr(*DAY_FACTS.names).where(f"NOT {is_run_date}")
-    if not span.is_single_day:
+    is_loaded = one_of("school_date", sorted(run_dates))
+    stored = history.selectExpr(*DAY_FACTS.names)
+    if starts is not None:
+        inputs = inputs.of_students(starts)
+    facts = day_facts(inputs, span, clock_date)
+    if starts is not None:
+        facts, stored = facts.join(starts, "student_id"), stored.join(starts, "student_id")
+        is_loaded = f"({is_loaded} AND school_date >= start_date)"
+    facts, stored = facts.where(is_loaded), stored.where(f"NOT {is_loaded}")
+
+    if span.is_single_day:
+        earlier = carried_into(stored, span, policy)
+        day_counts = counts_on(earlier, DAY_GRAIN, calendar, span.first, policy)
+    else:
         facts = materialize(facts)
-        days = days.unionByName(facts.drop("state"))
-
-    day_counts = horizon_counts(days, DAY_GRAIN, calendar, span, policy)
+        days = stored.unionByName(facts.drop("state"))
+        day_counts = horizon_counts(days, DAY_GRAIN, calendar, span, policy)
+        facts = facts.repartition(*STUDENT_DAY)
     period_counts = horizon_counts(inputs.periods, PERIOD_GRAIN, calendar, span, policy)
     return (
-        _with_own_counts(facts, policy)
-        .join(shuffled(_before_today(day_counts)), COUNTS_KEY, "left")
-        .join(shuffled(_period_metrics(period_counts, policy)), COUNTS_KEY, "left")
+        _with_own_counts(facts)
+        .join(shuffled(_before_today(day_counts)), STUDENT_DAY, "left")
+        .join(shuffled(_period_metrics(period_counts, policy)), STUDENT_DAY, "left")
         .withColumns(assigned(**_day_rates(policy)))
         .selectExpr(*snapshot_schema(policy).names)
     )
 
 
+def with_frozen_metrics(
+    history: DataFrame,
+    periods: DataFrame,
+    calendar: SchoolCalendar,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Every stored row, its day facts unchanged, with the metrics of its student and date."""
+    facts = history.selectExpr(*DAY_FACTS.names)
+    rates = rate_columns(DAY_GRAIN, "ytd", policy) | rate_columns(DAY_GRAIN, "recent", policy)
+    day_counts = horizon_counts(facts, DAY_GRAIN, calendar, ALL_DATES, policy)
+    period_counts = horizon_counts(periods, PERIOD_GRAIN, calendar, ALL_DATES, policy)
+    return (
+        facts.join(shuffled(day_counts.select(*STUDENT_DAY, *named(**rates))), STUDENT_DAY, "left")
+        .join(shuffled(_period_metrics(period_counts, policy)), STUDENT_DAY, "left")
+        .selectExpr(*snapshot_schema(policy).names)
+    )
+
+
 def facts_of_year(
     inputs: Inputs, history: DataFrame, run_date: date, clock_date: date | None = None
 ) -> DataFrame:
@@ -80,19 +112,15 @@ def facts_of_year(
     return day_facts(inputs, day, clock_date).drop("state").unionByName(stored)
 
 
-def _with_own_counts(facts: DataFrame, policy: Policy) -> DataFrame:
+def _with_own_counts(facts: DataFrame) -> DataFrame:
     """Add to each fact the counts of its student's facts of that date in its state.
 
     States report separately. A student enrolled in two counts, in each state's rates, only that
     state's facts of the day, but the facts of both from all earlier days.
     """
-    same_state = f"OVER (PARTITION BY {', '.join(COUNTS_KEY)}, state)"
+    same_state = f"OVER (PARTITION BY {', '.join(STUDENT_DAY)}, state)"
     own = {f"own_{n}": f"count_if({test}) {same_state}" for n, test in DAY_GRAIN.counters.items()}
-    return (
-        facts.repartition("student_id")
-        .withColumns(assigned(year=academic_year("school_date", policy)))
-        .withColumns(assigned(**own))
-    )
+    return facts.withColumns(assigned(**own))
 
 
 def _before_today(day_counts: DataFrame) -> DataFrame:
@@ -101,7 +129,7 @@ def _before_today(day_counts: DataFrame) -> DataFrame:
         for horizon in _HORIZONS
         for name in DAY_GRAIN.running
     }
-    return day_counts.select(*COUNTS_KEY, *named(**earlier))
+    return day_counts.select(*STUDENT_DAY, *named(**earlier))
 
 
 def _day_rates(policy: Policy) -> dict[str, str]:
@@ -124,4 +152,4 @@ def _period_metrics(period_counts: DataFrame, policy: Policy) -> DataFrame:
     }
     for horizon in _HORIZONS:
         metrics |= rate_columns(PERIOD_GRAIN, horizon, policy)
-    return period_counts.select(*COUNTS_KEY, *named(**metrics))
+    return period_counts.select(*STUDENT_DAY, *named(**metrics))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.dates import academic_year
@@ -11,11 +10,7 @@ from rollbook.functions.expressions import filled, named
 from rollbook.operators.marks import HAS_MARK_KEY
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY
-from rollbook.sources.sizing import fits_broadcast, measured, shuffled
-from rollbook.sources.storage import materialize_with
-
-# A student's day at a site has a handful of marks. With more than this it is a hot key.
-_CROWDED = 1_000_000
+from rollbook.sources.sizing import measured
 
 
 def with_failure_reason(
@@ -37,38 +32,19 @@ def with_failure_reason(
     reason = " ".join(f"WHEN {test} THEN '{name}'" for name, test in checks.items())
     open_days = calendar.open_days().selectExpr("*", "true AS is_open")
     return (
-        _with_enrolment(periods, roster)
+        periods.join(measured(_unenrolled_days(periods, roster)), ENROLLED_DAY, "left")
         .join(calendar.lookup(open_days), SITE_DAY, "left")
         .selectExpr(*periods.columns, f"CASE {reason} END AS reason")
     )
 
 
-def _with_enrolment(periods: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add ``is_enrolled``, which is false exactly for a complete key that the roster lacks.
-
-    Such keys are usually few, and finding them first spares shuffling the marks. If they are too
-    many to broadcast, only the hot keys are, and the marks of all other keys are shuffled.
-    """
-    days, num_days = materialize_with(_unusual_days(periods, roster), "count(*)")
-    if fits_broadcast(periods.sparkSession, num_days):
-        return periods.join(F.broadcast(days), ENROLLED_DAY, "left")
-    flagged = periods.join(measured(days.where("is_crowded")), ENROLLED_DAY, "left")
-    is_ordinary = f"(is_crowded IS NULL AND {filled(*ENROLLED_DAY)})"
-    return (
-        flagged.where(is_ordinary)
-        .selectExpr(*periods.columns)
-        .join(shuffled(days), ENROLLED_DAY, "left")
-        .unionByName(flagged.where(f"NOT {is_ordinary}"))
-    )
-
-
-def _unusual_days(periods: DataFrame, roster: DataFrame) -> DataFrame:
-    """The student-site-days that have marks but no roster row, or very many rows."""
+def _unenrolled_days(periods: DataFrame, roster: DataFrame) -> DataFrame:
+    """The student-site-days that have marks but no roster row: far fewer than those that have."""
     marked = periods.selectExpr(*ENROLLED_DAY, "false AS is_enrolled")
     return (
         marked.unionByName(roster.selectExpr(*ENROLLED_DAY, "true AS is_enrolled"))
         .where(filled(*ENROLLED_DAY))
         .groupBy(ENROLLED_DAY)
-        .agg(*named(is_enrolled="max(is_enrolled)", is_crowded=f"count(*) > {_CROWDED}"))
-        .where("NOT is_enrolled OR is_crowded")
+        .agg(*named(is_enrolled="max(is_enrolled)"))
+        .where("NOT is_enrolled")
     )

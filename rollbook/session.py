@@ -33,8 +33,6 @@ _EVERYWHERE = {
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Counts already partitioned by student need no new shuffle to join on student and date.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Split a hot key of a join even if the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -52,6 +50,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def has_lasting_catalog(spark: SparkSession) -> bool:
+    """Whether tables and views stay in the catalog after the application has ended."""
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    return not in_memory or spark.conf.get("spark.sql.catalog.spark_catalog") != "builtin"
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,16 @@ from rollbook.functions.expressions import assigned, filled, literal, named
 from rollbook.sources.schemas import SITE_DAY
 from rollbook.sources.sizing import sized
 
+# Sites are hashed into this many lanes where a fact about each is put into an expression.
+_LANES = 512
+
+
+class Reach(NamedTuple):
+    """How far back the trailing windows of a date, and of all later ones, can look."""
+
+    covers: str  # true of every site-day in such a window, and of few others
+    num_site_days: int  # how many of them lie on or before the date
+
 
 class SchoolCalendar:
     """Views of a calendar table in which rows may repeat, conflict or be missing.
@@ -23,16 +34,16 @@ class SchoolCalendar:
     """
 
     def __init__(self, rows: DataFrame):
-        self._table = rows
         self.rows = rows.withColumnRenamed("calendar_date", "school_date").where(filled(*SITE_DAY))
+        self._reaches: dict[tuple[date, int], Reach] = {}
 
     @cached_property
-    def _num_rows(self) -> int:
-        return self._table.count()
+    def _rows_by_date(self) -> dict[date, int]:
+        return dict(self.rows.groupBy("school_date").count().collect())
 
-    def lookup(self, view: DataFrame) -> DataFrame:
-        """Prepare a join side with no more rows than this calendar: broadcast if that is small."""
-        return sized(view, self._num_rows)
+    def lookup(self, view: DataFrame, dates: DateRange = ALL_DATES) -> DataFrame:
+        """Prepare a join side with no more rows than the calendar has on ``dates``."""
+        return sized(view, sum(n for day, n in self._rows_by_date.items() if day in dates))
 
     def sessions(self, dates: DateRange = ALL_DATES) -> DataFrame:
         """The distinct calendar rows that say a site is open, with their expeditions flags."""
@@ -89,9 +100,29 @@ class SchoolCalendar:
             .drop("is_asked")
         )
 
+    def reach(self, first: date, length: int) -> Reach:
+        """The bounds of the windows of ``length`` school days that end on ``first`` or later."""
+        if (first, length) not in self._reaches:
+            age, lane = f"datediff({literal(first)}, school_date)", f"int(pmod(site_id, {_LANES}))"
+            distance = "max(ordinal) OVER (PARTITION BY site_id) - ordinal"
+            lanes = (
+                self.days()
+                .where(DateRange(last=first).covers())
+                .withColumns(assigned(distance=distance))
+                .where(f"distance < {length}")
+                .groupBy(*named(lane=lane))
+                .agg(*named(oldest=f"max({age})", size="count(*)"))
+                .collect()
+            )
+            oldest = dict.fromkeys(range(_LANES), 0) | {row.lane: row.oldest for row in lanes}
+            limit = f"coalesce(get(array({', '.join(map(str, oldest.values()))}), {lane}), 0)"
+            self._reaches[first, length] = Reach(f"{age} <= {limit}", sum(r.size for r in lanes))
+        return self._reaches[first, length]
+
     def trailing_window(self, run_date: date, length: int) -> DataFrame:
-        """The site-days fewer than ``length`` school days before ``run_date``, itself included."""
-        return self.day_index(run_date).where(f"school_days_to_run < {length}").select(SITE_DAY)
+        """A join side: the site-days fewer than ``length`` school days before ``run_date``."""
+        window = self.day_index(run_date).where(f"school_days_to_run < {length}").select(SITE_DAY)
+        return sized(window, self.reach(run_date, length).num_site_days)
 
     def trailing_steps(self, length: int) -> DataFrame:
         """For each listed site-day, when it enters and leaves the trailing window of later dates.

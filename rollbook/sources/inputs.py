@@ -1,12 +1,14 @@
-"""Readers for a data folder that holds each input table as ``<name>.parquet``.
+"""Readers for the input tables, from the catalog or from a data folder.
 
-A table may be one file or a folder of files, also partitioned by ``school_date``. Every table is
-read by its declared schema, so nothing is inferred and further columns are ignored.
+A data folder holds each table as ``<name>.parquet``: one file or a folder of files, also
+partitioned by ``school_date``. Every table is read by its declared schema, so nothing is inferred
+and further columns are ignored.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +19,21 @@ from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.feeds import combine_feeds
 
 
+@dataclass(frozen=True)
+class CatalogSource:
+    """Inputs in the catalog: under their usual names in ``database``, unless ``tables`` differs."""
+
+    database: str = "default"
+    tables: Mapping[str, str] = field(default_factory=dict)
+
+    def table_of(self, name: str) -> str:
+        """The catalog name of an input."""
+        return self.tables.get(name, f"{self.database}.{name}")
+
+
+Source = str | CatalogSource
+
+
 @dataclass(frozen=True)
 class InputTable:
     """An input's name, its schema and the key that it is meant to have."""
@@ -25,9 +42,17 @@ class InputTable:
     schema: StructType
     key: list[str]
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows of the table in ``data_dir``."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
+        """All rows of the table, from a data folder or the catalog."""
+        if isinstance(source, CatalogSource):
+            typed = (f"CAST({c.name} AS {c.dataType.simpleString()}) {c.name}" for c in self.schema)
+            return spark.table(source.table_of(self.name)).selectExpr(*typed)
+        return spark.read.schema(self.schema).parquet(f"{source}/{self.name}.parquet")
+
+    def register(self, spark: SparkSession, data_dir: str, target: CatalogSource) -> None:
+        """Enter the table of a data folder in the catalog, leaving its files where they are."""
+        path = f"{data_dir}/{self.name}.parquet"
+        spark.catalog.createTable(target.table_of(self.name), path, "parquet", self.schema)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream of the files that are in its folder or arrive there later."""
@@ -47,14 +72,14 @@ def feed_table(state: str) -> InputTable:
     return InputTable(f"sis_feed_{state.lower()}", schemas.FEED, ["_studentid", "_calendardate"])
 
 
-def read_calendar(spark: SparkSession, data_dir: str) -> SchoolCalendar:
+def read_calendar(spark: SparkSession, source: Source) -> SchoolCalendar:
     """The calendar of all sites."""
-    return SchoolCalendar(CALENDAR.read(spark, data_dir))
+    return SchoolCalendar(CALENDAR.read(spark, source))
 
 
-def read_feeds(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def read_feeds(spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The parsed feed records of the policy's states."""
-    feeds = {state: feed_table(state).read(spark, data_dir) for state in policy.states}
+    feeds = {state: feed_table(state).read(spark, source) for state in policy.states}
     return combine_feeds(feeds)
 
 
@@ -69,12 +94,20 @@ class Inputs:
     policy: Policy = DEFAULT_POLICY
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Inputs:
-        """The inputs in ``data_dir``."""
+    def read(cls, spark: SparkSession, source: Source, policy: Policy = DEFAULT_POLICY) -> Inputs:
+        """The inputs in a data folder or the catalog."""
         return cls(
-            calendar=read_calendar(spark, data_dir),
-            roster=ROSTER.read(spark, data_dir),
-            periods=PERIODS.read(spark, data_dir),
-            feeds=read_feeds(spark, data_dir, policy),
+            calendar=read_calendar(spark, source),
+            roster=ROSTER.read(spark, source),
+            periods=PERIODS.read(spark, source),
+            feeds=read_feeds(spark, source, policy),
             policy=policy,
         )
+
+    def of_students(self, students: DataFrame) -> Inputs:
+        """The inputs with only the roster rows and marks of the ids in a join side."""
+        return replace(
+            self,
+            roster=self.roster.join(students, "student_id", "left_semi"),
+            periods=self.periods.join(students, "student_id", "left_semi"),
+        )

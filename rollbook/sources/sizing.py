@@ -7,6 +7,8 @@ which side is which. Nothing is broadcast before its rows have been counted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.storage import materialize_with
@@ -38,3 +40,9 @@ def measured(rows: DataFrame) -> DataFrame:
     in which adaptive execution can split a hot key of the other side over several tasks.
     """
     return sized(*materialize_with(rows, "count(*)"))
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``. A key with a null in it matches nothing."""
+    keys = measured(others.select(*key).distinct())
+    return rows.join(keys, list(key), "left_semi").selectExpr(*rows.columns)

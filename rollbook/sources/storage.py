@@ -107,23 +107,46 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class IterationState:
+    """Scratch space for a loop in which each step's rows replace those of the step before."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = scratch_folder(spark, "iteration")
+        self._current: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, *totals: str) -> tuple[DataFrame, *tuple[Any, ...]]:
+        """Like :func:`materialize_with`, but frees the previous result once this one is written."""
+        folder = OwnFolder(rows.sparkSession, self._parent, "step")
+        result = _store_with(rows, folder.location, totals)
+        if self._current:
+            self._current.remove()
+        self._current = folder
+        return result
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space, cutting their lineage.
 
     Unlike a cache, the copy survives the loss of executors. Unlike a checkpoint it is columnar, so
     later steps still prune columns and push filters down.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_with(rows: DataFrame, *totals: str) -> tuple[DataFrame, *tuple[Any, ...]]:
     """:func:`materialize`, followed by aggregates of the rows taken while they are written."""
+    return _store_with(rows, scratch_folder(rows.sparkSession, "step"), totals)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _store_with(rows: DataFrame, folder: str, totals: tuple[str, ...]) -> tuple:
     observation = Observation()
     metrics = {f"total_{index}": total for index, total in enumerate(totals)}
-    stored = materialize(rows.observe(observation, *named(**metrics)))
+    stored = _store(rows.observe(observation, *named(**metrics)), folder)
     values = observation.get
     return stored, *(values[name] for name in metrics)
 
