@@ -8,11 +8,10 @@ from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.expressions import assigned, filled, literal, named, one_of
 from rollbook.operators.components import connected_components
 from rollbook.operators.day_facts import loaded_roster, reported_presence
-from rollbook.operators.narrowing import narrowed_to
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import ENROLLED_DAY, FEED_KEY, SITE_DAY, STUDENT_DAY
-from rollbook.sources.sizing import measured
-from rollbook.sources.storage import materialize
+from rollbook.sources.sizing import measured, sized, with_keys_of
+from rollbook.sources.storage import materialize, materialize_with
 
 
 def feed_mismatches(
@@ -64,7 +63,7 @@ def simultaneous_enrolments(roster: DataFrame, policy: Policy = DEFAULT_POLICY)
         .where("is_shared")
     )
     combinations = (
-        narrowed_to(rows, shared_days, STUDENT_DAY)
+        with_keys_of(rows, shared_days, STUDENT_DAY)
         .groupBy(ENROLLED_DAY)
         .agg(*named(first_state=f"min({state})", last_state=f"max({state})"))
         .groupBy(STUDENT_DAY)
@@ -118,3 +117,50 @@ def identity_clusters(roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
             )
         )
     )
+
+
+def successive_ids(roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The linked ids, each with the ``person_id`` of the one student whom it stands for.
+
+    A shared state id may be one student's under a new id, or borrowed by another child. So an id
+    succeeds another only if it first appears under the state id with which the other last did,
+    later, and with no other id leaving or appearing in between. Ids that run side by side are never
+    one person. ``shares_state_id`` says that the ``cluster_id`` holds other persons too.
+    """
+    linked, num_linked = materialize_with(
+        identity_clusters(roster, policy).where("cluster_size > 1"), "count(*)"
+    )
+    rows = roster.join(sized(linked, num_linked), "student_id", "left_semi")
+    chains = connected_components(_successions(rows, policy)).withColumnRenamed("node", "student_id")
+    members = materialize(
+        linked.join(chains, "student_id", "left").withColumns(
+            assigned(component="coalesce(component, student_id)")
+        )
+    )
+    persons = members.groupBy("component").agg(
+        *named(person_id="min(student_id)", num_ids="count(*)")
+    )
+    return members.join(sized(persons, num_linked), "component").selectExpr(
+        "student_id", "person_id", "cluster_id", "num_ids", "num_ids < cluster_size shares_state_id"
+    )
+
+
+def _successions(roster: DataFrame, policy: Policy) -> DataFrame:
+    """Pairs of an id ``a`` and its successor ``b``; no id has two of either."""
+    of_student = "OVER (PARTITION BY student_id)"
+    events = (
+        roster.where("school_date IS NOT NULL")
+        .groupBy("student_id", "state", "sis_student_id")
+        .agg(*named(since="min(school_date)", until="max(school_date)"))
+        .withColumns(assigned(first=f"min(since) {of_student}", last=f"max(until) {of_student}"))
+        .where(f"{one_of('state', policy.states)} AND sis_student_id IS NOT NULL")
+        .selectExpr("*", "stack(2, since, first, false, until, last, true) AS (day, bound, leaves)")
+        .where("day = bound")
+        .groupBy("state", "sis_student_id", "day", "leaves")
+        .agg(*named(only_id="if(count(*) = 1, min(student_id), NULL)"))
+    )
+    in_order = "OVER (PARTITION BY state, sis_student_id ORDER BY day, leaves)"
+    pairs = events.select(
+        *named(a="if(leaves, only_id, NULL)", b=f"lead(if(leaves, NULL, only_id)) {in_order}")
+    ).where(filled("a", "b"))
+    return pairs.groupBy("a").agg(*named(b="min(b)")).groupBy("b").agg(*named(a="min(a)"))

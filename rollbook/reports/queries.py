@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.audits.roster import identity_clusters
+from rollbook.audits.roster import successive_ids
 from rollbook.config import REPORT_DATE, RUN_DATE
 from rollbook.reports import enrolment, sites, sketches, students
 from rollbook.session import tuned
@@ -79,9 +79,15 @@ def attendance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tuned
 def identity_merged_absence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly absence of the students whose records are split over several linked ids."""
-    clusters = identity_clusters(ROSTER.read(spark, data_dir))
-    return students.absence_across_ids(HISTORY.read(spark, data_dir), clusters)
+    """Yearly absence of students with linked ids, merging the ids that succeed each other."""
+    identities = successive_ids(ROSTER.read(spark, data_dir))
+    return students.absence_across_ids(HISTORY.read(spark, data_dir), identities)
+
+
+@tuned
+def day_absence_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each absent day is excused or still unreconciled, which the load leaves empty."""
+    return students.absence_reasons(HISTORY.read(spark, data_dir), PERIODS.read(spark, data_dir))
 
 
 @tuned

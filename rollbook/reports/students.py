@@ -18,12 +18,13 @@ from rollbook.functions.expressions import assigned, named, one_of
 from rollbook.operators.day_facts import enrolments
 from rollbook.operators.horizons import PERIOD_GRAIN, horizon_counts
 from rollbook.operators.latest import is_published
-from rollbook.operators.marks import all_latest, any_latest, days_with, judge_marks
+from rollbook.operators.marks import all_latest, any_latest, current_marks, days_with, judge_marks
 from rollbook.operators.rates import rate_columns, rate_name
 from rollbook.operators.student_days import known_student_days, student_days
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import STUDENT_DAY
-from rollbook.sources.sizing import measured, shuffled
+from rollbook.sources.sizing import shuffled, sized
+from rollbook.sources.storage import materialize_with
 
 _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday")
 
@@ -94,15 +95,54 @@ def absence_tiers(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
 
 def absence_across_ids(
-    history: DataFrame, clusters: DataFrame, policy: Policy = DEFAULT_POLICY
+    history: DataFrame, identities: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """:func:`yearly_absence` of students who have had several ids, counting those as one student.
+    """:func:`yearly_absence` per person of :func:`~rollbook.audits.roster.successive_ids`.
 
-    A new id starts a clean record, so chronic absence can hide behind a change of ids.
+    A new id starts a clean record, so chronic absence can hide behind a change of ids. Different
+    students who share a state id keep a row each, flagged by ``shares_state_id``.
     """
-    linked = measured(clusters.where("cluster_size > 1").select("student_id", "cluster_id"))
-    as_one = history.join(linked, "student_id").withColumns(assigned(student_id="cluster_id"))
-    return yearly_absence(as_one, policy=policy).withColumnRenamed("student_id", "cluster_id")
+    identities, num_ids = materialize_with(identities, "count(*)")
+    as_one = history.join(sized(identities, num_ids), "student_id")
+    persons = sized(identities.where("student_id = person_id").drop("student_id"), num_ids)
+    return (
+        yearly_absence(as_one.withColumns(assigned(student_id="person_id")), policy=policy)
+        .withColumnRenamed("student_id", "person_id")
+        .join(persons, "person_id")
+    )
+
+
+def absence_reasons(history: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each absent day at a site, whether its current absent marks are unreconciled or excused.
+
+    One unreconciled mark makes the day unreconciled, and one unexcused mark makes it unexcused. A
+    flag is null if the marks leave it open, or if there are none.
+    """
+    days, num_days = materialize_with(
+        history.where("student_id IS NOT NULL")
+        .groupBy(*STUDENT_DAY, "site_id")
+        .agg(*named(is_present="max(is_present)"))
+        .where(ABSENT)
+        .drop("is_present"),
+        "count(*)",
+    )
+    marks = current_marks(periods.join(sized(days, num_days), days.columns, "left_semi"))
+
+    def any_mark(test: str) -> str:
+        all_known = f"count({test}) = count(period_order)"
+        return f"if(max({test}) OR {all_known}, max({test}), NULL)"
+
+    return (
+        days.unionByName(marks.where(ABSENT), allowMissingColumns=True)
+        .groupBy(days.columns)
+        .agg(
+            *named(
+                num_periods_absent="count(period_order)",
+                is_unreconciled_absence=any_mark("is_unreconciled_absence"),
+                is_excused=f"NOT {any_mark('NOT is_excused')}",
+            )
+        )
+    )
 
 
 def streaks(history: DataFrame, min_days: int = 3, policy: Policy = DEFAULT_POLICY) -> DataFrame:
