@@ -5,12 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_POLICY, Policy
+from rollbook.functions.attendance import percent_of_rows
 from rollbook.functions.dates import DateRange, iso_weekday, month_start
 from rollbook.functions.expressions import assigned, filled, named, one_of
 from rollbook.operators.day_facts import day_facts, loaded_roster
 from rollbook.operators.latest import is_published
+from rollbook.operators.marks import judge_marks, latest_value
+from rollbook.operators.ordering import number_rows
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY
@@ -79,26 +83,41 @@ def drift(inputs: Inputs, history: DataFrame) -> DataFrame:
 
 
 def marks_since_load(history: DataFrame, periods: DataFrame) -> DataFrame:
-    """The stored site-days for which period marks arrived after their last load.
+    """The stored site-days whose marks have changed since their last load, worst first.
 
-    A load sees what has arrived through its ``as_of``. Later marks put the day's period counts out
-    of date, and those of first period its tardy flags too.
+    A load sees what has arrived through its ``as_of``. Since then a mark may be new, corrected, or
+    only delivered again; site-days with nothing but the latter are left out. ``num_tardy_changes``
+    counts the first-period marks that bring a tardy flag the load did not see. ``rerun_rank`` goes
+    by the share of marks that are new or corrected, and then by those flags.
     """
     loads = history.groupBy(SITE_DAY).agg(*named(loaded_as_of="max(as_of)"))
-    return (
-        periods.where("student_id IS NOT NULL")
-        .join(measured(loads), SITE_DAY)
-        .where("as_of > loaded_as_of")
-        .groupBy(*SITE_DAY, "loaded_as_of")
+    was_seen = "(as_of > loaded_as_of) IS NOT TRUE"
+    flag = "shiftleft(1, coalesce(int(is_tardy), 2))"
+    marks = judge_marks(
+        periods.join(measured(loads), SITE_DAY),
+        loaded_as_of="max(loaded_as_of)",
+        last_arrival="max(as_of)",
+        loaded=latest_value(among=was_seen),
+        current=latest_value(),
+        has_new_flag=f"bit_or({flag}) != bit_or(if({was_seen}, {flag}, 0))",
+    )
+    site_days = (
+        marks.groupBy(*SITE_DAY, "loaded_as_of")
         .agg(
             *named(
+                last_arrival="max(last_arrival)",
                 num_marks="count(*)",
-                num_first_period="count_if(period_order = 1)",
-                num_students="count(DISTINCT student_id)",
-                last_arrival="max(as_of)",
+                num_new="count_if(loaded IS NULL)",
+                num_corrected="count_if(loaded != current)",
+                num_redelivered="count_if(loaded = current AND last_arrival > loaded_as_of)",
+                num_tardy_changes="count_if(period_order = 1 AND has_new_flag)",
+                pct_changed=percent_of_rows("NOT loaded <=> current"),
             )
         )
+        .where("num_new + num_corrected + num_tardy_changes > 0")
     )
+    order = [F.desc("pct_changed"), F.desc("num_tardy_changes"), *map(F.asc, SITE_DAY)]
+    return number_rows(site_days, order, "rerun_rank")
 
 
 def load_completeness(
@@ -114,7 +133,7 @@ def load_completeness(
     )
     expected = (
         loaded_roster(roster, dates, policy)
-        .join(calendar.lookup(due_days), SITE_DAY, "left_semi")
+        .join(calendar.lookup(due_days, dates), SITE_DAY, "left_semi")
         .selectExpr(*ENROLLED_DAY, "false AS is_stored")
     )
     stored = history.where(dates.covers()).selectExpr(*ENROLLED_DAY, "true AS is_stored")

@@ -93,7 +93,7 @@ def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tuned
 def history_missed_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored site-days that were loaded before all their period marks had arrived."""
+    """Stored site-days ranked by how many of their marks are new or corrected since their load."""
     return history.marks_since_load(HISTORY.read(spark, data_dir), PERIODS.read(spark, data_dir))
 
 
