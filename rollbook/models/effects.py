@@ -15,7 +15,7 @@ from rollbook.functions.attendance import PRESENT
 from rollbook.functions.expressions import assigned, filled, literal, named
 from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY
 from rollbook.sources.sizing import sized
-from rollbook.sources.storage import materialize_with
+from rollbook.sources.storage import IterationState, materialize_with
 
 _PER_STUDENT = "OVER (PARTITION BY student_id)"
 # Below this, an error is lost in the rounding of the sums themselves.
@@ -62,11 +62,12 @@ class _SiteDaySolver:
         self._cells = cells
         self._penalty = literal(penalty)
         self._steps_left = max_steps
+        self._scratch = IterationState(cells.sparkSession)
         (self.mean,) = cells.selectExpr("coalesce(sum(present) / sum(n), 0)").first()
 
         excess = f"(present - n * {literal(self.mean)})"
         own_level = f"sum({excess}) {_PER_STUDENT} / student_weight"
-        self._state, self._size = materialize_with(
+        self._state, self._size = self._scratch.advance(
             cells.withColumns(assigned(own_level=own_level))
             .groupBy(SITE_DAY)
             .agg(
@@ -111,7 +112,7 @@ class _SiteDaySolver:
         """Move to the lowest point along the search direction."""
         absorbed = f"sum(n * direction) {_PER_STUDENT} / student_weight"
         product = f"sum(n * (direction - absorbed)) + {self._penalty} * max(direction)"
-        state, curvature = materialize_with(
+        state, curvature = self._scratch.advance(
             self._cells_with("direction")
             .withColumns(assigned(absorbed=absorbed))
             .groupBy(SITE_DAY)

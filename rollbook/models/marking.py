@@ -15,7 +15,13 @@ from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.attendance import ABSENT, PRESENT, TARDY
 from rollbook.functions.expressions import assigned, filled, named
 from rollbook.operators.day_facts import loaded_roster, reported_presence
-from rollbook.operators.marks import highest_latest, judge_marks
+from rollbook.operators.marks import (
+    earliest_value,
+    highest_latest,
+    judge_marks,
+    latest_value,
+    says_absent,
+)
 from rollbook.operators.ordering import number_rows
 from rollbook.sources.schemas import ENROLLED_DAY, FEED_KEY, SITE_DAY
 from rollbook.sources.sizing import measured, shuffled
@@ -28,12 +34,16 @@ _SIGNS = {
     "against_feed": ("num_against_feed", "num_feed_absent"),
     "unchanged": ("num_unchanged", "num_compared"),
     "tardy_again": ("num_tardy_again", "num_tardy_before"),
+    "as_yesterday": ("num_as_yesterday", "num_marked_yesterday"),
+    "amiss_again": ("num_amiss_again", "num_amiss_yesterday"),
     "edited": ("num_edited", "num_marks"),
+    "absences_edited": ("num_absences_edited", "num_first_absent"),
 }
+# Per pattern, the ways in which it shows. A way's signs add up, and the strongest way counts.
 _PATTERNS = {
-    "defaulted": ("all_on_time", "against_feed"),
-    "copied": ("unchanged", "tardy_again"),
-    "bulk_edited": ("edited",),
+    "defaulted": [("all_on_time", "against_feed")],
+    "copied": [("unchanged", "tardy_again"), ("as_yesterday", "amiss_again")],
+    "bulk_edited": [("edited",), ("absences_edited",)],
 }
 
 
@@ -45,14 +55,13 @@ def rank_rolls(
     ``defaulted``
         Too many students on time, including some whom the state feed reports absent.
     ``copied``
-        Too few changes from the students' previous period, down to who was late.
+        Too few changes from the students' previous period, or from the same period of their
+        previous school day, down to who was late or absent.
     ``bulk_edited``
-        Too many marks delivered again on a later day.
+        Too many marks, or too many of the absences, changed on a later day, be it only in whether
+        they are excused. A mark that is delivered again unchanged is no edit.
     """
-    scores = {
-        f"{pattern}_score": " + ".join(_surprise(sign) for sign in signs)
-        for pattern, signs in _PATTERNS.items()
-    }
+    scores = {f"{pattern}_score": _strongest(ways) for pattern, ways in _PATTERNS.items()}
     likeliest = " ".join(f"WHEN {pattern}_score THEN '{pattern}'" for pattern in _PATTERNS)
     rolls = (
         _roll_evidence(periods, _absent_by_feed(roster, feeds, policy))
@@ -88,9 +97,16 @@ def _roll_evidence(periods: DataFrame, feed_absences: DataFrame) -> DataFrame:
     grade = f"CASE WHEN {TARDY} THEN 3 WHEN {PRESENT} THEN 2 WHEN {ABSENT} THEN 1 ELSE 0 END"
     mark = f"elt(int(nullif({highest_latest(grade)}, 0)), 'A', 'P', 'T')"
     previous = f"lag(mark) OVER (PARTITION BY {', '.join(ENROLLED_DAY)} ORDER BY period_order)"
+    same_slot = "PARTITION BY student_id, site_id, period_order"
+    yesterday = f"lag(mark) OVER ({same_slot} ORDER BY school_date)"
+    edits = {
+        "is_edited": f"{earliest_value()} != {latest_value()}",
+        "was_absent": says_absent(earliest_value()),
+    }
     return (
-        judge_marks(periods, mark=mark, is_edited="min(as_of) < max(as_of)")
+        judge_marks(periods, mark=mark, **edits)
         .where("mark IS NOT NULL")
+        .withColumns(assigned(yesterday=yesterday))
         .withColumns(assigned(previous=previous))
         .join(shuffled(feed_absences), ENROLLED_DAY, "left")
         .groupBy(_ROLL)
@@ -104,7 +120,13 @@ def _roll_evidence(periods: DataFrame, feed_absences: DataFrame) -> DataFrame:
                 num_unchanged="count_if(mark = previous)",
                 num_tardy_before="count_if(previous = 'T')",
                 num_tardy_again="count_if(previous = 'T' AND mark = 'T')",
+                num_marked_yesterday="count(yesterday)",
+                num_as_yesterday="count_if(mark = yesterday)",
+                num_amiss_yesterday="count_if(yesterday != 'P')",
+                num_amiss_again="count_if(yesterday != 'P' AND mark = yesterday)",
                 num_edited="count_if(is_edited)",
+                num_first_absent="count_if(was_absent)",
+                num_absences_edited="count_if(was_absent AND is_edited)",
             )
         )
     )
@@ -117,6 +139,11 @@ def _usual_rate(sign: str) -> str:
     return f"(sum({events}) {slot} - {events} + 1) / (sum({trials}) {slot} - {trials} + 2)"
 
 
+def _strongest(ways: list[tuple[str, ...]]) -> str:
+    totals = (" + ".join(map(_surprise, signs)) for signs in ways)
+    return f"greatest(0D, {', '.join(totals)})"
+
+
 def _surprise(sign: str) -> str:
     events, trials = _SIGNS[sign]
     expected, others = f"({trials} * usual_{sign})", f"({trials} - {events})"

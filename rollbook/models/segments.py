@@ -17,6 +17,7 @@ Centre = tuple[float, ...]
 _SHARES = {"tardy_share": TARDY, "excused_share": EXCUSED, "unexcused_share": UNEXCUSED}
 # Segments are final once no centre is further than this from the mean of its students.
 _SETTLED = 0.002
+_MAX_STEPS = 200
 
 
 def segment_students(
@@ -49,10 +50,10 @@ def _settle(points: DataFrame, centres: list[Centre], wanted: int) -> list[Centr
     """Carry on from MLlib's centres until they stand still and none is missing.
 
     MLlib may stop at its iteration limit, and may leave a cluster empty. A missing centre is put on
-    the point furthest from all others. Every step lowers the squared error, so the loop ends.
+    the point furthest from all others. Every step lowers the squared error.
     """
     coordinates = ", ".join(_SHARES)
-    while True:
+    for _ in range(_MAX_STEPS):
         clusters = (
             points.withColumns(assigned(nearest=_nearest(centres)))
             .groupBy("nearest.centre")
@@ -73,6 +74,7 @@ def _settle(points: DataFrame, centres: list[Centre], wanted: int) -> list[Centr
             return [centres[cluster.centre] for cluster in clusters]
         else:
             centres = means
+    raise ArithmeticError(f"segments did not settle in {_MAX_STEPS} steps")
 
 
 def _nearest(centres: list[Centre]) -> str:

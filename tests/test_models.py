@@ -193,10 +193,11 @@ def test_effects_match_a_direct_solution_with_one_dominant_student(spark, messy_
 
 
 def test_tampered_rolls_rank_first_under_the_right_pattern(spark, tmp_path):
-    # An invented class whose marks are falsified on three days.
+    # An invented class whose marks are falsified on four days, and sent twice on a fifth.
     chance, days = random.Random(0), days_between(date(2022, 1, 1), date(2022, 1, 30))
     tables = {"period_attendance": [], "student_roster": [], "sis_feed_ca": []}
-    for day, student in ((day, student) for day in days for student in range(100)):
+    later, yesterday = {"as_of": date(2022, 2, 1)}, {}
+    for day, student in ((day, student) for day in days for student in range(150)):
         key = {"school_date": day, "student_id": student, "site_id": 5}
         came = chance.random() < 0.9
         codes = [chance.choices("PTA", [80, 15, 5])[0] if came else "A" for _ in range(3)]
@@ -204,20 +205,28 @@ def test_tampered_rolls_rank_first_under_the_right_pattern(spark, tmp_path):
             codes[0] = "P"
         if day == days[10]:
             codes[2] = codes[1]
+        if day == days[15]:
+            codes[1] = yesterday[student][1]
+        yesterday[student] = codes
         for period, code in enumerate(codes, start=1):
             mark = dict(key, period_order=period, is_present=code != "A", is_tardy=code == "T")
             tables["period_attendance"].append(mark | {"as_of": day})
-            if chance.random() < (0.6 if (day, period) == (days[20], 2) else 0.02):
-                tables["period_attendance"].append(mark | {"as_of": date(2022, 2, 1)})
+            if code == "A" and ((day, period) == (days[20], 2) or chance.random() < 0.1):
+                tables["period_attendance"].append(mark | later | {"is_excused": True})
+            elif day == days[25]:
+                tables["period_attendance"].append(mark | later)
         tables["student_roster"].append(key | {"state": "CA", "sis_student_id": student})
         tables["sis_feed_ca"].append(record(student, float(came), str(day)))
 
     ranked = queries.suspicious_marking_detection(spark, write_tables(tmp_path, tables))
     rolls = rows_of(ranked, "review_rank", "school_date", "period_order", "pattern", "score")
     assert [roll[0] for roll in rolls] == list(range(1, 3 * len(days) + 1))
-    assert {roll[1:4] for roll in rolls[:3]} == {
+    assert {roll[1:4] for roll in rolls[:4]} == {
         (days[3], 1, "defaulted"),
         (days[10], 3, "copied"),
+        (days[15], 2, "copied"),
         (days[20], 2, "bulk_edited"),
     }
-    assert rolls[2][4] > 3 * rolls[3][4]
+    assert rolls[3][4] > 3 * rolls[4][4]
+    sent_twice = ranked.where(f"school_date = '{days[25]}'")
+    assert all(row.num_edited == row.num_absences_edited < 10 for row in sent_twice.collect())
