@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from rollbook.config import DEFAULT_POLICY, Policy
-from rollbook.functions.expressions import named, one_of
-from rollbook.sources.schemas import SITE_DAY
-from rollbook.sources.sizing import measured
+from rollbook.functions.expressions import one_of
 
 
 def is_published(policy: Policy = DEFAULT_POLICY) -> str:
@@ -15,32 +11,20 @@ def is_published(policy: Policy = DEFAULT_POLICY) -> str:
     return f"(site_id IS NOT NULL AND NOT {one_of('site_id', policy.unpublished_sites)})"
 
 
-def last_day_by_site(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The greatest ``school_date`` of each published site."""
-    return (
-        history.where(is_published(policy))
-        .groupBy("site_id")
-        .agg(*named(school_date="max(school_date)"))
-    )
-
-
-def latest_rows(history: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """All rows of each published site's last day. A site that has closed keeps showing its last."""
-    last_days = measured(last_day_by_site(history, policy))
-    return history.join(last_days, SITE_DAY, "left_semi").selectExpr(*history.columns)
+def last_days_sql(site_days: str, policy: Policy = DEFAULT_POLICY) -> str:
+    """A query for the greatest date of each published site in a relation of site-days."""
+    return f"""SELECT site_id, max(school_date) AS school_date
+        FROM {site_days} WHERE {is_published(policy)} GROUP BY site_id"""
 
 
-def latest_rows_sql(table: str, columns: list[str], policy: Policy = DEFAULT_POLICY) -> str:
-    """:func:`latest_rows` of a table as the text of a view.
+def latest_rows_sql(table: str, columns: list[str], last_days: str, broadcast: bool) -> str:
+    """The text of a view with all rows of a table that lie on the ``last_days`` of their sites.
 
     The filter on the set of last dates adds nothing to the join's meaning. It prunes partitions, so
-    that whole rows are read and joined for only a few dates of a long history.
+    that only a few dates of a long history are read at all.
     """
     return f"""
-        WITH last_days AS (
-            SELECT site_id, max(school_date) AS school_date
-            FROM {table} WHERE {is_published(policy)} GROUP BY site_id
-        )
-        SELECT {", ".join(columns)}
+        WITH last_days AS ({last_days})
+        SELECT /*+ {"BROADCAST" if broadcast else "MERGE"}(last_days) */ {", ".join(columns)}
         FROM {table} LEFT SEMI JOIN last_days USING (site_id, school_date)
         WHERE array_contains((SELECT collect_set(school_date) FROM last_days), school_date)"""

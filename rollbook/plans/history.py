@@ -1,23 +1,34 @@
-"""The history table, the view of its latest days, and the record of completed dates."""
+"""The history table and the view of its latest days."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.config import DEFAULT_POLICY, Policy
-from rollbook.functions.expressions import assigned, literal, named
-from rollbook.operators.latest import latest_rows_sql
-from rollbook.sources.schemas import DATE, STRING, schema, snapshot_schema
-from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
+from rollbook.functions.expressions import assigned, named
+from rollbook.operators.latest import last_days_sql, latest_rows_sql
+from rollbook.plans.bookkeeping import CompletedDates, SiteDays
+from rollbook.session import has_lasting_catalog
+from rollbook.sources.schemas import snapshot_schema
+from rollbook.sources.sizing import fits_broadcast
+from rollbook.sources.storage import SharedPath
+from rollbook.sources.tables import DailyTable, distinct_dates
+
+log = logging.getLogger(__name__)
 
 
 class HistoryTable(DailyTable):
     """Snapshots by date. The table is created if it is missing.
 
+    Change it only through this class, which keeps the list of site-days behind the view current and
+    withdraws the ``completed`` records that a change makes untrue.
+
     Args:
         name: The table's name in the catalog, which may include a database.
         view: The name of the latest-day view; by default the table's, followed by ``_latest``.
@@ -34,10 +45,25 @@ class HistoryTable(DailyTable):
         columns: StructType | None = None,
     ):
         columns = columns or snapshot_schema(policy)
+        self.completed = CompletedDates(SharedPath(spark, f"{location}/_books/completed"))
+        self._site_days = SiteDays(spark, f"{location}/_books/sites", name and f"{name}_site_days")
         super().__init__(spark, location, columns, sort_by=["site_id", "student_id"], name=name)
         self.view = view or f"{self.name}_latest"
         self.policy = policy
 
+    def append(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        """Add ``rows``. Naming the ``dates`` on which they lie spares a look at all the others."""
+        with self._changing(dates):
+            super().append(rows)
+
+    def clear_day(self, day: date) -> None:
+        with self._changing([day]):
+            super().clear_day(day)
+
+    def replace_days(self, dates: Collection[date], rows: DataFrame) -> None:
+        with self._changing(dates):
+            super().replace_days(dates, rows)
+
     def adopt(self, rows: DataFrame) -> None:
         """Append rows that were kept elsewhere. Columns they lack, such as metrics, are null."""
         given = set(rows.columns)
@@ -50,8 +76,14 @@ class HistoryTable(DailyTable):
 
     def publish_latest(self) -> None:
         """Create or replace the view of each site's last day. Later loads show in it at once."""
-        query = latest_rows_sql(self.name, self.schema.names, self.policy)
+        if not self._site_days.num_files():
+            self._note_site_days(None)
+        last_days = last_days_sql(self._site_days.sql(), self.policy)
+        is_small = fits_broadcast(self.spark, self.spark.sql(last_days).count())
+        query = latest_rows_sql(self.name, self.schema.names, last_days, broadcast=is_small)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {query}")
+        if not has_lasting_catalog(self.spark):
+            log.warning("view %s will not outlive this job: no metastore is configured", self.view)
 
     def latest(self) -> DataFrame:
         """What the published view shows."""
@@ -67,26 +99,13 @@ class HistoryTable(DailyTable):
         self.rewrite_days(dates, lambda rows: rows.groupBy(content).agg(*named(as_of="max(as_of)")))
         return sorted(dates)
 
+    @contextmanager
+    def _changing(self, dates: Collection[date] | None) -> Iterator[None]:
+        """Void records before a change, so that a crash leaves none that is untrue."""
+        self.completed.void_from(date.min if dates is None else min(dates, default=date.max))
+        yield
+        self._note_site_days(dates if self._site_days.num_files() else None)
 
-class CompletedDates:
-    """The dates that a named catch-up has finished, stored beside the history table.
-
-    Rows in history prove nothing: they may be left from a load that broke off, and a finished
-    holiday has none.
-    """
-
-    _SCHEMA = schema(run_name=STRING, school_date=DATE)
-
-    def __init__(self, history: HistoryTable, run_name: str):
-        self._table = StoredTable(history.spark, f"{history.location}/_runs/dates", self._SCHEMA)
-        self._run_name = literal(run_name)
-
-    def read(self) -> set[date]:
-        """The dates recorded so far."""
-        return set(distinct_dates(self._table.read().where(f"run_name = {self._run_name}")))
-
-    def record(self, dates: Iterable[date]) -> None:
-        """Note that ``dates`` are in the table, whole."""
-        values = ", ".join(f"({self._run_name}, {literal(day)})" for day in dates)
-        rows = self._table.spark.sql(f"VALUES {values} AS completed (run_name, school_date)")
-        self._table.append(rows.hint("rebalance"))
+    def _note_site_days(self, dates: Collection[date] | None) -> None:
+        if dates := self.dates() if dates is None else dates:
+            self._site_days.note(dates, self.days(dates))

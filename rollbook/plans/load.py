@@ -13,7 +13,7 @@ from itertools import dropwhile, groupby
 from rollbook.functions.dates import ALL_DATES, DateRange
 from rollbook.operators import gate
 from rollbook.operators.snapshot import snapshots
-from rollbook.plans.history import CompletedDates, HistoryTable
+from rollbook.plans.history import HistoryTable
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.storage import scratch_scope
 
@@ -67,9 +67,10 @@ class Load:
         """The due dates that are still to be loaded.
 
         Only leading dates are taken as finished. If one had to wait, the rates of all later dates
-        were computed without it, so they are loaded again.
+        were computed without it, so they are loaded again. So are the dates from one that any job
+        has written or cleared since.
         """
-        finished = self._completed.read() if self._completed else set()
+        finished = self.history.completed.of(self.run_name) if self.run_name else set()
         due = (day for day, decision in self.decisions.items() if decision == gate.RUN)
         return list(dropwhile(lambda day: day in finished, due))
 
@@ -82,16 +83,12 @@ class Load:
                 rows = snapshots(self.inputs, self.history.read(), dates, clock_date)
                 self.history.replace_days(dates, rows)
             yield Step.WRITTEN, dates
-            if self._completed:
-                self._completed.record(dates)
+            if self.run_name:
+                self.history.completed.record(self.run_name, dates)
                 yield Step.RECORDED, dates
         self.history.publish_latest()
         yield Step.PUBLISHED, pending
 
-    @cached_property
-    def _completed(self) -> CompletedDates | None:
-        return CompletedDates(self.history, self.run_name) if self.run_name else None
-
     def _stretches(self, due: list[date]) -> list[list[date]]:
         if not due or not self.days_per_commit:
             return [due] if due else []
@@ -102,9 +99,12 @@ class Load:
 def load_day(
     inputs: Inputs, history: HistoryTable, run_date: date, clock_date: date | None = None
 ) -> str:
-    """The daily job. Returns the gate's decision; rows change only if that is ``run``."""
-    decisions = Load(inputs, history, DateRange.on(run_date), clock_date).run()
-    return decisions.get(run_date, gate.OUT_OF_YEAR)
+    """The daily job. Returns the gate's decision; table and view change only if that is ``run``."""
+    job = Load(inputs, history, DateRange.on(run_date), clock_date)
+    decision = job.decisions.get(run_date, gate.OUT_OF_YEAR)
+    if decision == gate.RUN:
+        job.run()
+    return decision
 
 
 def backfill(
@@ -137,4 +137,4 @@ def insert_state_day(
     No date is checked and no row removed, so unlike a load this doubles its rows if run twice.
     """
     one_state = replace(inputs, policy=inputs.policy.for_state(state))
-    history.append(snapshots(one_state, history.read(), [run_date], clock_date))
+    history.append(snapshots(one_state, history.read(), [run_date], clock_date), [run_date])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.functions.expressions import literal, named, one_of
-from rollbook.sources.storage import OwnFolder, SharedPath
+from rollbook.sources.sizing import with_keys_of
+from rollbook.sources.storage import OwnFolder, SharedPath, scratch_scope
 
 # Without this option, overwriting one partition would empty the whole table.
 _OVERWRITE_BY_PARTITION = "'partitionOverwriteMode' = 'dynamic'"
@@ -54,7 +55,6 @@ class StoredTable:
         self.sort_by = list(sort_by)
         self.rebalance = rebalance
         self.name = name or f"rollbook_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        self._data_columns = [column for column in schema.names if column not in partition_by]
         if spark.catalog.tableExists(self.name):
             self._check_definition()
         else:
@@ -63,36 +63,46 @@ class StoredTable:
         if any("=" in entry for entry in self.folder.names()):
             spark.catalog.recoverPartitions(self.name)
 
+    @property
+    def _data_columns(self) -> list[str]:
+        return [column for column in self.schema.names if column not in self.partition_by]
+
     def read(self) -> DataFrame:
         """The stored rows, with columns in schema order."""
         return self.spark.sql(f"SELECT {', '.join(self.schema.names)} FROM {self.name}")
 
-    def partition_values(self) -> list[str]:
-        """The last partition column's value in each partition, as text, from the catalog alone."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [row.partition.rpartition("=")[2] for row in partitions]
-
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave all stored rows in place."""
         self._insert(rows, overwrite=False)
 
+    @scratch_scope()
     def append_new(self, rows: DataFrame, among: str = "true") -> None:
         """Add the distinct ``rows`` that are not stored yet, nulls comparing equal.
 
         ``among`` narrows the stored rows that could match, so that other partitions are not read.
-        One grouping both drops copies and finds what is new, however often a row repeats.
+        Of those, only the ones that hash like a new row are shuffled. One grouping then both drops
+        copies and finds what is new, however often a row repeats.
         """
         columns = self.schema.names
+        digest = f"xxhash64({', '.join(columns)}) AS digest"
+        offered = rows.selectExpr(*columns, digest, "false AS is_stored")
+        stored = self.read().where(among).selectExpr(*columns, digest, "true AS is_stored")
         self.append(
-            self.read()
-            .where(among)
-            .selectExpr(*columns, "true AS is_stored")
-            .unionByName(rows.selectExpr(*columns, "false AS is_stored"))
+            with_keys_of(stored, offered, ["digest"])
+            .unionByName(offered)
             .groupBy(columns)
             .agg(*named(is_stored="max(is_stored)"))
             .where("NOT is_stored")
         )
 
+    def widen(self, schema: StructType) -> None:
+        """Add the columns of a larger schema. They are null in the rows already stored."""
+        present = self.spark.table(self.name).columns
+        added = [f"{c.name} {c.dataType.simpleString()}" for c in schema if c.name not in present]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({', '.join(added)})")
+        self.schema = schema
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall, or the table if it has no partitions."""
         self._insert(rows, overwrite=True)
@@ -144,7 +154,9 @@ class DailyTable(StoredTable):
 
     def dates(self) -> list[date]:
         """The dates that have a partition, from the catalog alone."""
-        return [date.fromisoformat(text) for text in self.partition_values() if text[0].isdigit()]
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        values = (row.partition.rpartition("=")[2] for row in partitions)
+        return [date.fromisoformat(text) for text in values if text[0].isdigit()]
 
     def days(self, dates: Iterable[date]) -> DataFrame:
         """The stored rows of some dates."""
@@ -152,6 +164,9 @@ class DailyTable(StoredTable):
 
     def clear_day(self, day: date) -> None:
         """Delete all rows of a date, if it has any."""
+        self._empty(day)
+
+    def _empty(self, day: date) -> None:
         nothing = ", ".join(["NULL"] * len(self._data_columns))
         self.spark.sql(
             f"""INSERT OVERWRITE {self.name} PARTITION (school_date = {literal(day)})
@@ -168,19 +183,20 @@ class DailyTable(StoredTable):
         self.overwrite(rows)
         for day, old_file in old_files.items():
             if old_file and old_file.exists():
-                self.clear_day(day)
+                self._empty(day)
 
     def rewrite_days(self, dates: Sequence[date], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some dates by ``change`` of them; other dates are not even read.
 
         Such rows exist nowhere else, and a crash while folders are swapped could lose them. So the
         result is first saved beside the table, and the next opening or rewrite finishes the swap.
+        A run removes only the copy that it saved itself; one marked ``_APPLIED`` is safe to delete.
         """
         if not dates:
             return
         self._finish_rewrites()
         if set(dates).isdisjoint(self.dates()):
-            self.overwrite(change(self.days(dates)))
+            self.replace_days(dates, change(self.days(dates)))
             return
         saved = OwnFolder(self.spark, self._rewrites.location, "rows")
         change(self.days(dates)).write.mode("append").parquet(saved.location)
@@ -193,7 +209,8 @@ class DailyTable(StoredTable):
         for name in self._rewrites.names():
             saved = self._rewrites / name
             if (saved / "_READY").exists() and not (saved / "_APPLIED").exists():
-                self.overwrite(self._read_saved(saved))
+                rows = self._read_saved(saved)
+                self.replace_days(distinct_dates(rows), rows)
                 (saved / "_APPLIED").touch()
 
     def _read_saved(self, saved: SharedPath) -> DataFrame:

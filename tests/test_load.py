@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from rollbook.functions.dates import DateRange
-from rollbook.plans.history import CompletedDates, HistoryTable
+from rollbook.functions.expressions import assigned
+from rollbook.plans import load
+from rollbook.plans.history import HistoryTable
 from rollbook.plans.load import Load, Step, backfill, load_day
 from tests.support import data_files, rows_of
 from tests.worked_example import CLOCK, TODAY, enrolment, example_school, january, marks, record
@@ -55,6 +57,7 @@ def test_a_date_that_is_not_due_changes_nothing(spark, school, new_history, day,
     before = data_files(history.location)
     assert load_day(school.inputs(spark), history, january(day), CLOCK) == decision
     assert data_files(history.location) == before
+    assert not spark.catalog.tableExists(history.view)
 
 
 def test_a_backfill_equals_daily_loads_with_a_stop_between_them(spark, school, new_history):
@@ -79,12 +82,67 @@ def test_a_backfill_equals_daily_loads_with_a_stop_between_them(spark, school, n
 
 def test_resuming_redoes_the_dates_after_one_that_was_left_out(spark, school, new_history):
     history = new_history()
-    CompletedDates(history, "january").record([january(15), TODAY])
-    CompletedDates(history, "another run").record([january(16)])
+    history.completed.record("january", [january(15), TODAY])
+    history.completed.record("another/run_", [january(16)])
     job = Load(school.inputs(spark), history, DateRange(january(15), TODAY), CLOCK, "january")
     assert job.pending() == [january(16), TODAY]
 
 
+def test_resuming_after_late_marks_or_a_cleared_date_equals_a_clean_run(spark, school, new_history):
+    dates, history = DateRange(january(16), TODAY), new_history()
+    complete = school.inputs(spark)
+    clean = new_history("clean")
+    backfill(complete, clean, dates.first, dates.last, CLOCK)
+
+    school.periods = [row for row in school.periods if row["school_date"] != january(16)]
+    assert Load(school.inputs(spark), history, dates, CLOCK, "run").run()[january(16)] == "wait"
+    # The marks land, and the next run stops with the 16th recorded and the 17th still stale.
+    steps = Load(complete, history, dates, CLOCK, "run", days_per_commit=1).steps()
+    assert (Step.RECORDED, [january(16)]) in steps
+    Load(complete, HistoryTable(spark, history.location), dates, CLOCK, "run").run()
+    assert rows_of(history.read()) == rows_of(clean.read())
+
+    history.clear_day(january(16))
+    Load(complete, history, dates, CLOCK, "run").run()
+    assert rows_of(history.read()) == rows_of(clean.read())
+    assert Load(complete, history, dates, CLOCK, "run").pending() == []
+
+
+def test_a_load_that_fails_while_writing_is_recovered(spark, school, new_history, monkeypatch):
+    inputs, history, clean = school.inputs(spark), new_history(), new_history("clean")
+    load_day(inputs, clean, TODAY, CLOCK)
+
+    def with_a_failing_task(*arguments, snapshots=load.snapshots):
+        lost = assigned(site_id="if(student_id = 202, raise_error('lost'), site_id)")
+        return snapshots(*arguments).withColumns(lost)
+
+    def crash_while_swapping(rows, overwrite=history.overwrite):
+        overwrite(rows.limit(1))
+        raise ConnectionError("lost")
+
+    for fault in [
+        (load, "snapshots", with_a_failing_task),
+        (history, "overwrite", crash_while_swapping),
+    ]:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+            patch.setattr(*fault)
+            load_day(inputs, history, TODAY, CLOCK)
+
+    reopened = HistoryTable(spark, history.location)
+    load_day(inputs, reopened, TODAY, CLOCK)
+    assert rows_of(reopened.read()) == rows_of(clean.read())
+    assert rows_of(reopened.latest()) == rows_of(clean.latest())
+
+
+def test_the_view_falls_back_when_a_last_day_is_cleared(new_history):
+    history = new_history()
+    history.publish_latest()
+    assert (2, TODAY) in rows_of(history.latest(), "site_id", "school_date")
+    history.clear_day(TODAY)
+    assert set(rows_of(history.latest(), "school_date")) == {(january(16),)}
+    assert rows_of(history.latest(), "site_id") == [(2,), (3,), (4,)]
+
+
 def test_repair_rewrites_only_dates_with_repeats_and_only_once(spark, school, new_history):
     school.history += marks(101, 2, "9=P", as_of=TODAY) + marks(101, 2, "10=X")
     history = new_history()
