@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.expressions import filled, named
 from rollbook.operators.corrections import IS_USABLE, NEWEST_CHANGE, unusable_changes
-from rollbook.operators.day_facts import loaded_roster, reported_presence
+from rollbook.operators.day_facts import loaded_roster, reported_presence, with_reports
 from rollbook.sources.feeds import combine_feeds, parse_records
 from rollbook.sources.schemas import (
     BIGINT,
@@ -20,7 +20,7 @@ from rollbook.sources.schemas import (
     STRING,
     schema,
 )
-from rollbook.sources.sizing import shuffled
+from rollbook.sources.sizing import with_keys_of
 from rollbook.sources.tables import StoredTable
 from rollbook.streaming.job import StreamJob
 from rollbook.streaming.sinks import ArrivalLog, KeyedTable
@@ -32,8 +32,8 @@ class RosterPresence(StreamJob):
     """Each enrolment's presence by its state's feed, whichever of the two arrives first.
 
     An outer join of streams needs a watermark and would hold back enrolments without a record. So
-    both sides are kept in a table by date, and each batch joins them anew for its own dates and
-    writes the enrolments that it affected.
+    both sides are kept in a table by date, and each batch joins them anew for the enrolments that
+    it affects: its own, and those under the state ids of its feed records.
     """
 
     def __init__(self, spark: SparkSession, location: str, policy: Policy = DEFAULT_POLICY):
@@ -59,19 +59,18 @@ class RosterPresence(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._arrivals.add(batch, batch_id)
-        reports = (
-            arrived.where("student_id IS NULL")
-            .selectExpr(*FEED_KEY, "is_present", "is_new AS is_new_report")
-            .distinct()
+        enrolled = arrived.where("student_id IS NOT NULL").drop("is_present")
+        reported = arrived.where("student_id IS NULL").select(*FEED_KEY, "is_present", "is_new")
+        touched = with_keys_of(enrolled, reported.where("is_new"), FEED_KEY)
+        # An enrolment may be listed under several state ids, and all their records count.
+        listings = with_keys_of(
+            enrolled.drop("is_new"), touched.unionByName(enrolled.where("is_new")), self._table.key
         )
+        reports = with_keys_of(reported.drop("is_new"), listings, FEED_KEY)
         affected = (
-            arrived.where("student_id IS NOT NULL")
-            .drop("is_present")
-            .distinct()
-            .join(shuffled(reports), FEED_KEY, "left")
+            with_reports(listings.distinct(), reports.distinct())
             .groupBy(self._table.key)
-            .agg(*named(is_present="max(is_present)", is_new="max(is_new OR is_new_report)"))
-            .where("is_new")
+            .agg(*named(is_present="max(is_present)"))
         )
         self._table.write(affected, batch_id)
 
@@ -98,14 +97,11 @@ class NewestCorrections(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append_new(unusable_changes(batch))
-        summary = named(
-            newest=NEWEST_CHANGE, num_changes="count(DISTINCT change_id)", is_new="max(is_new)"
-        )
+        arrived = self._changes.add(batch.where(IS_USABLE), batch_id)
         changed_records = (
-            self._changes.add(batch.where(IS_USABLE), batch_id)
+            with_keys_of(arrived, arrived.where("is_new"), FEED_KEY)
             .groupBy(FEED_KEY)
-            .agg(*summary)
-            .where("is_new")
+            .agg(*named(newest=NEWEST_CHANGE, num_changes="count(DISTINCT change_id)"))
             .selectExpr(*FEED_KEY, "newest.*", "num_changes")
         )
         self._table.write(changed_records, batch_id)

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.session import one_partition_per_core, temporary_defaults
+from rollbook.session import is_local, one_partition_per_core, temporary_defaults
 from rollbook.sources.storage import scratch_scope
 
 # State that never expires belongs on disk, and a commit should upload only what changed.
@@ -52,6 +52,15 @@ class StreamJob(ABC):
             .foreachBatch(scratch_scope()(self.store))
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # The query copies these as it starts. Every partition of its state commits in every batch.
-        with temporary_defaults(self.spark, _STATE_DEFAULTS | one_partition_per_core(self.spark)):
+        with temporary_defaults(self.spark, state_settings(self.spark)):
             return writer.trigger(**trigger).start()
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults that a query copies as it first starts, and that its checkpoint then fixes.
+
+    Every partition of the state commits in every batch, so one machine does best with few. On a
+    cluster the cores present at the start say nothing about the state to come, and the number of
+    partitions is left to ``spark.sql.shuffle.partitions``.
+    """
+    return _STATE_DEFAULTS | (one_partition_per_core(spark) if is_local(spark) else {})

@@ -5,27 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import DEFAULT_POLICY, Policy
-from rollbook.operators.latest import latest_rows
-from rollbook.sources.schemas import DAY_FACTS
+from rollbook.functions.expressions import named
+from rollbook.operators.latest import is_published
+from rollbook.sources.schemas import DAY_FACTS, SITE_DAY
+from rollbook.sources.sizing import with_keys_of
 from rollbook.streaming.job import StreamJob
-from rollbook.streaming.sinks import VersionedTable
+from rollbook.streaming.sinks import KeyedTable
 
 
 class LatestDays(StreamJob):
     """A stored copy of each published site's latest day, which spares readers a scan of history.
 
     Rows of a later date displace a site's rows, rows of the same date join them, and rows of an
-    earlier date change nothing.
+    earlier date change nothing. A batch writes only the sites that it changes.
     """
 
     def __init__(self, spark: SparkSession, location: str, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, location)
         self._policy = policy
-        self._table = VersionedTable(spark, f"{location}/table", DAY_FACTS)
+        self._table = KeyedTable(spark, f"{location}/table", DAY_FACTS, ["site_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = self._table.read(before=batch_id).unionByName(batch)
-        self._table.write(latest_rows(candidates, self._policy), batch_id)
+        arrived = batch.where(is_published(self._policy))
+        stored = self._table.rows_for(arrived, batch_id).selectExpr("*", "false AS is_new")
+        candidates = stored.unionByName(arrived.selectExpr("*", "true AS is_new"))
+        last_new = "max(if(is_new, school_date, NULL))"
+        changed = (
+            candidates.groupBy("site_id")
+            .agg(*named(last_new=last_new, school_date="max(school_date)"))
+            .where("last_new = school_date")
+        )
+        self._table.write(with_keys_of(candidates, changed, SITE_DAY), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -21,7 +21,7 @@ from rollbook.sources.schemas import (
     STUDENT_DAY,
     schema,
 )
-from rollbook.sources.sizing import shuffled
+from rollbook.sources.sizing import with_keys_of
 from rollbook.streaming.job import StreamJob
 from rollbook.streaming.sinks import ArrivalLog, KeyedTable, MonthlyTable
 
@@ -127,14 +127,14 @@ class SiteTardiness(StreamJob):
             num_students="count(*)",
             num_tardy="count_if(came_late)",
             pct_tardy=percent_of_rows("came_late"),
-            is_new="max(is_new)",
         )
+        arrived = self._sightings.add(batch, batch_id)
         students = (
-            self._sightings.add(batch, batch_id)
+            with_keys_of(arrived, arrived.where("is_new"), SITE_DAY)
             .groupBy(ENROLLED_DAY)
-            .agg(*named(came_late="max(came_late)", is_new="max(is_new)"))
+            .agg(*named(came_late="max(came_late)"))
         )
-        self._table.write(students.groupBy(SITE_DAY).agg(*totals).where("is_new"), batch_id)
+        self._table.write(students.groupBy(SITE_DAY).agg(*totals), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -157,9 +157,7 @@ class AbsenceEpisodes(StreamJob):
         return periods.where(f"{ABSENT} AND {filled(*STUDENT_DAY)}").select(STUDENT_DAY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        affected = self._table.read(before=batch_id).join(
-            shuffled(batch.select("student_id").distinct()), "student_id", "left_semi"
-        )
+        affected = self._table.rows_for(batch, batch_id)
         # Episodes never split, so an episode's periods can all be booked on its first date.
         known_days = affected.selectExpr("*", "explode(dates) AS school_date").selectExpr(
             *STUDENT_DAY, "if(school_date = dates[0], num_periods, 0) AS num_periods"

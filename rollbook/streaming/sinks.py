@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.functions.dates import month_start
-from rollbook.functions.expressions import assigned, one_of
+from rollbook.functions.expressions import assigned, literal, named, one_of
 from rollbook.sources.schemas import BIGINT, DATE, schema
+from rollbook.sources.sizing import measured, sized
+from rollbook.sources.storage import materialize_with
 from rollbook.sources.tables import StoredTable, distinct_dates
 
 
@@ -68,52 +70,25 @@ class ArrivalLog:
         self._table = MonthlyTable(spark, location, schema(columns, batch_id=BIGINT), "school_date")
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append a batch, and return all rows of its dates; its own have ``is_new`` set."""
+        """Append a batch, and return all rows of its dates; its own have ``is_new`` set.
+
+        Callers narrow these to the keys that the new rows affect before they shuffle any.
+        """
         self._table.append(batch.selectExpr("*", f"{batch_id}L AS batch_id"))
         arrived = self._table.on_dates_of(batch)
         return arrived.selectExpr("* EXCEPT (batch_id)", f"batch_id = {batch_id} AS is_new")
 
 
-class VersionedTable:
-    """A table of which every batch writes a whole new version; for results as small as a batch.
-
-    A version is a partition named by the batch's id. It appears at once when the write commits, and
-    a batch that is offered again replaces it.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, columns: StructType):
-        self.columns = columns.names
-        self._batches = StoredTable(
-            spark, location, schema(columns, batch_id=BIGINT), ["batch_id"], rebalance=False
-        )
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as the result of a batch."""
-        self._batches.overwrite(self._stamped(rows, batch_id))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a batch.
-
-        A batch that builds on stored rows must use the latter, or it would see its own first try.
-        """
-        last = self._last_batch(before)
-        return self._batches.read().where(f"batch_id = {last}").drop("batch_id")
-
-    def _last_batch(self, before: int | None) -> int:
-        stored = map(int, self._batches.partition_values())
-        return max((batch for batch in stored if before is None or batch < before), default=-1)
-
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{batch_id}L AS batch_id")
-
-
-class KeyedTable(VersionedTable):
-    """A table in which a batch replaces the rows of the keys that it holds.
+class KeyedTable:
+    """A table in which a batch replaces the rows of the keys that it holds. Keys have no nulls.
 
     Late marks touch a few students on each of many dates, and rewriting those dates would cost far
     more than the batch. So a batch writes only its own rows, and readers take each key's newest.
-    Every ``compact_every`` batches the whole table is written; older partitions are never read
-    again and may be expired. Readers rely on that interval, so it must not change.
+    Every ``compact_every`` batches the whole table is written, which supersedes all before.
+
+    Batches take turns in a ring of twice that many partitions, so superseded versions expire by
+    being overwritten, a whole interval after their last use, and a batch that is offered again
+    replaces its first try. Readers rely on the interval, so it must not change.
     """
 
     def __init__(
@@ -124,27 +99,62 @@ class KeyedTable(VersionedTable):
         key: Sequence[str],
         compact_every: int = 100,
     ):
-        super().__init__(spark, location, columns)
-        self.key = list(key)
-        self.compact_every = compact_every
+        self.columns, self.key, self.compact_every = columns.names, list(key), compact_every
+        stored = schema(columns, batch_id=BIGINT, slot=BIGINT)
+        self._ring = StoredTable(spark, location, stored, ["slot"], self.key[:1], rebalance=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows`` as the result of a batch. Every batch must be written, even if empty."""
+        stamp = f"{batch_id}L AS batch_id"
         if batch_id and batch_id % self.compact_every == 0:
-            earlier = self._stamped(self.read(before=batch_id), batch_id - 1)
-            rows = self._newest(self._stamped(rows, batch_id).unionByName(earlier))
-        super().write(rows, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        last = self._last_batch(before)
-        last_whole = last - last % self.compact_every
-        if last == last_whole:
-            return super().read(before)
-        return self._newest(self._batches.read().where(f"batch_id BETWEEN {last_whole} AND {last}"))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = f"max(batch_id) OVER (PARTITION BY {', '.join(self.key)})"
+            own = rows.selectExpr(*self.columns, stamp)
+            rows = self._newest(self._versions(batch_id - 1).unionByName(own), batch_id - 1)
+        slot = f"{self._slot(batch_id)}L AS slot"
+        self._ring.overwrite(rows.selectExpr(*self.columns, stamp, slot))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        (last,) = self._ring.read().selectExpr("coalesce(max(batch_id), 0)").first()
+        return self._newest(self._versions(last), last)
+
+    def rows_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that the keys of a batch had before it, and so before any first try of it.
+
+        Files are sorted by the leading key, so those outside the batch's range are skipped.
+        """
+        lead = self.key[0]
+        keys, num_keys, least, greatest = materialize_with(
+            batch.select(self.key).distinct(), "count(*)", f"min({lead})", f"max({lead})"
+        )
+        versions = (
+            self._versions(batch_id - 1)
+            .where(f"{lead} BETWEEN {literal(least)} AND {literal(greatest)}")
+            .join(sized(keys, num_keys), self.key, "left_semi")
+        )
+        return self._newest(versions, batch_id - 1)
+
+    def _slot(self, batch_id: int) -> int:
+        return batch_id % (2 * self.compact_every)
+
+    def _last_whole(self, batch_id: int) -> int:
+        return batch_id - batch_id % self.compact_every
+
+    def _versions(self, last: int) -> DataFrame:
+        first = self._last_whole(last)
+        slots = f"slot BETWEEN {self._slot(first)} AND {self._slot(last)}"
+        # An empty batch overwrites nothing, so its slot may still hold one from an earlier turn.
+        live = self._ring.read().where(f"{slots} AND batch_id BETWEEN {first} AND {last}")
+        return live.drop("slot")
+
+    def _newest(self, versions: DataFrame, last: int) -> DataFrame:
+        """Only keys written since the last whole copy can have more than one version."""
+        rewritten = (
+            versions.where(f"batch_id > {self._last_whole(last)}")
+            .groupBy(self.key)
+            .agg(*named(newest="max(batch_id)"))
+        )
         return (
-            rows.withColumns(assigned(newest_batch=newest))
-            .where("batch_id = newest_batch")
+            versions.join(measured(rewritten), self.key, "left")
+            .where("newest IS NULL OR batch_id = newest")
             .selectExpr(*self.columns)
         )

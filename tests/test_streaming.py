@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +11,14 @@ from pyspark.errors import StreamingQueryException
 from rollbook.catalog import STREAM_JOBS
 from rollbook.sources.inputs import read_calendar
 from rollbook.sources.schemas import BIGINT, schema
+from rollbook.sources.storage import materialize
 from rollbook.streaming import marks
+from rollbook.streaming.job import state_settings
 from rollbook.streaming.replay import Deliveries
 from rollbook.streaming.sinks import KeyedTable
-from tests.support import assert_matches_definition, frame, rows_of
+from tests.support import assert_matches_definition, frame, rows_moved, rows_of
+from tests.worked_example import enrolment, example_school, record
+from tests.worked_example import marks as marks_of
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -49,15 +54,50 @@ def test_a_batch_stored_twice_counts_once(spark, setting, messy_dir, tmp_path, m
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_keyed_table_needs_no_batch_before_its_last_whole_copy(spark, tmp_path):
+def test_superseded_versions_expire_and_empty_batches_revive_none(spark, tmp_path):
     columns = schema(key=BIGINT, value=BIGINT)
     table = KeyedTable(spark, str(tmp_path), columns, ["key"], compact_every=2)
-    batches = [[(1, 1), (1, 2), (2, 1), (3, 1)], [(1, 3)], [], [(2, 4), (2, 5)]]
+
+    def rows(pairs):
+        return frame(spark, columns, [dict(zip(columns.names, pair)) for pair in pairs])
+
+    assert rows_of(table.rows_for(rows([(1, 0)]), batch_id=0)) == []
+    batches = [[(1, 1), (1, 2), (2, 1), (3, 1)], [(1, 3)], []]
+    batches += [[(1, 4), (2, 4), (2, 5)], [(3, 6)], []]
     for batch_id, batch in enumerate(batches):
-        table.write(frame(spark, columns, [dict(zip(columns.names, r)) for r in batch]), batch_id)
+        table.write(rows(batch), batch_id)
+    assert rows_of(table.rows_for(rows([(1, 0), (3, 0)]), batch_id=6)) == [(1, 4), (3, 6)]
+
+    for batch_id in (6, 6, 7):
+        table.write(rows([(batch_id, 0)]), batch_id)
+    assert rows_of(table.read()) == [(1, 4), (2, 4), (2, 5), (3, 6), (6, 0), (7, 0)]
+    assert len(list(tmp_path.glob("*=*"))) == 4
+
+
+@pytest.mark.parametrize(
+    "name", [name for name in STREAM_JOBS if name not in ("period_counts", "period_rates_ytd")]
+)
+def test_a_one_row_batch_moves_only_the_rows_that_it_affects(spark, tmp_path, name):
+    kind, tables = STREAM_JOBS[name]
+    if kind is marks.SiteTardiness:
+        kind = partial(kind, calendar=example_school().inputs(spark).calendar)
+    job = kind(spark, str(tmp_path))
+    row = marks_of(0, 2, "17=X")[0] | enrolment(0, 2, "CA", 0) | record(0, 1.0) | {"change_id": 0}
+    single = [frame(spark, table.schema, [row]) for table in tables]
+
+    def multiplied(one):
+        ids = dict.fromkeys(("student_id", "sis_student_id", "_studentid", "change_id"), "id")
+        varied = ids | {"site_id": "if(id < 3, 2L, 3L)"}
+        many = one.selectExpr("*", "explode(sequence(0L, 19999L)) AS id")
+        return materialize(many.selectExpr(*(f"{varied.get(c, c)} AS {c}" for c in one.columns)))
+
+    job.store(job.updates(*map(multiplied, single)), 0)
+    with rows_moved(spark) as moved:
+        job.store(job.updates(*single), 1)
+    assert 0 < moved["shuffled"] < 500 and moved["written"] < 20
+
 
-    assert rows_of(table.read(before=0)) == []
-    assert rows_of(table.read(before=3)) == [(1, 3), (2, 1), (3, 1)]
-    for expired in tmp_path.glob("batch_id=[01]/*.parquet"):
-        expired.unlink()
-    assert rows_of(table.read()) == [(1, 3), (2, 4), (2, 5), (3, 1)]
+def test_state_partitions_are_not_taken_from_the_cores_of_a_cluster(spark):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", defaultParallelism=2))
+    assert "spark.sql.shuffle.partitions" not in state_settings(cluster)
+    assert "spark.sql.shuffle.partitions" in state_settings(spark)
