@@ -9,8 +9,9 @@ from rollbook.functions.dates import ALL_DATES, DateRange
 from rollbook.operators.marks import HAS_MARK_KEY, current_marks
 from rollbook.operators.validation import with_failure_reason
 from rollbook.sources.calendar import SchoolCalendar
-from rollbook.sources.schemas import PERIODS, STRING, schema
-from rollbook.sources.storage import scratch_scope
+from rollbook.sources.schemas import MARK_KEY, PERIODS, STRING, schema
+from rollbook.sources.sizing import sized
+from rollbook.sources.storage import materialize, materialize_with, scratch_scope
 from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
 
 REJECTED_PERIODS = schema(PERIODS, reason=STRING)
@@ -23,17 +24,28 @@ class MarkStore:
         self.marks = DailyTable(spark, f"{location}/marks", PERIODS)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", REJECTED_PERIODS)
 
+    @scratch_scope()
     def upsert(self, periods: DataFrame) -> None:
         """Merge a batch of rows, rewriting only the dates in it. Merging it again changes nothing.
 
-        Rows with an incomplete key go to the quarantine, each distinct row once.
+        Only the stored marks that the batch names are compared with it; the others of those dates
+        are copied. Rows with an incomplete key go to the quarantine, each distinct row once.
         """
         keyless = periods.where(f"NOT {HAS_MARK_KEY}")
         self.quarantine.append_new(keyless.selectExpr("*", "'null_key' AS reason"))
-        self.marks.rewrite_days(
-            distinct_dates(periods.where(HAS_MARK_KEY)),
-            lambda stored: current_marks(stored.unionByName(periods)),
-        )
+        dates = distinct_dates(periods.where(HAS_MARK_KEY))
+        if set(dates).isdisjoint(self.marks.dates()):
+            self.marks.overwrite(current_marks(periods))
+        else:
+            self.marks.rewrite_days(dates, lambda stored: merge_marks(stored, periods))
+
+
+def merge_marks(stored: DataFrame, periods: DataFrame) -> DataFrame:
+    """The current marks, given those ``stored`` so far and further rows."""
+    arrived, num_marks = materialize_with(current_marks(periods), "count(*)")
+    keys = sized(arrived.select(MARK_KEY), num_marks)
+    contested = stored.join(keys, MARK_KEY, "left_semi").unionByName(arrived)
+    return current_marks(contested).unionByName(stored.join(keys, MARK_KEY, "left_anti"))
 
 
 class ValidatedMarks:
@@ -57,6 +69,7 @@ class ValidatedMarks:
         Validating a date again, say after the roster was fixed, moves its rows between the tables.
         """
         due = periods.where(f"{dates.covers()} OR school_date IS NULL")
-        checked = with_failure_reason(due, calendar, roster.where(dates.covers()), policy)
+        enrolled = roster.where(dates.covers())
+        checked = materialize(with_failure_reason(due, calendar, enrolled, policy))
         self.accepted.replace_days(dates, checked.where("reason IS NULL"))
         self.quarantine.replace_days(dates, checked.where("reason IS NOT NULL"))

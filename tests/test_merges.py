@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+from rollbook.operators.marks import current_marks
 from rollbook.plans.feeds import ExportLanding, FeedStore
 from rollbook.plans.periods import MarkStore, ValidatedMarks
 from rollbook.sources.feeds import parse_records
@@ -13,7 +16,8 @@ from rollbook.sources.inputs import (
     read_calendar,
     read_feeds,
 )
-from tests.support import assert_matches_definition, data_files, rows_of
+from tests.support import assert_matches_definition, data_files, frame, rows_of
+from tests.worked_example import marks as marks_of
 
 
 def test_older_corrections_merged_later_do_not_undo_newer_ones(spark, messy_dir, tmp_path):
@@ -52,6 +56,17 @@ def test_marks_merged_newest_first_and_in_overlapping_batches(spark, messy_dir,
     assert len(quarantined) == len(keyless) and set(quarantined) == keyless
 
 
+def test_extreme_dates_and_labels_survive_being_packed(spark):
+    dates = [None, date.min, date.max, date(1969, 12, 31), None]
+    labels = [-(2**63), 2**63 - 1, None, 0, -1]
+    rows = [
+        marks_of(student, 2, f"17={code}", as_of=as_of, academic_year=label)[0]
+        for student, (code, as_of, label) in enumerate(zip("PNUTE", dates, labels))
+    ]
+    periods = frame(spark, PERIODS.schema, rows)
+    assert rows_of(current_marks(periods)) == rows_of(periods)
+
+
 def test_landing_lines_again_adds_nothing(spark, messy_dir, tmp_path):
     lines = EXPORT_LINES.read(spark, messy_dir)
     landing = ExportLanding(spark, str(tmp_path))

@@ -10,14 +10,16 @@ import pytest
 from rollbook.catalog import QUERIES
 from rollbook.operators import validation
 from rollbook.operators.day_facts import day_facts
-from rollbook.plans.history import HistoryTable
-from rollbook.sources.inputs import PERIODS, ROSTER, read_calendar
+from rollbook.plans.periods import merge_marks
+from rollbook.sources import schemas
 from rollbook.sources.schemas import BIGINT, DATE, schema
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING
+from rollbook.sources.storage import materialize
 from rollbook.sources.tables import DailyTable
-from tests.messy import messy_tables
-from tests.support import assert_matches_definition, data_files, physical_plan, write_tables
-from tests.worked_example import TODAY, example_school
+from tests.support import assert_matches_definition, data_files, frame, physical_plan, rows_moved
+from tests.worked_example import TODAY, example_school, marks
+
+MANY = "explode(sequence(1L, 60000L))"
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -53,19 +55,44 @@ def test_top_rows_of_a_site_are_chosen_before_the_shuffle(spark, messy_dir, name
     assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
-def test_latest_view_prunes_history_to_the_last_dates(spark, tmp_path):
-    history = HistoryTable(spark, str(tmp_path))
-    history.publish_latest()
-    assert re.search(r"PartitionFilters: .*array_contains", physical_plan(history.latest()))
+def test_the_year_is_tallied_before_it_is_shuffled_to_the_calendar(spark, setting, messy_dir):
+    setting(MAX_BROADCAST_ROWS_SETTING, "0")
+    for node in physical_plan(QUERIES["daily_snapshot"](spark, messy_dir)).split("\n\n"):
+        if "hashpartitioning(site_id" in node:
+            assert "is_present" not in node
+
+
+def test_latest_view_scans_only_the_last_dates_and_never_shuffles_them(spark, messy_dir):
+    plan = physical_plan(QUERIES["latest_attendance_view"](spark, messy_dir))
+    nodes = plan.split("\n\n")
+    (scan,) = [node for node in nodes if "ReadSchema" in node and "version" not in node]
+    assert re.search(r"PartitionFilters: .*array_contains", scan)
+    exchanges = [node for node in nodes if re.match(r"\s*\(\d+\) \w*Exchange", node)]
+    assert exchanges and not any("student_id" in node for node in exchanges)
+
+
+def test_an_upsert_aggregates_only_the_marks_of_its_batch(spark):
+    batch = frame(spark, schemas.PERIODS, marks(1, 2, "17=X"))
+    stored = materialize(batch.selectExpr("* EXCEPT (student_id)", f"{MANY} AS student_id"))
+    with rows_moved(spark) as moved:
+        assert merge_marks(stored, batch).toArrow().num_rows == 60_000
+    assert 0 < moved["shuffled"] < 10
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_snapshot", "period_rates_trailing", "class_cutting", "student_transfers"]
+    "name",
+    [
+        *("daily_snapshot", "period_rates_trailing", "class_cutting", "student_transfers"),
+        *("dual_enrolments", "period_validation"),
+    ],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, setting, messy_dir, name):
     setting(MAX_BROADCAST_ROWS_SETTING, "0")
     result = QUERIES[name](spark, messy_dir)
     assert "Broadcast" not in physical_plan(result)
+    for exchange in physical_plan(result).split("\n\n"):
+        if re.search(r"hashpartitioning\(site_id#\d+L, \d+\)", exchange):
+            assert "student_id" not in exchange
     assert_matches_definition(result, name, messy_dir)
 
 
@@ -82,7 +109,7 @@ def test_a_state_id_shared_by_a_third_of_all_students_is_split(spark, tiny_parti
     inputs = example_school().inputs(spark)
     roster = (
         inputs.roster.where("student_id = 101")
-        .selectExpr("* EXCEPT (student_id, sis_student_id)", "explode(sequence(1L, 60000L)) AS id")
+        .selectExpr("* EXCEPT (student_id, sis_student_id)", f"{MANY} AS id")
         .selectExpr("* EXCEPT (id)", "id AS student_id", "if(id % 3 = 0, 1, -id) AS sis_student_id")
     )
     facts = day_facts(replace(inputs, roster=roster))
@@ -99,16 +126,16 @@ def test_a_hot_date_has_many_writers_and_a_small_one_has_one(spark, tiny_partiti
     assert (is_hot.count(True), is_hot.count(False)) == (8, 1)
 
 
-def test_validation_keeps_hot_keys_out_of_its_shuffle(spark, setting, monkeypatch, tmp_path):
-    tables = messy_tables(seed=2)
-    tables["period_attendance"] += tables["period_attendance"][:12] * 100
-    data_dir = write_tables(tmp_path, tables)
-    monkeypatch.setattr(validation, "_CROWDED", 50)
-    setting(MAX_BROADCAST_ROWS_SETTING, "12")
-
-    checked = validation.with_failure_reason(
-        PERIODS.read(spark, data_dir), read_calendar(spark, data_dir), ROSTER.read(spark, data_dir)
+def test_validation_splits_a_hot_key_of_its_shuffle(spark, setting, tiny_partitions):
+    inputs = example_school().inputs(spark)
+    setting(MAX_BROADCAST_ROWS_SETTING, "100")
+    periods = materialize(
+        frame(spark, schemas.PERIODS, marks(101, 2, "17=P"))
+        .selectExpr("* EXCEPT (student_id, period_order)", f"{MANY} AS period_order")
+        .selectExpr("*", "if(period_order % 3 = 0, 101, -period_order) AS student_id")
+        .repartition(8)
     )
-    assert "Union" in physical_plan(checked) and "BroadcastHashJoin" in physical_plan(checked)
-    assert checked.count() == len(tables["period_attendance"])
-    assert_matches_definition(checked.where("reason IS NOT NULL"), "period_validation", data_dir)
+    checked = validation.with_failure_reason(periods, inputs.calendar, inputs.roster)
+    reasons = checked.toArrow()["reason"]
+    assert (len(reasons), reasons.null_count) == (60_000, 20_000)
+    assert "skew=true" in physical_plan(checked)
