@@ -9,21 +9,21 @@ import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.catalog import QUERIES, STREAM_JOBS
+from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.dates import DateRange, load_stamp
 from rollbook.operators import gate
-from rollbook.plans import load
+from rollbook.plans import load, revisions
 from rollbook.plans.feeds import ExportLanding, FeedStore, restate
 from rollbook.plans.history import HistoryTable
 from rollbook.plans.periods import MarkStore, ValidatedMarks
 from rollbook.session import build_session
 from rollbook.sources import inputs
-from rollbook.sources.inputs import Inputs
-from rollbook.streaming.marks import SiteTardiness
+from rollbook.sources.inputs import CatalogSource, Inputs, Source
 
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -31,10 +31,25 @@ Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 EXIT_WAITING = os.EX_TEMPFAIL
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_POLICY = {
+    "type": lambda path: Policy.from_json(Path(path).read_text(encoding="utf-8")),
+    "default": DEFAULT_POLICY,
+    "metavar": "FILE",
+}
 _OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see the list command"},
     "job": {"choices": list(STREAM_JOBS)},
-    "--data": {"required": True, "help": "folder of the input tables"},
+    "--data": {"help": "folder of the input tables"},
+    "--database": {"help": "catalog database of the input tables, in place of --data"},
+    "--input": {
+        "action": "append",
+        "default": [],
+        "metavar": "INPUT=TABLE",
+        "help": "catalog name of one input, such as student_roster=sis.students",
+    },
+    "--policy": {**_POLICY, "help": "JSON file of states, presence rules and other settings"},
+    "--current-policy": {**_POLICY, "help": "the policy to compare with"},
+    "--schema": {"required": True, "help": "database for the trial table and its view"},
     "--history": {"required": True, "help": "location of the history table"},
     "--table": {"help": "catalog name of the history table"},
     "--view": {"help": "catalog name of the latest-day view"},
@@ -51,8 +66,9 @@ _OPTIONS = {
     "--set": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "query parameter"},
     "--output": {"help": "new folder for the result as Parquet; by default a preview is shown"},
 }
-_HISTORY = ("--history", "--table", "--view")
-_LOAD = ("--data", "--feeds", *_HISTORY, "--clock")
+_SOURCE = ("--data", "--database", "--input")
+_HISTORY = ("--history", "--table", "--view", "--policy")
+_LOAD = (*_SOURCE, "--feeds", *_HISTORY, "--clock")
 
 
 def _load_day(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -87,7 +103,7 @@ def _clear_day(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the day facts of an earlier system to history, without metrics."""
-    _history(spark, args).adopt(inputs.HISTORY.read(spark, args.data))
+    _history(spark, args).adopt(inputs.HISTORY.read(spark, _source(args)))
 
 
 def _repair_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,18 +112,39 @@ def _repair_history(spark: SparkSession, args: argparse.Namespace) -> None:
         print(day, "repaired")
 
 
+def _reload_drifted(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reload the students whose stored facts differ from the sources, from where they do."""
+    count = revisions.reload_drifted(_inputs(spark, args), _history(spark, args), args.clock)
+    print(f"reloaded {count} students")
+
+
+def _add_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute the metrics of every stored date, leaving the day facts as they are."""
+    source = _source(args)
+    periods, calendar = inputs.PERIODS.read(spark, source), inputs.read_calendar(spark, source)
+    revisions.add_metrics(_history(spark, args), periods, calendar)
+
+
+def _try_policy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build a trial history under another policy, and show its effect on each student."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [args.schema])
+    location = f"{spark.catalog.getDatabase(args.schema).locationUri}/trial_history"
+    trial = HistoryTable(spark, location, f"{args.schema}.trial_history", policy=args.policy)
+    _deliver(revisions.try_policy(_source(args), trial, args.current_policy, args.clock), args)
+
+
 def _import_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the states' feeds, so that corrections can be merged into them."""
-    FeedStore(spark, args.store).add(inputs.read_feeds(spark, args.data))
+    FeedStore(spark, args.store).add(inputs.read_feeds(spark, _source(args), args.policy))
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge corrections into the stored feeds, and reload history from the first corrected date."""
     first_date = restate(
-        Inputs.read(spark, args.data),
+        Inputs.read(spark, _source(args), args.policy),
         _history(spark, args),
         FeedStore(spark, args.store),
-        inputs.CORRECTIONS.read(spark, args.data),
+        inputs.CORRECTIONS.read(spark, _source(args)),
         args.clock,
     )
     print(f"restated from {first_date}" if first_date else "no usable corrections")
@@ -115,41 +152,38 @@ def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _land_exports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land raw export lines as typed rows, and quarantine those that don't fit."""
-    ExportLanding(spark, args.store).land(inputs.EXPORT_LINES.read(spark, args.data))
+    ExportLanding(spark, args.store).land(inputs.EXPORT_LINES.read(spark, _source(args)))
 
 
 def _upsert_marks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge period rows into the table of current marks."""
-    MarkStore(spark, args.store).upsert(inputs.PERIODS.read(spark, args.data))
+    MarkStore(spark, args.store).upsert(inputs.PERIODS.read(spark, _source(args)))
 
 
 def _validate_marks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Divide period rows into accepted ones and a quarantine."""
     ValidatedMarks(spark, args.store).validate(
-        inputs.PERIODS.read(spark, args.data),
-        inputs.read_calendar(spark, args.data),
-        inputs.ROSTER.read(spark, args.data),
+        inputs.PERIODS.read(spark, _source(args)),
+        inputs.read_calendar(spark, _source(args)),
+        inputs.ROSTER.read(spark, _source(args)),
         DateRange(args.first, args.last or load_stamp()),
+        args.policy,
     )
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in the input tables' folders."""
     kind, tables = STREAM_JOBS[args.job]
-    if kind is SiteTardiness:
-        kind = partial(kind, calendar=inputs.read_calendar(spark, args.data))
-    streams = [table.stream(spark, args.data) for table in tables]
-    kind(spark, args.store).start(*streams, every=args.every).awaitTermination()
+    folder, takes = _folder(args), inspect.signature(kind).parameters
+    settings = {"calendar": inputs.read_calendar(spark, folder)} if "calendar" in takes else {}
+    streams = [table.stream(spark, folder) for table in tables]
+    kind(spark, args.store, **settings).start(*streams, every=args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a packaged query."""
     query = QUERIES[args.name]
-    result = query(spark, args.data, **_query_parameters(query, args.set))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(query(spark, _folder(args), **_query_parameters(query, args.set)), args)
 
 
 _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {
@@ -157,13 +191,19 @@ _COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {
     "backfill": (_backfill, (*_LOAD, "--first", "--last", "--run-name", "--days-per-commit")),
     "insert-state": (_insert_state, (*_LOAD, "--state", "--date")),
     "clear-day": (_clear_day, (*_HISTORY, "--date")),
-    "import-history": (_import_history, ("--data", *_HISTORY)),
+    "import-history": (_import_history, (*_SOURCE, *_HISTORY)),
     "repair-history": (_repair_history, _HISTORY),
-    "import-feeds": (_import_feeds, ("--data", "--store")),
-    "restate": (_restate, ("--data", "--store", *_HISTORY, "--clock")),
-    "land-exports": (_land_exports, ("--data", "--store")),
-    "upsert-marks": (_upsert_marks, ("--data", "--store")),
-    "validate-marks": (_validate_marks, ("--data", "--store", "--first", "--last")),
+    "reload-drifted": (_reload_drifted, _LOAD),
+    "add-metrics": (_add_metrics, (*_SOURCE, *_HISTORY)),
+    "try-policy": (
+        _try_policy,
+        (*_SOURCE, "--schema", "--policy", "--current-policy", "--clock", "--output"),
+    ),
+    "import-feeds": (_import_feeds, (*_SOURCE, "--store", "--policy")),
+    "restate": (_restate, (*_SOURCE, "--store", *_HISTORY, "--clock")),
+    "land-exports": (_land_exports, (*_SOURCE, "--store")),
+    "upsert-marks": (_upsert_marks, (*_SOURCE, "--store")),
+    "validate-marks": (_validate_marks, (*_SOURCE, "--store", "--policy", "--first", "--last")),
     "follow": (_follow, ("job", "--data", "--store", "--every")),
     "query": (_query, ("name", "--data", "--set", "--output")),
 }
@@ -193,13 +233,35 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _folder(args: argparse.Namespace) -> str:
+    if not args.data:
+        raise SystemExit("say where the input tables are, with --data")
+    return args.data
+
+
+def _source(args: argparse.Namespace) -> Source:
+    if not (args.database or args.input):
+        return _folder(args)
+    if args.data:
+        raise SystemExit("give either --data, or --database and --input")
+    tables = dict(setting.partition("=")[::2] for setting in args.input)
+    return CatalogSource(args.database or "default", tables)
+
+
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    raw = Inputs.read(spark, args.data)
+    raw = Inputs.read(spark, _source(args), args.policy)
     return replace(raw, feeds=FeedStore(spark, args.feeds).read()) if args.feeds else raw
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> HistoryTable:
-    return HistoryTable(spark, args.history, args.table, args.view)
+    return HistoryTable(spark, args.history, args.table, args.view, args.policy)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
 
 
 def _report(decisions: Mapping[date, str]) -> int:

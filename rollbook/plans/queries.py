@@ -6,26 +6,31 @@ shows what the job would do without touching a live table.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollbook.config import CLOCK_DATE, DEFAULT_POLICY, RUN_DATE
+from rollbook.config import CLOCK_DATE, DEFAULT_POLICY, RUN_DATE, Policy
 from rollbook.functions.dates import DateRange, load_stamp
 from rollbook.functions.expressions import literal, named
-from rollbook.plans import load
+from rollbook.plans import load, revisions
 from rollbook.plans.feeds import ExportLanding, FeedStore, restate
 from rollbook.plans.history import HistoryTable
 from rollbook.plans.periods import MarkStore, ValidatedMarks
 from rollbook.session import tuned
 from rollbook.sources.inputs import (
+    CALENDAR,
     CORRECTIONS,
     EXPORT_LINES,
     HISTORY,
     PERIODS,
     ROSTER,
+    CatalogSource,
     Inputs,
+    feed_table,
     read_calendar,
     read_feeds,
 )
@@ -148,6 +153,45 @@ def late_correction_restatement(
     return history.read().where(DateRange(first=first_date).covers() if first_date else "false")
 
 
+@tuned
+def history_targeted_reload(
+    spark: SparkSession, data_dir: str, clock_date: date = CLOCK_DATE
+) -> DataFrame:
+    """The whole history after reloading only the students who drifted from corrected feeds."""
+    history = _copy_of_history(spark, data_dir)
+    feeds = _copy_of_feeds(spark, data_dir)
+    feeds.merge(CORRECTIONS.read(spark, data_dir))
+    corrected = replace(Inputs.read(spark, data_dir), feeds=feeds.read())
+    revisions.reload_drifted(corrected, history, clock_date)
+    return history.read()
+
+
+@tuned
+def history_metrics_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole history after its frozen day facts were given the metrics of the full snapshot."""
+    history = _copy_of_history(spark, data_dir, DAY_FACTS)
+    revisions.add_metrics(history, PERIODS.read(spark, data_dir), read_calendar(spark, data_dir))
+    return history.read()
+
+
+@tuned
+def policy_trial_load(
+    spark: SparkSession,
+    data_dir: str,
+    rule: str = "share_attended >= 0.5",
+    clock_date: date = CLOCK_DATE,
+) -> DataFrame:
+    """Each student's days present per year if every state took the same presence rule."""
+    folder = scratch_folder(spark, "trial")
+    source = CatalogSource(f"rollbook_trial_{uuid.uuid4().hex}")
+    spark.sql(f"CREATE DATABASE {source.database} LOCATION {literal(folder)}")
+    for table in (CALENDAR, ROSTER, PERIODS, *map(feed_table, DEFAULT_POLICY.states)):
+        table.register(spark, data_dir, source)
+    proposed = Policy(presence_rules=dict.fromkeys(DEFAULT_POLICY.states, rule))
+    trial = HistoryTable(spark, f"{folder}/history", source.table_of("history"), policy=proposed)
+    return revisions.try_policy(source, trial, DEFAULT_POLICY, clock_date)
+
+
 @tuned
 def history_repair_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per site-day before and after the rows left by double inserts were removed."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 
 import pytest
@@ -9,9 +10,10 @@ import pytest
 from rollbook.catalog import QUERIES
 from rollbook.cli import EXIT_WAITING, main
 from rollbook.plans.history import HistoryTable
+from rollbook.sources.inputs import CatalogSource
 from rollbook.streaming.latest import LatestDays
 from tests.messy import WITHOUT_MARKS
-from tests.support import assert_matches_definition
+from tests.support import TABLES, assert_matches_definition
 
 
 def test_importing_history_and_loading_a_day(spark, messy_dir, tmp_path, capsys):
@@ -25,6 +27,24 @@ def test_importing_history_and_loading_a_day(spark, messy_dir, tmp_path, capsys)
     assert_matches_definition(stored, "daily_attendance_load", messy_dir)
 
 
+def test_a_trial_reads_catalog_tables_under_a_policy_and_warns(spark, messy_dir, tmp_path, caplog):
+    spark.sql("CREATE DATABASE sources")
+    for table in TABLES:
+        table.register(spark, messy_dir, CatalogSource("sources", {"student_roster": "pupils"}))
+    rules = dict.fromkeys(["CA", "WA"], "share_attended >= 0.5")
+    policy = tmp_path / "policy.json"
+    policy.write_text(json.dumps({"presence_rules": rules, "unpublished_sites": [2, 3]}))
+
+    source = ["--database", "sources", "--input", "student_roster=pupils"]
+    target = ["--schema", "trial", "--output", f"{tmp_path}/effect"]
+    assert main(["try-policy", *source, *target, "--policy", str(policy)]) == 0
+
+    effect = spark.read.parquet(f"{tmp_path}/effect")
+    assert_matches_definition(effect, "policy_trial_load", messy_dir)
+    assert {row.site_id for row in spark.table("trial.trial_history_latest").collect()} == {1}
+    assert "trial.trial_history_latest will not outlive this job" in caplog.text
+
+
 def test_following_a_folder_takes_each_file_once(spark, messy_dir, tmp_path):
     arrivals = tmp_path / "attendance_history.parquet"
     arrivals.mkdir()
