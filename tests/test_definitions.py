@@ -16,6 +16,9 @@ LONG_RANGE = ["daily_snapshot", "attendance_backfill", "site_day_anomalies", "st
 # These act on intermediate results, which may have no rows.
 STEPWISE = [
     "daily_load_retry",
+    "history_metrics_upgrade",
+    "history_targeted_reload",
+    "identity_merged_absence",
     "late_correction_restatement",
     "period_ytd_listing",
     "stream_period_counts",
@@ -25,8 +28,8 @@ STEPWISE = [
 
 
 @pytest.fixture(scope="module")
-def folders(messy_dir, empty_dir, data_root) -> dict[str, str]:
-    return {"messy": messy_dir, "empty": empty_dir, "school year": str(data_root / "sf0.01")}
+def folders(messy_dir, empty_dir) -> dict[str, str]:
+    return {"messy": messy_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +46,7 @@ def outcomes(request, spark, folders):
     batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
     futures = {}
     for test in request.session.items:
-        if test.module is request.module:
+        if test.module is request.module and "outcomes" in test.fixturenames:
             name, data = test.callspec.params["name"], test.callspec.params["data"]
             pool = streams if name.startswith("stream_") else batches
             futures[name, data] = pool.submit(run, name, data)
@@ -52,10 +55,7 @@ def outcomes(request, spark, folders):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    ("name", "data"),
-    [(name, "messy") for name in DEFINED] + [(name, "school year") for name in LONG_RANGE],
-)
+@pytest.mark.parametrize(("name", "data"), [(name, "messy") for name in DEFINED])
 def test_query_equals_its_definition(outcomes, folders, name, data):
     num_rows = assert_matches_definition(outcomes[name, data].result(), name, folders[data])
     assert num_rows > 0
@@ -64,3 +64,9 @@ def test_query_equals_its_definition(outcomes, folders, name, data):
 @pytest.mark.parametrize(("name", "data"), [(name, "empty") for name in STEPWISE])
 def test_empty_tables_give_no_rows(outcomes, name, data):
     assert outcomes[name, data].result().num_rows == 0
+
+
+@pytest.mark.parametrize("name", LONG_RANGE)
+def test_query_equals_its_definition_over_a_school_year(spark, data_root, name):
+    data_dir = str(data_root / "sf0.01")
+    assert assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir) > 0
