@@ -5,6 +5,10 @@ would outweigh the corpus several times. Here documents are dealt into blocks of
 and a block reports each of its keys once, in packed arrays of about six bytes per key. A key that a
 third of all documents hold thus costs no more than one entry per block, and only the keys that
 turn out to be shared travel back.
+
+A block sends one row per bucket of keys, and buckets multiply with the corpus, so the rows get
+shorter as it grows. From about 100 GB on, raise ``block_bytes`` as far as memory allows: a task
+needs some thirty times a block's size.
 """
 
 from __future__ import annotations
@@ -17,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.expressions import named
 from rollbook.llm import arrays
-from rollbook.llm.corpus import ROW_HASH, TEXT, total_bytes
+from rollbook.llm.corpus import dealt_texts
 
 BLOCK_BYTES = 2 << 20
 _BLOCKS_PER_TASK = 12
@@ -42,7 +45,7 @@ Lookup = Callable[[np.ndarray], SharedKeys]
 
 
 class Blocks:
-    """A corpus dealt into blocks with the columns ``doc_id``, ``text`` and ``row_hash``.
+    """A corpus dealt into blocks with the columns ``doc_id``, ``text``, ``row_hash``, ``lot``.
 
     Membership and order follow from the rows alone, so a task that is run again sees the same
     block. All passes over the blocks within one query read the same shuffle files.
@@ -50,13 +53,11 @@ class Blocks:
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
         cores = documents.sparkSession.sparkContext.defaultParallelism
-        self.num_blocks = max(-(-total_bytes(documents) // block_bytes), cores)
+        texts, size = dealt_texts(documents, block_bytes // 2)
+        self.num_blocks = max(-(-size // block_bytes), cores)
         self.num_tasks = max(self.num_blocks // _BLOCKS_PER_TASK, cores)
-        self._rows = (
-            documents.select(*named(doc_id="bigint(doc_id)", text=TEXT, row_hash=ROW_HASH))
-            .withColumn("block", F.pmod("row_hash", F.lit(self.num_blocks)))
-            .repartition(self.num_tasks, "block")
-        )
+        numbered = texts.withColumn("block", F.pmod("lot", F.lit(self.num_blocks)))
+        self._rows = numbered.repartition(self.num_tasks, "block")
 
     def meet(
         self, notes: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -93,7 +94,7 @@ class Blocks:
 
 
 def _in_order(block: pa.Table) -> pa.Table:
-    return block.sort_by([("row_hash", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+    return block.sort_by([("lot", "ascending"), ("doc_id", "ascending")]).combine_chunks()
 
 
 def _shortened(keys: np.ndarray, num_buckets: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import named
+from rollbook.llm.lots import with_lots
 from rollbook.sources.sizing import sized
 from rollbook.sources.storage import materialize_with
 
@@ -27,9 +28,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def total_bytes(documents: DataFrame) -> int:
-    """The size of a corpus in memory, from which operators derive their numbers of tasks."""
-    return documents.selectExpr(f"sum({ROW_BYTES})").first()[0] or 0
+def dealt_texts(documents: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """Each ``doc_id``, ``text``, ``row_hash`` and ``lot``, and the corpus's size in memory."""
+    texts = documents.select(*named(doc_id="bigint(doc_id)", text=TEXT, row_hash=ROW_HASH))
+    return with_lots(texts, ROW_BYTES, max_bytes)
 
 
 def keep_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:

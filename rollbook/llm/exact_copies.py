@@ -12,21 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import named
-from rollbook.llm.corpus import ROW_BYTES, ROW_HASH, TEXT, WHITE_SPACE, total_bytes
+from rollbook.llm.corpus import ROW_BYTES, WHITE_SPACE, dealt_texts
 from rollbook.sources.sizing import measured
 from rollbook.sources.storage import materialize
 
 _RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 16
 
-# A range key is 16 leading bytes of the content, 8 of its hash and 8 of the row's hash. The first
+# A range key is 16 leading bytes of the content, 8 of its hash and 8 of the row's lot. The first
 # two parts keep equal texts together, and the last two let splitters part texts that start alike.
 _CONTENT_KEY_BYTES = 24
 _KEY_BYTES = 32
 _RANGE_KEY = """concat(
     rpad(content, 16, X'00'),
     unhex(lpad(hex(xxhash64(content)), 16, '0')),
-    unhex(lpad(hex(row_hash), 16, '0')))"""
+    unhex(lpad(hex(lot), 16, '0')))"""
 
 _PREFERENCE = "n_chars DESC, doc_id NULLS LAST, row_hash"
 
@@ -49,10 +49,10 @@ def exact_copies(
     picked holds about 16 keys of 32 bytes per range.
     """
     spark = documents.sparkSession
-    size = total_bytes(documents)
+    texts, size = dealt_texts(documents, range_bytes)
     least = _RANGES_PER_TASK * spark.sparkContext.defaultParallelism
     num_ranges = min(max(size // range_bytes, least), max_ranges)
-    placed = _in_ranges(_normalised(documents), _splitters(documents, size, num_ranges))
+    placed = _in_ranges(_normalised(texts), _splitters(texts, size, num_ranges))
     runs = materialize(_runs(placed.repartition(-(-num_ranges // _RANGES_PER_TASK), "range_id")))
     return runs.join(measured(_joined_runs(runs)), ["range_id", "run"], "left").select(
         "doc_id",
@@ -66,17 +66,19 @@ def exact_copies(
     )
 
 
-def _normalised(documents: DataFrame) -> DataFrame:
-    content = f"binary(regexp_replace({TEXT}, r'[{WHITE_SPACE}]+', ''))"
-    return documents.select(
-        "doc_id", *named(row_hash=ROW_HASH, n_chars=f"length({TEXT})", content=content)
-    ).withColumn("range_key", F.expr(_RANGE_KEY))
+def _normalised(texts: DataFrame) -> DataFrame:
+    content = f"binary(regexp_replace(text, r'[{WHITE_SPACE}]+', ''))"
+    return (
+        texts.select("*", *named(n_chars="length(text)", content=content))
+        .withColumn("range_key", F.expr(_RANGE_KEY))
+        .drop("text", "lot")
+    )
 
 
-def _splitters(documents: DataFrame, size: int, num_ranges: int) -> list[bytes]:
+def _splitters(texts: DataFrame, size: int, num_ranges: int) -> list[bytes]:
     """Keys that cut the corpus into ranges of about equal bytes."""
     chance_per_byte = _SAMPLES_PER_RANGE * num_ranges / max(size, 1)
-    sample = documents.where(F.rand(0) < F.expr(ROW_BYTES) * chance_per_byte)
+    sample = texts.where(F.rand(0) < F.expr(ROW_BYTES) * chance_per_byte)
     keys = sorted(bytes(key) for (key,) in _normalised(sample).select("range_key").collect())
     return keys[:: max(len(keys) // num_ranges, 1)]
 

@@ -13,12 +13,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import named
 from rollbook.llm import arrays
+from rollbook.llm.lots import with_lots
 from rollbook.llm.tokens import TextEncoder
-from rollbook.sources.storage import materialize_with
+from rollbook.sources.storage import materialize
 
 # The more text is tokenised at once, the larger the share of its words that are repeats.
 _TOKENISED_BYTES = 4 << 20
@@ -77,13 +77,10 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, pool_size: int = 819
     along, except that those two names are replaced. Ties are broken by a hash of the row, so the
     result does not depend on order or partitioning. Sequence ids are unique but not consecutive.
     """
-    stored, num_pieces = materialize_with(
-        pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS piece"), "count(*)"
-    )
+    stored = materialize(pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS piece"))
+    dealt, num_pieces = with_lots(stored, load="1", max_load=pool_size // 64)
     num_pools = max(round(num_pieces / pool_size), 1)
-    pooled = stored.selectExpr(
-        "piece", "bigint(piece.length) AS length", "xxhash64(piece) AS lot"
-    ).withColumn("pool", F.pmod("lot", F.lit(num_pools)))
+    pooled = dealt.select("*", *named(length="piece.length", pool=f"pmod(lot, {num_pools})"))
 
     def place(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("lot")

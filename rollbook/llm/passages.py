@@ -147,7 +147,7 @@ def _fragments(
     firsts, ends = _united(arrays.owners_of(alike), starts, ends)
     starts, spread, homes = starts[firsts], spread[shared[firsts]], found.homes[shared[firsts]]
     rows = np.searchsorted(offsets, starts, "right") - 1
-    salts = arrays.scramble(block["row_hash"].to_numpy()[rows] + starts).view(np.int64) % spread
+    salts = arrays.scramble(block["lot"].to_numpy()[rows] + starts).view(np.int64) % spread
     families = arrays.scramble(arrays.scramble(homes).view(np.int64) + salts).view(np.int64)
     sizes = ends - starts
     return pa.table(

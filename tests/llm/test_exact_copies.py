@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from rollbook.llm import exact_copies as module
-from rollbook.llm.corpus import keep_rows, total_bytes
+from rollbook.llm.corpus import dealt_texts, keep_rows
 from rollbook.llm.exact_copies import exact_copies
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import in_order, physical_plan, rows_of
@@ -47,10 +47,10 @@ def test_groups_match_and_one_whole_row_of_each_stays(spark, rows):
     assert rows_of(kept, "doc_id", "kept") == [(row[0], "clash") for row in expected if row[3]]
 
 
-def test_splitters_spread_a_large_group_of_copies(spark, rows):
-    corpus = documents(spark, rows[:600])
-    splitters = module._splitters(corpus, total_bytes(corpus), num_ranges=40)
-    placed = module._in_ranges(module._normalised(corpus), splitters)
+def test_splitters_spread_copies_and_repeated_rows(spark, rows):
+    texts, size = dealt_texts(documents(spark, rows[:600] + rows[:1] * 300), max_bytes=1000)
+    splitters = module._splitters(texts, size, num_ranges=60)
+    placed = module._in_ranges(module._normalised(texts), splitters)
     assert max(count for _, count in placed.groupBy("range_id").count().collect()) < 100
 
 

@@ -57,7 +57,8 @@ def rows():
         start, own = chance.randrange(3000), prose(chance, chance.randrange(20))
         borrowed = long_text[start : start + chance.choice([30, 46, 47, 48, 49, 50, 200])]
         texts.append("".join(chance.sample([own, own, borrowed, common, chance.choice("xyz")], 3)))
-    return [*zip(chance.sample(range(1000), len(texts)), texts), *ODD_ROWS, (None, common)]
+    ids = chance.sample(range(1000), len(texts))
+    return [*zip(ids, texts), *ODD_ROWS, *[(None, common)] * 200]
 
 
 @pytest.mark.parametrize(
