@@ -20,6 +20,8 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # First bytes of everything that Unicode counts as white space, in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _FIRST_LEAD_BEYOND_LATIN = 0xC9
+# Beyond this, the time that tiktoken takes for a word can grow with the square of its length.
+_LONGEST_USUAL_WORD = 256
 _SEPARATOR, _SEPARATOR_ID = "\uffff", 2**32 - 2
 
 
@@ -59,7 +61,8 @@ class TextEncoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         letters, offsets = arrays.unpack(words)
         unusual_letters = np.flatnonzero(self._is_unusual[letters])
-        is_usual = (np.diff(np.searchsorted(unusual_letters, offsets)) == 0) & bool(self._merger)
+        is_latin = np.diff(np.searchsorted(unusual_letters, offsets)) == 0
+        is_usual = is_latin & (np.diff(offsets) <= _LONGEST_USUAL_WORD) & bool(self._merger)
         parts = [self._merged(words.filter(is_usual)), self._tokenised(words.filter(~is_usual))]
         places = np.where(is_usual, np.cumsum(is_usual), is_usual.sum() + np.cumsum(~is_usual))
         return pa.concat_arrays(parts).take(places - 1)

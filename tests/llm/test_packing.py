@@ -26,6 +26,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
     parts += ["<|endoftext|>", "\u2003", "\u3000", "\u00a0", "\u0085", "\uffff"] * 15
     parts += ["字", "я", "🙂"] * 15
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(3000)]
+    texts += ["ab" * 50_000, " " * 50_000 + "a"]
     ids, offsets = TextEncoder(path.read_text(encoding="utf-8")).encode(pa.array(texts))
     expected = Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [e.ids for e in expected]
