@@ -15,7 +15,7 @@ from rollbook.llm.mixing import cycling_weights, mixed_documents, plan_mix
 from rollbook.llm.near_copies import near_copies
 from rollbook.llm.packing import pack_pieces, token_pieces
 from rollbook.llm.queries import default_tokenizer_file, quality_model
-from rollbook.sources.storage import materialize
+from rollbook.sources.storage import scratch_folder, scratch_scope
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +59,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last_stage) = STAGES
+    for name, stage in earlier:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.schema(docs.schema).parquet(folder)
+    return last_stage(spark, docs, sf_dir)
