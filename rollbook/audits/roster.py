@@ -131,7 +131,8 @@ def successive_ids(roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
         identity_clusters(roster, policy).where("cluster_size > 1"), "count(*)"
     )
     rows = roster.join(sized(linked, num_linked), "student_id", "left_semi")
-    chains = connected_components(_successions(rows, policy)).withColumnRenamed("node", "student_id")
+    successions = _successions(rows, policy)
+    chains = connected_components(successions).withColumnRenamed("node", "student_id")
     members = materialize(
         linked.join(chains, "student_id", "left").withColumns(
             assigned(component="coalesce(component, student_id)")
