@@ -18,6 +18,7 @@ from rollbook.llm import arrays
 from rollbook.sources.sizing import sized
 
 NUM_STATISTICS = 12
+_NUM_LENGTH_CLASSES = 10
 
 # Kinds of character whose frequency per word is measured: capitals, digits, symbols, punctuation.
 _CHARACTER_KINDS = (
@@ -80,13 +81,28 @@ def _slice_statistics(texts: pa.Array) -> np.ndarray:
 
 
 class _Gaussian(NamedTuple):
+    """A class, with one factored covariance for texts of 1, 2, 4, ... words.
+
+    The root of a rate over ``n`` words has a sampling variance of about ``1 / 4n``. Allowing for it
+    keeps very short texts from looking like outliers.
+    """
+
     mean: np.ndarray
-    whitener: np.ndarray  # the inverse of the covariance's Cholesky factor
-    log_weight: float  # log prior, less half the covariance's log determinant
+    whiteners: np.ndarray  # the inverses of the Cholesky factors
+    log_weights: np.ndarray  # log prior, less half the covariance's log determinant
+
+    @classmethod
+    def of(cls, mean: np.ndarray, covariance: np.ndarray, prior: float) -> _Gaussian:
+        noise = 0.25 / 2 ** np.arange(_NUM_LENGTH_CLASSES)[:, None, None] * np.eye(len(mean))
+        factors = np.linalg.cholesky(covariance + noise)
+        log_volumes = np.log(np.linalg.diagonal(factors)).sum(axis=1)
+        return cls(mean, np.linalg.inv(factors), np.log(prior) - log_volumes)
 
     def log_density(self, points: np.ndarray) -> np.ndarray:
-        whitened = np.einsum("ij,nj->ni", self.whitener, points - self.mean)
-        return self.log_weight - 0.5 * np.square(whitened).sum(axis=1)
+        doublings = (points[:, 0] / np.log(2) - 0.5).astype(int)
+        length_class = np.minimum(doublings, _NUM_LENGTH_CLASSES - 1)
+        whitened = np.einsum("nij,nj->ni", self.whiteners[length_class], points - self.mean)
+        return self.log_weights[length_class] - 0.5 * np.square(whitened).sum(axis=1)
 
 
 class QualityModel(NamedTuple):
@@ -118,12 +134,12 @@ def fit_quality(
     *,
     max_labels: int = 50_000,
     pooling: float = 0.05,
-    shrinkage: float = 0.05,
+    shrinkage: float = 0.3,
 ) -> QualityModel:
     """Fit the discriminant to the documents that ``labels`` (``doc_id``, ``quality``) marks.
 
     At most ``max_labels`` labels are used, picked by a hash of their id. Each class covariance is
-    moved by ``pooling`` towards that of all examples, and by ``shrinkage`` towards its diagonal.
+    moved by ``pooling`` towards that of all examples, and by ``shrinkage`` towards a diagonal one.
 
     Labels other than 0 and 1, with a null id or without a document are ignored. A repeated label
     counts once, and a document labelled both ways counts in both classes. A class without examples
@@ -146,14 +162,15 @@ def fit_quality(
     overall = moments.sum(axis=0)
     _, spread = _mean_and_covariance(overall)
     # The small constant keeps statistics that never vary from making a covariance singular.
-    diagonal = np.diag(np.diag(spread) + 1e-3)
+    units = np.diag(spread) + 1e-3
     classes = []
     for own in moments:
         mean, covariance = _mean_and_covariance(own if own[0, 0] else overall)
         covariance = (1 - pooling) * covariance + pooling * spread
-        factor = np.linalg.cholesky((1 - shrinkage) * covariance + shrinkage * diagonal)
-        log_weight = np.log(own[0, 0] + 1) - np.log(np.diag(factor)).sum()
-        classes.append(_Gaussian(mean, np.linalg.inv(factor), float(log_weight)))
+        # A class that varies much is also given more room in directions not seen in training.
+        diagonal = np.diag(units) * np.mean((np.diag(covariance) + 1e-3) / units)
+        covariance = (1 - shrinkage) * covariance + shrinkage * diagonal
+        classes.append(_Gaussian.of(mean, covariance, prior=own[0, 0] + 1))
     return QualityModel(*classes)
 
 
@@ -162,6 +179,8 @@ def _partial_moments(batches):
     moments = np.zeros((2, NUM_STATISTICS + 1, NUM_STATISTICS + 1))
     for batch in batches:
         points = np.insert(text_statistics(batch["text"]), 0, 1, axis=1)
+        # On this grid the sums are exact, so a fit does not depend on the order of the rows.
+        points = np.round(points * 4096) / 4096
         for label in (0, 1):
             members = points[batch["quality"].to_numpy() == label]
             moments[label] += members.T @ members
