@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, get_type_hints
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -21,11 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rollbook.llm.text_blocks import Block, text_blocks
 
+_ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
 _BLOCKS_TYPE = pa.list_(
-    pa.struct(
-        [("text", pa.string()), ("words", pa.int32()), ("link_density", pa.float64())]
-        + [(flag, pa.bool_()) for flag in Block._fields[3:]]
-    )
+    pa.struct({name: _ARROW_TYPES[kind] for name, kind in get_type_hints(Block).items()})
 )
 
 # The features of ``block``, which is number ``i`` of a page's ``blocks``.
@@ -62,7 +60,7 @@ class MainTextModel(NamedTuple):
         )
 
 
-def fit_main_text(labelled: DataFrame, *, max_depth: int = 8) -> MainTextModel:
+def fit_main_text(labelled: DataFrame, *, max_depth: int = 10) -> MainTextModel:
     """Train on pages (``html``) whose content blocks are the lines of ``main_text``.
 
     A null ``main_text`` means that the page has no content. Raises ``ValueError`` if the pages hold
@@ -80,7 +78,7 @@ def fit_main_text(labelled: DataFrame, *, max_depth: int = 8) -> MainTextModel:
     try:
         if not examples.count():
             raise ValueError("the labelled pages hold no text to learn from")
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=5, seed=0)
+        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, seed=0)
         tree = learner.fit(examples)
     finally:
         examples.unpersist()

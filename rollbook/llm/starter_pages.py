@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
-def starter_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
     """``count`` pages as ``html`` and the ``main_text`` that should be extracted."""
     chance = random.Random(seed)
     html, main_text = zip(*(_PageWriter(chance).page() for _ in range(count)))
@@ -23,14 +23,15 @@ def starter_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataF
 class _PageWriter:
     def __init__(self, chance: random.Random):
         self._chance = chance
-        self._marks_furniture = chance.random() < 0.7
-        self._marks_article = chance.random() < 0.65
+        self._marks_furniture = chance.random() < 0.6
+        self._marks_article = chance.random() < 0.5
         self._content: list[str] = []
 
     def page(self) -> tuple[str, str]:
         before = self._some(self._masthead, self._menu, self._notice, self._advert, self._sidebar)
         article = self._article()
         after = self._some(self._comments, self._sidebar, self._advert, self._form, self._footer)
+        before, after = (part if self._chance.random() < 0.85 else "" for part in (before, after))
         return f"<html><body>{before}{article}{after}</body></html>", "\n".join(self._content)
 
     def _some(self, *parts) -> str:
@@ -52,7 +53,15 @@ class _PageWriter:
         words = self._words(least, most).split()
         self._content.append(" ".join(words))
         linked = self._chance.randint(0, min(len(words) // 2, 6)) * (self._chance.random() < 0.25)
-        return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
+        link, rest = " ".join(words[:linked]), " ".join(words[linked:])
+        return f'<{tag}><a href="/">{link}</a> {rest}</{tag}>'
+
+    def _passage(self) -> str:
+        shapes = [("p", 15, 250), ("p", 1, 30), ("h2", 1, 8), ("div", 1, 150), ("li", 1, 25)]
+        (shape,) = self._chance.choices(shapes, [6, 3, 1, 2, 1])
+        if shape[0] == "li":
+            return f"<ul>{''.join(self._text(*shape) for _ in range(3))}</ul>"
+        return self._text(*shape)
 
     def _article(self) -> str:
         if self._chance.random() < 0.04:
@@ -60,15 +69,17 @@ class _PageWriter:
         parts = [self._text("h1", 1, 16)] if self._chance.random() < 0.85 else []
         if parts and self._marks_article and self._chance.random() < 0.25:
             parts = [f"<header>{parts[0]}<div>{self._words(2, 6)}</div></header>"]
-        shapes = [("p", 15, 250), ("p", 1, 30), ("h2", 1, 8), ("li", 2, 25), ("div", 8, 150)]
-        for _ in range(self._chance.randint(1, 12)):
-            parts.append(self._text(*self._chance.choices(shapes, [6, 3, 1, 1, 2])[0]))
-            if self._chance.random() < 0.06:
+        wrapper = self._chance.choice(["{}", "{}", "{}", "<section>{}</section>"])
+        for _ in range(self._chance.choice([1, 2, 3, 5, 8, 13])):
+            parts.append(wrapper.format(self._passage()))
+            if self._chance.random() < 0.12:
                 inserts = [self._advert, self._form, self._comments] * self._marks_furniture
                 parts.append(self._chance.choice([self._menu, *inserts])())
-        body = "".join(parts)
+        nested = f"{parts[0]}<div>{''.join(parts[1:])}</div>"
+        body = nested if self._chance.random() < 0.25 else "".join(parts)
         marked = [f"<article>{body}</article>", f'<div class="post">{body}</div>']
-        return self._chance.choice(marked) if self._marks_article else f"<div>{body}</div>"
+        unmarked = [f"<div>{body}</div>"] * 4 + [body]
+        return self._chance.choice(marked if self._marks_article else unmarked)
 
     def _furniture(self, name: str, body: str) -> str:
         return f'<div class="{name if self._marks_furniture else "box"}">{body}</div>'
@@ -90,18 +101,21 @@ class _PageWriter:
         return self._furniture("advert", self._chance.choice([self._words, self._link])(3, 20))
 
     def _sidebar(self) -> str:
-        blurb = f"<p>{self._words(10, 80)}</p>" * self._marks_furniture
-        return self._furniture("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(2, 10)}{blurb}")
+        heading, blurb = f"<h3>{self._words(1, 3)}</h3>", f"<p>{self._words(10, 80)}</p>"
+        return self._furniture("sidebar", heading + self._links(2, 10) + self._some(lambda: blurb))
 
     def _comments(self) -> str:
         posts = (
             f"<div>{self._link(1, 2)} {self._words(1, 4)}</div><p>{self._words(4, 120)}</p>"
             for _ in range(self._chance.randint(1, 3))
         )
-        return self._furniture("comments", f"<h3>{self._words(1, 2)}</h3>{''.join(posts)}")
+        heading = self._some(lambda: f"<h3>{self._words(1, 6)}</h3>")
+        return self._furniture("comments", heading + "".join(posts))
 
     def _form(self) -> str:
         return f"<form><p>{self._words(3, 25)}</p><label>{self._words(1, 2)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._furniture("footer", f"{self._some(self._menu)}<div>{self._words(3, 25)}</div>")
+        tag = self._chance.choice(["p", "div"])
+        small_print = f"<{tag}>{self._words(3, 40)}</{tag}>"
+        return self._furniture("footer", self._some(self._menu) + small_print)

@@ -20,9 +20,10 @@ _UNSEEN = set(
 )
 _SELF_CLOSING = set("a dd dt li option td th tr".split())
 
-# Element names, and words in a class, id or role, by which pages mark their parts.
-_ARTICLE_TAGS = {"article", "main"}
-_ARTICLE_WORDS = set("article content entry main post story".split())
+# Element names, and words in a class, id or role, by which pages mark their parts. The marks of an
+# article come with how closely they tend to fit it.
+_ARTICLE_TAGS = {"main": 2, "article": 4}
+_ARTICLE_WORDS = {"content": 1, "main": 1, "article": 3, "entry": 3, "post": 3, "story": 3}
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
@@ -32,6 +33,7 @@ _FURNITURE_WORDS = set(
     " social sponsor sponsored subscribe toolbar widget".split()
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_COMMENTS_HEADING = re.compile(r"(?i)(\w+ )?(comments?|replies|responses)[\W\d]*|leave a \w+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -47,6 +49,8 @@ class Block(NamedTuple):
     is_title: bool
     is_paragraph: bool
     follows_title: bool
+    with_title: bool  # inside the smallest element that holds the page's title and some text
+    sibling_share: float  # how much of the page's plain text this block and its siblings hold
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -54,23 +58,34 @@ def text_blocks(html: str) -> list[Block]:
     reader = _Reader()
     reader.feed(html)
     reader.close()
-    found = reader.blocks
-    # A marked <article> or <main> outranks a container that merely has a suggestive class.
-    level = max((place.article_level for *_, place, _ in found if not place.in_furniture), default=0)
-    return [
-        Block(
-            text,
-            words,
-            link_density,
-            place.in_furniture,
-            0 < level <= place.article_level,
-            place.article_level < level,
-            place.container == "h1",
-            place.container == "p",
-            follows_title,
+    _settle_furniture(reader.elements, reader.runs)
+    titles = [run for run in reader.runs if run.place.tag == "h1"]
+    title = max(titles, key=lambda run: (not run.place.in_furniture, run.unlinked), default=None)
+    plain = [run for run in reader.runs if not run.place.in_furniture]
+    level = _article_level(plain, title)
+    plain = [run for run in plain if run.place.article_level >= level]
+    section, by_parent = _title_section(reader.elements, plain, title), Counter()
+    for run in plain:
+        by_parent[run.place.parent] += run.unlinked
+
+    blocks, follows_title, total = [], False, max(by_parent.total(), 1)
+    for run in reader.runs:
+        follows_title |= run is title
+        block = Block(
+            run.text,
+            run.words,
+            link_density=1 - run.unlinked / run.words,
+            in_furniture=run.place.in_furniture,
+            in_article=0 < level <= run.place.article_level,
+            beside_article=run.place.article_level < level,
+            is_title=run is title,
+            is_paragraph=run.place.tag == "p",
+            follows_title=follows_title,
+            with_title=run.place in section,
+            sibling_share=by_parent[run.place.parent] / total,
         )
-        for text, words, link_density, place, follows_title in found
-    ]
+        blocks.append(block)
+    return blocks
 
 
 class _Element:
@@ -79,36 +94,47 @@ class _Element:
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None):
         hints = set()
         if attributes and tag not in _INLINE and tag not in ("html", "body"):
-            names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-            hints = {part.lower() for part in _NAME_PARTS.findall(names)}
-        self.tag, self.parent = tag, parent
-        self.container = parent.container if parent and tag in _INLINE else tag
+            names = (attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+            hints = {part.lower() for part in _NAME_PARTS.findall(" ".join(names))}
+        self.tag = tag
+        self.parent = parent.container if parent else None
+        self.container = self.parent if tag in _INLINE else self
         self.is_link = tag == "a" and "href" in attributes
         self.is_unseen = (
             tag in _UNSEEN
             or "hidden" in attributes
             or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         )
-        self.article_level = 2 if tag in _ARTICLE_TAGS else int(bool(hints & _ARTICLE_WORDS))
+        levels = [_ARTICLE_TAGS.get(tag, 0), *(_ARTICLE_WORDS.get(hint, 0) for hint in hints)]
+        self.article_level = max(levels)
         self.in_furniture = tag in _FURNITURE_TAGS or bool(hints & _FURNITURE_WORDS)
-        self.words, self.holds_title = 0, tag in ("h1", "main")
+        self.comments_began = False
         if parent:
             self.is_link |= parent.is_link
             self.is_unseen |= parent.is_unseen
+            self.in_furniture |= self.parent.comments_began
             self.article_level = max(self.article_level, parent.article_level)
 
 
+class _Run(NamedTuple):
+    text: str
+    words: int
+    unlinked: int
+    place: _Element
+
+
 class _Reader(HTMLParser):
+    """Collects the ``runs`` of text and, parents first, the ``elements`` that break lines."""
+
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[str, int, float, _Element, bool]] = []
-        self._open = [_Element("", {}, None)]
-        self._elements = self._open.copy()
-        self._num_open = Counter()
-        self._pieces, self._linked, self._place, self._saw_title = [], 0, None, False
+        self.runs: list[_Run] = []
+        self.elements = [_Element("", {}, None)]
+        self._open, self._num_open = self.elements.copy(), Counter()
+        self._pieces, self._linked, self._place = [], 0, None
 
     def handle_starttag(self, tag, attrs):
-        if tag not in _INLINE and not self._open[-1].is_unseen:
+        if tag not in _INLINE and not self._open[-1].is_unseen or tag == self._open[-1].tag == "p":
             self.handle_endtag("p")
         if tag in _SELF_CLOSING and self._open[-1].tag == tag:
             self.handle_endtag(tag)
@@ -116,12 +142,13 @@ class _Reader(HTMLParser):
             self.handle_data(" ")
         if tag not in _VOID:
             self._open.append(_Element(tag, dict(attrs), self._open[-1]))
-            self._elements.append(self._open[-1])
             self._num_open[tag] += 1
+            if tag not in _INLINE:
+                self.elements.append(self._open[-1])
 
     def handle_endtag(self, tag):
         if tag not in _INLINE and not self._open[-1].is_unseen:
-            self._end_block()
+            self._end_run()
         while self._num_open[tag]:
             closed = self._open.pop().tag
             self._num_open[closed] -= 1
@@ -129,11 +156,11 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data):
-        place = self._open[-1]
-        if not place.is_unseen:
+        inner = self._open[-1]
+        if not inner.is_unseen:
             self._pieces.append(data)
-            self._place = self._place or place
-            self._linked += len(data.split()) if place.is_link else 0
+            self._place = self._place or inner.container
+            self._linked += len(data.split()) if inner.is_link else 0
 
     def parse_marked_section(self, i, report=1):
         # Browsers read "<![...>" as a comment, where the base class may raise an error.
@@ -141,23 +168,61 @@ class _Reader(HTMLParser):
 
     def close(self):
         super().close()
-        self._end_block()
-        page, *inner = self._elements
-        for element in reversed(inner):
-            element.parent.words += element.words
-            element.parent.holds_title |= element.holds_title
-        for element in inner:
-            # What holds the title and most of the text is a wrapper, whatever it is called.
-            is_wrapper = element.holds_title and 2 * element.words > page.words
-            is_own = element.in_furniture and (element.tag == "header" or not is_wrapper)
-            element.in_furniture = is_own or element.parent.in_furniture
-
-    def _end_block(self):
+        self._end_run()
+
+    def _end_run(self):
         if words := "".join(self._pieces).split():
-            self._place.words += len(words)
-            self._saw_title |= self._place.container == "h1"
-            link_density = min(self._linked / len(words), 1.0)
-            self.blocks.append(
-                (" ".join(words), len(words), link_density, self._place, self._saw_title)
-            )
+            text, place = " ".join(words), self._place
+            self.runs.append(_Run(text, len(words), max(len(words) - self._linked, 0), place))
+            if place.tag in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
+                place.in_furniture = place.parent.comments_began = True
         self._pieces, self._linked, self._place = [], 0, None
+
+
+def _words_within(elements: list[_Element], runs: list[_Run]) -> Counter:
+    totals = Counter()
+    for run in runs:
+        totals[run.place] += run.unlinked
+    for element in reversed(elements):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _settle_furniture(elements: list[_Element], runs: list[_Run]) -> None:
+    """Pass the mark of furniture inwards, except from what holds a title and most of the text."""
+    words = _words_within(elements, runs)
+    title_words = _words_within(elements, [run for run in runs if run.place.tag == "h1"])
+    for element in elements[1:]:
+        is_large = element.tag in _ARTICLE_TAGS or 2 * words[element] > words[elements[0]]
+        is_wrapper = is_large and title_words[element] and element.tag != "header"
+        is_marked = element.in_furniture and not is_wrapper
+        element.in_furniture = is_marked or element.parent.in_furniture
+
+
+def _title_section(elements: list[_Element], plain: list[_Run], title: _Run | None) -> set:
+    """All within the nearest element around the title that has a tenth of the other plain text.
+
+    Without a title, it is the nearest around the longest block that has most of the plain text.
+    """
+    words = _words_within(elements, [run for run in plain if run is not title])
+    anchor = title or max(plain, key=lambda run: run.unlinked, default=None)
+    top = anchor and anchor.place.parent or elements[0]
+    while (10 if title else 2) * words[top] < words[elements[0]]:
+        top = top.parent
+    section = {top}
+    for element in elements:
+        if element.parent in section:
+            section.add(element)
+    return section
+
+
+def _article_level(plain: list[_Run], title: _Run | None) -> int:
+    """The closest kind of mark around a fifth of the plain text, or the title's own article."""
+    if title and title.place.article_level == _ARTICLE_TAGS["article"]:
+        return title.place.article_level
+    total, marked = sum(run.unlinked for run in plain), 0
+    for run in sorted(plain, key=lambda run: -run.place.article_level):
+        marked += run.unlinked
+        if 5 * marked >= total:
+            return run.place.article_level
+    return 0

@@ -23,15 +23,30 @@ PAGES = {
     <form><label>Your address</label></form><footer>&copy; The Daily</footer>""": (
         f"Flood & after\n{STORY}\nOk.\nCafés reopen — soon enough."
     ),
-    f"""<form><div class="with-sidebar"><div class="cookie-notice">We use cookies on this site.</div>
+    f"""<form><div class="with-sidebar"><div class="cookie-notice">We use cookies here.</div>
     <div class="postBody"><h1>Flood</h1><div>{STORY}</div><ul><li>Stay dry<li>Stay home</ul></div>
-    <div class="sidebar"><p>About us: a paper for the valley since long ago.</p></div></div></form>""": (
+    <div class="sidebar"><p>About us: a paper for the valley.</p></div></div></form>""": (
         f"Flood\n{STORY}\nStay dry\nStay home"
     ),
     f"""<div><ul>{MENU}</ul></div><div><h1>Flood hits the old town</h1><p>{STORY}</p><p>{STORY}</p>
     </div><div><ul>{MENU}</ul><div>All rights reserved</div></div>""": (
         f"Flood hits the old town\n{STORY}\n{STORY}"
     ),
+    f"""<div class="c1"><p>This site uses cookies, and by reading on you agree to that.</p></div>
+    <div class="c2"><ul>{MENU}</ul></div><div class="c3"><h1>Flood</h1><p>{STORY}</p><p>Yes.</p>
+    <h2>What next</h2><p>{STORY}</p><p>The end.</p></div>
+    <div class="c4"><div><a href="/u">reader</a><p>{STORY}?</p></div>
+    <div><a href="/v">another</a><p>{STORY}!</p></div></div><div><p>The Daily, all rights</p></div>
+    """: f"Flood\n{STORY}\nYes.\nWhat next\n{STORY}\nThe end.",
+    f"""<table><tr><td><ul>{MENU}</ul><td><h1>Flood</h1><p>{STORY}<p>See <a href="/m">the map</a> of
+    the streets that are closed.<h3>2 Comments</h3><p>{STORY}!<p>Awful.</table>""": (
+        f"Flood\n{STORY}\nSee the map of the streets that are closed."
+    ),
+    f"""<main><article class="has-comments"><header><h1>Flood</h1></header><p>Short.</p>
+    <div class="share"><a href="/s">Share</a></div></article><div><p>{STORY}</p></div></main>""": (
+        "Flood\nShort."
+    ),
+    f"<h1>Flood</h1><p>{STORY}</p><p>The end.</p>": f"Flood\n{STORY}\nThe end.",
     "<article>" + f"<p>{STORY}" * 3000: "\n".join([STORY] * 3000),
     f"<nav><ul>{MENU}</ul></nav>": "",
     "": "",
@@ -49,7 +64,8 @@ def pages(spark, rows):
 
 
 def test_hand_written_pages_each_given_twice(spark, model):
-    result = model.extract(pages(spark, [(n or None, html, "old") for n, html in enumerate(PAGES)] * 2))
+    rows = [(n or None, html, "old") for n, html in enumerate(PAGES)]
+    result = model.extract(pages(spark, rows * 2))
     expected = [(n or None, text, len(text), "clash") for n, text in enumerate(PAGES.values())]
     assert result.select("page_id", "text", "n_chars", "block").collect() == expected * 2
     assert model.extract(pages(spark, [])).count() == 0
