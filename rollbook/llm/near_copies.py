@@ -32,7 +32,8 @@ from rollbook.llm.parity_sketches import (
     spanning_links,
 )
 from rollbook.operators.components import connected_components
-from rollbook.sources.storage import materialize
+from rollbook.sources.sizing import measured, sized
+from rollbook.sources.storage import materialize, materialize_with
 
 
 def near_copies(
@@ -75,7 +76,7 @@ def near_copies(
     )
     rank = "struct(doc_id IS NULL AS is_nameless, doc_id, row_hash)"
     firsts = grouped.groupBy("component").agg(*named(first=f"min({rank})"))
-    linked = grouped.join(firsts, "component").select(
+    linked = grouped.join(measured(firsts), "component").select(
         "doc_id",
         "n_shingles",
         *named(component_id="first.doc_id", kept=f"first <=> {rank}"),
@@ -137,7 +138,7 @@ def _meetings(candidates: DataFrame) -> DataFrame:
         .agg(*named(leader="max(struct(typicality, set_id, n_shingles))", num_sets="count(*)"))
         .where("num_sets > 1")
     )
-    return visits.join(leaders, "home").select("home", "set_id", "n_shingles", "leader")
+    return visits.join(measured(leaders), "home").select("home", "set_id", "n_shingles", "leader")
 
 
 def _around_leaders(meetings: DataFrame) -> DataFrame:
@@ -169,7 +170,7 @@ def _unsettled(meetings: DataFrame, stars: DataFrame) -> DataFrame:
             ),
         )
     )
-    mixed_homes = starred.where("star != arena").select("home").distinct()
+    mixed_homes = measured(starred.where("star != arena").select("home").distinct())
     members = starred.join(mixed_homes, "home", "left_semi").drop("home").distinct()
     return members.withColumn("is_probe", F.expr("star != arena"))
 
@@ -187,14 +188,15 @@ def _seats(members: DataFrame, tile_shingles: int) -> DataFrame:
             load="sum(n_shingles)",
         )
     )
-    num_bundles = (grids.selectExpr("sum(load * num_rows)").first()[0] or 0) // tile_shingles + 1
+    grids, num_arenas, load = materialize_with(grids, "count(*)", "sum(load * num_rows)")
+    num_bundles = (load or 0) // tile_shingles + 1
     own_row, own_column = "pmod(xxhash64(set_id), num_rows)", "pmod(xxhash64(set_id), num_columns)"
     tiles = f"""array_union(
         transform(sequence(0, num_rows - 1), r -> r * num_columns + {own_column}),
         IF(is_probe,
            transform(sequence(0, num_columns - 1), c -> {own_row} * num_columns + c), array()))"""
     return (
-        members.join(grids, "arena")
+        members.join(sized(grids, num_arenas), "arena")
         .withColumn("place", F.explode(F.expr(tiles)))
         .select(
             "set_id",
