@@ -12,13 +12,14 @@ of bounded size that return no more than a spanning forest.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import named
@@ -27,6 +28,7 @@ from rollbook.llm.census import BLOCK_BYTES, Blocks, Lookup
 from rollbook.llm.parity_sketches import (
     ShingleSets,
     band_sketches,
+    link_weights,
     meeting_places,
     shingle_sets,
     spanning_links,
@@ -41,6 +43,7 @@ def near_copies(
     *,
     width: int = 5,
     percent: int = 80,
+    count_links: bool = False,
     block_bytes: int = BLOCK_BYTES,
     tile_shingles: int = 200_000,
 ) -> DataFrame:
@@ -50,7 +53,9 @@ def near_copies(
     text is one shingle. Shingles are compared as 64-bit hashes, and no candidate is ever skipped.
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     reachable by links), whether the row is that first one and so ``kept``, and the ``row_hash``
-    that :func:`~rollbook.llm.corpus.keep_rows` needs.
+    that :func:`~rollbook.llm.corpus.keep_rows` needs. ``count_links`` adds ``n_links``, the number
+    of other rows that are similar to a row. That does take a comparison of all distinct sets of a
+    component with each other, though in bounded tiles that return only counts.
 
     A null, empty or blank text has no shingles and links with nothing. A similarity of exactly
     ``percent`` links. Each row is judged by its own text, also where ids repeat, and repeated rows
@@ -72,20 +77,24 @@ def near_copies(
     components = connected_components(stars.unionByName(bridges))
 
     grouped = candidates.join(components, F.expr("set_id = node"), "left").select(
-        "doc_id", "n_shingles", "row_hash", F.coalesce("component", "set_id").alias("component")
+        "doc_id", "n_shingles", "row_hash", "set_id", *named(component="nvl(component, set_id)")
     )
+    alone, extra = rows.where("set_id IS NULL"), ["row_hash"]
+    if count_links:
+        counts = _link_counts(grouped, texts, width, percent, tile_shingles)
+        grouped = grouped.join(measured(counts), "set_id")
+        alone, extra = alone.withColumn("n_links", F.lit(0)), ["n_links", *extra]
     rank = "struct(doc_id IS NULL AS is_nameless, doc_id, row_hash)"
     firsts = grouped.groupBy("component").agg(*named(first=f"min({rank})"))
     linked = grouped.join(measured(firsts), "component").select(
         "doc_id",
         "n_shingles",
         *named(component_id="first.doc_id", kept=f"first <=> {rank}"),
-        "row_hash",
+        *extra,
     )
-    alone = rows.where("set_id IS NULL").select(
-        "doc_id", "n_shingles", *named(component_id="doc_id", kept="true"), "row_hash"
+    return linked.unionByName(
+        alone.select("doc_id", "n_shingles", *named(component_id="doc_id", kept="true"), *extra)
     )
-    return linked.unionByName(alone)
 
 
 def _sketch_join(blocks: Blocks, width: int, percent: int) -> DataFrame:
@@ -199,8 +208,7 @@ def _seats(members: DataFrame, tile_shingles: int) -> DataFrame:
         members.join(sized(grids, num_arenas), "arena")
         .withColumn("place", F.explode(F.expr(tiles)))
         .select(
-            "set_id",
-            "star",
+            *members.drop("arena", "n_shingles", "is_probe").columns,
             *named(
                 tile="xxhash64(arena, place)",
                 bundle=f"pmod(xxhash64(arena, place), {num_bundles})",
@@ -211,27 +219,57 @@ def _seats(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
+def _bundles(seats: DataFrame, texts: DataFrame) -> GroupedData:
+    """The seats by bundle, each with one text that has its set."""
+    needed = texts.join(seats, "set_id", "left_semi").dropDuplicates(["set_id"])
+    return seats.join(needed, "set_id").groupBy("bundle")
+
+
+def _tiles(bundle: pa.Table, width: int) -> Iterator[tuple[dict[str, np.ndarray], ShingleSets]]:
+    """Each tile of a bundle as the columns of its seats, and their sets."""
+    bundle = bundle.sort_by([("tile", "ascending"), ("set_id", "ascending")])
+    hashes, offsets = shingle_sets(bundle["text"], width)
+    columns = {name: bundle[name].to_numpy() for name in bundle.column_names if name != "text"}
+    for first, end in pairwise(arrays.run_offsets(columns["tile"]).tolist()):
+        own = offsets[first : end + 1]
+        seats = {name: values[first:end] for name, values in columns.items()}
+        yield seats, ShingleSets(hashes[own[0] : own[-1]], own - own[0])
+
+
 def _links(seats: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links from a probe ``a`` to a member ``b``."""
 
     def compare(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by([("tile", "ascending"), ("set_id", "ascending")]).combine_chunks()
-        hashes, offsets = shingle_sets(bundle["text"], width)
-        stars = bundle["star"].chunk(0).dictionary_encode().indices.to_numpy()
-        probes, is_target = bundle["probes"].to_numpy(), bundle["is_target"].to_numpy()
         links = []
-        for first, end in pairwise(arrays.run_offsets(bundle["tile"].to_numpy()).tolist()):
-            own = offsets[first : end + 1]
-            found = spanning_links(
-                ShingleSets(hashes[own[0] : own[-1]], own - own[0]),
-                stars[first:end],
-                np.flatnonzero(probes[first:end]),
-                np.flatnonzero(is_target[first:end]),
-                percent,
-            )
-            links += [(first + a, first + b) for a, b in found]
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": bundle["set_id"].take(a), "b": bundle["set_id"].take(b)})
+        for tile, sets in _tiles(bundle, width):
+            _, stars = np.unique(tile["star"], return_inverse=True)
+            probes, targets = np.flatnonzero(tile["probes"]), np.flatnonzero(tile["is_target"])
+            found = spanning_links(sets, stars, probes, targets, percent)
+            links += [{"a": tile["set_id"][a], "b": tile["set_id"][b]} for a, b in found]
+        return pa.Table.from_pylist(links, pa.schema({"a": pa.binary(), "b": pa.binary()}))
 
-    needed = texts.join(seats, "set_id", "left_semi").dropDuplicates(["set_id"])
-    return seats.join(needed, "set_id").groupBy("bundle").applyInArrow(compare, "a binary, b binary")
+    return _bundles(seats, texts).applyInArrow(compare, "a binary, b binary")
+
+
+def _link_counts(
+    grouped: DataFrame, texts: DataFrame, width: int, percent: int, tile_shingles: int
+) -> DataFrame:
+    """Per set, the other rows that link with a row that has it. All lie in its own component."""
+
+    def count(bundle: pa.Table) -> pa.Table:
+        set_ids, totals = [], []
+        for tile, sets in _tiles(bundle, width):
+            probes = np.flatnonzero(tile["probes"])
+            set_ids += tile["set_id"][probes].tolist()
+            totals += link_weights(sets, tile["copies"] * tile["is_target"], probes, percent)
+        return pa.table({"set_id": pa.array(set_ids, "binary"), "rows": pa.array(totals, "int64")})
+
+    members = grouped.groupBy(F.col("component").alias("arena"), "set_id", "n_shingles").agg(
+        *named(copies="count(*)", is_probe="true")
+    )
+    return (
+        _bundles(_seats(materialize(members), tile_shingles), texts)
+        .applyInArrow(count, "set_id binary, rows long")
+        .groupBy("set_id")
+        .agg(*named(n_links="sum(rows) - 1"))
+    )

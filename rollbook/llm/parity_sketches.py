@@ -151,6 +151,20 @@ def spanning_links(
     return links
 
 
+def link_weights(
+    sets: ShingleSets, weights: np.ndarray, probes: np.ndarray, percent: int
+) -> list[int]:
+    """For each probe, the total weight of the sets that are similar to it, itself included."""
+    distinct, codes = np.unique(sets.hashes, return_inverse=True)
+    coded, sizes, totals = ShingleSets(codes, sets.offsets), sets.sizes, []
+    for probe in probes:
+        is_own = np.zeros(len(distinct), bool)
+        is_own[coded.members(probe)] = True
+        common = np.add.reduceat(is_own[codes], sets.offsets[:-1], dtype=np.int64)
+        totals.append(weights[100 * common >= percent * (sizes + sizes[probe] - common)].sum())
+    return totals
+
+
 def _bit_sketches(sets: ShingleSets) -> np.ndarray:
     """Sketches with one-bit cells, eight per shingle of an average set, packed in 64-bit words."""
     num_words = int(sets.sizes.mean()) // 8 + 1

@@ -57,15 +57,17 @@ def texts():
 
 
 @pytest.mark.parametrize(
-    "settings", [{}, {"percent": 90, "block_bytes": 50_000, "tile_shingles": 3000}]
+    "settings",
+    [{}, {"percent": 90, "count_links": True, "block_bytes": 50_000, "tile_shingles": 3000}],
 )
 def test_components_match_however_the_work_is_divided(spark, texts, settings):
     ids = random.Random(1).sample(range(1000), len(texts))
     rows = [*zip(ids, texts), *ODD_ROWS, (None, texts[0])]
     sets = [shingles(text) for _, text in rows]
-    groups = np.arange(len(rows))
+    groups, num_links = np.arange(len(rows)), np.zeros(len(rows), int)
     for i, j in similar_pairs(sets, settings.get("percent", 80)):
         groups[groups == groups[j]] = groups[i]
+        num_links[[i, j]] += 1
     firsts = {g: in_order(rows[n][:1] for n in np.flatnonzero(groups == g))[0] for g in set(groups)}
 
     corpus = documents(spark, rows)
@@ -73,6 +75,9 @@ def test_components_match_however_the_work_is_divided(spark, texts, settings):
     expected = [(row[0], len(own), *firsts[group]) for row, own, group in zip(rows, sets, groups)]
     assert rows_of(result, "doc_id", "n_shingles", "component_id") == in_order(expected)
     assert rows_of(keep_rows(corpus, result), "doc_id") == in_order(firsts.values())
+    if settings:
+        counts = [(row[0], count) for row, count in zip(rows, num_links)]
+        assert rows_of(result, "doc_id", "n_links") == in_order(counts)
 
 
 @pytest.mark.parametrize("percent", [30, 50, 80, 100])
