@@ -5,15 +5,18 @@ Two sets are candidates if their sketches agree in one of their rarest cells wit
 they first occur, so a pair of near copies meets once or twice and not once per cell.
 
 Pairs are never listed. Every candidate is first compared with one *leader*, the most typical set
-among those it meets, which settles a group of copies of any size in linear time. Only where sets
-of different leaders still share a home are the outsiders compared with all others there, in tiles
-of bounded size that return no more than a spanning forest.
+among those it meets, which settles a group of copies of any size in linear time. A large group
+without such a centre is then linked up within random slices. Only where unconnected sets still
+share a home are the outsiders compared with all others there, in tiles of bounded size that return
+no more than a spanning forest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,14 +70,8 @@ def near_copies(
     rows = materialize(_sketch_join(Blocks(documents, block_bytes), width, percent))
     candidates = rows.where("set_id IS NOT NULL")
     texts = rows.where("text IS NOT NULL").select("set_id", "text")
-
-    def links_among(members: DataFrame) -> DataFrame:
-        return materialize(_links(_seats(members, tile_shingles), texts, width, percent))
-
-    meetings = materialize(_meetings(candidates))
-    stars = links_among(_around_leaders(meetings))
-    bridges = links_among(materialize(_unsettled(meetings, stars)))
-    components = connected_components(stars.unionByName(bridges))
+    verify = partial(_links, texts=texts, width=width, percent=percent)
+    components = _components(materialize(_meetings(candidates)), verify, tile_shingles)
 
     grouped = candidates.join(components, F.expr("set_id = node"), "left").select(
         "doc_id", "n_shingles", "row_hash", "set_id", *named(component="nvl(component, set_id)")
@@ -150,6 +147,21 @@ def _meetings(candidates: DataFrame) -> DataFrame:
     return visits.join(measured(leaders), "home").select("home", "set_id", "n_shingles", "leader")
 
 
+def _components(
+    meetings: DataFrame, verify: Callable[[DataFrame], DataFrame], tile_shingles: int
+) -> DataFrame:
+    """The component of each set that has a link, from the cheapest comparisons to the complete."""
+    links = materialize(verify(_Arenas(_around_leaders(meetings), tile_shingles).all_tiles()))
+    arenas, earlier_work = _Arenas(_unsettled(meetings, links), tile_shingles), math.inf
+    for salt in count():
+        # Slices are worth another try while they cost little and the last one halved the rest.
+        if not 4 * arenas.load < arenas.work < earlier_work / 2:
+            return connected_components(links.unionByName(verify(arenas.all_tiles())))
+        known = connected_components(links.unionByName(verify(arenas.slices(salt))))
+        links, earlier_work = materialize(known.selectExpr("component a", "node b")), arenas.work
+        arenas = _Arenas(_unsettled(meetings, links), tile_shingles)
+
+
 def _around_leaders(meetings: DataFrame) -> DataFrame:
     """One arena per leader, in which it probes the sets that know no more typical one."""
     follows = (
@@ -164,7 +176,10 @@ def _around_leaders(meetings: DataFrame) -> DataFrame:
 
 
 def _unsettled(meetings: DataFrame, stars: DataFrame) -> DataFrame:
-    """The homes that hold several stars, pooled by the leader's star, whose outsiders probe."""
+    """The homes that hold several stars, pooled by the leader's star, whose outsiders probe.
+
+    A star is a centre ``a`` with the sets ``b`` that are known to be connected to it.
+    """
     own = stars.selectExpr("b AS set_id", "a AS own_centre")
     leaders = stars.selectExpr("b AS leader_id", "a AS leader_centre")
     starred = materialize(
@@ -181,42 +196,55 @@ def _unsettled(meetings: DataFrame, stars: DataFrame) -> DataFrame:
     )
     mixed_homes = measured(starred.where("star != arena").select("home").distinct())
     members = starred.join(mixed_homes, "home", "left_semi").drop("home").distinct()
-    return members.withColumn("is_probe", F.expr("star != arena"))
+    return materialize(members.withColumn("is_probe", F.expr("star != arena")))
 
 
-def _seats(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Cut each arena into tiles, so that every probe sits with every member in exactly one.
+class _Arenas:
+    """Groups of sets in which the probes are to be compared with all members, cut into tiles.
 
-    Probes are dealt to rows and all members to columns. Most arenas are a single small tile, so
-    tiles are gathered by hash in ``bundle``s of about ``tile_shingles``.
+    An arena's probes are dealt to rows and all its members to columns. ``load`` is the number of
+    shingles in all arenas, and ``work`` how many of them a complete comparison sends to its tiles.
     """
-    grids = members.groupBy("arena").agg(
-        *named(
+
+    def __init__(self, members: DataFrame, tile_shingles: int):
+        sizes = named(
             num_rows=f"ceil(sum(IF(is_probe, n_shingles, 0)) / {tile_shingles})",
             num_columns=f"ceil(sum(n_shingles) / {tile_shingles})",
             load="sum(n_shingles)",
         )
-    )
-    grids, num_arenas, load = materialize_with(grids, "count(*)", "sum(load * num_rows)")
-    num_bundles = (load or 0) // tile_shingles + 1
-    own_row, own_column = "pmod(xxhash64(set_id), num_rows)", "pmod(xxhash64(set_id), num_columns)"
-    tiles = f"""array_union(
-        transform(sequence(0, num_rows - 1), r -> r * num_columns + {own_column}),
-        IF(is_probe,
-           transform(sequence(0, num_columns - 1), c -> {own_row} * num_columns + c), array()))"""
-    return (
-        members.join(sized(grids, num_arenas), "arena")
-        .withColumn("place", F.explode(F.expr(tiles)))
-        .select(
-            *members.drop("arena", "n_shingles", "is_probe").columns,
-            *named(
-                tile="xxhash64(arena, place)",
-                bundle=f"pmod(xxhash64(arena, place), {num_bundles})",
-                probes=f"is_probe AND place DIV num_columns = {own_row}",
-                is_target=f"place % num_columns = {own_column}",
-            ),
+        grids, num_arenas, self.load, self.work = materialize_with(
+            members.groupBy("arena").agg(*sizes),
+            "count(*)",
+            "coalesce(sum(load), 0)",
+            "coalesce(sum(load * num_rows), 0)",
+        )
+        self._members = members.join(sized(grids, num_arenas), "arena")
+        self._carried = members.drop("arena", "n_shingles", "is_probe").columns
+        self._tile_shingles = tile_shingles
+
+    def all_tiles(self) -> DataFrame:
+        """Seats such that every probe meets every member of its arena in exactly one tile."""
+        row, column = "pmod(xxhash64(set_id), num_rows)", "pmod(xxhash64(set_id), num_columns)"
+        places = f"""array_union(
+            transform(sequence(0, num_rows - 1), r -> r * num_columns + {column}),
+            IF(is_probe,
+               transform(sequence(0, num_columns - 1), c -> {row} * num_columns + c), array()))"""
+        probes = f"is_probe AND place DIV num_columns = {row}"
+        return self._seats(places, probes, f"place % num_columns = {column}", self.work)
+
+    def slices(self, salt: int) -> DataFrame:
+        """One seat for each member, in a random tile of its arena."""
+        places = f"array(pmod(xxhash64(set_id, {salt}), num_columns))"
+        return self._seats(places, "is_probe", "true", self.load)
+
+    def _seats(self, places: str, probes: str, is_target: str, num_shingles: int) -> DataFrame:
+        """Most arenas are one small tile, so tiles are gathered by hash into larger bundles."""
+        num_bundles, tile = num_shingles // self._tile_shingles + 1, "xxhash64(arena, place)"
+        return self._members.withColumn("place", F.explode(F.expr(places))).select(
+            *self._carried,
+            *named(probes=probes, is_target=is_target),
+            *named(tile=tile, bundle=f"pmod({tile}, {num_bundles})"),
         )
-    )
 
 
 def _bundles(seats: DataFrame, texts: DataFrame) -> GroupedData:
@@ -256,7 +284,7 @@ def _link_counts(
 ) -> DataFrame:
     """Per set, the other rows that link with a row that has it. All lie in its own component."""
 
-    def count(bundle: pa.Table) -> pa.Table:
+    def tally(bundle: pa.Table) -> pa.Table:
         set_ids, totals = [], []
         for tile, sets in _tiles(bundle, width):
             probes = np.flatnonzero(tile["probes"])
@@ -268,8 +296,8 @@ def _link_counts(
         *named(copies="count(*)", is_probe="true")
     )
     return (
-        _bundles(_seats(materialize(members), tile_shingles), texts)
-        .applyInArrow(count, "set_id binary, rows long")
+        _bundles(_Arenas(materialize(members), tile_shingles).all_tiles(), texts)
+        .applyInArrow(tally, "set_id binary, rows long")
         .groupBy("set_id")
         .agg(*named(n_links="sum(rows) - 1"))
     )

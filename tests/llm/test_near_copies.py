@@ -12,7 +12,7 @@ import pytest
 from rollbook.llm import arrays
 from rollbook.llm.census import SharedKeys
 from rollbook.llm.corpus import keep_rows
-from rollbook.llm.near_copies import near_copies
+from rollbook.llm.near_copies import _Arenas, near_copies
 from rollbook.llm.parity_sketches import band_sketches, meeting_places, shingle_sets
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import in_order, rows_of
@@ -58,7 +58,7 @@ def texts():
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {"percent": 90, "count_links": True, "block_bytes": 50_000, "tile_shingles": 3000}],
+    [{}, {"percent": 90, "count_links": True, "block_bytes": 50_000, "tile_shingles": 2000}],
 )
 def test_components_match_however_the_work_is_divided(spark, texts, settings):
     ids = random.Random(1).sample(range(1000), len(texts))
@@ -93,3 +93,16 @@ def test_every_similar_pair_shares_a_home_even_if_no_two_cells_do(texts, percent
 
 def test_no_rows_give_no_rows(spark):
     assert near_copies(documents(spark, [])).count() == 0
+
+
+def test_a_large_group_without_a_centre_is_linked_up_in_slices(spark, monkeypatch):
+    # Each text drops a word at two places, and is similar only to those that do so nearby.
+    words = prose(random.Random(0), 80).split()
+    gaps = [(i, j) for i, j in combinations(range(5, 75), 2) if j - i > 5]
+    texts = [" ".join(words[:i] + words[i + 1 : j] + words[j + 1 :]) for i, j in gaps]
+    work, all_tiles = [], _Arenas.all_tiles
+    monkeypatch.setattr(_Arenas, "all_tiles", lambda own: work.append(own.work) or all_tiles(own))
+
+    result = near_copies(documents(spark, list(enumerate(texts))), tile_shingles=10_000)
+    assert set(rows_of(result, "component_id")) == {(0,)}
+    assert sum(work) < 3 * len(words) * len(texts)
