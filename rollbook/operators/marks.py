@@ -22,18 +22,17 @@ _VALUE = " + ".join(f"{place} * coalesce(int({flag}) + 1, 0)" for flag, place in
 _ARRIVAL = "coalesce(bigint(unix_date(as_of)), -4294967296)"
 
 # A row's rank among those of its mark. Modulo 81 it is what the row says.
-STANDING = f"(81 * {_ARRIVAL} + {_VALUE})"
+_STANDING = f"(81 * {_ARRIVAL} + {_VALUE})"
 
 
 def current_marks(periods: DataFrame) -> DataFrame:
     """One whole row per mark: the last to arrive, with ties broken by its values.
 
-    The order is total, so the result is the same however the rows are divided between loads. A row
-    is packed into one decimal, its year label last, because the maximum of a number is a hash
+    The order is total, so the result is the same however the rows are divided between loads. Rows
+    are compared as numbers, the year label last, because the maximum of a number is a hash
     aggregation where that of a struct would sort the whole table.
     """
-    num_labels, label_shift = f"{10**20}BD", f"{10**19}BD"
-    packed = f"{STANDING} * {num_labels} + coalesce(academic_year + {label_shift}, 0)"
+    rank = f"{_STANDING} * {10**20}BD + coalesce(academic_year + {10**19}BD, 0)"
     arrival = "try_cast((standing - pmod(standing, 81)) DIV 81 AS INT)"
     flags = {
         flag: f"boolean(nullif(pmod(standing, 81) DIV {place} % 3, 0) - 1)"
@@ -42,16 +41,8 @@ def current_marks(periods: DataFrame) -> DataFrame:
     return (
         periods.where(HAS_MARK_KEY)
         .groupBy(MARK_KEY)
-        .agg(*named(winner=f"max({packed})"))
-        .withColumns(assigned(label=f"pmod(winner, {num_labels})"))
-        .withColumns(assigned(standing=f"(winner - label) DIV {num_labels}"))
-        .withColumns(
-            assigned(
-                as_of=f"date_from_unix_date({arrival})",
-                academic_year=f"bigint(nullif(label, 0) - {label_shift})",
-                **flags,
-            )
-        )
+        .agg(*named(standing=f"max({_STANDING})", academic_year=f"max_by(academic_year, {rank})"))
+        .withColumns(assigned(as_of=f"date_from_unix_date({arrival})", **flags))
         .selectExpr(*PERIODS.names)
     )
 
@@ -90,7 +81,7 @@ def all_latest(test: str) -> str:
 
 def latest_value(among: str = "true") -> str:
     """Aggregate: a number for what a mark says, going by its rows that pass ``among``."""
-    return f"pmod(max(if({among}, {STANDING}, NULL)), 81)"
+    return f"pmod(max(if({among}, {_STANDING}, NULL)), 81)"
 
 
 def earliest_value() -> str:

@@ -11,7 +11,7 @@ from rollbook.functions.dates import month_start
 from rollbook.functions.expressions import assigned, literal, named, one_of
 from rollbook.sources.schemas import BIGINT, DATE, schema
 from rollbook.sources.sizing import measured, sized
-from rollbook.sources.storage import materialize_with
+from rollbook.sources.storage import materialize, materialize_with
 from rollbook.sources.tables import StoredTable, distinct_dates
 
 
@@ -107,7 +107,7 @@ class KeyedTable:
         """Store ``rows`` as the result of a batch. Every batch must be written, even if empty."""
         stamp = f"{batch_id}L AS batch_id"
         if batch_id and batch_id % self.compact_every == 0:
-            own = rows.selectExpr(*self.columns, stamp)
+            own = materialize(rows.selectExpr(*self.columns, stamp))
             rows = self._newest(self._versions(batch_id - 1).unionByName(own), batch_id - 1)
         slot = f"{self._slot(batch_id)}L AS slot"
         self._ring.overwrite(rows.selectExpr(*self.columns, stamp, slot))
