@@ -31,8 +31,8 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenise each whole text, append ``end_id``, and cut the ids every ``max_length`` tokens.
 
-    With the capacity of a sequence as ``max_length``, no document that fits one is cut, and one or
-    two percent end up as padding. A quarter of it trades more cuts for a tenth of that padding.
+    With the capacity of a sequence as ``max_length``, no document that fits one is cut, and about
+    one percent ends up as padding. Shorter pieces trade more cuts for less padding.
 
     Returns per piece ``doc_id``, ``start`` (the document's ids before it), ``length``, ``ids``
     (little-endian unsigned 32-bit numbers) and ``doc_tokens``. A null or empty text is ``end_id``
@@ -122,21 +122,20 @@ def padded_sequences(packed: DataFrame, *, capacity: int = 2048, pad_id: int = 0
 
 
 def fitting_windows(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Item numbers by window, for as few windows as differencing can keep within ``capacity``."""
+    """Item numbers by window. Differencing starts with as few windows as could hold the items.
+
+    Whenever windows exceed ``capacity``, their items are divided again, among more windows.
+    """
     if not all(0 <= length <= capacity for length in lengths):
         raise ValueError(f"piece lengths must lie between 0 and {capacity}")
-    full = [[item] for item, length in enumerate(lengths) if length == capacity]
+    fitting = [[item] for item, length in enumerate(lengths) if length == capacity]
     loose = {item: length for item, length in enumerate(lengths) if length < capacity}
-    num_windows = max(
-        -(-sum(loose.values()) // capacity), sum(2 * n > capacity for n in loose.values()), 1
-    )
-    while True:
-        windows = _differencing(loose, num_windows)
-        excess = max((load for load, _ in windows), default=0) - capacity
-        if excess <= 0:
-            return full + [items for _, items in windows]
-        # Far from a fit, add several windows at once, but never more than a hundredth.
-        num_windows += max(min(num_windows * excess // (4 * capacity), num_windows // 100), 1)
+    while loose:
+        num_large = sum(2 * length > capacity for length in loose.values())
+        windows = _differencing(loose, max(-(-sum(loose.values()) // capacity), num_large, 1))
+        fitting += [items for load, items in windows if load <= capacity]
+        loose = {n: lengths[n] for load, items in windows if load > capacity for n in items}
+    return fitting
 
 
 def _differencing(lengths: dict[int, int], num_windows: int) -> _Windows:
