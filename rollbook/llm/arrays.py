@@ -55,7 +55,9 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarr
         column = column.combine_chunks()
     if not len(column):
         return np.empty(0, dtype), np.zeros(1, np.int64)
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)

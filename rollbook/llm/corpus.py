@@ -23,6 +23,17 @@ ROW_HASH = f"xxhash64(doc_id, {TEXT})"
 ROW_BYTES = f"(octet_length({TEXT}) + 64L)"
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's default suits short rows. With documents, each task holds several copies of a batch
+    outside the Java heap, and its worker keeps that memory for later stages.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "4m")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<name>.parquet`` in a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.expressions import named
 from rollbook.llm import arrays
-from rollbook.llm.lots import with_lots
 from rollbook.llm.tokens import TextEncoder
-from rollbook.sources.storage import materialize
+from rollbook.sources.sizing import sized
+from rollbook.sources.storage import materialize_with
 
 # The more text is tokenised at once, the larger the share of its words that are repeats.
 _TOKENISED_BYTES = 4 << 20
@@ -73,17 +73,19 @@ def token_pieces(
 def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, pool_size: int = 8192) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, which is gapless from 0.
 
-    Only ``length`` is read, and must lie between 0 and ``capacity``. The other columns travel
-    along, except that those two names are replaced. Ties are broken by a hash of the row, so the
-    result does not depend on order or partitioning. Sequence ids are unique but not consecutive.
+    Only ``length`` is read, and must lie between 0 and ``capacity``. The other columns stay out of
+    the packing and are joined back, except that those two names are replaced. Pieces are stored
+    with a number each, which deals them to pools and breaks ties, so repeats of a document are
+    spread like any others. Sequence ids are unique but not consecutive.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS piece"))
-    dealt, num_pieces = with_lots(stored, load="1", max_load=pool_size // 64)
+    numbered = named(piece="struct(*)", number="monotonically_increasing_id()")
+    stored, num_pieces = materialize_with(
+        pieces.drop("sequence_id", "offset").select(numbered), "count(*)"
+    )
     num_pools = max(round(num_pieces / pool_size), 1)
-    pooled = dealt.select("*", *named(length="piece.length", pool=f"pmod(lot, {num_pools})"))
 
     def place(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by("lot")
+        pool = pool.sort_by("number")
         lengths = pool["length"].to_numpy()
         windows = fitting_windows(lengths.tolist(), capacity)
         order = np.concatenate(windows)
@@ -91,14 +93,18 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, pool_size: int = 819
         window, before = arrays.owners_of(firsts), arrays.offsets_of(lengths[order])
         return pa.table(
             {
-                "piece": pool["piece"].take(order),
+                "number": pool["number"].take(order),
                 "sequence_id": window * num_pools + pool["pool"][0].as_py(),
                 "offset": before[:-1] - before[firsts[window]],
             }
         )
 
-    schema = stored.selectExpr("piece", "0L AS sequence_id", "0L AS offset").schema
-    placed = pooled.groupBy("pool").applyInArrow(place, schema)
+    places = (
+        stored.selectExpr("number", "piece.length", f"pmod(xxhash64(number), {num_pools}) AS pool")
+        .groupBy("pool")
+        .applyInArrow(place, "number long, sequence_id long, offset long")
+    )
+    placed = stored.join(sized(places, num_pieces), "number")
     return placed.select("piece.*", "sequence_id", "offset")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import named
-from rollbook.llm.corpus import read_table
+from rollbook.llm.corpus import limit_arrow_batches, read_table
 from rollbook.llm.exact_copies import exact_copies
 from rollbook.llm.main_text import fit_main_text
 from rollbook.llm.mixing import cycling_weights, plan_mix
@@ -33,6 +33,7 @@ def default_tokenizer_file() -> str:
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier, fitted to the folder's labels that are not held out."""
+    limit_arrow_batches(spark)
     labels = read_table(spark, data_dir, "labels").where(f"NOT ({_HELD_OUT})")
     return fit_quality(read_table(spark, data_dir, "documents"), labels)
 
@@ -51,12 +52,14 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a tree trained on the starter pages."""
+    limit_arrow_batches(spark)
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return fit_main_text(starter_pages(spark)).extract(pages)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    limit_arrow_batches(spark)
     pieces = token_pieces(read_table(spark, data_dir, "documents"), default_tokenizer_file())
     return pack_pieces(
         pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
@@ -78,6 +81,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what patterns find, and all spans."""
+    limit_arrow_batches(spark)
     model = fit_personal_data(starter_sentences(spark))
 
     def listed(spans: str) -> str:
