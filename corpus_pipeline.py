@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import keep_rows, read_table
+from rollbook.llm.corpus import keep_rows, limit_arrow_batches, read_table
 from rollbook.llm.exact_copies import exact_copies
 from rollbook.llm.mixing import cycling_weights, mixed_documents, plan_mix
 from rollbook.llm.near_copies import near_copies
@@ -40,6 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's token ids in sequences of 2,048: one row per piece, with its ids."""
+    limit_arrow_batches(spark)
     packed = pack_pieces(token_pieces(docs, default_tokenizer_file()))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select(
