@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.expressions import named
 from rollbook.llm import arrays
+from rollbook.llm.lots import with_lots
 from rollbook.sources.storage import materialize_with
 
 # How many numbers a task holds in one temporary matrix.
@@ -32,11 +33,12 @@ class BitCodeIndex:
     def __init__(self, embeddings: DataFrame, *, shard_values: int = 1 << 19, seed: int = 0):
         self._shard_values, self._seed = shard_values, seed
         vectors, self._num_shards = _dealt(embeddings, "shard", shard_values)
+        components = dict(vectors.dtypes)["embedding"]
         self._shards, self.num_vectors = materialize_with(
             vectors.groupBy("shard", "dimension").applyInArrow(
                 lambda shard: _encode(shard, seed),
-                "shard long, dimension int, vec_ids array<long>, vectors binary, centre binary,"
-                " codes binary, scales binary, errors binary",
+                f"shard long, dimension int, vec_ids array<long>, embedding {components},"
+                " centre binary, codes binary, scales binary, errors binary",
             ),
             "coalesce(sum(size(vec_ids)), 0)",
         )
@@ -81,14 +83,15 @@ def _dealt(rows: DataFrame, name: str, num_values: int) -> tuple[DataFrame, int]
     usable = rows.selectExpr(
         "bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS dimension"
     ).where(f"vec_id IS NOT NULL AND nullif({squares}, 0) < double('inf')")
-    num_parts = (usable.selectExpr("sum(dimension)").first()[0] or 0) // num_values + 1
-    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(num_parts))
-    return usable.withColumn(name, part), num_parts
+    dealt, total = with_lots(usable, load="dimension", max_load=num_values // 2)
+    num_parts = total // num_values + 1
+    return dealt.withColumn(name, F.pmod("lot", F.lit(num_parts))), num_parts
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
+    """The components in the ``embedding`` column as vectors of length 1, in double precision."""
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    vectors = values.astype(np.float64).reshape(len(rows), -1)
+    vectors = values.astype(np.float64).reshape(-1, rows["dimension"][0].as_py())
     return vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True))
 
 
@@ -111,8 +114,8 @@ def _encode(shard: pa.Table, seed: int) -> pa.Table:
     # across it points in a random direction, and is the source of the error.
     scales = squared_norms / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
     errors = np.sqrt(np.maximum(scales**2 * num_bits - squared_norms, 0) / (num_bits - 1))
+    components = shard["embedding"].combine_chunks().flatten()
     stored = {
-        "vectors": vectors,
         "centre": centre,
         "codes": np.packbits(rotated > 0),
         "scales": scales,
@@ -123,6 +126,7 @@ def _encode(shard: pa.Table, seed: int) -> pa.Table:
             "shard": shard["shard"][:1],
             "dimension": shard["dimension"][:1],
             "vec_ids": [shard["vec_id"].to_numpy()],
+            "embedding": pa.ListArray.from_arrays([0, len(components)], components),
             **{name: [values.tobytes()] for name, values in stored.items()},
         }
     )
@@ -132,11 +136,10 @@ def _search(shard: pa.Table, block: pa.Table, k: int, confidence: float, seed: i
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
         vec_ids, query_ids = shard["vec_ids"][0].values.to_numpy(), block["vec_id"].to_numpy()
-        vectors, centre, scales, errors = (
-            arrays.unpack(shard[name], np.float64)[0]
-            for name in ("vectors", "centre", "scales", "errors")
+        centre, scales, errors = (
+            arrays.unpack(shard[name], np.float64)[0] for name in ("centre", "scales", "errors")
         )
-        vectors, queries = vectors.reshape(len(vec_ids), -1), _unit_vectors(block)
+        vectors, queries = _unit_vectors(shard), _unit_vectors(block)
         # For a block of queries, one matrix product over the unpacked bits beats bit counting.
         bits = np.unpackbits(arrays.unpack(shard["codes"])[0]).reshape(len(vec_ids), -1)
         signs = bits.astype(np.float32) * 2 - 1
