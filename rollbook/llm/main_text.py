@@ -60,16 +60,21 @@ class MainTextModel(NamedTuple):
         )
 
 
-def fit_main_text(labelled: DataFrame, *, max_depth: int = 10) -> MainTextModel:
+def fit_main_text(
+    labelled: DataFrame, *, max_pages: int = 5000, max_depth: int = 10
+) -> MainTextModel:
     """Train on pages (``html``) whose content blocks are the lines of ``main_text``.
 
-    A null ``main_text`` means that the page has no content. Raises ``ValueError`` if the pages hold
-    no text at all.
+    At most ``max_pages`` are used, in the order of a hash, so the tree does not depend on how the
+    table is partitioned. A null ``main_text`` means that the page has no content. Raises
+    ``ValueError`` if the pages hold no text at all.
     """
     label = "double(array_contains(split(coalesce(main_text, ''), '\\n'), block.text))"
     example = f"struct(array({', '.join(_FEATURES)}) AS values, {label} AS label)"
     examples = (
-        labelled.select("main_text", _blocks_of("html"))
+        labelled.orderBy(F.xxhash64("html"))
+        .limit(max_pages)
+        .select("main_text", _blocks_of("html"))
         .selectExpr(f"inline(transform(blocks, (block, i) -> {example}))")
         .select(array_to_vector("values").alias("features"), "label")
         .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})

@@ -19,6 +19,8 @@ _UNSEEN = set(
     " video".split()
 )
 _SELF_CLOSING = set("a dd dt li option td th tr".split())
+# Blocks count as siblings even if these lie between them and their common holder.
+_PARTS_OF_TEXT = set("blockquote dl ol section ul".split())
 
 # Element names, and words in a class, id or role, by which pages mark their parts. The marks of an
 # article come with how closely they tend to fit it.
@@ -32,6 +34,8 @@ _FURNITURE_WORDS = set(
     " pagination popup promo recommended related replies reply search share side sidebar signup"
     " social sponsor sponsored subscribe toolbar widget".split()
 )
+_LEAST_TITLED_WORDS = 15
+_MOST_SITE_NAME_WORDS = 3
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMENTS_HEADING = re.compile(r"(?i)(\w+ )?(comments?|replies|responses)[\W\d]*|leave a \w+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -49,8 +53,9 @@ class Block(NamedTuple):
     is_title: bool
     is_paragraph: bool
     follows_title: bool
-    with_title: bool  # inside the smallest element that holds the page's title and some text
-    sibling_share: float  # how much of the page's plain text this block and its siblings hold
+    with_title: bool  # inside the smallest element that holds the title, or else the densest text
+    sibling_share: float  # how much of the plain text there this block and its siblings hold
+    is_title_sibling: bool
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -59,16 +64,16 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     _settle_furniture(reader.elements, reader.runs)
-    titles = [run for run in reader.runs if run.place.tag == "h1"]
-    title = max(titles, key=lambda run: (not run.place.in_furniture, run.unlinked), default=None)
+    title = _title(reader.runs)
     plain = [run for run in reader.runs if not run.place.in_furniture]
     level = _article_level(plain, title)
     plain = [run for run in plain if run.place.article_level >= level]
-    section, by_parent = _title_section(reader.elements, plain, title), Counter()
-    for run in plain:
-        by_parent[run.place.parent] += run.unlinked
+    by_holder = _words_by_holder(plain)
+    start = title.place.parent if title else max(by_holder, key=by_holder.get, default=None)
+    section = _section_around(start, reader.elements, [run for run in plain if run is not title])
+    by_holder = _words_by_holder([run for run in plain if level or run.place in section])
 
-    blocks, follows_title, total = [], False, max(by_parent.total(), 1)
+    blocks, follows_title, total = [], False, max(by_holder.total(), 1)
     for run in reader.runs:
         follows_title |= run is title
         block = Block(
@@ -82,7 +87,8 @@ def text_blocks(html: str) -> list[Block]:
             is_paragraph=run.place.tag == "p",
             follows_title=follows_title,
             with_title=run.place in section,
-            sibling_share=by_parent[run.place.parent] / total,
+            sibling_share=by_holder[run.place.holder] / total,
+            is_title_sibling=bool(title) and run.place.holder is title.place.holder,
         )
         blocks.append(block)
     return blocks
@@ -99,6 +105,8 @@ class _Element:
         self.tag = tag
         self.parent = parent.container if parent else None
         self.container = self.parent if tag in _INLINE else self
+        in_part = self.parent and self.parent.tag in _PARTS_OF_TEXT
+        self.holder = self.parent.holder if in_part else self.parent
         self.is_link = tag == "a" and "href" in attributes
         self.is_unseen = (
             tag in _UNSEEN
@@ -179,6 +187,13 @@ class _Reader(HTMLParser):
         self._pieces, self._linked, self._place = [], 0, None
 
 
+def _words_by_holder(runs: list[_Run]) -> Counter:
+    totals = Counter()
+    for run in runs:
+        totals[run.place.holder] += run.unlinked
+    return totals
+
+
 def _words_within(elements: list[_Element], runs: list[_Run]) -> Counter:
     totals = Counter()
     for run in runs:
@@ -199,15 +214,28 @@ def _settle_furniture(elements: list[_Element], runs: list[_Run]) -> None:
         element.in_furniture = is_marked or element.parent.in_furniture
 
 
-def _title_section(elements: list[_Element], plain: list[_Run], title: _Run | None) -> set:
-    """All within the nearest element around the title that has a tenth of the other plain text.
+def _title(runs: list[_Run]) -> _Run | None:
+    """The top-level heading with the most plain text after it.
 
-    Without a title, it is the nearest around the longest block that has most of the plain text.
+    A site's name is short or leads on to a menu. After such a heading only its siblings count.
     """
-    words = _words_within(elements, [run for run in plain if run is not title])
-    anchor = title or max(plain, key=lambda run: run.unlinked, default=None)
-    top = anchor and anchor.place.parent or elements[0]
-    while (10 if title else 2) * words[top] < words[elements[0]]:
+    following, heading, is_cut_off = Counter(), None, False
+    for run in runs:
+        if run.place.tag == "h1" and (run.place.article_level or not run.place.in_furniture):
+            heading, is_cut_off = run, run.words <= _MOST_SITE_NAME_WORDS
+            following[heading] = _LEAST_TITLED_WORDS if run.place.article_level else run.unlinked
+        elif heading and not run.place.in_furniture:
+            is_cut_off |= not run.unlinked and not run.place.article_level
+            if not is_cut_off or run.place.holder is heading.place.holder:
+                following[heading] += run.unlinked
+    best = max(following, key=following.get, default=None)
+    return best if following[best] >= _LEAST_TITLED_WORDS else None
+
+
+def _section_around(start: _Element | None, elements: list[_Element], text: list[_Run]) -> set:
+    """All within the nearest element from ``start`` outwards that holds a tenth of the ``text``."""
+    words, top = _words_within(elements, text), start or elements[0]
+    while 10 * words[top] < words[elements[0]]:
         top = top.parent
     section = {top}
     for element in elements:
