@@ -22,15 +22,22 @@ from pyspark.sql.pandas.types import from_arrow_type
 from rollbook.llm.text_blocks import Block, text_blocks
 
 _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
-_BLOCKS_TYPE = pa.list_(
-    pa.struct({name: _ARROW_TYPES[kind] for name, kind in get_type_hints(Block).items()})
-)
+_KINDS = get_type_hints(Block)
+_BLOCKS_TYPE = pa.list_(pa.struct({name: _ARROW_TYPES[kind] for name, kind in _KINDS.items()}))
+
+# Counts are graded in half doublings and shares in tenths. Finer thresholds would only learn the
+# accidents of a small table.
+_GRADES = {int: "least(floor(2 * log2(1 + {})), 16)", float: "ceil(10 * {})", bool: "int({})"}
+
+# MLlib takes its thresholds from a sample, which varies with the partitioning, only if there are
+# more examples than the square of this number.
+_MAX_BINS = 1024
 
 # The features of ``block``, which is number ``i`` of a page's ``blocks``.
 _FEATURES = [
-    *(f"double(block.{name})" for name in Block._fields[1:]),
+    *(_GRADES[_KINDS[name]].format(f"block.{name}") for name in Block._fields[1:]),
     *(
-        f"coalesce(double(get(blocks, i + {step}).{name}), 0)"
+        _GRADES[_KINDS[name]].format(f"coalesce(get(blocks, i + {step}).{name}, 0)")
         for step in (-1, 1)
         for name in ("words", "link_density")
     ),
@@ -63,8 +70,9 @@ class MainTextModel(NamedTuple):
 def fit_main_text(labelled: DataFrame, *, max_depth: int = 10) -> MainTextModel:
     """Train on pages (``html``) whose content blocks are the lines of ``main_text``.
 
-    A null ``main_text`` means that the page has no content. Raises ``ValueError`` if the pages hold
-    no text at all.
+    A null ``main_text`` means that the page has no content. Up to a million blocks, the tree does
+    not depend on the order or partitioning of the pages. Raises ``ValueError`` if they hold no text
+    at all.
     """
     label = "double(array_contains(split(coalesce(main_text, ''), '\\n'), block.text))"
     example = f"struct(array({', '.join(_FEATURES)}) AS values, {label} AS label)"
@@ -78,8 +86,13 @@ def fit_main_text(labelled: DataFrame, *, max_depth: int = 10) -> MainTextModel:
     try:
         if not examples.count():
             raise ValueError("the labelled pages hold no text to learn from")
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, seed=0)
-        tree = learner.fit(examples)
+        tree = DecisionTreeClassifier(
+            impurity="entropy",
+            maxDepth=max_depth,
+            maxBins=_MAX_BINS,
+            minInstancesPerNode=10,
+            seed=0,
+        ).fit(examples)
     finally:
         examples.unpersist()
     return MainTextModel(_as_sql(iter(tree.toDebugString.splitlines()[1:])))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
-def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 2000, seed: int = 0) -> DataFrame:
     """``count`` pages as ``html`` and the ``main_text`` that should be extracted."""
     chance = random.Random(seed)
     html, main_text = zip(*(_PageWriter(chance).page() for _ in range(count)))

@@ -36,6 +36,7 @@ _FURNITURE_WORDS = set(
 )
 _LEAST_TITLED_WORDS = 15
 _MOST_SITE_NAME_WORDS = 3
+_MOST_BYLINE_WORDS = 4
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMENTS_HEADING = re.compile(r"(?i)(\w+ )?(comments?|replies|responses)[\W\d]*|leave a \w+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -56,6 +57,8 @@ class Block(NamedTuple):
     with_title: bool  # inside the smallest element that holds the title, or else the densest text
     sibling_share: float  # how much of the plain text there this block and its siblings hold
     is_title_sibling: bool
+    siblings: int  # the blocks that share this one's holder, itself included
+    link_like_siblings: float  # the share of those that are short and linked, like bylines
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -72,6 +75,8 @@ def text_blocks(html: str) -> list[Block]:
     start = title.place.parent if title else max(by_holder, key=by_holder.get, default=None)
     section = _section_around(start, reader.elements, [run for run in plain if run is not title])
     by_holder = _words_by_holder([run for run in plain if level or run.place in section])
+    siblings = Counter(run.place.holder for run in reader.runs)
+    link_like = Counter(run.place.holder for run in reader.runs if run.is_link_like)
 
     blocks, follows_title, total = [], False, max(by_holder.total(), 1)
     for run in reader.runs:
@@ -89,6 +94,8 @@ def text_blocks(html: str) -> list[Block]:
             with_title=run.place in section,
             sibling_share=by_holder[run.place.holder] / total,
             is_title_sibling=bool(title) and run.place.holder is title.place.holder,
+            siblings=siblings[run.place.holder],
+            link_like_siblings=link_like[run.place.holder] / siblings[run.place.holder],
         )
         blocks.append(block)
     return blocks
@@ -130,6 +137,11 @@ class _Run(NamedTuple):
     unlinked: int
     place: _Element
 
+    @property
+    def is_link_like(self) -> bool:
+        """Whether this is a link with at most a few words beside it: a menu item or a byline."""
+        return self.unlinked < self.words and self.unlinked <= _MOST_BYLINE_WORDS
+
 
 class _Reader(HTMLParser):
     """Collects the ``runs`` of text and, parents first, the ``elements`` that break lines."""

@@ -73,10 +73,14 @@ def test_hand_written_pages_each_given_twice(spark, model):
 
 def test_blocks_of_held_out_pages(spark, model):
     found, wanted = set(), set()
-    for number, page in enumerate(model.extract(starter_pages(spark, 100, seed=1)).collect()):
+    for number, page in enumerate(model.extract(starter_pages(spark, 1000, seed=1)).collect()):
         found |= {(number, line) for line in page.text.splitlines()}
         wanted |= {(number, line) for line in page.main_text.splitlines()}
-    assert len(found & wanted) >= 0.95 * len(found | wanted)
+    assert len(found & wanted) >= 0.97 * len(found | wanted)
+
+
+def test_the_tree_does_not_depend_on_partitioning(spark, model):
+    assert fit_main_text(starter_pages(spark).repartition(3, "html")) == model
 
 
 @pytest.mark.parametrize(
