@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
-from rollbook.functions.attendance import ABSENT, TARDY, percent_of_rows
+from rollbook.functions.attendance import ABSENT, TARDY, percent, percent_of_rows
 from rollbook.functions.expressions import assigned, filled, named
 from rollbook.operators.horizons import PERIOD_GRAIN
 from rollbook.operators.rates import PERIOD_COUNT_NAMES, period_counts, rate_name
@@ -22,6 +22,7 @@ from rollbook.sources.schemas import (
     schema,
 )
 from rollbook.sources.sizing import with_keys_of
+from rollbook.sources.storage import materialize
 from rollbook.streaming.job import StreamJob
 from rollbook.streaming.sinks import ArrivalLog, KeyedTable, MonthlyTable
 
@@ -104,7 +105,11 @@ class YearRates(StreamJob):
 
 
 class SiteTardiness(StreamJob):
-    """The students marked in first period at each open site-day, and those who were late."""
+    """The students marked in first period at each open site-day, and those who were late.
+
+    A batch adds to the stored totals the students whom it is the first to mark, or to mark late.
+    A late mark is therefore compared with its own student's day, however large the site is.
+    """
 
     def __init__(self, spark: SparkSession, location: str, calendar: SchoolCalendar):
         super().__init__(spark, location)
@@ -123,18 +128,21 @@ class SiteTardiness(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        totals = named(
-            num_students="count(*)",
-            num_tardy="count_if(came_late)",
-            pct_tardy=percent_of_rows("came_late"),
-        )
         arrived = self._sightings.add(batch, batch_id)
-        students = (
-            with_keys_of(arrived, arrived.where("is_new"), SITE_DAY)
+        gains = materialize(
+            with_keys_of(arrived, arrived.where("is_new"), ENROLLED_DAY)
             .groupBy(ENROLLED_DAY)
-            .agg(*named(came_late="max(came_late)"))
+            .agg(*named(newly_seen="min(is_new)", newly_late="min(if(came_late, is_new, NULL))"))
+            .groupBy(SITE_DAY)
+            .agg(*named(num_students="count_if(newly_seen)", num_tardy="count_if(newly_late)"))
+        )
+        totals = (
+            gains.unionByName(self._table.rows_for(gains, batch_id).drop("pct_tardy"))
+            .groupBy(SITE_DAY)
+            .agg(*named(num_students="sum(num_students)", num_tardy="sum(num_tardy)"))
+            .withColumns(assigned(pct_tardy=percent("num_tardy", "num_students")))
         )
-        self._table.write(students.groupBy(SITE_DAY).agg(*totals), batch_id)
+        self._table.write(totals, batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

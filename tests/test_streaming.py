@@ -87,7 +87,8 @@ def test_a_one_row_batch_moves_only_the_rows_that_it_affects(spark, tmp_path, na
 
     def multiplied(one):
         ids = dict.fromkeys(("student_id", "sis_student_id", "_studentid", "change_id"), "id")
-        varied = ids | {"site_id": "if(id < 3, 2L, 3L)"}
+        # A site's latest day is replaced as a whole. The other jobs must cope with one large site.
+        varied = ids | ({"site_id": "if(id < 3, 2L, 3L)"} if name == "latest_attendance" else {})
         many = one.selectExpr("*", "explode(sequence(0L, 19999L)) AS id")
         return materialize(many.selectExpr(*(f"{varied.get(c, c)} AS {c}" for c in one.columns)))
 
