@@ -8,6 +8,8 @@ small one, and a score of ``s`` has a chance of at most ``exp(-s)`` under the us
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,17 @@ from rollbook.functions.attendance import ABSENT, PRESENT, TARDY
 from rollbook.functions.expressions import assigned, filled, named
 from rollbook.operators.day_facts import loaded_roster, reported_presence
 from rollbook.operators.marks import (
+    HAS_MARK_KEY,
     earliest_value,
     highest_latest,
     judge_marks,
     latest_value,
+    meaning_of,
     says_absent,
 )
 from rollbook.operators.ordering import number_rows
 from rollbook.sources.schemas import ENROLLED_DAY, FEED_KEY, SITE_DAY
-from rollbook.sources.sizing import measured, shuffled
+from rollbook.sources.sizing import measured, shuffled, with_keys_of
 
 _ROLL = [*SITE_DAY, "period_order"]
 
@@ -39,12 +43,26 @@ _SIGNS = {
     "edited": ("num_edited", "num_marks"),
     "absences_edited": ("num_absences_edited", "num_first_absent"),
 }
-# Per pattern, the ways in which it shows. A way's signs add up, and the strongest way counts.
+
+
+class _Pattern(NamedTuple):
+    ways: list[tuple[str, ...]]  # the signs of a way add up, and the strongest way counts
+    exceptions: str  # how many of a roll's marks the pattern leaves unexplained
+
+
 _PATTERNS = {
-    "defaulted": [("all_on_time", "against_feed")],
-    "copied": [("unchanged", "tardy_again"), ("as_yesterday", "amiss_again")],
-    "bulk_edited": [("edited",), ("absences_edited",)],
+    "defaulted": _Pattern([("all_on_time", "against_feed")], "num_marks - num_on_time"),
+    "copied": _Pattern(
+        [("unchanged", "tardy_again"), ("as_yesterday", "amiss_again")],
+        "num_marks - greatest(num_unchanged, num_as_yesterday)",
+    ),
+    "bulk_edited": _Pattern(
+        [("edited",), ("absences_edited",)],
+        "least(num_marks - num_edited, num_first_absent + num_edited - 2 * num_absences_edited)",
+    ),
 }
+# A pattern can name a roll if it has this share of the roll's highest score.
+_CONTENDING_SHARE = 0.2
 
 
 def rank_rolls(
@@ -59,20 +77,48 @@ def rank_rolls(
         previous school day, down to who was late or absent.
     ``bulk_edited``
         Too many marks, or too many of the absences, changed on a later day, be it only in whether
-        they are excused. A mark that is delivered again unchanged is no edit.
+        they are excused. Delivering a mark again unchanged is no edit, nor is filling in a blank.
+
+    Overwriting a roll with a default or a copy edits it too. So of the patterns that score well,
+    ``pattern`` names the one that explains the most marks.
+    """
+    return _ranked(_scored_rolls(periods, roster, feeds, policy))
+
+
+def rank_resubmissions(
+    resubmitted: DataFrame,
+    periods: DataFrame,
+    roster: DataFrame,
+    feeds: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """As :func:`rank_rolls`, for the rolls that offices have handed in later and that await review.
+
+    Each is judged as it would stand once merged into ``periods``. One that restates a roll is thus
+    compared with what the teacher first said, and one that fills a gap with the days around it.
+    Rows with an incomplete key belong to no roll, and a roll without any mark taken is not listed.
     """
-    scores = {f"{pattern}_score": _strongest(ways) for pattern, ways in _PATTERNS.items()}
-    likeliest = " ".join(f"WHEN {pattern}_score THEN '{pattern}'" for pattern in _PATTERNS)
-    rolls = (
+    scored = _scored_rolls(periods.unionByName(resubmitted), roster, feeds, policy)
+    return _ranked(with_keys_of(scored, resubmitted.where(HAS_MARK_KEY), _ROLL))
+
+
+def _scored_rolls(
+    periods: DataFrame, roster: DataFrame, feeds: DataFrame, policy: Policy
+) -> DataFrame:
+    scores = {f"{pattern}_score": _strongest(ways) for pattern, (ways, _) in _PATTERNS.items()}
+    return (
         _roll_evidence(periods, _absent_by_feed(roster, feeds, policy))
         .withColumns(assigned(**{f"usual_{sign}": _usual_rate(sign) for sign in _SIGNS}))
         .withColumns(assigned(**scores))
         .drop(*(f"usual_{sign}" for sign in _SIGNS))
         .withColumns(assigned(score=f"greatest({', '.join(scores)})"))
-        .withColumns(assigned(pattern=f"CASE score WHEN 0 THEN 'none' {likeliest} END"))
+        .withColumns(assigned(pattern=f"if(score = 0, 'none', {_best_fit()})"))
     )
+
+
+def _ranked(rolls: DataFrame) -> DataFrame:
     ranked = number_rows(rolls, [F.desc("score"), *map(F.asc, _ROLL)], "review_rank")
-    leading = ["review_rank", *_ROLL, "pattern", "score", *scores]
+    leading = ["review_rank", *_ROLL, "pattern", "score", *(f"{p}_score" for p in _PATTERNS)]
     return ranked.selectExpr(*leading, *(name for name in rolls.columns if name not in leading))
 
 
@@ -100,7 +146,7 @@ def _roll_evidence(periods: DataFrame, feed_absences: DataFrame) -> DataFrame:
     same_slot = "PARTITION BY student_id, site_id, period_order"
     yesterday = f"lag(mark) OVER ({same_slot} ORDER BY school_date)"
     edits = {
-        "is_edited": f"{earliest_value()} != {latest_value()}",
+        "is_edited": f"{meaning_of(earliest_value())} != {meaning_of(latest_value())}",
         "was_absent": says_absent(earliest_value()),
     }
     return (
@@ -139,6 +185,15 @@ def _usual_rate(sign: str) -> str:
     return f"(sum({events}) {slot} - {events} + 1) / (sum({trials}) {slot} - {trials} + 2)"
 
 
+def _best_fit() -> str:
+    contenders = (
+        f"if({name}_score >= {_CONTENDING_SHARE} * score,"
+        f" struct({exceptions} AS exceptions, -{name}_score AS weakness, '{name}' AS name), NULL)"
+        for name, (_, exceptions) in _PATTERNS.items()
+    )
+    return f"least({', '.join(contenders)}).name"
+
+
 def _strongest(ways: list[tuple[str, ...]]) -> str:
     totals = (" + ".join(map(_surprise, signs)) for signs in ways)
     return f"greatest(0D, {', '.join(totals)})"

@@ -10,7 +10,14 @@ from rollbook.config import RUN_DATE
 from rollbook.functions.dates import DateRange, academic_year_of
 from rollbook.models import effects, forecast, imputation, marking, risk, segments
 from rollbook.session import tuned
-from rollbook.sources.inputs import HISTORY, PERIODS, ROSTER, read_calendar, read_feeds
+from rollbook.sources.inputs import (
+    HISTORY,
+    PERIODS,
+    RESUBMISSIONS,
+    ROSTER,
+    read_calendar,
+    read_feeds,
+)
 
 # Where training ends by default: the first day after the winter break, and three weeks later.
 SPRING_TERM = date(2022, 1, 3)
@@ -74,3 +81,10 @@ def suspicious_marking_detection(spark: SparkSession, data_dir: str) -> DataFram
     """Sites, dates and class periods, ranked by how defaulted, copied or bulk-edited they look."""
     periods, roster = PERIODS.read(spark, data_dir), ROSTER.read(spark, data_dir)
     return marking.rank_rolls(periods, roster, read_feeds(spark, data_dir))
+
+
+@tuned
+def resubmitted_roll_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolls that offices handed in later, ranked by how much they need a look before merging."""
+    tables = (table.read(spark, data_dir) for table in (RESUBMISSIONS, PERIODS, ROSTER))
+    return marking.rank_resubmissions(*tables, read_feeds(spark, data_dir))

@@ -92,3 +92,16 @@ def earliest_value() -> str:
 def says_absent(value: str) -> str:
     """Whether such a number stands for an absence."""
     return f"({value} DIV {_FLAGS['is_present']} = 1)"
+
+
+def meaning_of(value: str) -> str:
+    """Such a number less what doesn't matter, so that two are equal if they report the same.
+
+    A missing flag is as good as false, lateness matters only if present and the excuse flags only
+    if absent. The result is null if no roll was taken.
+    """
+    present, tardy, excused, unsettled = (f"int({value} DIV {n} % 3 = 2)" for n in _FLAGS.values())
+    return (
+        f"CASE WHEN {present} = 1 THEN {tardy}"
+        f" WHEN {says_absent(value)} THEN 2 + {excused} + 2 * {unsettled} END"
+    )

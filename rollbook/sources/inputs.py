@@ -62,6 +62,7 @@ class InputTable:
 CALENDAR = InputTable("school_calendar", schemas.CALENDAR, ["site_id", "calendar_date"])
 ROSTER = InputTable("student_roster", schemas.ROSTER, schemas.STUDENT_DAY)
 PERIODS = InputTable("period_attendance", schemas.PERIODS, schemas.MARK_KEY)
+RESUBMISSIONS = InputTable("period_resubmissions", schemas.PERIODS, schemas.MARK_KEY)
 HISTORY = InputTable("attendance_history", schemas.DAY_FACTS, schemas.ENROLLED_DAY)
 CORRECTIONS = InputTable("sis_corrections", schemas.CORRECTIONS, ["change_id"])
 EXPORT_LINES = InputTable("sis_export_lines", schemas.EXPORT_LINES, ["line_id"])

@@ -24,6 +24,7 @@ TABLES = (
     inputs.CALENDAR,
     inputs.ROSTER,
     inputs.PERIODS,
+    inputs.RESUBMISSIONS,
     inputs.feed_table("CA"),
     inputs.feed_table("WA"),
     inputs.HISTORY,

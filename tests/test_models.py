@@ -230,3 +230,44 @@ def test_tampered_rolls_rank_first_under_the_right_pattern(spark, tmp_path):
     assert rolls[3][4] > 3 * rolls[4][4]
     sent_twice = ranked.where(f"school_date = '{days[25]}'")
     assert all(row.num_edited == row.num_absences_edited < 10 for row in sent_twice.collect())
+
+
+def test_resubmitted_rolls_are_named_by_what_was_done_to_them(spark, tmp_path):
+    # An invented class. Seven of its rolls are handed in again, five of them falsified.
+    chance, days = random.Random(0), days_between(date(2022, 1, 1), date(2022, 1, 30))
+    seen = [chance.choices("PTA", [80, 10, 10], k=150) for _ in days]
+
+    def roll(number, codes, **columns):
+        key = {"school_date": days[number], "site_id": 5, "period_order": 1, **columns}
+        return [
+            key | {"student_id": student, "is_present": code != "A", "is_tardy": code == "T"}
+            for student, code in enumerate(codes)
+        ]
+
+    stored = [row for n in range(30) if n not in (4, 8) for row in roll(n, seen[n], as_of=days[n])]
+    stored += [row | {"is_present": None} for row in roll(8, seen[8], as_of=days[8])]
+    handed_in = [
+        *roll(4, seen[3]),
+        *roll(8, seen[8]),
+        *roll(12, seen[12], is_excused=False) * 2,
+        *roll(16, "P" * 150),
+        *roll(20, seen[19]),
+        *roll(24, seen[24], is_excused=True),
+        *roll(28, "".join(seen[28]).replace("A", "T")),
+        roll(2, "A")[0] | {"student_id": None},
+    ]
+    tables = {
+        "period_attendance": stored,
+        "period_resubmissions": [row | {"as_of": date(2022, 2, 1)} for row in handed_in],
+    }
+    ranked = queries.resubmitted_roll_review(spark, write_tables(tmp_path, tables))
+    rolls = rows_of(ranked, "review_rank", "school_date", "pattern", "score", "num_edited")
+    assert {roll[1:3] for roll in rolls[:5]} == {
+        (days[4], "copied"),
+        (days[16], "defaulted"),
+        (days[20], "copied"),
+        (days[24], "bulk_edited"),
+        (days[28], "bulk_edited"),
+    }
+    assert {(roll[1], roll[4]) for roll in rolls[5:]} == {(days[8], 0), (days[12], 0)}
+    assert rolls[4][3] > 3 * rolls[5][3]
