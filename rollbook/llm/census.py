@@ -27,6 +27,8 @@ from rollbook.llm.corpus import dealt_texts
 BLOCK_BYTES = 2 << 20
 _BLOCKS_PER_TASK = 12
 _BLOCKS_PER_BUCKET = 2
+# A shuffle has a segment per pair of tasks. Beyond this many, each takes more blocks in turn.
+_MAX_TASKS = 1 << 16
 
 
 class SharedKeys(NamedTuple):
@@ -55,7 +57,7 @@ class Blocks:
         cores = documents.sparkSession.sparkContext.defaultParallelism
         texts, size = dealt_texts(documents, block_bytes // 2)
         self.num_blocks = max(-(-size // block_bytes), cores)
-        self.num_tasks = max(self.num_blocks // _BLOCKS_PER_TASK, cores)
+        self.num_tasks = max(min(self.num_blocks // _BLOCKS_PER_TASK, _MAX_TASKS), cores)
         numbered = texts.withColumn("block", F.pmod("lot", F.lit(self.num_blocks)))
         self._rows = numbered.repartition(self.num_tasks, "block")
 
