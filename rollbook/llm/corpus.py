@@ -22,6 +22,8 @@ ROW_HASH = f"xxhash64(doc_id, {TEXT})"
 # What a row costs to hold, beside its text, so that empty texts too are spread over tasks.
 ROW_BYTES = f"(octet_length({TEXT}) + 64L)"
 
+_COPIES_PER_SHARE = 1024
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Send texts to Python a few megabytes at a time, unless the session has its own limit.
@@ -72,6 +74,18 @@ def take_rows(
     )
     if any_repeats:
         once = decided.where("is_repeated").dropDuplicates(["doc_id", "row_hash"])
-        decided = decided.where("is_repeated IS NOT TRUE").unionByName(once)
+        decided = decided.where("is_repeated IS NOT TRUE").unionByName(_in_shares(once))
     repeated = decided.selectExpr("whole", "explode(array_repeat(0, int(coalesce(copies, 1))))")
     return repeated.select("whole.*")
+
+
+def _in_shares(rows: DataFrame) -> DataFrame:
+    """Divide each row's ``copies`` among tasks, as one row may stand for much of the table."""
+    firsts = f"explode(sequence(0, copies - 1, {_COPIES_PER_SHARE}))"
+    return (
+        rows.where("copies > 0")
+        .withColumn("first", F.expr(firsts))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_hash", "first")
+        .withColumn("copies", F.expr(f"least(copies - first, {_COPIES_PER_SHARE})"))
+        .drop("first")
+    )

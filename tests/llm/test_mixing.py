@@ -57,3 +57,11 @@ def test_sources_come_within_one_document_of_their_targets_whatever_the_row_orde
 def test_no_rows_give_no_rows(spark):
     nothing = documents(spark, [])
     assert plan_mix(nothing, cycling_weights(nothing)).count() == 0
+
+
+def test_the_copies_of_a_heavily_repeated_row_come_from_several_tasks(spark):
+    docs = spark.range(30_000).selectExpr("least(id, 9) AS doc_id", "'a b' AS text", "'web' source")
+    mixed = mixed_documents(docs, plan_mix(docs, cycling_weights(docs), share=2))
+    by_task = mixed.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in by_task) == 60_000
+    assert max(size for _, size in by_task) < 50_000
