@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.expressions import literal
+from rollbook.session import temporary_defaults
 from rollbook.sources.storage import SharedPath, scratch_folder
 from rollbook.streaming.job import StreamJob
 
@@ -28,7 +29,10 @@ class Deliveries:
         span = f"width_bucket({arrival}, {literal(first)}, {literal(last)}, {count})"
         delivery = f"least(coalesce({span}, 1), {count}) - 1"
         waiting = rows.selectExpr("*", f"{delivery} AS delivery")
-        waiting.write.partitionBy("delivery").parquet(self._waiting.location)
+        # With a file open for every delivery, a task need not sort its rows by delivery first.
+        writers = {"spark.sql.maxConcurrentOutputFileWriters": str(count + 1)}
+        with temporary_defaults(spark, writers):
+            waiting.write.partitionBy("delivery").parquet(self._waiting.location)
 
         self._inbox.make_folder()
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")

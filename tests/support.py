@@ -112,7 +112,7 @@ def physical_plan(result: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, how many rows its jobs have ``shuffled`` and ``written``."""
+    """After the block, the rows its jobs have ``shuffled`` and ``written``, and bytes ``held``."""
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -125,3 +125,4 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
         stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
         moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        moved.update(held=stage.peakExecutionMemory())

@@ -102,3 +102,9 @@ def test_state_partitions_are_not_taken_from_the_cores_of_a_cluster(spark):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", defaultParallelism=2))
     assert "spark.sql.shuffle.partitions" not in state_settings(cluster)
     assert "spark.sql.shuffle.partitions" in state_settings(spark)
+
+
+def test_cutting_a_table_into_deliveries_holds_no_rows_in_memory(spark):
+    with rows_moved(spark) as moved:
+        Deliveries(spark.range(3000, numPartitions=2), "id % 7")
+    assert (moved["written"], moved["held"]) == (3000, 0)
