@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.functions.expressions import literal, named, one_of
-from rollbook.sources.sizing import with_keys_of
+from rollbook.sources.sizing import fits_broadcast, with_keys_of
 from rollbook.sources.storage import OwnFolder, SharedPath, scratch_scope
 
 # Without this option, overwriting one partition would empty the whole table.
@@ -80,16 +80,17 @@ class StoredTable:
         """Add the distinct ``rows`` that are not stored yet, nulls comparing equal.
 
         ``among`` narrows the stored rows that could match, so that other partitions are not read.
-        Of those, only the ones that hash like a new row are shuffled. One grouping then both drops
-        copies and finds what is new, however often a row repeats.
+        If the new rows are few, only the stored ones that hash like one of them are shuffled. One
+        grouping then both drops copies and finds what is new, however often a row repeats.
         """
         columns = self.schema.names
         digest = f"xxhash64({', '.join(columns)}) AS digest"
         offered = rows.selectExpr(*columns, digest, "false AS is_stored")
         stored = self.read().where(among).selectExpr(*columns, digest, "true AS is_stored")
+        if fits_broadcast(self.spark, rows.count()):
+            stored = with_keys_of(stored, offered, ["digest"])
         self.append(
-            with_keys_of(stored, offered, ["digest"])
-            .unionByName(offered)
+            stored.unionByName(offered)
             .groupBy(columns)
             .agg(*named(is_stored="max(is_stored)"))
             .where("NOT is_stored")

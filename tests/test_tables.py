@@ -10,9 +10,10 @@ import pytest
 
 from rollbook.functions.expressions import assigned
 from rollbook.sources.schemas import BIGINT, DATE, schema
+from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING
 from rollbook.sources.storage import materialize_with, scratch_folder, scratch_scope
 from rollbook.sources.tables import DailyTable
-from tests.support import frame, rows_of
+from tests.support import frame, rows_moved, rows_of
 
 SCHEMA = schema(school_date=DATE, value=BIGINT)
 MONDAY, TUESDAY, WEDNESDAY = (date(2022, 2, day) for day in (7, 8, 9))
@@ -110,3 +111,14 @@ def test_a_cluster_without_a_shared_folder_is_an_error(master):
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "step")
+
+
+def test_many_new_rows_meet_the_stored_ones_in_one_shuffle(spark, setting, tmp_path):
+    setting(MAX_BROADCAST_ROWS_SETTING, "10")
+    landed = DailyTable(spark, str(tmp_path), SCHEMA)
+    pairs = [(MONDAY, value) for value in (*range(999), None)]
+    landed.append(rows(spark, *pairs[10:]))
+    with rows_moved(spark) as moved:
+        landed.append_new(rows(spark, *pairs))
+    assert moved["shuffled"] < 2100 and moved["written"] == 10
+    assert rows_of(landed.read()) == pairs
