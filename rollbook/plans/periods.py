@@ -10,8 +10,8 @@ from rollbook.operators.marks import HAS_MARK_KEY, current_marks
 from rollbook.operators.validation import with_failure_reason
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import MARK_KEY, PERIODS, STRING, schema
-from rollbook.sources.sizing import sized
-from rollbook.sources.storage import materialize, materialize_with, scratch_scope
+from rollbook.sources.sizing import fits_broadcast, sized
+from rollbook.sources.storage import materialize, scratch_scope
 from rollbook.sources.tables import DailyTable, StoredTable, distinct_dates
 
 REJECTED_PERIODS = schema(PERIODS, reason=STRING)
@@ -21,31 +21,43 @@ class MarkStore:
     """The current mark of each student and class period, as late and corrected rows arrive."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.marks = DailyTable(spark, f"{location}/marks", PERIODS)
+        self.marks = DailyTable(spark, f"{location}/marks", PERIODS, rebalance=False)
         self.quarantine = StoredTable(spark, f"{location}/quarantine", REJECTED_PERIODS)
 
     @scratch_scope()
     def upsert(self, periods: DataFrame) -> None:
         """Merge a batch of rows, rewriting only the dates in it. Merging it again changes nothing.
 
-        Only the stored marks that the batch names are compared with it; the others of those dates
-        are copied. Rows with an incomplete key go to the quarantine, each distinct row once.
+        A small batch is compared only with the stored marks that it names; the others of those
+        dates are copied. Rows with an incomplete key go to the quarantine, each distinct row once.
         """
         keyless = periods.where(f"NOT {HAS_MARK_KEY}")
         self.quarantine.append_new(keyless.selectExpr("*", "'null_key' AS reason"))
         dates = distinct_dates(periods.where(HAS_MARK_KEY))
         if set(dates).isdisjoint(self.marks.dates()):
-            self.marks.overwrite(current_marks(periods))
+            self.marks.overwrite(_current_by_date(periods))
         else:
             self.marks.rewrite_days(dates, lambda stored: merge_marks(stored, periods))
 
 
 def merge_marks(stored: DataFrame, periods: DataFrame) -> DataFrame:
     """The current marks, given those ``stored`` so far and further rows."""
-    arrived, num_marks = materialize_with(current_marks(periods), "count(*)")
-    keys = sized(arrived.select(MARK_KEY), num_marks)
+    arrived = periods.where(HAS_MARK_KEY).select(PERIODS.names)
+    num_rows = arrived.count()
+    if not fits_broadcast(stored.sparkSession, num_rows):
+        return _current_by_date(stored.unionByName(arrived))
+    keys = sized(arrived.select(MARK_KEY), num_rows)
     contested = stored.join(keys, MARK_KEY, "left_semi").unionByName(arrived)
-    return current_marks(contested).unionByName(stored.join(keys, MARK_KEY, "left_anti"))
+    return _current_by_date(contested).unionByName(stored.join(keys, MARK_KEY, "left_anti"))
+
+
+def _current_by_date(periods: DataFrame) -> DataFrame:
+    """The current marks, from one shuffle that also lays them out for writing.
+
+    A task gets a range of keys, and so a few small dates or a part of a large one.
+    """
+    in_order = ["school_date", "site_id", "student_id", "period_order"]
+    return current_marks(periods.where(HAS_MARK_KEY).repartitionByRange(*in_order))
 
 
 class ValidatedMarks:

@@ -29,8 +29,9 @@ _AT_STARTUP = {
 }
 
 _EVERYWHERE = {
-    # A row takes about two bytes in Parquet. By default a task would read 2 to 60 million of them.
-    "spark.sql.files.maxPartitionBytes": "64m",
+    # A row takes about two bytes in Parquet and over a hundred in a sort or an aggregation, so this
+    # is three million rows and some 400 MB of a task's memory.
+    "spark.sql.files.maxPartitionBytes": "8m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a hot key of a join even if the next step must then shuffle again.
@@ -44,6 +45,14 @@ _ON_ONE_MACHINE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
+_ON_A_CLUSTER = {
+    # Shuffled rows are compressed tenfold or more, and the default of 64 MB would spill.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
+# Adaptive execution merges small partitions, but cannot split those of an aggregation or a window.
+_LEAST_INITIAL_PARTITIONS = 1000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one Spark process."""
@@ -71,7 +80,7 @@ def build_session(
 
 def tune(spark: SparkSession) -> None:
     """Size tasks for rows that compress very well, where nobody has chosen otherwise."""
-    _fill_in(spark, _EVERYWHERE | (_ON_ONE_MACHINE if is_local(spark) else {}))
+    _fill_in(spark, _EVERYWHERE | (_ON_ONE_MACHINE if is_local(spark) else _for_cluster(spark)))
 
 
 def tuned(query: _Query[_Arguments]) -> _Query[_Arguments]:
@@ -101,6 +110,12 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
+def _for_cluster(spark: SparkSession) -> dict[str, str]:
+    initial = max(_LEAST_INITIAL_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial)}
+    return _ON_A_CLUSTER | partitions
+
+
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

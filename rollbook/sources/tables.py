@@ -148,8 +148,9 @@ class DailyTable(StoredTable):
         schema: StructType,
         sort_by: Sequence[str] = (),
         name: str | None = None,
+        rebalance: bool = True,
     ):
-        super().__init__(spark, location, schema, ["school_date"], sort_by, name)
+        super().__init__(spark, location, schema, ["school_date"], sort_by, name, rebalance)
         self._rewrites = self.folder / "_rewrites"
         self._finish_rewrites()
 

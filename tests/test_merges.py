@@ -16,7 +16,8 @@ from rollbook.sources.inputs import (
     read_calendar,
     read_feeds,
 )
-from tests.support import assert_matches_definition, data_files, frame, rows_of
+from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING
+from tests.support import assert_matches_definition, data_files, frame, rows_moved, rows_of
 from tests.worked_example import marks as marks_of
 
 
@@ -86,3 +87,19 @@ def test_accepted_and_quarantined_marks_add_up_to_the_last_input(spark, messy_di
         marks.validate(batch, read_calendar(spark, messy_dir), ROSTER.read(spark, messy_dir))
     stored = marks.accepted.read().unionByName(marks.quarantine.read().drop("reason"))
     assert rows_of(stored) == rows_of(batch)
+
+
+def test_large_upserts_shuffle_each_mark_once(spark, setting, tmp_path):
+    setting(MAX_BROADCAST_ROWS_SETTING, "10")
+    store = MarkStore(spark, str(tmp_path))
+
+    def batch(codes, **changes):
+        rows = [row for student in range(500) for row in marks_of(student, 2, codes, **changes)]
+        return frame(spark, PERIODS.schema, rows)
+
+    corrected = batch("17=P", as_of=date(2024, 1, 19))
+    with rows_moved(spark) as moved:
+        store.upsert(batch("17=XX"))
+        store.upsert(corrected)
+    assert moved["shuffled"] < 1000 + 1500 + 100
+    assert rows_of(store.marks.read()) == rows_of(corrected.unionByName(batch("17=-X")))
