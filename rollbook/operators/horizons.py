@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame
 from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.attendance import DAY_STATUSES, PERIOD_STATUSES, RATED_PERIOD_STATUSES
 from rollbook.functions.dates import ALL_DATES, DateRange, academic_year, academic_year_of
-from rollbook.functions.expressions import assigned, literal, named
+from rollbook.functions.expressions import assigned, filled, literal, named
 from rollbook.sources.calendar import SchoolCalendar
-from rollbook.sources.schemas import SITE_DAY
+from rollbook.sources.schemas import SITE_DAY, STUDENT_DAY
+
+_BY_DATE = "PARTITION BY student_id, year ORDER BY step_date"
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,11 @@ class Grain:
         """The names of the counters that are kept over the longer horizons."""
         return ("rows", *self.rated)
 
+    @property
+    def prefix(self) -> str:
+        """What its counts' names begin with where they stand beside those of another grain."""
+        return f"{self.unit}_"
+
 
 DAY_GRAIN = Grain("days", DAY_STATUSES, tuple(DAY_STATUSES), today_needs_label=False)
 PERIOD_GRAIN = Grain("periods", PERIOD_STATUSES, RATED_PERIOD_STATUSES, today_needs_label=True)
@@ -83,10 +90,7 @@ def horizon_counts(
     ``recent`` needs the calendar and is left out without one. With a calendar and a single date,
     this is :func:`counts_on`.
     """
-    relevant = rows.where(dates.covers())
-    if dates.first:
-        # Two scans and not one OR, so that the first prunes by date and the second by label.
-        relevant = relevant.unionByName(carried_into(rows, dates, policy))
+    relevant = _relevant(rows, dates, policy)
     if calendar and dates.is_single_day:
         return counts_on(relevant, grain, calendar, dates.first, policy)
     if calendar and dates.first:
@@ -94,6 +98,52 @@ def horizon_counts(
     return _running_counts(relevant, grain, calendar, policy).where(dates.covers())
 
 
+def with_horizon_counts(
+    facts: DataFrame,
+    periods: DataFrame,
+    calendar: SchoolCalendar,
+    dates: DateRange = ALL_DATES,
+    policy: Policy = DEFAULT_POLICY,
+    other_facts: DataFrame | None = None,
+    weight: str = "1L",
+) -> DataFrame:
+    """Distinct day ``facts`` of ``dates``, each with the :func:`horizon_counts` of both grains.
+
+    The counts' names begin with their grain's prefix, and they are null without a student or date.
+    Facts travel through the running sums among their student's tallies. The counts, which are many
+    and compress badly, thus arise beside them and are never shuffled to a join.
+
+    Args:
+        other_facts: Day facts that are counted too, but not returned.
+        weight: An expression for how many rows each of ``facts`` stands for.
+    """
+    has_key = filled(*STUDENT_DAY)
+    own = {
+        f"{DAY_GRAIN.prefix}n_{name}": f"if({test}, {weight}, 0)"
+        for name, test in DAY_GRAIN.counters.items()
+    }
+    tallies = facts.where(has_key).select(
+        "student_id", "academic_year", *SITE_DAY, *named(fact="struct(*)", **own)
+    )
+    counts = {}
+    for grain, rows in ((DAY_GRAIN, other_facts), (PERIOD_GRAIN, periods)):
+        counts |= _running_sums(grain, has_calendar=True, prefix=grain.prefix)
+        if rows is not None:
+            rows = _relevant(rows, dates, policy)
+            if dates.first:
+                rows = _fold_settled_rows(rows, calendar, dates.first, policy)
+            more = _tallies(rows, grain, SITE_DAY, grain.prefix)
+            tallies = tallies.unionByName(more, allowMissingColumns=True)
+    return (
+        _ledger_entries(tallies, calendar, policy)
+        .withColumns(assigned(fact="if(is_today, fact, NULL)"))
+        .select("fact", *named(**counts))
+        .where("fact IS NOT NULL")
+        .selectExpr("fact.*", *counts)
+        .unionByName(facts.where(f"NOT {has_key}"), allowMissingColumns=True)
+    )
+
+
 def counts_on(
     rows: DataFrame, grain: Grain, calendar: SchoolCalendar, day: date, policy: Policy
 ) -> DataFrame:
@@ -118,6 +168,12 @@ def counts_on(
     )
 
 
+def _relevant(rows: DataFrame, dates: DateRange, policy: Policy) -> DataFrame:
+    within = rows.where(dates.covers())
+    # Two scans and not one OR, so that the first prunes by date and the second by label.
+    return within.unionByName(carried_into(rows, dates, policy)) if dates.first else within
+
+
 def _fold_settled_rows(
     rows: DataFrame, calendar: SchoolCalendar, first: date, policy: Policy
 ) -> DataFrame:
@@ -135,11 +191,12 @@ def _fold_settled_rows(
     )
 
 
-def _tallies(rows: DataFrame, grain: Grain, by: list[str]) -> DataFrame:
+def _tallies(rows: DataFrame, grain: Grain, by: list[str], prefix: str = "") -> DataFrame:
+    counts = {f"{prefix}n_{name}": f"count_if({test})" for name, test in grain.counters.items()}
     return (
         rows.where("student_id IS NOT NULL")
         .groupBy("student_id", "academic_year", *by)
-        .agg(*named(**{f"n_{name}": f"count_if({test})" for name, test in grain.counters.items()}))
+        .agg(*named(**counts))
     )
 
 
@@ -151,45 +208,51 @@ def _running_counts(
     A tally is added on its own date and subtracted on the date it falls out of the trailing window.
     That makes two entries per tally whatever the window's length, and one sort per student.
     """
-    by_date = "PARTITION BY student_id, year ORDER BY step_date"
-    so_far = f"OVER ({by_date} ROWS UNBOUNDED PRECEDING)"
-    that_date = f"OVER ({by_date} RANGE CURRENT ROW)"
+    tallies = _tallies(rows, grain, SITE_DAY if calendar else ["school_date"])
+    counts = _running_sums(grain, has_calendar=calendar is not None)
+    ends_date = f"lead(step_date) OVER ({_BY_DATE}) IS DISTINCT FROM step_date"
+    return (
+        _ledger_entries(tallies, calendar, policy)
+        .select("student_id", "year", "step_date", *named(ends_date=ends_date, **counts))
+        .where("ends_date AND today_rows > 0")
+        .drop("ends_date")
+        .withColumnRenamed("step_date", "school_date")
+    )
+
+
+def _running_sums(grain: Grain, has_calendar: bool, prefix: str = "") -> dict[str, str]:
+    """Windows over ledger entries: a grain's counts at the end of each entry's ``step_date``."""
+    so_far = f"OVER ({_BY_DATE} RANGE UNBOUNDED PRECEDING)"
+    that_date = f"OVER ({_BY_DATE} RANGE CURRENT ROW)"
     counts_today = "is_today AND is_labelled" if grain.today_needs_label else "is_today"
+    counts_today += f" AND {prefix}n_rows > 0"
     # What an entry adds to a horizon, per counted row.
-    weights = {"ytd": "int(is_own_date)"} | ({"recent": "step"} if calendar else {})
+    weights = {"ytd": "int(is_own_date)"} | ({"recent": "step"} if has_calendar else {})
 
     counts = {
-        f"today_{name}": f"sum(if(is_today, n_{name}, 0)) {that_date}" for name in grain.counters
+        f"today_{name}": f"sum(if(is_today, {prefix}n_{name}, 0)) {that_date}"
+        for name in grain.counters
     }
     for horizon, weight in weights.items():
         counts[f"{horizon}_has_today"] = f"max({counts_today} AND {weight} = 1) {that_date}"
         for name in grain.running:
-            amount = f"{weight} * n_{name}"
+            amount = f"{weight} * {prefix}n_{name}"
             total = f"sum(if(is_labelled, {amount}, 0)) {so_far}"
             if not grain.today_needs_label:
                 total += f" + sum(if(is_today AND NOT is_labelled, {amount}, 0)) {that_date}"
             counts[f"{horizon}_{name}"] = total
-
-    ends_date = f"lead(step_date) OVER ({by_date}) IS DISTINCT FROM step_date"
-    return (
-        _ledger_entries(rows, grain, calendar, policy)
-        .select("student_id", "year", "step_date", *named(ends_date=ends_date, **counts))
-        .where("ends_date AND today_rows > 0")
-        .drop("ends_date")
-        .withColumnRenamed("step_date", "school_date")
-    )
+    return {f"{prefix}{name}": total for name, total in counts.items()}
 
 
 def _ledger_entries(
-    rows: DataFrame, grain: Grain, calendar: SchoolCalendar | None, policy: Policy
+    tallies: DataFrame, calendar: SchoolCalendar | None, policy: Policy
 ) -> DataFrame:
     """Tallies of rows, entered under each ``year`` and ``step_date`` at which they matter.
 
     A mislabelled tally is entered in two years: that of its date, to count for ``today``, and that
     of its label, to count for the longer horizons.
     """
-    by = SITE_DAY if calendar else ["school_date"]
-    tallies = _tallies(rows, grain, by).repartition("student_id")
+    tallies = tallies.repartition("student_id")
     if calendar:
         steps = calendar.lookup(calendar.trailing_steps(policy.trailing_days))
         never_recent = "array(named_struct('step_date', school_date, 'step', 0))"

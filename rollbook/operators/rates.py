@@ -29,11 +29,14 @@ def rate_name(grain: Grain, status: str, horizon: str, policy: Policy = DEFAULT_
     return f"pct_{grain.unit}_{status}_{suffix}"
 
 
-def rate_columns(grain: Grain, horizon: str, policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
+def rate_columns(
+    grain: Grain, horizon: str, policy: Policy = DEFAULT_POLICY, prefix: str = ""
+) -> dict[str, str]:
     """A horizon's rates from its counts; null unless it holds a row of the date itself."""
-    whole = f"if({horizon}_has_today, {horizon}_rows, 0)"
+    counts = f"{prefix}{horizon}"
+    whole = f"if({counts}_has_today, {counts}_rows, 0)"
     return {
-        rate_name(grain, status, horizon, policy): percent(f"{horizon}_{status}", whole)
+        rate_name(grain, status, horizon, policy): percent(f"{counts}_{status}", whole)
         for status in grain.rated
     }
 

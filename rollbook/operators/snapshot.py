@@ -19,6 +19,7 @@ from rollbook.operators.horizons import (
     carried_into,
     counts_on,
     horizon_counts,
+    with_horizon_counts,
 )
 from rollbook.operators.rates import PERIOD_COUNT_NAMES, rate_columns, rate_name
 from rollbook.sources.calendar import SchoolCalendar
@@ -65,24 +66,24 @@ def snapshots(
     if starts is not None:
         facts, stored = facts.join(starts, "student_id"), stored.join(starts, "student_id")
         is_loaded = f"({is_loaded} AND school_date >= start_date)"
-    facts, stored = facts.where(is_loaded), stored.where(f"NOT {is_loaded}")
+    facts, stored = _with_own_counts(facts.where(is_loaded)), stored.where(f"NOT {is_loaded}")
 
     if span.is_single_day:
         earlier = carried_into(stored, span, policy)
         day_counts = counts_on(earlier, DAY_GRAIN, calendar, span.first, policy)
+        period_counts = horizon_counts(inputs.periods, PERIOD_GRAIN, calendar, span, policy)
+        before = day_counts.select(*STUDENT_DAY, *named(**_before_today()))
+        metrics = period_counts.select(*STUDENT_DAY, *named(**_period_metrics(policy)))
+        rows = facts.join(shuffled(before), STUDENT_DAY, "left")
+        rows = rows.join(shuffled(metrics), STUDENT_DAY, "left")
     else:
-        facts = materialize(facts)
-        days = stored.unionByName(facts.drop("state"))
-        day_counts = horizon_counts(days, DAY_GRAIN, calendar, span, policy)
-        facts = facts.repartition(*STUDENT_DAY)
-    period_counts = horizon_counts(inputs.periods, PERIOD_GRAIN, calendar, span, policy)
-    return (
-        _with_own_counts(facts)
-        .join(shuffled(_before_today(day_counts)), STUDENT_DAY, "left")
-        .join(shuffled(_period_metrics(period_counts, policy)), STUDENT_DAY, "left")
-        .withColumns(assigned(**_day_rates(policy)))
-        .selectExpr(*snapshot_schema(policy).names)
-    )
+        rows = with_horizon_counts(
+            materialize(facts), inputs.periods, calendar, span, policy, other_facts=stored
+        )
+        derived = _before_today(DAY_GRAIN.prefix) | _period_metrics(policy, PERIOD_GRAIN.prefix)
+        rows = rows.withColumns(assigned(**derived))
+    rated = rows.withColumns(assigned(**_day_rates(policy)))
+    return rated.selectExpr(*snapshot_schema(policy).names)
 
 
 def with_frozen_metrics(
@@ -96,9 +97,10 @@ def with_frozen_metrics(
     rates = rate_columns(DAY_GRAIN, "ytd", policy) | rate_columns(DAY_GRAIN, "recent", policy)
     day_counts = horizon_counts(facts, DAY_GRAIN, calendar, ALL_DATES, policy)
     period_counts = horizon_counts(periods, PERIOD_GRAIN, calendar, ALL_DATES, policy)
+    metrics = period_counts.select(*STUDENT_DAY, *named(**_period_metrics(policy)))
     return (
         facts.join(shuffled(day_counts.select(*STUDENT_DAY, *named(**rates))), STUDENT_DAY, "left")
-        .join(shuffled(_period_metrics(period_counts, policy)), STUDENT_DAY, "left")
+        .join(shuffled(metrics), STUDENT_DAY, "left")
         .selectExpr(*snapshot_schema(policy).names)
     )
 
@@ -123,13 +125,12 @@ def _with_own_counts(facts: DataFrame) -> DataFrame:
     return facts.withColumns(assigned(**own))
 
 
-def _before_today(day_counts: DataFrame) -> DataFrame:
-    earlier = {
-        f"earlier_{horizon}_{name}": f"{horizon}_{name} - today_{name}"
+def _before_today(prefix: str = "") -> dict[str, str]:
+    return {
+        f"earlier_{horizon}_{name}": f"{prefix}{horizon}_{name} - {prefix}today_{name}"
         for horizon in _HORIZONS
         for name in DAY_GRAIN.running
     }
-    return day_counts.select(*STUDENT_DAY, *named(**earlier))
 
 
 def _day_rates(policy: Policy) -> dict[str, str]:
@@ -145,11 +146,11 @@ def _day_rates(policy: Policy) -> dict[str, str]:
     }
 
 
-def _period_metrics(period_counts: DataFrame, policy: Policy) -> DataFrame:
+def _period_metrics(policy: Policy, prefix: str = "") -> dict[str, str]:
     metrics = {
-        column: f"if(today_rows > 0, today_{name}, NULL)"
+        column: f"if({prefix}today_rows > 0, {prefix}today_{name}, NULL)"
         for name, column in PERIOD_COUNT_NAMES.items()
     }
     for horizon in _HORIZONS:
-        metrics |= rate_columns(PERIOD_GRAIN, horizon, policy)
-    return period_counts.select(*STUDENT_DAY, *named(**metrics))
+        metrics |= rate_columns(PERIOD_GRAIN, horizon, policy, prefix)
+    return metrics

@@ -10,6 +10,7 @@ import pytest
 from rollbook.catalog import QUERIES
 from rollbook.operators import validation
 from rollbook.operators.day_facts import day_facts
+from rollbook.operators.snapshot import snapshots
 from rollbook.plans.periods import merge_marks
 from rollbook.sources import schemas
 from rollbook.sources.schemas import BIGINT, DATE, schema
@@ -17,7 +18,7 @@ from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING
 from rollbook.sources.storage import materialize
 from rollbook.sources.tables import DailyTable
 from tests.support import assert_matches_definition, data_files, frame, physical_plan, rows_moved
-from tests.worked_example import TODAY, example_school, marks
+from tests.worked_example import TODAY, example_school, january, marks
 
 MANY = "explode(sequence(1L, 60000L))"
 
@@ -139,3 +140,14 @@ def test_validation_splits_a_hot_key_of_its_shuffle(spark, setting, tiny_partiti
     reasons = checked.toArrow()["reason"]
     assert (len(reasons), reasons.null_count) == (60_000, 20_000)
     assert "skew=true" in physical_plan(checked)
+
+
+def shuffles(result) -> list[str]:
+    nodes = physical_plan(result).split("\n\n")
+    return [node for node in nodes if re.match(r"\s*\(\d+\) Exchange", node)]
+
+
+def test_a_load_of_many_dates_never_shuffles_its_running_counts(spark):
+    school = example_school()
+    moves = shuffles(snapshots(school.inputs(spark), school.stored(spark), [january(16), TODAY]))
+    assert moves and not any("_ytd" in node for node in moves)
