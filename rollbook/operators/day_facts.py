@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.dates import ALL_DATES, DateRange, load_stamp
-from rollbook.functions.expressions import assigned, literal, one_of
+from rollbook.functions.expressions import assigned, literal, named, one_of
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.feeds import records_dated
 from rollbook.sources.inputs import Inputs
@@ -93,7 +93,7 @@ def day_facts(
     """
     calendar, policy = inputs.calendar, inputs.policy
     presence = reported_presence(inputs.feeds, dates, policy).distinct()
-    tardiness = first_period_marks(inputs.periods, calendar, dates).drop("site_id").distinct()
+    tardiness = _distinct_tardy_flags(first_period_marks(inputs.periods, calendar, dates))
     constants = assigned(
         as_of=literal(load_stamp(clock_date)),
         is_unreconciled_absence="boolean(NULL)",
@@ -109,3 +109,14 @@ def day_facts(
         .withColumns(constants)
         .selectExpr("state", *DAY_FACTS.names)
     )
+
+
+def _distinct_tardy_flags(marks: DataFrame) -> DataFrame:
+    """Each student-day's distinct flags, gathered as bits so that their join needs no shuffle."""
+    return (
+        marks.groupBy(STUDENT_DAY)
+        .agg(*named(flags="bit_or(shiftleft(1, coalesce(int(is_tardy), 2)))"))
+        .selectExpr("*", "posexplode(array(false, true, NULL)) AS (flag, is_tardy)")
+        .where("bit_get(flags, flag) = 1")
+        .select(*STUDENT_DAY, "is_tardy")
+    )

@@ -151,3 +151,8 @@ def test_a_load_of_many_dates_never_shuffles_its_running_counts(spark):
     school = example_school()
     moves = shuffles(snapshots(school.inputs(spark), school.stored(spark), [january(16), TODAY]))
     assert moves and not any("_ytd" in node for node in moves)
+
+
+def test_day_facts_shuffle_first_period_marks_once(spark):
+    moves = shuffles(day_facts(example_school().inputs(spark)))
+    assert len([node for node in moves if "student_id" in node and "state" not in node]) == 1
