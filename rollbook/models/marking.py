@@ -28,7 +28,7 @@ from rollbook.operators.marks import (
 )
 from rollbook.operators.ordering import number_rows
 from rollbook.sources.schemas import ENROLLED_DAY, FEED_KEY, SITE_DAY
-from rollbook.sources.sizing import measured, shuffled, with_keys_of
+from rollbook.sources.sizing import measured, with_keys_of
 
 _ROLL = [*SITE_DAY, "period_order"]
 
@@ -140,9 +140,16 @@ def _absent_by_feed(roster: DataFrame, feeds: DataFrame, policy: Policy) -> Data
 
 
 def _roll_evidence(periods: DataFrame, feed_absences: DataFrame) -> DataFrame:
+    """The counts behind each roll's signs.
+
+    One shuffle by student and site serves all comparisons. A feed absence travels in it as a row
+    without period or mark, which sorts ahead of the marks of its day.
+    """
     grade = f"CASE WHEN {TARDY} THEN 3 WHEN {PRESENT} THEN 2 WHEN {ABSENT} THEN 1 ELSE 0 END"
     mark = f"elt(int(nullif({highest_latest(grade)}, 0)), 'A', 'P', 'T')"
-    previous = f"lag(mark) OVER (PARTITION BY {', '.join(ENROLLED_DAY)} ORDER BY period_order)"
+    that_day = f"PARTITION BY {', '.join(ENROLLED_DAY)} ORDER BY period_order NULLS FIRST"
+    previous = f"lag(mark) OVER ({that_day})"
+    is_feed_absent = f"max(is_feed_absent) OVER ({that_day} ROWS UNBOUNDED PRECEDING)"
     same_slot = "PARTITION BY student_id, site_id, period_order"
     yesterday = f"lag(mark) OVER ({same_slot} ORDER BY school_date)"
     edits = {
@@ -152,9 +159,11 @@ def _roll_evidence(periods: DataFrame, feed_absences: DataFrame) -> DataFrame:
     return (
         judge_marks(periods, mark=mark, **edits)
         .where("mark IS NOT NULL")
+        .unionByName(feed_absences, allowMissingColumns=True)
+        .repartition("student_id", "site_id")
         .withColumns(assigned(yesterday=yesterday))
-        .withColumns(assigned(previous=previous))
-        .join(shuffled(feed_absences), ENROLLED_DAY, "left")
+        .withColumns(assigned(previous=previous, is_feed_absent=is_feed_absent))
+        .where("mark IS NOT NULL")
         .groupBy(_ROLL)
         .agg(
             *named(

@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 
 from rollbook.catalog import QUERIES
+from rollbook.models.marking import rank_rolls
 from rollbook.operators import validation
 from rollbook.operators.day_facts import day_facts
 from rollbook.operators.snapshot import snapshots
@@ -156,3 +157,12 @@ def test_a_load_of_many_dates_never_shuffles_its_running_counts(spark):
 def test_day_facts_shuffle_first_period_marks_once(spark):
     moves = shuffles(day_facts(example_school().inputs(spark)))
     assert len([node for node in moves if "student_id" in node and "state" not in node]) == 1
+
+
+def test_ranking_rolls_shuffles_each_mark_twice(spark):
+    inputs = example_school().inputs(spark)
+    roll = frame(spark, schemas.PERIODS, marks(1, 2, "17=P"))
+    periods = materialize(roll.selectExpr("* EXCEPT (student_id)", f"{MANY} AS student_id"))
+    with rows_moved(spark) as moved:
+        (ranked,) = rank_rolls(periods, inputs.roster, inputs.feeds).collect()
+    assert ranked.num_marks == 60_000 and moved["shuffled"] < 121_000
