@@ -20,7 +20,7 @@ from rollbook.sources.schemas import (
     STRING,
     schema,
 )
-from rollbook.sources.sizing import with_keys_of
+from rollbook.sources.sizing import fits_broadcast, with_keys_of
 from rollbook.sources.tables import StoredTable
 from rollbook.streaming.job import StreamJob
 from rollbook.streaming.sinks import ArrivalLog, KeyedTable
@@ -33,7 +33,8 @@ class RosterPresence(StreamJob):
 
     An outer join of streams needs a watermark and would hold back enrolments without a record. So
     both sides are kept in a table by date, and each batch joins them anew for the enrolments that
-    it affects: its own, and those under the state ids of its feed records.
+    it affects: its own, and those under the state ids of its feed records. Picking those out of a
+    large batch's dates would cost more than the join, so such dates are joined whole.
     """
 
     def __init__(self, spark: SparkSession, location: str, policy: Policy = DEFAULT_POLICY):
@@ -61,14 +62,16 @@ class RosterPresence(StreamJob):
         arrived = self._arrivals.add(batch, batch_id)
         enrolled = arrived.where("student_id IS NOT NULL").drop("is_present")
         reported = arrived.where("student_id IS NULL").select(*FEED_KEY, "is_present", "is_new")
-        touched = with_keys_of(enrolled, reported.where("is_new"), FEED_KEY)
-        # An enrolment may be listed under several state ids, and all their records count.
-        listings = with_keys_of(
-            enrolled.drop("is_new"), touched.unionByName(enrolled.where("is_new")), self._table.key
-        )
-        reports = with_keys_of(reported.drop("is_new"), listings, FEED_KEY)
+        listings, reports = enrolled.drop("is_new"), reported.drop("is_new")
+        if fits_broadcast(self.spark, arrived.where("is_new").count()):
+            touched = with_keys_of(enrolled, reported.where("is_new"), FEED_KEY)
+            changed = touched.unionByName(enrolled.where("is_new"))
+            # An enrolment may be listed under several state ids, and all their records count.
+            listings = with_keys_of(listings, changed, self._table.key)
+            reports = with_keys_of(reports, listings, FEED_KEY)
+        verdicts = reports.groupBy(FEED_KEY).agg(*named(is_present="max(is_present)"))
         affected = (
-            with_reports(listings.distinct(), reports.distinct())
+            with_reports(listings, verdicts)
             .groupBy(self._table.key)
             .agg(*named(is_present="max(is_present)"))
         )

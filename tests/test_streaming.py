@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from rollbook.catalog import STREAM_JOBS
 from rollbook.sources.inputs import read_calendar
 from rollbook.sources.schemas import BIGINT, schema
+from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING
 from rollbook.sources.storage import materialize
 from rollbook.streaming import marks
 from rollbook.streaming.job import state_settings
@@ -108,3 +109,21 @@ def test_cutting_a_table_into_deliveries_holds_no_rows_in_memory(spark):
     with rows_moved(spark) as moved:
         Deliveries(spark.range(3000, numPartitions=2), "id % 7")
     assert (moved["written"], moved["held"]) == (3000, 0)
+
+
+def test_a_large_batch_of_enrolments_is_joined_without_lists_of_keys(spark, setting, tmp_path):
+    setting(MAX_BROADCAST_ROWS_SETTING, "10")
+    kind, tables = STREAM_JOBS["roster_presence"]
+    job = kind(spark, str(tmp_path))
+
+    def store(batch_id, *arrivals):
+        frames = (frame(spark, table.schema, rows) for table, rows in zip(tables, arrivals))
+        job.store(job.updates(*frames), batch_id)
+
+    store(0, [enrolment(0, 2, "CA", 0)], [record(1, 1.0), record(2, 0.0)], [record(3, 1.0)])
+    roster = [enrolment(student, 2, "CA", student) for student in range(1, 100)]
+    with rows_moved(spark) as moved:
+        store(1, roster, [record(0, 1.0), record(1, 0.0)], [])
+    assert moved["written"] == 101 + 100
+    presence = [True, True, False, *[None] * 97]
+    assert rows_of(job.read(), "student_id", "is_present") == list(enumerate(presence))
