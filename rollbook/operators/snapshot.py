@@ -29,6 +29,8 @@ from rollbook.sources.sizing import shuffled
 from rollbook.sources.storage import materialize
 
 _HORIZONS = ("ytd", "recent")
+# The copies of a repeated row are made in runs of this many, which bounds the size of an array.
+_COPIES_PER_RUN = 10_000
 
 
 def snapshot(
@@ -93,14 +95,15 @@ def with_frozen_metrics(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Every stored row, its day facts unchanged, with the metrics of its student and date."""
-    facts = history.selectExpr(*DAY_FACTS.names)
-    rates = rate_columns(DAY_GRAIN, "ytd", policy) | rate_columns(DAY_GRAIN, "recent", policy)
-    day_counts = horizon_counts(facts, DAY_GRAIN, calendar, ALL_DATES, policy)
-    period_counts = horizon_counts(periods, PERIOD_GRAIN, calendar, ALL_DATES, policy)
-    metrics = period_counts.select(*STUDENT_DAY, *named(**_period_metrics(policy)))
+    facts = history.groupBy(DAY_FACTS.names).agg(*named(copies="count(*)"))
+    metrics = _period_metrics(policy, PERIOD_GRAIN.prefix)
+    for horizon in _HORIZONS:
+        metrics |= rate_columns(DAY_GRAIN, horizon, policy, DAY_GRAIN.prefix)
     return (
-        facts.join(shuffled(day_counts.select(*STUDENT_DAY, *named(**rates))), STUDENT_DAY, "left")
-        .join(shuffled(metrics), STUDENT_DAY, "left")
+        with_horizon_counts(facts, periods, calendar, ALL_DATES, policy, weight="copies")
+        .withColumns(assigned(**metrics))
+        .selectExpr("*", f"explode(sequence(copies, 1L, -{_COPIES_PER_RUN}L)) AS copies_left")
+        .selectExpr("*", f"explode(array_repeat(0, int(least(copies_left, {_COPIES_PER_RUN}))))")
         .selectExpr(*snapshot_schema(policy).names)
     )
 

@@ -7,9 +7,9 @@ from collections import defaultdict
 import pytest
 
 from rollbook.config import Policy
-from rollbook.operators.snapshot import snapshot, snapshots
+from rollbook.operators.snapshot import snapshot, snapshots, with_frozen_metrics
 from rollbook.sources.schemas import snapshot_schema
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 from tests.worked_example import CLOCK, TODAY, enrolment, example_school, january, marks, record
 
 COUNTS, DAY_RATES = slice(12, 20), slice(20, 24)
@@ -141,3 +141,20 @@ def test_rows_are_ordered_by_site_then_student(spark):
     school = example_school()
     result = snapshot(school.inputs(spark), school.stored(spark), TODAY, CLOCK)
     assert [row.student_id for row in result.collect()] == [102, 101, 201, 202]
+
+
+def test_frozen_facts_keep_all_their_copies_and_get_metrics_without_a_shuffled_join(spark):
+    school = example_school()
+    school.history = [
+        *marks(101, 2, "12=X") * 5_000,
+        *marks(101, 2, "16=P") * 15_000,
+        *marks(None, 2, "16=P") * 2,
+    ]
+    inputs = school.inputs(spark)
+    rows = with_frozen_metrics(school.stored(spark), inputs.periods, inputs.calendar)
+    assert "SortMergeJoin" not in physical_plan(rows)
+    assert rows_of(rows.groupBy("pct_days_present_ytd", "num_periods_today").count()) == [
+        (0.0, None, 5_000),
+        (75.0, 2, 15_000),
+        (None, None, 2),
+    ]
