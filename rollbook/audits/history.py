@@ -13,12 +13,12 @@ from rollbook.functions.dates import DateRange, iso_weekday, month_start
 from rollbook.functions.expressions import assigned, filled, named, one_of
 from rollbook.operators.day_facts import day_facts, loaded_roster
 from rollbook.operators.latest import is_published
-from rollbook.operators.marks import judge_marks, latest_value
+from rollbook.operators.marks import judge_marks, latest_value, pack_marks, unpack_marks
 from rollbook.operators.ordering import number_rows
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.schemas import ENROLLED_DAY, SITE_DAY
-from rollbook.sources.sizing import measured
+from rollbook.sources.sizing import measured, tasks_for
 from rollbook.sources.tables import distinct_dates
 
 
@@ -93,8 +93,9 @@ def marks_since_load(history: DataFrame, periods: DataFrame) -> DataFrame:
     loads = history.groupBy(SITE_DAY).agg(*named(loaded_as_of="max(as_of)"))
     was_seen = "(as_of > loaded_as_of) IS NOT TRUE"
     flag = "shiftleft(1, coalesce(int(is_tardy), 2))"
+    packs = pack_marks(periods).join(measured(loads), SITE_DAY)
     marks = judge_marks(
-        periods.join(measured(loads), SITE_DAY),
+        unpack_marks(packs.repartition(tasks_for(periods), *ENROLLED_DAY)),
         loaded_as_of="max(loaded_as_of)",
         last_arrival="max(as_of)",
         loaded=latest_value(among=was_seen),

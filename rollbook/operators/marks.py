@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rollbook.functions.expressions import assigned, filled, named
-from rollbook.sources.schemas import MARK_KEY, PERIODS, STUDENT_DAY
+from rollbook.sources.schemas import ENROLLED_DAY, MARK_KEY, PERIODS, STUDENT_DAY
 from rollbook.sources.sizing import with_keys_of
 
 HAS_MARK_KEY = filled(*MARK_KEY)
@@ -24,6 +24,9 @@ _ARRIVAL = "coalesce(bigint(unix_date(as_of)), -4294967296)"
 # A row's rank among those of its mark. Modulo 81 it is what the row says.
 _STANDING = f"(81 * {_ARRIVAL} + {_VALUE})"
 
+# A power of two, so that the low bits of a period are its place in a pack.
+_PACK_SIZE = 16
+
 
 def current_marks(periods: DataFrame) -> DataFrame:
     """One whole row per mark: the last to arrive, with ties broken by its values.
@@ -33,17 +36,34 @@ def current_marks(periods: DataFrame) -> DataFrame:
     aggregation where that of a struct would sort the whole table.
     """
     rank = f"{_STANDING} * {10**20}BD + coalesce(academic_year + {10**19}BD, 0)"
-    arrival = "try_cast((standing - pmod(standing, 81)) DIV 81 AS INT)"
-    flags = {
-        flag: f"boolean(nullif(pmod(standing, 81) DIV {place} % 3, 0) - 1)"
-        for flag, place in _FLAGS.items()
-    }
-    return (
+    winners = (
         periods.where(HAS_MARK_KEY)
         .groupBy(MARK_KEY)
         .agg(*named(standing=f"max({_STANDING})", academic_year=f"max_by(academic_year, {rank})"))
-        .withColumns(assigned(as_of=f"date_from_unix_date({arrival})", **flags))
-        .selectExpr(*PERIODS.names)
+    )
+    return _spelt_out(winners).selectExpr(*PERIODS.names)
+
+
+def pack_marks(periods: DataFrame) -> DataFrame:
+    """One row for all periods of a student's day at a site that arrived together and say the same.
+
+    The periods are kept as bits, so a day is mostly one narrow row in a shuffle. Copies, the year
+    label and rows with an incomplete key are left out, as no verdict on a mark depends on them.
+    """
+    return (
+        periods.where(HAS_MARK_KEY)
+        .groupBy(*ENROLLED_DAY, *named(standing=_STANDING, start=f"period_order & -{_PACK_SIZE}"))
+        .agg(*named(places=f"bit_or(shiftleft(1, int(period_order & {_PACK_SIZE - 1})))"))
+    )
+
+
+def unpack_marks(packs: DataFrame) -> DataFrame:
+    """The distinct rows behind :func:`pack_marks`, partitioned as ``packs`` are."""
+    return (
+        _spelt_out(packs)
+        .selectExpr("*", f"explode(sequence(0, {_PACK_SIZE - 1})) AS place")
+        .where("bit_get(places, place) = 1")
+        .selectExpr("* EXCEPT (standing, start, places, place)", "start + place AS period_order")
     )
 
 
@@ -105,3 +125,13 @@ def meaning_of(value: str) -> str:
         f"CASE WHEN {present} = 1 THEN {tardy}"
         f" WHEN {says_absent(value)} THEN 2 + {excused} + 2 * {unsettled} END"
     )
+
+
+def _spelt_out(rows: DataFrame) -> DataFrame:
+    """Add the ``as_of`` and the flags that a ``standing`` holds."""
+    arrival = "try_cast((standing - pmod(standing, 81)) DIV 81 AS INT)"
+    flags = {
+        flag: f"boolean(nullif(pmod(standing, 81) DIV {place} % 3, 0) - 1)"
+        for flag, place in _FLAGS.items()
+    }
+    return rows.withColumns(assigned(as_of=f"date_from_unix_date({arrival})", **flags))

@@ -7,6 +7,7 @@ which side is which. Nothing is broadcast before its rows have been counted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from rollbook.sources.storage import materialize_with
 
 MAX_BROADCAST_ROWS_SETTING = "spark.rollbook.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+ROWS_PER_TASK_SETTING = "spark.rollbook.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 750_000
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -28,6 +31,13 @@ def fits_broadcast(spark: SparkSession, num_rows: int) -> bool:
     return num_rows <= int(limit)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share ``rows``, where their shuffled bytes would understate them."""
+    spark = rows.sparkSession
+    share = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / share))
+
+
 def sized(rows: DataFrame, at_most: int) -> DataFrame:
     """Broadcast a join side known to have ``at_most`` rows if that is few enough, else shuffle."""
     return rows.hint("broadcast") if fits_broadcast(rows.sparkSession, at_most) else shuffled(rows)
