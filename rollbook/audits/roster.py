@@ -10,14 +10,18 @@ from rollbook.operators.components import connected_components
 from rollbook.operators.day_facts import loaded_roster, reported_presence
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.schemas import ENROLLED_DAY, FEED_KEY, SITE_DAY, STUDENT_DAY
-from rollbook.sources.sizing import measured, sized, with_keys_of
+from rollbook.sources.sizing import measured, shuffled, sized, with_keys_of
 from rollbook.sources.storage import materialize, materialize_with
 
 
 def feed_mismatches(
     roster: DataFrame, feeds: DataFrame, calendar: SchoolCalendar, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Feed keys that are missing, unexpected, shared by students or both present and absent."""
+    """Feed keys that are missing, unexpected, shared by students or both present and absent.
+
+    The least and greatest student tell whether a key is shared, so one grouping settles nearly all
+    keys. Distinct students are counted only under the state ids that turn out to be shared.
+    """
     expected = (
         loaded_roster(roster, policy=policy)
         .join(calendar.lookup(calendar.open_days()), SITE_DAY, "left_semi")
@@ -26,23 +30,35 @@ def feed_mismatches(
     problem = """CASE
         WHEN num_feed_rows = 0 THEN 'no_feed_row'
         WHEN is_expected IS NULL THEN 'not_expected'
-        WHEN num_students > 1 THEN 'shared_id'
+        WHEN is_shared THEN 'shared_id'
         WHEN is_contradictory THEN 'conflict'
     END"""
-    return (
+    problems = materialize(
         expected.unionByName(reported_presence(feeds, policy=policy), allowMissingColumns=True)
         .where("sis_student_id IS NOT NULL")
         .groupBy(FEED_KEY)
         .agg(
             *named(
-                num_students="count(DISTINCT student_id)",
+                has_student="min(student_id) IS NOT NULL",
+                is_shared="(min(student_id) != max(student_id)) IS TRUE",
                 num_feed_rows="count_if(is_expected IS NULL)",
-                is_contradictory="min(is_present) != max(is_present)",
+                is_contradictory="bit_or(shiftleft(1, int(is_present))) = 3",
                 is_expected="max(is_expected)",
             )
         )
         .withColumns(assigned(problem=problem))
         .where("problem IS NOT NULL")
+    )
+    shared = problems.where("is_shared")
+    holders = (
+        with_keys_of(expected, shared, ["state", "sis_student_id"])
+        .groupBy(FEED_KEY)
+        .agg(*named(num_students="count(DISTINCT student_id)"))
+    )
+    return (
+        problems.where("NOT is_shared")
+        .withColumns(assigned(num_students="bigint(has_student)"))
+        .unionByName(shared.join(shuffled(holders), FEED_KEY))
         .selectExpr(
             "state", "sis_student_id", "school_date", "problem", "num_students", "num_feed_rows"
         )

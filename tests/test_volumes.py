@@ -7,11 +7,13 @@ from datetime import date
 import pytest
 
 from rollbook.audits.history import marks_since_load
+from rollbook.audits.roster import feed_mismatches
 from rollbook.operators.marks import pack_marks, unpack_marks
 from rollbook.sources import schemas
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, tasks_for
 from rollbook.sources.storage import materialize
 from tests.support import frame, rows_moved, rows_of
+from tests.worked_example import example_school
 
 DAY = date(2022, 1, 17)
 STUDENTS, MARKS = 5_000, 35_000
@@ -67,3 +69,18 @@ def test_marks_since_a_load_are_shuffled_by_the_day(spark, school_day):
         (changed,) = marks_since_load(stored, late).collect()
     assert (changed.num_marks, changed.num_new) == (MARKS, 50)
     assert moved["shuffled"] < MARKS / 3
+
+
+def test_reconciliation_shuffles_a_key_with_one_holder_once(spark):
+    inputs = example_school().inputs(spark)
+    roster = (
+        inputs.roster.where("student_id = 101")
+        .drop("student_id", "sis_student_id")
+        .selectExpr("*", f"explode(sequence(1L, {STUDENTS}L)) AS student_id")
+        .selectExpr("*", "-greatest(student_id, 3) AS sis_student_id")
+    )
+    with rows_moved(spark) as moved:
+        found = feed_mismatches(roster, inputs.feeds, inputs.calendar).collect()
+    holders = sorted(row.num_students for row in found if row.problem == "no_feed_row")
+    assert holders == [1] * (STUDENTS - 3) + [3]
+    assert moved["shuffled"] < 1.5 * STUDENTS
