@@ -8,6 +8,7 @@ import pytest
 
 from rollbook.audits.history import marks_since_load
 from rollbook.audits.roster import feed_mismatches
+from rollbook.models.marking import rank_rolls
 from rollbook.operators.marks import pack_marks, unpack_marks
 from rollbook.sources import schemas
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, tasks_for
@@ -84,3 +85,12 @@ def test_reconciliation_shuffles_a_key_with_one_holder_once(spark):
     holders = sorted(row.num_students for row in found if row.problem == "no_feed_row")
     assert holders == [1] * (STUDENTS - 3) + [3]
     assert moved["shuffled"] < 1.5 * STUDENTS
+
+
+def test_rolls_are_ranked_from_marks_shuffled_by_the_day(spark, school_day):
+    inputs = example_school().inputs(spark)
+    with rows_moved(spark) as moved:
+        ranked = rank_rolls(school_day, inputs.roster, inputs.feeds)
+        counts = rows_of(ranked, "period_order", "num_marks", "num_unchanged")
+    assert counts[-2:] == [(6, STUDENTS, STUDENTS), (7, STUDENTS, STUDENTS - 50)]
+    assert moved["shuffled"] < MARKS / 3
