@@ -14,25 +14,46 @@ from rollbook.functions.dates import academic_year
 from rollbook.functions.expressions import assigned, filled, literal, named
 from rollbook.operators.rates import year_to_date
 
+# How a key column is read as a number, and how many neighbouring numbers share a row of a shuffle.
+_AS_NUMBER = {"bigint": "bigint", "date": "unix_date"}
+_RUN_LENGTH = 16
+
 
 def grain_audit(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts a table's incomplete keys, repeated rows and conflicting keys."""
-    has_key = filled(*key)
+    """One row that counts a table's incomplete keys, repeated rows and conflicting keys.
+
+    If the key ends in a number or a date, rows that differ only in neighbouring values of it, such
+    as the periods of a day, are shuffled as one row with a bit for each.
+    """
+    *leading, last = key
+    as_number = _AS_NUMBER.get(dict(rows.dtypes)[last])
+    length, run, place = 1, last, "0"
+    if as_number:
+        length, number = _RUN_LENGTH, f"{as_number}({last})"
+        run, place = f"{number} & -{length}", f"int({number} & {length - 1})"
+    variants = ", ".join(f"count_if(bit_get(places, {index}) = 1)" for index in range(length))
+    per_key = [f"variants[{index}]" for index in range(length)]
+
+    def keys_above(least: int) -> str:
+        return f"coalesce(sum({' + '.join(f'int({count} > {least})' for count in per_key)}), 0)"
+
+    has_key, has_run = filled(*key), filled(*leading, "run")
     # Rows without a key are only counted, so they are blanked and collapse before the shuffle.
     blanked = rows.select(named(**{c: f"if({has_key}, {c}, NULL)" for c in rows.columns}))
+    repeats = f"copies - ({' + '.join(per_key)})"
     return (
-        blanked.groupBy(rows.columns)
-        .agg(*named(copies="count(*)"))
-        .groupBy(*key)
-        .agg(*named(copies="sum(copies)", variants="count(*)"))
+        blanked.groupBy(*(c for c in rows.columns if c != last), *named(run=run))
+        .agg(*named(copies="count(*)", places=f"bit_or(if({has_key}, shiftleft(1, {place}), 0))"))
+        .groupBy(*leading, "run")
+        .agg(*named(copies="sum(copies)", variants=f"array({variants})"))
         .agg(
             *named(
                 table_name=literal(name),
                 num_rows="coalesce(sum(copies), 0)",
-                num_null_key_rows=f"coalesce(sum(if({has_key}, 0, copies)), 0)",
-                num_keys=f"count_if({has_key})",
-                num_repeated_rows=f"coalesce(sum(if({has_key}, copies - variants, 0)), 0)",
-                num_conflicting_keys=f"count_if({has_key} AND variants > 1)",
+                num_null_key_rows=f"coalesce(sum(if({has_run}, 0, copies)), 0)",
+                num_keys=keys_above(0),
+                num_repeated_rows=f"coalesce(sum(if({has_run}, {repeats}, 0)), 0)",
+                num_conflicting_keys=keys_above(1),
             )
         )
     )

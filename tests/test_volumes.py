@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from rollbook.audits.history import marks_since_load
+from rollbook.audits.inputs import grain_audit
 from rollbook.audits.roster import feed_mismatches
 from rollbook.models.marking import rank_rolls
 from rollbook.operators.marks import pack_marks, unpack_marks
@@ -94,3 +95,14 @@ def test_rolls_are_ranked_from_marks_shuffled_by_the_day(spark, school_day):
         counts = rows_of(ranked, "period_order", "num_marks", "num_unchanged")
     assert counts[-2:] == [(6, STUDENTS, STUDENTS), (7, STUDENTS, STUDENTS - 50)]
     assert moved["shuffled"] < MARKS / 3
+
+
+def test_the_grain_audit_shuffles_neighbouring_keys_together(spark, school_day):
+    absent = school_day.where("NOT is_present")
+    relabelled = absent.selectExpr("* EXCEPT (academic_year)", "bigint(NULL) AS academic_year")
+    keyless = absent.selectExpr("* EXCEPT (site_id)", "bigint(NULL) AS site_id")
+    rows = school_day.union(absent).unionByName(relabelled).unionByName(keyless)
+    with rows_moved(spark) as moved:
+        audit = rows_of(grain_audit("marks", rows, schemas.MARK_KEY))
+    assert audit == [("marks", MARKS + 150, 50, MARKS, 50, 50)]
+    assert moved["shuffled"] < MARKS / 3
