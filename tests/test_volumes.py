@@ -11,6 +11,7 @@ from rollbook.audits.inputs import grain_audit
 from rollbook.audits.roster import feed_mismatches
 from rollbook.models.marking import rank_rolls
 from rollbook.operators.marks import pack_marks, unpack_marks
+from rollbook.reports.students import truancy_thresholds
 from rollbook.sources import schemas
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, tasks_for
 from rollbook.sources.storage import materialize
@@ -106,3 +107,12 @@ def test_the_grain_audit_shuffles_neighbouring_keys_together(spark, school_day):
         audit = rows_of(grain_audit("marks", rows, schemas.MARK_KEY))
     assert audit == [("marks", MARKS + 150, 50, MARKS, 50, 50)]
     assert moved["shuffled"] < MARKS / 3
+
+
+def test_many_truant_days_are_found_without_shuffling_all_marks(
+    spark, small_broadcasts, school_day
+):
+    with rows_moved(spark) as moved:
+        reached = rows_of(truancy_thresholds(school_day, [1]))
+    assert reached == [(student, 2022, 1, DAY, 2) for student in range(0, STUDENTS, 100)]
+    assert moved["shuffled"] < MARKS / 3
