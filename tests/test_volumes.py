@@ -11,7 +11,7 @@ from rollbook.audits.inputs import grain_audit
 from rollbook.audits.roster import feed_mismatches
 from rollbook.models.marking import rank_rolls
 from rollbook.operators.marks import pack_marks, unpack_marks
-from rollbook.reports.students import truancy_thresholds
+from rollbook.reports.students import cut_classes, truancy_thresholds
 from rollbook.sources import schemas
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, tasks_for
 from rollbook.sources.storage import materialize
@@ -116,3 +116,10 @@ def test_many_truant_days_are_found_without_shuffling_all_marks(
         reached = rows_of(truancy_thresholds(school_day, [1]))
     assert reached == [(student, 2022, 1, DAY, 2) for student in range(0, STUDENTS, 100)]
     assert moved["shuffled"] < MARKS / 3
+
+
+def test_many_cuts_are_found_without_shuffling_all_marks(spark, small_broadcasts, school_day):
+    with rows_moved(spark) as moved:
+        cuts = rows_of(cut_classes(school_day))
+    assert cuts == [(student, DAY, 2, 1, 7, False) for student in range(0, STUDENTS, 100)]
+    assert moved["shuffled"] < MARKS / 3
