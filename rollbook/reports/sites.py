@@ -117,7 +117,8 @@ def unsettled_backlog(periods: DataFrame, calendar: SchoolCalendar, report_date:
     unsettled = materialize(
         judge_marks(days_with(reported, UNRECONCILED), is_unsettled=any_latest(UNRECONCILED))
         .where("is_unsettled")
-        .select(ENROLLED_DAY)
+        .groupBy(ENROLLED_DAY)
+        .agg(*named(num_marks="count(*)"))
     )
     ages = measured(calendar.school_days_since(unsettled, report_date))
     return (
@@ -125,7 +126,7 @@ def unsettled_backlog(periods: DataFrame, calendar: SchoolCalendar, report_date:
         .groupBy("site_id", *named(age_weeks=f"school_days_since DIV {_SCHOOL_DAYS_PER_WEEK}"))
         .agg(
             *named(
-                num_marks="count(*)",
+                num_marks="sum(num_marks)",
                 num_students="count(DISTINCT student_id)",
                 oldest_date="min(school_date)",
             )

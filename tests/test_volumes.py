@@ -11,6 +11,7 @@ from rollbook.audits.inputs import grain_audit
 from rollbook.audits.roster import feed_mismatches
 from rollbook.models.marking import rank_rolls
 from rollbook.operators.marks import pack_marks, unpack_marks
+from rollbook.reports.sites import unsettled_backlog
 from rollbook.reports.students import cut_classes, truancy_thresholds
 from rollbook.sources import schemas
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, tasks_for
@@ -123,3 +124,10 @@ def test_many_cuts_are_found_without_shuffling_all_marks(spark, small_broadcasts
         cuts = rows_of(cut_classes(school_day))
     assert cuts == [(student, DAY, 2, 1, 7, False) for student in range(0, STUDENTS, 100)]
     assert moved["shuffled"] < MARKS / 3
+
+
+def test_a_large_backlog_is_found_without_shuffling_all_marks(spark, small_broadcasts, school_day):
+    calendar = example_school().inputs(spark).calendar
+    with rows_moved(spark) as moved:
+        assert rows_of(unsettled_backlog(school_day, calendar, DAY)) == [(2, 0, 50, 50, DAY)]
+    assert moved["shuffled"] < MARKS / 3
