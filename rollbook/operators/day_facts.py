@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,17 @@ from rollbook.functions.expressions import assigned, literal, named, one_of
 from rollbook.sources.calendar import SchoolCalendar
 from rollbook.sources.feeds import records_dated
 from rollbook.sources.inputs import Inputs
-from rollbook.sources.schemas import DAY_FACTS, FEED_KEY, SITE_DAY, STUDENT_DAY
-from rollbook.sources.sizing import shuffled
+from rollbook.sources.schemas import DAY_FACTS, FEED_KEY, SITE_DAY
+from rollbook.sources.sizing import shuffled, tasks_for
 
 # Every school type but middle school, an unknown one too, follows the high-school calendar.
 _IS_EXPEDITIONS = "if(school_type = 'middle_school', is_ms_expeditions, is_hs_expeditions)"
 
+# Dates are packed in runs of 64: the day on which a date's run starts, and the date's bit in it.
+_RUN = "unix_date(school_date) & -64"
+_DAY_BIT = "shiftleft(1L, unix_date(school_date) & 63)"
+_FLAG_VALUES = ("true", "false", "null")
+
 
 def loaded_roster(
     roster: DataFrame, dates: DateRange = ALL_DATES, policy: Policy = DEFAULT_POLICY
@@ -53,17 +59,20 @@ def reported_presence(
     )
 
 
-def with_reports(enrolled: DataFrame, reports: DataFrame) -> DataFrame:
+def with_reports(
+    enrolled: DataFrame, reports: DataFrame, key: Sequence[str] = FEED_KEY
+) -> DataFrame:
     """Join each enrolment with the feed ``reports`` of its state id and date, if there are any.
 
-    Enrolments without a state id can match nothing, so they are spread over tasks by student.
+    Enrolments without a state id can match nothing, so they are spread over tasks by student. The
+    salt is never constant, so both sides enter as plain shuffles, in which a hot id can be split.
     """
 
     def spread(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.selectExpr("*", f"if(sis_student_id IS NULL, {salt}, 0) AS salt")
+        return rows.selectExpr("*", f"if(sis_student_id IS NULL, {salt}, hash(state)) AS salt")
 
     asked, known = spread(enrolled, "hash(student_id)"), spread(reports, "NULL")
-    return asked.join(shuffled(known), [*FEED_KEY, "salt"], "left").drop("salt")
+    return asked.join(shuffled(known), [*key, "salt"], "left").drop("salt")
 
 
 def first_period_marks(
@@ -86,37 +95,59 @@ def day_facts(
     which may come from any open site. Repeated source rows collapse; conflicting ones give a fact
     each. ``as_of`` is the day before ``clock_date``, which defaults to today.
 
-    Every side of a join is made distinct first. Copies are thus never shuffled to one task, and an
-    enrolment meets at most three values of each flag. What remains is a state id that is shared by
-    very many students; adaptive execution splits that key of the first join. The result is
-    partitioned by student and date.
+    Every side of a join is first packed into one row per run of dates, with a bit for each date.
+    Copies are thus never shuffled to one task, and an enrolment meets one row of each other side.
+    What remains is a state id that is shared by very many students; adaptive execution splits that
+    key of the first join. Facts are unpacked after the last shuffle, partitioned by student.
     """
     calendar, policy = inputs.calendar, inputs.policy
-    presence = reported_presence(inputs.feeds, dates, policy).distinct()
-    tardiness = _distinct_tardy_flags(first_period_marks(inputs.periods, calendar, dates))
+    state_id = ["sis_student_id", "state"]
+    presence = _packed_flag(reported_presence(inputs.feeds, dates, policy), state_id, "is_present")
+    first_marks = first_period_marks(inputs.periods, calendar, dates)
+    tardiness = _packed_flag(first_marks, ["student_id"], "is_tardy")
     constants = assigned(
         as_of=literal(load_stamp(clock_date)),
         is_unreconciled_absence="boolean(NULL)",
         is_excused="boolean(NULL)",
     )
-    enrolled = enrolments(inputs.roster, calendar, dates, policy).drop("school_type").distinct()
+    enrolled = enrolments(inputs.roster, calendar, dates, policy)
+    traits = enrolled.drop("school_type", "school_date", "sis_student_id").columns
+    packs = enrolled.groupBy(*traits, "sis_student_id", *named(run=_RUN)).agg(
+        *named(days=f"bit_or({_DAY_BIT})")
+    )
     return (
-        with_reports(enrolled, presence)
-        .drop("sis_student_id")
-        .repartition(*STUDENT_DAY)
-        .distinct()
-        .join(shuffled(tardiness), STUDENT_DAY, "left")
-        .withColumns(constants)
+        with_reports(packs, presence, [*state_id, "run"])
+        .join(shuffled(tardiness), ["student_id", "run"], "left")
+        .repartition(tasks_for(loaded_roster(inputs.roster, dates, policy)), "student_id")
+        .groupBy(*traits, "run")
+        .agg(*named(days="bit_or(days)", **_days_by("is_present"), **_days_by("is_tardy")))
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(days, place) = 1")
+        .transform(_unpacked_flag, "is_present")
+        .transform(_unpacked_flag, "is_tardy")
+        .withColumns(constants | assigned(school_date="date_from_unix_date(run + place)"))
         .selectExpr("state", *DAY_FACTS.names)
     )
 
 
-def _distinct_tardy_flags(marks: DataFrame) -> DataFrame:
-    """Each student-day's distinct flags, gathered as bits so that their join needs no shuffle."""
+def _packed_flag(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """Per key and run, the dates on which some row has each value of a flag."""
+    dates = {f"{flag}_{v}": f"bit_or(if({flag} <=> {v}, {_DAY_BIT}, 0))" for v in _FLAG_VALUES}
+    return rows.groupBy(*key, *named(run=_RUN)).agg(*named(**dates))
+
+
+def _days_by(flag: str) -> dict[str, str]:
+    """Aggregates: the enrolled ``days`` with each value of a flag. Unreported ones are null."""
+    yes, no, unknown = (f"coalesce({flag}_{value}, 0)" for value in _FLAG_VALUES)
+    dates = zip(_FLAG_VALUES, (yes, no, f"({unknown} | ~({yes} | {no}))"))
+    return {f"{flag}_{value}": f"bit_or(days & {bits})" for value, bits in dates}
+
+
+def _unpacked_flag(days: DataFrame, flag: str) -> DataFrame:
+    """Each day once for every value that a packed flag has at its ``place``."""
+    options = ", ".join(f"struct(boolean({v}) AS value, {flag}_{v} AS bits)" for v in _FLAG_VALUES)
     return (
-        marks.groupBy(STUDENT_DAY)
-        .agg(*named(flags="bit_or(shiftleft(1, coalesce(int(is_tardy), 2)))"))
-        .selectExpr("*", "posexplode(array(false, true, NULL)) AS (flag, is_tardy)")
-        .where("bit_get(flags, flag) = 1")
-        .select(*STUDENT_DAY, "is_tardy")
+        days.selectExpr("*", f"inline(array({options})) AS ({flag}, bits)")
+        .where("bit_get(bits, place) = 1")
+        .drop("bits")
     )

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Beyond this many, skipped stages are forgotten before a test can count their rows.
+            "spark.ui.retainedStages": "100000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         },

@@ -10,17 +10,20 @@ from rollbook.audits.history import marks_since_load
 from rollbook.audits.inputs import grain_audit
 from rollbook.audits.roster import feed_mismatches
 from rollbook.models.marking import rank_rolls
+from rollbook.operators.day_facts import day_facts
 from rollbook.operators.marks import pack_marks, unpack_marks
 from rollbook.reports.sites import unsettled_backlog
 from rollbook.reports.students import cut_classes, truancy_thresholds
 from rollbook.sources import schemas
+from rollbook.sources.inputs import Inputs
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, tasks_for
 from rollbook.sources.storage import materialize
-from tests.support import frame, rows_moved, rows_of
+from tests.support import days_between, frame, rows_moved, rows_of, write_tables
 from tests.worked_example import example_school
 
 DAY = date(2022, 1, 17)
 STUDENTS, MARKS = 5_000, 35_000
+TERM, CLASS = days_between(date(2021, 9, 1), DAY), range(40)
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +47,24 @@ def school_day(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def term(spark, tmp_path_factory) -> Inputs:
+    """A class enrolled on every date. A student is absent on the day of the month of their id."""
+    days = [(student, day) for student in CLASS for day in TERM]
+    keys = [dict(student_id=student, site_id=2, school_date=day) for student, day in days]
+    tables = {
+        "school_calendar": [dict(site_id=2, calendar_date=day, is_school_day=True) for day in TERM],
+        "student_roster": [dict(key, sis_student_id=key["student_id"], state="WA") for key in keys],
+        "period_attendance": [dict(key, period_order=1, is_tardy=False) for key in keys],
+        "sis_feed_wa": [
+            dict(_studentid=student, _calendardate=str(day), _attendancevalue=float(came))
+            for student, day in days
+            for came in [day.day != student]
+        ],
+    }
+    return Inputs.read(spark, write_tables(tmp_path_factory.mktemp("term"), tables))
+
+
 @pytest.fixture
 def small_broadcasts(setting):
     setting(MAX_BROADCAST_ROWS_SETTING, "10")
@@ -131,3 +152,10 @@ def test_a_large_backlog_is_found_without_shuffling_all_marks(spark, small_broad
     with rows_moved(spark) as moved:
         assert rows_of(unsettled_backlog(school_day, calendar, DAY)) == [(2, 0, 50, 50, DAY)]
     assert moved["shuffled"] < MARKS / 3
+
+
+def test_day_facts_are_joined_by_runs_of_dates(spark, term):
+    with rows_moved(spark) as moved:
+        facts = rows_of(day_facts(term), "student_id", "school_date", "is_present", "is_tardy")
+    assert facts == [(student, day, day.day != student, False) for student in CLASS for day in TERM]
+    assert moved["shuffled"] < len(facts) / 2
