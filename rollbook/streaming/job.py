@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,8 +45,13 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running with a batch ``every`` so often."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, least_partitions: int = 1
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or keep running with a batch ``every`` so often.
+
+        A first start gives the state ``least_partitions`` if the session would give it fewer.
+        """
         writer = (
             self.updates(*streams)
             .writeStream.outputMode("update")
@@ -53,7 +60,8 @@ class StreamJob(ABC):
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with temporary_defaults(self.spark, state_settings(self.spark)):
-            return writer.trigger(**trigger).start()
+            with _enough_partitions(self.spark, least_partitions):
+                return writer.trigger(**trigger).start()
 
 
 def state_settings(spark: SparkSession) -> dict[str, str]:
@@ -64,3 +72,18 @@ def state_settings(spark: SparkSession) -> dict[str, str]:
     partitions is left to ``spark.sql.shuffle.partitions``.
     """
     return _STATE_DEFAULTS | (one_partition_per_core(spark) if is_local(spark) else {})
+
+
+@contextmanager
+def _enough_partitions(spark: SparkSession, least: int) -> Iterator[None]:
+    key = "spark.sql.shuffle.partitions"
+    present = spark.conf.get(key)
+    if int(present) >= least:
+        yield
+        return
+    with temporary_defaults(spark, {key: present}):
+        spark.conf.set(key, str(least))
+        try:
+            yield
+        finally:
+            spark.conf.set(key, present)

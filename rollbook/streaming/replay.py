@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from rollbook.functions.expressions import literal
@@ -10,6 +12,8 @@ from rollbook.sources.storage import SharedPath, scratch_folder
 from rollbook.streaming.job import StreamJob
 
 DEFAULT_DELIVERIES = 3
+# Nothing splits a partition of the state later, and its task holds all keys that a batch changes.
+ROWS_PER_STATE_PARTITION = 6_000_000
 
 
 class Deliveries:
@@ -25,7 +29,8 @@ class Deliveries:
         self.count = count
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
 
-        first, last = rows.selectExpr(f"min({arrival})", f"max({arrival})").first()
+        extent = rows.selectExpr(f"min({arrival})", f"max({arrival})", "count(*)")
+        first, last, self.num_rows = extent.first()
         span = f"width_bucket({arrival}, {literal(first)}, {literal(last)}, {count})"
         delivery = f"least(coalesce({span}, 1), {count}) - 1"
         waiting = rows.selectExpr("*", f"{delivery} AS delivery")
@@ -47,8 +52,10 @@ class Deliveries:
 
 def replay(job: StreamJob, *inputs: Deliveries) -> DataFrame:
     """Feed a job delivery by delivery, restarting it from its checkpoint for each one."""
+    partitions = math.ceil(sum(source.num_rows for source in inputs) / ROWS_PER_STATE_PARTITION)
+    streams = [source.stream for source in inputs]
     for index in range(max(source.count for source in inputs)):
         for source in inputs:
             source.deliver(index)
-        job.start(*(source.stream for source in inputs)).awaitTermination()
+        job.start(*streams, least_partitions=partitions).awaitTermination()
     return job.read()

@@ -10,12 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.catalog import STREAM_JOBS
 from rollbook.sources.inputs import read_calendar
-from rollbook.sources.schemas import BIGINT, schema
+from rollbook.sources.schemas import BIGINT, PERIODS, schema
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING
 from rollbook.sources.storage import materialize
 from rollbook.streaming import marks
 from rollbook.streaming.job import state_settings
-from rollbook.streaming.replay import Deliveries
+from rollbook.streaming.replay import Deliveries, replay
 from rollbook.streaming.sinks import KeyedTable
 from tests.support import assert_matches_definition, frame, rows_moved, rows_of
 from tests.worked_example import enrolment, example_school, record
@@ -127,3 +127,14 @@ def test_a_large_batch_of_enrolments_is_joined_without_lists_of_keys(spark, sett
     assert moved["written"] == 101 + 100
     presence = [True, True, False, *[None] * 97]
     assert rows_of(job.read(), "student_id", "is_present") == list(enumerate(presence))
+
+
+@pytest.mark.parametrize("kind", [marks.YearRates])
+def test_a_replay_divides_the_state_by_its_rows(spark, setting, monkeypatch, tmp_path, kind):
+    setting("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr("rollbook.streaming.replay.ROWS_PER_STATE_PARTITION", 10)
+    rows = frame(spark, PERIODS, [row for n in range(45) for row in marks_of(n, 2, "17=P")])
+    result = replay(kind(spark, str(tmp_path)), Deliveries(rows, "student_id", count=1))
+    assert rows_of(result, "student_id") == [(student,) for student in range(45)]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 5
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
