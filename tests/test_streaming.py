@@ -129,7 +129,7 @@ def test_a_large_batch_of_enrolments_is_joined_without_lists_of_keys(spark, sett
     assert rows_of(job.read(), "student_id", "is_present") == list(enumerate(presence))
 
 
-@pytest.mark.parametrize("kind", [marks.YearRates])
+@pytest.mark.parametrize("kind", [marks.YearRates, marks.PeriodCounts])
 def test_a_replay_divides_the_state_by_its_rows(spark, setting, monkeypatch, tmp_path, kind):
     setting("spark.sql.shuffle.partitions", "2")
     monkeypatch.setattr("rollbook.streaming.replay.ROWS_PER_STATE_PARTITION", 10)
