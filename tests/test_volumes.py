@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from rollbook.audits.history import marks_since_load
+from rollbook.audits.history import drift, marks_since_load
 from rollbook.audits.inputs import grain_audit
 from rollbook.audits.roster import feed_mismatches
 from rollbook.models.marking import rank_rolls
@@ -159,3 +159,15 @@ def test_day_facts_are_joined_by_runs_of_dates(spark, term):
         facts = rows_of(day_facts(term), "student_id", "school_date", "is_present", "is_tardy")
     assert facts == [(student, day, day.day != student, False) for student in CLASS for day in TERM]
     assert moved["shuffled"] < len(facts) / 2
+
+
+def test_drift_shuffles_single_days_only_to_compare_them(spark, term):
+    stored = [
+        dict(student_id=student, site_id=2, school_date=day, is_present=True, is_tardy=False)
+        for student in CLASS
+        for day in TERM
+    ]
+    with rows_moved(spark) as moved:
+        changed = rows_of(drift(term, frame(spark, schemas.DAY_FACTS, stored)))
+    assert changed == [(day, day.day, 2, "changed", True, False) for day in TERM]
+    assert moved["shuffled"] < 3 * len(stored)
