@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from rollbook import session
+from rollbook.catalog import QUERIES
 from tests.support import physical_plan
 
 
@@ -31,3 +34,8 @@ def test_tasks_on_a_cluster_are_small_unless_the_caller_chose_a_size(cluster, ke
     cluster.conf.set(key, "100m")
     session.tune(cluster)
     assert cluster.conf.get(key) == "100m"
+
+
+def test_yearly_period_rates_are_shared_by_many_tasks_on_a_cluster(cluster, messy_dir):
+    plan = physical_plan(QUERIES["period_rates_ytd"](cluster, messy_dir))
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == ["1000", "1000"]
