@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +21,21 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# An open partition of the state keeps its write buffer in memory, which only a next batch needs.
+_FOR_ONE_RUN = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 class StreamJob(ABC):
     """A job whose tables and progress all lie under ``location``.
 
     A new job object on the same location carries on where the last one stopped.
+
+    Attributes:
+        state_key: The input columns by which Spark keeps state for the job, if it keeps any.
     """
 
+    state_key: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
@@ -59,7 +67,8 @@ class StreamJob(ABC):
             .foreachBatch(scratch_scope()(self.store))
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with temporary_defaults(self.spark, state_settings(self.spark)):
+        settings = state_settings(self.spark) | ({} if every else _FOR_ONE_RUN)
+        with temporary_defaults(self.spark, settings):
             with _enough_partitions(self.spark, least_partitions):
                 return writer.trigger(**trigger).start()
 

@@ -55,6 +55,8 @@ class MarkLanding(StreamJob):
 class PeriodCounts(StreamJob):
     """The eight period counts of every student-day."""
 
+    state_key = STUDENT_DAY
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         counts = dict.fromkeys(PERIOD_COUNT_NAMES.values(), BIGINT)
@@ -74,7 +76,7 @@ class PeriodCounts(StreamJob):
 class YearRates(StreamJob):
     """Each student's period rates per year label, from counters that the state store keeps."""
 
-    _KEY = ("student_id", "academic_year")
+    state_key = ("student_id", "academic_year")
     _RATES = {
         rate_name(PERIOD_GRAIN, status, "ytd"): percent_of_rows(PERIOD_GRAIN.statuses[status])
         for status in PERIOD_GRAIN.rated
@@ -83,17 +85,17 @@ class YearRates(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         columns = schema(
-            **dict.fromkeys(self._KEY, BIGINT),
+            **dict.fromkeys(self.state_key, BIGINT),
             last_school_date=DATE,
             num_periods=BIGINT,
             **dict.fromkeys(self._RATES, DOUBLE),
         )
-        self._table = KeyedTable(spark, f"{location}/table", columns, self._KEY)
+        self._table = KeyedTable(spark, f"{location}/table", columns, self.state_key)
 
     def updates(self, periods: DataFrame) -> DataFrame:
         return (
-            periods.where(filled(*self._KEY, "school_date"))
-            .groupBy(*self._KEY)
+            periods.where(filled(*self.state_key, "school_date"))
+            .groupBy(*self.state_key)
             .agg(*named(last_school_date="max(school_date)", num_periods="count(*)", **self._RATES))
         )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from rollbook.streaming.job import StreamJob
 DEFAULT_DELIVERIES = 3
 # Nothing splits a partition of the state later, and its task holds all keys that a batch changes.
 ROWS_PER_STATE_PARTITION = 6_000_000
+KEYS_PER_STATE_PARTITION = 400_000
 
 
 class Deliveries:
@@ -27,6 +29,7 @@ class Deliveries:
         spark = rows.sparkSession
         folder = SharedPath(spark, scratch_folder(spark, "deliveries"))
         self.count = count
+        self._rows = rows
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
 
         extent = rows.selectExpr(f"min({arrival})", f"max({arrival})", "count(*)")
@@ -43,6 +46,11 @@ class Deliveries:
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self._inbox.location)
 
+    def num_keys(self, key: Sequence[str]) -> int:
+        """About how many distinct values of ``key`` all deliveries hold together."""
+        estimate = f"approx_count_distinct(xxhash64({', '.join(key)}))"
+        return self._rows.selectExpr(estimate).first()[0]
+
     def deliver(self, index: int) -> None:
         """Let one delivery appear in the stream, all of its files at once."""
         files = self._waiting / f"delivery={index}"
@@ -52,10 +60,17 @@ class Deliveries:
 
 def replay(job: StreamJob, *inputs: Deliveries) -> DataFrame:
     """Feed a job delivery by delivery, restarting it from its checkpoint for each one."""
-    partitions = math.ceil(sum(source.num_rows for source in inputs) / ROWS_PER_STATE_PARTITION)
+    partitions = _state_partitions(job, inputs)
     streams = [source.stream for source in inputs]
     for index in range(max(source.count for source in inputs)):
         for source in inputs:
             source.deliver(index)
         job.start(*streams, least_partitions=partitions).awaitTermination()
     return job.read()
+
+
+def _state_partitions(job: StreamJob, inputs: Sequence[Deliveries]) -> int:
+    """Enough to bound a task's rows and its keys, of which there may be one for every row."""
+    num_rows = sum(source.num_rows for source in inputs)
+    num_keys = sum(source.num_keys(job.state_key) for source in inputs) if job.state_key else 0
+    return math.ceil(max(num_rows / ROWS_PER_STATE_PARTITION, num_keys / KEYS_PER_STATE_PARTITION))

@@ -138,3 +138,33 @@ def test_a_replay_divides_the_state_by_its_rows(spark, setting, monkeypatch, tmp
     assert rows_of(result, "student_id") == [(student,) for student in range(45)]
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 5
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+@pytest.mark.parametrize(("kind", "expected"), [(marks.PeriodCounts, 5), (marks.YearRates, 3)])
+def test_a_replay_divides_the_state_by_its_keys(
+    spark, setting, monkeypatch, tmp_path, kind, expected
+):
+    setting("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr("rollbook.streaming.replay.KEYS_PER_STATE_PARTITION", 4, raising=False)
+    two_days = [row for n in range(9) for row in marks_of(n, 2, "16=PP 17=P")]
+    rows = frame(spark, PERIODS, two_days)
+    result = replay(kind(spark, str(tmp_path)), Deliveries(rows, "student_id", count=1))
+    assert rows_of(result, *result.columns[:2]) == rows_of(rows[result.columns[:2]].distinct())
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == expected
+
+
+def test_a_finished_run_leaves_no_state_in_memory(spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", "2")
+    source = Deliveries(frame(spark, PERIODS, marks_of(1, 2, "17=P")), "student_id", count=1)
+    source.deliver(0)
+    job = marks.PeriodCounts(spark, str(tmp_path))
+    key, seen, store = "spark.sql.streaming.stateStore.unloadOnCommit", [], job.store
+
+    def watched(batch, batch_id):
+        seen.append(batch.sparkSession.conf.get(key))
+        store(batch, batch_id)
+
+    job.store = watched
+    job.start(source.stream).awaitTermination()
+    assert (seen, spark.conf.get(key)) == (["true"], "false")
+    assert rows_of(job.read(), "student_id", "num_periods_today") == [(1, 1)]
