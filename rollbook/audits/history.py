@@ -11,7 +11,7 @@ from rollbook.config import DEFAULT_POLICY, Policy
 from rollbook.functions.attendance import percent_of_rows
 from rollbook.functions.dates import DateRange, iso_weekday, month_start
 from rollbook.functions.expressions import assigned, filled, named, one_of
-from rollbook.operators.day_facts import day_facts, loaded_roster
+from rollbook.operators.day_facts import DAY_BIT, RUN, day_facts, loaded_roster
 from rollbook.operators.latest import is_published
 from rollbook.operators.marks import judge_marks, latest_value, pack_marks, unpack_marks
 from rollbook.operators.ordering import number_rows
@@ -50,35 +50,42 @@ def drift(inputs: Inputs, history: DataFrame) -> DataFrame:
     """The student-site-days of stored dates that today's sources would load differently.
 
     Each side may have several rows for one of them, so the two are compared as sets of
-    (``is_present``, ``is_tardy``). There are nine such pairs, and a set of them is nine bits.
+    (``is_present``, ``is_tardy``). The dates on which a side has such a pair are packed in runs,
+    with a bit for each date, and only those on which the sides differ are unpacked.
     """
     dates = distinct_dates(history)
     span = DateRange(min(dates, default=None), max(dates, default=None))
-    columns = (*ENROLLED_DAY, "is_present", "is_tardy")
     fresh = day_facts(inputs, span).where(one_of("school_date", dates))
 
-    outcome = "shiftleft(1, 3 * coalesce(int(is_present), 2) + coalesce(int(is_tardy), 2))"
+    # From 0 to 2 the student was absent, from 3 to 5 present, and from 6 to 8 it is unknown.
+    outcome = "3 * coalesce(int(is_present), 2) + coalesce(int(is_tardy), 2)"
+    columns = ("student_id", "site_id", f"{RUN} AS run", f"{outcome} AS outcome")
+    day = f"coalesce({DAY_BIT}, 1L)"
+    days, presence = {"drifted": "bit_or(stored ^ fresh)"}, []
+    for side in ("stored", "fresh"):
+        days[side] = f"bit_or({side})"
+        days[f"{side}_in"] = f"bit_or(if(outcome DIV 3 = 1, {side}, 0))"
+        days[f"{side}_known"] = f"bit_or(if(outcome < 6, {side}, 0))"
+        came = f"if(bit_get({side}_known, place) = 1, bit_get({side}_in, place) = 1, NULL)"
+        presence.append(f"{came} AS {side}_present")
     kind = """CASE
-        WHEN fresh_outcomes = 0 THEN 'only_stored'
-        WHEN stored_outcomes = 0 THEN 'only_in_sources'
+        WHEN bit_get(fresh, place) = 0 THEN 'only_stored'
+        WHEN bit_get(stored, place) = 0 THEN 'only_in_sources'
         ELSE 'changed'
     END"""
-    key = ("school_date", "student_id", "site_id")
     return (
-        history.selectExpr(*columns, "true AS is_stored")
-        .unionByName(fresh.selectExpr(*columns, "false AS is_stored"))
+        history.selectExpr(*columns, f"{day} AS stored", "0L AS fresh")
+        .unionByName(fresh.selectExpr(*columns, "0L AS stored", f"{day} AS fresh"))
         .where("student_id IS NOT NULL")
-        .groupBy(*key)
-        .agg(
-            *named(
-                stored_outcomes=f"bit_or(if(is_stored, {outcome}, 0))",
-                fresh_outcomes=f"bit_or(if(is_stored, 0, {outcome}))",
-                stored_present="max(if(is_stored, is_present, NULL))",
-                fresh_present="max(if(is_stored, NULL, is_present))",
-            )
-        )
-        .where("stored_outcomes != fresh_outcomes")
-        .selectExpr(*key, f"{kind} AS drift", "stored_present", "fresh_present")
+        .groupBy("student_id", "site_id", "run", "outcome")
+        .agg(*named(stored="bit_or(stored)", fresh="bit_or(fresh)"))
+        .groupBy("student_id", "site_id", "run")
+        .agg(*named(**days))
+        .where("drifted != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(drifted, place) = 1")
+        .withColumns(assigned(school_date="date_from_unix_date(run + place)"))
+        .selectExpr("school_date", "student_id", "site_id", f"{kind} AS drift", *presence)
     )
 
 

@@ -20,8 +20,8 @@ from rollbook.sources.sizing import shuffled, tasks_for
 _IS_EXPEDITIONS = "if(school_type = 'middle_school', is_ms_expeditions, is_hs_expeditions)"
 
 # Dates are packed in runs of 64: the day on which a date's run starts, and the date's bit in it.
-_RUN = "unix_date(school_date) & -64"
-_DAY_BIT = "shiftleft(1L, unix_date(school_date) & 63)"
+RUN = "unix_date(school_date) & -64"
+DAY_BIT = "shiftleft(1L, unix_date(school_date) & 63)"
 _FLAG_VALUES = ("true", "false", "null")
 
 
@@ -112,8 +112,8 @@ def day_facts(
     )
     enrolled = enrolments(inputs.roster, calendar, dates, policy)
     traits = enrolled.drop("school_type", "school_date", "sis_student_id").columns
-    packs = enrolled.groupBy(*traits, "sis_student_id", *named(run=_RUN)).agg(
-        *named(days=f"bit_or({_DAY_BIT})")
+    packs = enrolled.groupBy(*traits, "sis_student_id", *named(run=RUN)).agg(
+        *named(days=f"bit_or({DAY_BIT})")
     )
     return (
         with_reports(packs, presence, [*state_id, "run"])
@@ -132,8 +132,8 @@ def day_facts(
 
 def _packed_flag(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Per key and run, the dates on which some row has each value of a flag."""
-    dates = {f"{flag}_{v}": f"bit_or(if({flag} <=> {v}, {_DAY_BIT}, 0))" for v in _FLAG_VALUES}
-    return rows.groupBy(*key, *named(run=_RUN)).agg(*named(**dates))
+    dates = {f"{flag}_{v}": f"bit_or(if({flag} <=> {v}, {DAY_BIT}, 0))" for v in _FLAG_VALUES}
+    return rows.groupBy(*key, *named(run=RUN)).agg(*named(**dates))
 
 
 def _days_by(flag: str) -> dict[str, str]:

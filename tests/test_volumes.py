@@ -18,7 +18,7 @@ from rollbook.sources import schemas
 from rollbook.sources.inputs import Inputs
 from rollbook.sources.sizing import MAX_BROADCAST_ROWS_SETTING, ROWS_PER_TASK_SETTING, tasks_for
 from rollbook.sources.storage import materialize
-from tests.support import days_between, frame, rows_moved, rows_of, write_tables
+from tests.support import days_between, frame, in_order, rows_moved, rows_of, write_tables
 from tests.worked_example import example_school
 
 DAY = date(2022, 1, 17)
@@ -171,3 +171,27 @@ def test_drift_shuffles_single_days_only_to_compare_them(spark, term):
         changed = rows_of(drift(term, frame(spark, schemas.DAY_FACTS, stored)))
     assert changed == [(day, day.day, 2, "changed", True, False) for day in TERM]
     assert moved["shuffled"] < 3 * len(stored)
+
+
+def test_drift_is_compared_by_runs_of_dates(spark, term):
+    def fact(student, day, **changes):
+        loaded = dict(site_id=2, is_present=day.day != student, is_tardy=False)
+        return dict(loaded, student_id=student, school_date=day) | changes
+
+    stored = [fact(student, day) for student in CLASS for day in TERM if (student, day) != (0, DAY)]
+    stored += [fact(1, DAY, site_id=None), fact(2, DAY, is_present=False), fact(3, DAY)]
+    stored += [fact(17, DAY, is_present=None), fact(99, DAY, is_present=None)]
+    stored += [fact(39, day, is_tardy=None) for day in TERM]
+    with rows_moved(spark) as moved:
+        found = drift(term, frame(spark, schemas.DAY_FACTS, stored)).collect()
+    assert in_order(map(tuple, found)) == in_order(
+        [
+            (DAY, 0, 2, "only_in_sources", None, True),
+            (DAY, 1, None, "only_stored", True, None),
+            (DAY, 2, 2, "changed", True, True),
+            (DAY, 17, 2, "changed", False, False),
+            (DAY, 99, 2, "only_stored", None, None),
+            *((day, 39, 2, "changed", True, True) for day in TERM),
+        ]
+    )
+    assert moved["shuffled"] < len(stored)
